@@ -1,0 +1,67 @@
+"""Repeatable made-up stations and packet events, for trying out a cluster or a warehouse."""
+
+from collections.abc import Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cellweave.functions.cells import CELL
+from cellweave.functions.clock import epoch_micros
+
+FIRST_LAC = 2000
+CELLS_PER_LAC = 1000
+_DRAW_STEPS = 2**32
+
+
+def draw(salt: str, *columns: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random but depends only on ``salt`` and ``columns``."""
+    return F.pmod(F.xxhash64(F.lit(salt), *columns), F.lit(_DRAW_STEPS)) / _DRAW_STEPS
+
+
+def generate_stations(
+    spark: SparkSession,
+    n: int,
+    lats: tuple[float, float],
+    lons: tuple[float, float],
+    codes: Sequence[int],
+) -> DataFrame:
+    """``n`` stations of the operators ``codes``, each with its own cell, scattered over a box."""
+    index = F.col("index")
+
+    def scattered(name: str, bounds: tuple[float, float]) -> Column:
+        return (bounds[0] + (bounds[1] - bounds[0]) * draw(name, index)).alias(name)
+
+    code = F.get(F.lit(list(codes)), (draw("code", index) * len(codes)).cast("int"))
+    return (
+        spark.range(n)
+        .toDF("index")
+        .select(
+            (index + 1).alias("id"),
+            scattered("lat", lats),
+            scattered("lon", lons),
+            code.cast("bigint").alias("code"),
+            (FIRST_LAC + F.floor(index / CELLS_PER_LAC)).alias("lac"),
+            (index % CELLS_PER_LAC).alias("cellid"),
+        )
+    )
+
+
+def expand_counts(
+    stations: DataFrame, n_events: Column, start: date, span: timedelta, per_subscriber: int = 4
+) -> DataFrame:
+    """``n_events`` packet events for each station, at whole milliseconds within ``span``.
+
+    Every ``per_subscriber`` events of a station share an alias that no other station has.
+    """
+    milliseconds = F.floor(draw("ts", "id", "event") * (span // timedelta(milliseconds=1)))
+    alias = F.format_string("ID%06d-%04d", "id", F.floor(F.col("event") / per_subscriber))
+    return (
+        stations.where(n_events > 0)
+        .withColumn("event", F.explode(F.sequence(F.lit(0), n_events - 1)))
+        .select(
+            F.timestamp_micros(epoch_micros(start) + milliseconds * 1000).alias("ts"),
+            alias.alias("identificator"),
+            *CELL,
+        )
+    )
