@@ -24,6 +24,7 @@ from cellweave.functions.clock import (
 )
 from cellweave.functions.geo import DEFAULT_PLANE, Plane
 from cellweave.functions.robust import sorted_deviations, sorted_median
+from cellweave.functions.rows import evaluated_once
 from cellweave.operators.density import proximity_groups
 from cellweave.operators.ranking import exact_quantiles
 from cellweave.operators.records import time_slice
@@ -216,13 +217,15 @@ def incidents(
 def _fit(histories: DataFrame) -> DataFrame:
     """Replace the array ``history`` by ``n_history``, ``m``, ``mad`` and ``s``."""
     history = F.col("history")
+    fit = evaluated_once(
+        n_history=F.size(history), m="median", mad=sorted_median(F.col("deviations"))
+    )
     return (
         histories.withColumn("history", F.sort_array(history))
-        .withColumns({"n_history": F.size(history), "m": sorted_median(history)})
-        .withColumn("deviations", sorted_deviations(history, F.col("m")))
-        .withColumn("mad", sorted_median(F.col("deviations")))
+        .withColumn("median", sorted_median(history))
+        .withColumn("deviations", sorted_deviations(history, F.col("median")))
+        .select(*histories.drop("history").columns, fit)
         .withColumn("s", F.greatest("mad", F.lit(MIN_SPREAD)))
-        .drop("history", "deviations")
     )
 
 

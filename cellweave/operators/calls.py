@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.clock import is_night, utc_day, utc_monday
+from cellweave.functions.rows import both_sides
 from cellweave.operators.graph.components import edge_components
 from cellweave.operators.graph.ego import ego_links
-from cellweave.operators.graph.model import Graph, both_sides, edge_ends, ordered_ends
+from cellweave.operators.graph.model import Graph, edge_ends, ordered_ends
 from cellweave.operators.graph.pagerank import pagerank
 from cellweave.operators.records import is_call, night_cells, once, usable_sum
 from cellweave.operators.sets import shared_items

@@ -1,16 +1,18 @@
 """Types of cells, such as residential, office or transit, by the shape of their day."""
 
+import json
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.cells import CELL
 from cellweave.functions.clock import hour_of_day, is_night
+from cellweave.operators.ranking import exact_quantiles
 from cellweave.operators.records import fixes
-from cellweave.operators.sequences import Sequences
 from cellweave.sources.scratch import snapshot
 
 HOURS = range(24)
-_NIGHT_SHARE_SLICES = 10_000
 
 
 def hourly_profiles(positions: DataFrame, min_fixes: int = 50, zone: str = "UTC") -> DataFrame:
@@ -39,20 +41,20 @@ def cluster_profiles(
     result is repeatable, and never worse than that rule of thumb, as no iteration raises the cost.
     It stops once an iteration lowers the cost by less than the share ``min_gain``.
     """
-    stored = snapshot(profiles)
-    cells, n_cells = stored.rows, stored.measure
-    if n_cells == 0:
+    in_order = profiles.orderBy("night_share", *CELL)
+    stored = snapshot(in_order.withColumn("seat", F.monotonically_increasing_id()))
+    cells = stored.rows.drop("seat")
+    if stored.measure == 0:
         return cells.withColumn("cluster_no", F.lit(0))
-    in_order = Sequences.whole(
-        cells, ["night_share", *CELL], F.floor(F.col("night_share") * _NIGHT_SHARE_SLICES)
-    )
-    quantile = F.floor((F.col("place") - 1) * k / n_cells)
-    clustered = in_order.with_count("place").rows().withColumn("cluster_no", quantile)
+    cuts = exact_quantiles(stored.rows, "seat", [part / k for part in range(k)])
+    first_group = sum((F.col("seat") >= cut).cast("int") for cut in cuts)
+    clustered = stored.rows.withColumn("cluster_no", first_group)
     last_cost = float("inf")
-    for _ in range(max_iterations):
-        clusters = sorted(cluster_means(clustered).collect())
-        clustered = cells.withColumn("cluster_no", _nearest([row.profile for row in clusters]))
-        cost = sum(row.cost for row in clusters)
+    for _ in range(max(max_iterations, 1)):
+        hours = sorted(cluster_means(clustered).collect())
+        centres = [[row.share for row in day] for day in batched(hours, len(HOURS))]
+        clustered = cells.withColumn("cluster_no", _nearest(centres))
+        cost = sum(row.n_cells * row.variance for row in hours)
         if cost >= last_cost * (1 - min_gain):
             break
         last_cost = cost
@@ -60,25 +62,23 @@ def cluster_profiles(
 
 
 def cluster_means(clustered: DataFrame) -> DataFrame:
-    """Each cluster's ``n_cells``, mean ``profile`` and ``cost``, its sum of squared distances."""
-    means = ", ".join(f"avg(profile[{hour}])" for hour in HOURS)
-    squares = " + ".join(f"profile[{hour}] * profile[{hour}]" for hour in HOURS)
+    """Per cluster and hour of the day: its ``n_cells``, their mean ``share`` and its variance."""
     return (
-        clustered.groupBy("cluster_no")
+        clustered.select("cluster_no", F.posexplode("profile").alias("hour_of_day", "share"))
+        .groupBy("cluster_no", "hour_of_day")
         .agg(
             F.count("*").alias("n_cells"),
-            F.expr(f"array({means})").alias("profile"),
-            F.expr(f"sum({squares})").alias("squares"),
+            F.avg("share").alias("share"),
+            F.var_pop("share").alias("variance"),
         )
-        .withColumn("cost", F.expr(f"greatest(squares - n_cells * ({squares}), 0)"))
-        .drop("squares")
     )
 
 
 def _nearest(centres: list[list[float]]) -> Column:
-    def squared_distance(centre: Column) -> Column:
+    def measured(centre: Column, index: Column) -> Column:
         gaps = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
-        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
+        distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
+        return F.struct(distance.alias("distance"), index.alias("index"))
 
-    distances = F.transform(F.lit(centres), squared_distance)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    listed = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    return F.array_min(F.transform(listed, measured))["index"]

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.geo import DEFAULT_PLANE, Plane, point
 from cellweave.operators.graph.components import edge_components
+from cellweave.operators.ranking import top_per_group
 from cellweave.operators.sequences import Sequences
 from cellweave.operators.skew import lookup
 from cellweave.operators.spatial import distance_join
 from cellweave.sources.scratch import materialize, snapshot
 
-# Tiles with up to this many distinct spots are compared spot by spot.
-MAX_LISTED_SPOTS = 16
+# Tiles with up to this many points are compared point by point.
+MAX_LISTED_POINTS = 100
 
 # A tile's side as a share of the reach, which its diagonal stays just under.
 _TILE_SHARE = 0.7
@@ -33,7 +34,7 @@ def proximity_groups(
     km: float,
     by: Sequence[str] = (),
     plane: Plane = DEFAULT_PLANE,
-    max_listed: int = MAX_LISTED_SPOTS,
+    max_listed: int = MAX_LISTED_POINTS,
 ) -> DataFrame:
     """Add ``group``: the least ``id`` that a point is chained to by steps of at most ``km``.
 
@@ -42,23 +43,19 @@ def proximity_groups(
     """
     tile = [*by, "tile_y", "tile_x"]
     tiled = points.select("*", *plane.tile(km * _TILE_SHARE))
-    spots = tiled.groupBy(*tile, "lat", "lon").agg(F.min("id").alias("id"))
-    tiles = spots.groupBy(*tile).agg(F.min("id").alias("tile"), F.count("*").alias("n_spots"))
-    is_crowded = F.col("n_spots") > max_listed
-    stored = snapshot(lookup(spots, tiles, tile), F.count_if(is_crowded))
-    own = [*by, "tile", "lat", "lon"]
-    spots = stored.rows.select(*own)
-
-    close = distance_join(stored.rows.where(~is_crowded).select(*own), spots, km, by, plane)
+    tiles = tiled.groupBy(*tile).agg(
+        F.min("id").alias("tile"), (F.count("*") > max_listed).alias("is_crowded")
+    )
+    stored = snapshot(lookup(tiled, tiles, tile), F.count_if("is_crowded"))
+    spots = stored.rows.select(*by, "tile", "lat", "lon", "is_crowded")
+
+    close = distance_join(spots.where("NOT is_crowded"), spots, km, by, plane, left_is_sparse=True)
     links = close.select(*by, F.col("a.tile").alias("src"), F.col("b.tile").alias("dst"))
     if stored.measure > 0:
-        crowded = stored.rows.where(is_crowded).select(*own)
-        links = links.unionByName(_links_of_crowded_tiles(crowded, km, by, plane))
+        links = links.unionByName(_links_of_crowded_tiles(spots.where("is_crowded"), km, by, plane))
     components = edge_components(links.where(F.col("src") != F.col("dst")).distinct(), by)
-
-    groups = lookup(spots, components.withColumnRenamed("id", "tile"), [*by, "tile"], "left")
-    groups = groups.select(*by, "lat", "lon", F.coalesce("component", "tile").alias("group"))
-    return lookup(points, groups, [*by, "lat", "lon"]).select(*points.columns, "group")
+    grouped = lookup(stored.rows, components.withColumnRenamed("id", "tile"), [*by, "tile"], "left")
+    return grouped.select(*points.columns, F.coalesce("component", "tile").alias("group"))
 
 
 def dbscan(
@@ -79,28 +76,13 @@ def dbscan(
         materialize(weighted), by, ["lat", "lon"], F.floor(F.col("lat") / _LATITUDE_SLICE)
     )
     spots = materialize(in_order.with_count("id").rows())
-    key, tile = [*by, "id"], [*by, "tile_y", "tile_x"]
-
-    # A tile with enough points is all core. Only the few spots of the others look around.
-    tiled = spots.select("*", *plane.tile(km * _TILE_SHARE))
-    thin = tiled.groupBy(*tile).agg(F.sum("n_points").alias("n")).where(F.col("n") < min_points)
-    unsure = lookup(tiled, thin, tile, "left_semi").select(*key, "lat", "lon")
-    around = materialize(
-        distance_join(unsure, spots, km, by, plane).select(
-            *by, "a.id", F.col("b.id").alias("other"), "b.n_points"
-        )
-    )
-    outside = around.groupBy(*key).agg(F.sum("n_points").alias("n")).where(F.col("n") < min_points)
-
-    cores = materialize(proximity_groups(spots.join(outside, key, "left_anti"), km, by, plane))
-    in_reach = (
-        around.join(cores.select(*by, F.col("id").alias("other"), "group"), [*by, "other"])
-        .groupBy(*key)
-        .agg(F.min("group").alias("group"))
-    )
+    outside = materialize(_non_core_spots(spots, by, km, min_points, plane))
+    cores = proximity_groups(spots.join(outside, [*by, "id"], "left_anti"), km, by, plane)
     others = (
-        spots.join(outside, key, "left_semi")
-        .join(in_reach, key, "left")
+        outside.withColumn("other", F.explode("others"))
+        .join(cores.select(*by, F.col("id").alias("other"), "group"), [*by, "other"], "left")
+        .groupBy(*spots.columns)
+        .agg(F.min("group").alias("group"))
         .withColumn("spot_kind", F.when(F.isnull("group"), "noise").otherwise("border"))
     )
     return others.unionByName(cores.withColumn("spot_kind", F.lit("core"))).select(
@@ -114,6 +96,28 @@ def dbscan(
     )
 
 
+def _non_core_spots(
+    spots: DataFrame, by: Sequence[str], km: float, min_points: int, plane: Plane
+) -> DataFrame:
+    """The spots with under ``min_points`` in reach, and the ids of those in reach as ``others``.
+
+    A tile with enough points is all core, so only the few spots of the other tiles look around.
+    Any ``min_points`` neighbours prove a spot core, so no more than that are ever gathered.
+    """
+    tile = [*by, "tile_y", "tile_x"]
+    tiled = spots.select("*", *plane.tile(km * _TILE_SHARE))
+    weight, is_thin = F.sum("n_points").alias("weight"), F.col("weight") < min_points
+    unsure = lookup(tiled, tiled.groupBy(*tile).agg(weight).where(is_thin), tile, "left_semi")
+    around = distance_join(unsure.select(*spots.columns), spots, km, by, plane, left_is_sparse=True)
+    return (
+        top_per_group(around.select(*by, "a", "b.id", "b.n_points"), [*by, "a"], ["id"], min_points)
+        .groupBy(*by, "a")
+        .agg(weight, F.collect_list("id").alias("others"))
+        .where(is_thin)
+        .select(*by, "a.*", "others")
+    )
+
+
 def _links_of_crowded_tiles(
     spots: DataFrame, km: float, by: Sequence[str], plane: Plane
 ) -> DataFrame:
@@ -126,7 +130,8 @@ def _links_of_crowded_tiles(
     side = km * _TILE_SHARE
     whole = materialize(_parts(spots, by, side, plane).drop("parent"))
     sampled = whole.select("*", "box.sample.*")
-    pairs = distance_join(sampled, sampled, 3 * km, by, plane).where("a.tile < b.tile")
+    nearby = distance_join(sampled, sampled, 3 * km, by, plane, left_is_sparse=True)
+    pairs = nearby.where("a.tile < b.tile")
     tiles = [*by, "src", "dst"]
     is_linked = plane.distance(F.col("a.box.sample"), F.col("b.box.sample")) <= km
     links: list[DataFrame] = []

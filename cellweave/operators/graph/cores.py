@@ -5,12 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.operators.graph.iterate import propagate, supersede
+from cellweave.operators.graph.iterate import STEPS_PER_SNAPSHOT, propagate, supersede
 from cellweave.operators.graph.model import Graph, both_ways, with_end_values
 from cellweave.sources.scratch import snapshot
 
-# How many consecutive cores are peeled at once. Each takes one counter per vertex.
-BAND_WIDTH = 12
+# How many consecutive cores are peeled at once. Each takes one row per vertex.
+BAND_WIDTH = 8
 
 
 def core_numbers(graph: Graph, band_width: int = BAND_WIDTH) -> DataFrame:
@@ -24,36 +24,41 @@ def core_numbers(graph: Graph, band_width: int = BAND_WIDTH) -> DataFrame:
     edges = snapshot(both_ways(graph.links(), "a", "b"))
     while edges.measure > 0:
         degrees = snapshot(Graph.from_edges(edges.rows).out_degrees(), F.min("out_degree"))
-        base = degrees.measure
-        levels = _peel(edges.rows, degrees.rows, base, band_width)
-        degrees.discard()
-        bands.append(levels.select("id", (F.col("level") + base).alias("kcore")))
-        inner = with_end_values(edges.rows, levels.where(F.col("level") == band_width), "level")
-        edges = supersede(edges, snapshot(inner.select("src", "dst")))
+        whole, deepest = degrees.measure, degrees.measure + band_width
+        bands.append(degrees.rows.select("id", F.lit(whole).alias("kcore")))
+        bands.append(_peel(edges.rows, degrees.rows, list(range(whole + 1, deepest + 1))))
+        inner = bands[-1].where(F.col("kcore") == deepest)
+        edges = supersede(edges, snapshot(_among(edges.rows, inner)))
     edges.discard()
-    deepest = F.max("kcore").cast("int").alias("kcore")
-    return reduce(DataFrame.unionByName, bands).groupBy("id").agg(deepest)
+    return reduce(DataFrame.unionByName, bands).groupBy("id").agg(F.max("kcore").alias("kcore"))
 
 
-def _peel(edges: DataFrame, degrees: DataFrame, base: int, width: int) -> DataFrame:
-    """Each vertex's ``level``: in how many of the ``width`` cores above ``base`` it lies.
+def _peel(edges: DataFrame, degrees: DataFrame, cores: list[int]) -> DataFrame:
+    """``id, kcore`` for each vertex and each of ``cores`` that it lies in.
 
-    For each of those cores a vertex counts its neighbours that are still in it. When too few are
-    left it drops out and tells its neighbours, which subtract one; ``told`` is the level that
-    they last heard. The counters are plain sums, so a hub's messages combine before the shuffle.
+    A vertex counts its neighbours that are still in a core. When too few are left it tells them,
+    so that they subtract one, and drops out. The counts are plain sums, so the messages to a hub
+    combine before the shuffle. Most cores come to rest early while one crumbles for a long time,
+    so at growing intervals the work is cut down to those that still change.
     """
-    levels = range(1, width + 1)
-    level = " + ".join(f"int(n{i} >= {base + i})" for i in levels)
-    counters = [
-        F.expr(f"sum(if(own, n{i}, -int(level < {i} AND {i} <= told))) AS n{i}") for i in levels
-    ]
-    told = F.expr("max(if(own, level, 0)) AS told")
-
-    def with_level(counted: DataFrame) -> DataFrame:
-        return counted.selectExpr("*", f"{level} AS level", f"{level} < told AS active")
-
-    start = degrees.selectExpr("id", *(f"out_degree AS n{i}" for i in levels), f"{width} AS told")
-    peeled = propagate(
-        with_level(start), edges, lambda inbox: with_level(inbox.groupBy("id").agg(*counters, told))
-    )
-    return peeled.select("id", "level")
+    own, kcore = F.col("own"), F.col("kcore")
+    is_leaving = (F.col("support") < kcore).alias("active")
+    support = F.max(F.when(own & ~F.col("active"), F.col("support"))) - F.count_if(~own)
+    counts = support.alias("support"), (support < kcore).alias("active")
+
+    def combine(inbox: DataFrame) -> DataFrame:
+        return inbox.groupBy("id", "kcore").agg(*counts).where("support IS NOT NULL")
+
+    state = degrees.toDF("id", "support").withColumn("kcore", F.explode(F.lit(cores)))
+    state, steps, at_rest = state.select("*", is_leaving), STEPS_PER_SNAPSHOT, []
+    while cores:
+        state = propagate(state, edges, combine, max_steps=steps)
+        cores = state.where("active").agg(F.collect_set(kcore)).first()[0]
+        at_rest.append(state.where(~kcore.isin(cores)).select("id", "kcore"))
+        state, steps = state.where(kcore.isin(cores)), steps * 3
+        edges = _among(edges, state.where(kcore == min(cores, default=0)))
+    return reduce(DataFrame.unionByName, at_rest)
+
+
+def _among(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    return with_end_values(edges, vertices, "kcore").select("src", "dst")

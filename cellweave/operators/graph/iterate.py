@@ -54,13 +54,15 @@ def propagate(
     limit = int(state.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     routes = snapshot(edges.select(*by, F.col("src").alias("id"), "dst"))
     few_edges = routes.measure <= limit
+    keys = [*by, "id"]
+    deliver = _delivery_by_broadcast(routes.rows, keys)
     stored, done = None, 0
     while done != max_steps and (stored is None or stored.measure > 0):
         if few_edges:
-            inbox = _inbox_over_few_edges(state, routes.rows, [*by, "id"])
+            inbox = deliver(state)
         else:
             few_active = stored is not None and stored.measure <= limit
-            inbox = _inbox_over_many_edges(state, routes.rows, [*by, "id"], few_active)
+            inbox = _inbox_over_many_edges(state, routes.rows, keys, few_active)
         state, done = combine(inbox), done + 1
         if not few_edges or done % STEPS_PER_SNAPSHOT == 0 or done == max_steps:
             stored = supersede(stored, snapshot(state, F.count_if("active")))
@@ -76,14 +78,16 @@ def supersede(old: Snapshot | None, new: Snapshot) -> Snapshot:
     return new
 
 
-def _inbox_over_few_edges(state: DataFrame, routes: DataFrame, keys: list[str]) -> DataFrame:
-    # The state is read only once here, or a plan of several steps would double with each.
-    copies = F.when(F.col("active"), F.lit([True, False])).otherwise(F.lit([True]))
-    return (
-        state.withColumn("own", F.explode(copies))
-        .join(F.broadcast(routes.withColumn("own", F.lit(False))), [*keys, "own"], "left")
-        .withColumn("id", F.when(F.col("own"), F.col("id")).otherwise(F.col("dst")))
-        .where(F.col("id").isNotNull())
+def _delivery_by_broadcast(routes: DataFrame, keys: list[str]) -> Step:
+    """A state's inbox. It reads the state only once, or a plan would double with every step."""
+    sending = F.broadcast(routes.withColumn("own", F.lit(False)))
+    copies = F.expr("explode(if(active, array(true, false), array(true))) AS own")
+    receiver = F.coalesce("dst", "id")
+    return lambda state: (
+        state.select("*", copies)
+        .join(sending, [*keys, "own"], "left")
+        .where("own OR dst IS NOT NULL")
+        .withColumn("id", receiver)
     )
 
 

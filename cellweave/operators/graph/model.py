@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellweave.functions.rows import both_sides
 from cellweave.operators.skew import lookup
 
 
@@ -106,16 +107,6 @@ def ordered_ends(first: str = "src", second: str = "dst") -> list[Column]:
     return [F.least(first, second).alias("a"), F.greatest(first, second).alias("b")]
 
 
-def both_sides(**columns: tuple[Column | str, Column | str]) -> Column:
-    """Turn each row into two: one with the first, one with the second value of every column."""
-
-    def side(index: int) -> Column:
-        values = {name: pair[index] for name, pair in columns.items()}
-        return F.named_struct(*(part for name in values for part in (F.lit(name), values[name])))
-
-    return F.inline(F.array(side(0), side(1)))
-
-
 def both_ways(
     pairs: DataFrame, first: str = "src", second: str = "dst", by: Sequence[str] = ()
 ) -> DataFrame:

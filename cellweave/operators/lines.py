@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.cells import CELL
+from cellweave.functions.rows import evaluated_once
 
 # The delivery format of packet events: the header, and the shape of a time and of a cell number.
 FACT_HEADER = "ts,identificator,code,lac,cellid"
@@ -30,7 +31,7 @@ def parse_fact_lines(lines: DataFrame) -> DataFrame:
         },
     }
     status = (
-        F.when(F.size("_fields") != len(names), "bad_field_count")
+        F.when(F.col("_n_fields") != len(names), "bad_field_count")
         .when(F.isnull("ts"), "bad_time")
         .when(F.isnull("identificator"), "no_identificator")
         .when(F.isnull("code") | F.isnull("lac") | F.isnull("cellid"), "bad_cell")
@@ -40,7 +41,7 @@ def parse_fact_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("line_text") != FACT_HEADER)
         .withColumn("_fields", F.split("line_text", ","))
-        .withColumns(typed)
+        .select(*lines.columns, evaluated_once(_n_fields=F.size("_fields"), **typed))
         .withColumn("status", status)
         .select(*lines.columns, "status", *only_if_ok)
     )

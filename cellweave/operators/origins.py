@@ -22,10 +22,10 @@ from cellweave.functions.clock import (
     utc_day,
 )
 from cellweave.functions.geo import DEFAULT_PLANE, Plane
+from cellweave.functions.rows import both_sides
 from cellweave.operators.anomaly import SCORE_TOLERANCE, rolling_scores
 from cellweave.operators.asof import DEFAULT_TTL, asof_join, bracket_join, nearest_join
 from cellweave.operators.calls import call_graph
-from cellweave.operators.graph.model import both_sides
 from cellweave.operators.graph.triangles import neighbourhood_shapes
 from cellweave.operators.records import (
     for_seeds,

@@ -30,28 +30,29 @@ def frequent_routes(positions: DataFrame, min_support: int = 10, max_length: int
     daily = traces(sightings(positions).withColumn("utc_day", utc_day()), TRACE)
     steps = daily.with_previous("previous").with_count("step").rows().where(changes_cell())
     visits = materialize(steps.select(*TRACE, "step", cell_label().alias("cell")))
-    reached = F.min("step").alias("reached")
     longer = F.concat_ws(">", "route", "cell").alias("route")
 
-    def supported(matches: DataFrame) -> DataFrame:
-        support = matches.groupBy("route").agg(F.count("*").alias("support"))
+    def supported(matches: DataFrame, key: str = "route") -> DataFrame:
+        support = matches.groupBy(key).agg(F.count("*").alias("support"))
         return support.where(F.col("support") >= min_support)
 
-    matches = visits.groupBy(*TRACE, F.col("cell").alias("route")).agg(reached)
+    common = materialize(supported(visits.drop("step").distinct(), "cell"))
+    visits = visits.join(common, "cell", "left_semi")
+    spans = visits.groupBy(*TRACE, "cell").agg(
+        F.min("step").alias("first"), F.max("step").alias("last")
+    )
+    growing = spans.select(*TRACE, "cell", "first").toDF(*TRACE, "route", "reached")
     routes = []
-    for length in range(2, max_length + 1):
-        growing = lookup(matches, supported(matches), ["route"], "left_semi")
-        if length < max_length:
-            ahead = salted_join(growing, visits, TRACE, STEPS_PER_SHARD)
-        else:
-            # Nothing follows a route's final cell, so only the last visit to it matters.
-            last = visits.groupBy(*TRACE, "cell").agg(F.max("step").alias("step"))
-            ahead = growing.join(last, list(TRACE))
-        matches = ahead.where("step > reached").groupBy(*TRACE, longer).agg(reached)
-        if length < max_length:
-            matches = materialize(matches)
-        routes.append(supported(matches).select("route", F.lit(length).alias("n_cells"), "support"))
-    return reduce(DataFrame.unionByName, routes)
+    for _ in range(2, max_length):
+        ahead = salted_join(growing, visits, TRACE, STEPS_PER_SHARD).where("step > reached")
+        matches = materialize(ahead.groupBy(*TRACE, longer).agg(F.min("step").alias("reached")))
+        routes.append(materialize(supported(matches)))
+        growing = matches.join(routes[-1], "route", "left_semi")
+    # Nothing follows the final cell of the longest routes, so only the last visit to it matters.
+    finished = growing.join(spans, list(TRACE)).where("last > reached").select(longer)
+    return reduce(DataFrame.unionByName, routes, supported(finished)).select(
+        "route", F.size(F.split("route", ">")).alias("n_cells"), "support"
+    )
 
 
 def frequent_cell_sets(positions: DataFrame, min_support: int = 10) -> DataFrame:

@@ -30,7 +30,7 @@ class Sequences:
 
     keys: Sequence[str]
     order: Sequence[str]
-    light: DataFrame | None
+    light: DataFrame
     heavy: DataFrame | None
 
     @classmethod
@@ -52,15 +52,8 @@ class Sequences:
         """Order ``rows`` within ``keys`` by ``ts`` and then by the columns ``ties``."""
         return cls.of(rows, keys, ["ts", *ties], bin_number("ts", TIME_SLICE))
 
-    @classmethod
-    def whole(cls, rows: DataFrame, order: Sequence[str], slice_of: Column) -> Self:
-        """Order all distinct ``rows`` as one sequence, which is always sliced."""
-        return cls((), order, None, rows.distinct().withColumn("_slice", slice_of))
-
     def distinct(self) -> Self:
         """Merge all copies of a row, within the shuffle that the windows need anyway."""
-        if self.light is None:
-            return self
         return replace(self, light=self.light.repartition(*self.keys).distinct())
 
     def with_previous(self, name: str, *extra: str) -> Self:
@@ -97,8 +90,7 @@ class Sequences:
         """All rows with the columns added so far."""
         if self.heavy is None:
             return self.light
-        heavy = self.heavy.drop("_slice")
-        return heavy if self.light is None else self.light.unionByName(heavy)
+        return self.light.unionByName(self.heavy.drop("_slice"))
 
     def _with_running(
         self,
@@ -113,7 +105,7 @@ class Sequences:
         ``summary`` is an associative aggregate and its argument. For heavy keys, ``merge`` gets
         the window's value inside the slice and that aggregate over all earlier slices.
         """
-        light = None if self.light is None else self.light.withColumn(name, within(self.keys))
+        light = self.light.withColumn(name, within(self.keys))
         if self.heavy is None:
             return replace(self, light=light)
         aggregate, value = summary

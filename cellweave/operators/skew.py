@@ -38,7 +38,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     table that was just grouped by the same key does not. Restating its key gives the small side
     that shuffle, and with it a measured size by which Spark may choose to broadcast it.
     """
-    restated = {key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys}
+    restated = {key: F.greatest(key, key) for key in keys}
     return rows.join(table.withColumns(restated), list(keys), how)
 
 

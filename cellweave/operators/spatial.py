@@ -35,11 +35,13 @@ def distance_join(
     km: float,
     by: Sequence[str] = (),
     plane: Plane = DEFAULT_PLANE,
+    left_is_sparse: bool = False,
 ) -> DataFrame:
     """Pair the rows of the same ``by`` group that are at most ``km`` apart.
 
     Returns ``by``, the other columns of the two sides as the structs ``a`` and ``b``, and ``km``.
-    ``right`` is read twice and should be cheap to read.
+    Crowded tiles are shared among tasks, for which ``right`` is read twice. ``left_is_sparse``
+    spares that, by promising that only a few rows of ``left`` lie near any one spot.
     """
 
     def on_grid(rows: DataFrame, name: str) -> DataFrame:
@@ -47,20 +49,15 @@ def distance_join(
         return rows.select(*by, *plane.tile(km + _MARGIN), F.struct(*own).alias(name))
 
     tile = [*by, "tile_y", "tile_x"]
-    pairs = salted_join(
-        with_nearby_tiles(on_grid(left, "a"), 1), on_grid(right, "b"), tile, POINTS_PER_SHARD
-    )
+    probes, targets = _with_adjacent_tiles(on_grid(left, "a")), on_grid(right, "b")
+    if left_is_sparse:
+        pairs = probes.join(targets, tile)
+    else:
+        pairs = salted_join(probes, targets, tile, POINTS_PER_SHARD)
     distance = plane.distance(F.col("a"), F.col("b")).alias("km")
     return pairs.select(*by, "a", "b", distance).where(F.col("km") <= km)
 
 
-def with_nearby_tiles(rows: DataFrame, reach: int) -> DataFrame:
-    """Repeat each row for every ``tile_y, tile_x`` within ``reach`` tiles of its own."""
-    for axis in ("tile_y", "tile_x"):
-        rows = rows.withColumn(axis, F.explode(F.sequence(F.col(axis) - reach, F.col(axis) + reach)))
-    return rows
-
-
 def neighbour_pairs(stations: DataFrame, km: float, plane: Plane = DEFAULT_PLANE) -> DataFrame:
     """``a, b, km`` for the ids of stations within ``km``, in both orders and each with itself."""
     sites = stations.select("id", "lat", "lon")
@@ -215,6 +212,12 @@ def gi_star(
     return scored.select(*load.columns, w, F.try_divide(excess, spread).alias("gi_star"))
 
 
+def _with_adjacent_tiles(rows: DataFrame) -> DataFrame:
+    for axis in ("tile_y", "tile_x"):
+        rows = rows.withColumn(axis, F.explode(F.array(F.col(axis) - 1, axis, F.col(axis) + 1)))
+    return rows
+
+
 def _box(south: Column, north: Column, west: Column, east: Column) -> Column:
     def edge(degrees: Column, margin: float) -> Column:
         return F.least(F.greatest(degrees + margin, F.lit(-_MAX_DEGREES)), F.lit(_MAX_DEGREES))

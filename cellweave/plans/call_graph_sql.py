@@ -119,8 +119,10 @@ CALL_COMMUNITIES_REPORT_SQL = f"""
 WITH RECURSIVE {CALL_GRAPH}, {TRIANGLES},
 {ranks("SELECT 0 AS part, * FROM edges", "SELECT 0 AS part, id, 1 AS start FROM vertices")},
 {least_reachable("weak", "vertices", "links")},
+onward AS MATERIALIZED (FROM edges WHERE dst IN (SELECT src FROM edges)),
 reach(src, dst) AS (
-    SELECT id, id FROM vertices UNION SELECT r.src, e.dst FROM reach r JOIN edges e ON e.src = r.dst
+    SELECT id, id FROM vertices
+    UNION SELECT r.src, e.dst FROM reach r JOIN onward e ON e.src = r.dst
 ), strong AS MATERIALIZED (
     SELECT src AS id, min(dst) AS strong_component
     FROM (SELECT src, dst FROM reach INTERSECT SELECT dst, src FROM reach) GROUP BY ALL
