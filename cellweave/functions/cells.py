@@ -13,11 +13,6 @@ def cell_label() -> Column:
     return F.concat_ws(":", *(F.col(part).cast("string") for part in CELL))
 
 
-def cell_of_label(label: Column) -> Column:
-    """The three numbers of a :func:`cell_label`, as an array that sorts in cell order."""
-    return F.split(label, ":").cast("array<bigint>")
-
-
 def cell_fields(struct: str, prefix: str = "") -> list[Column]:
     """The cell inside the column ``struct``, as top-level columns whose names have ``prefix``."""
     return [F.col(struct)[part].alias(prefix + part) for part in CELL]

@@ -136,7 +136,8 @@ def households(
     connections: DataFrame, positions: DataFrame, min_size: int = 3, zone: str = "UTC"
 ) -> DataFrame:
     """The members of groups that are chained by mutual calls together with a shared night cell."""
-    tied = shared_items(contacts(connections).mutual_pairs(), night_cells(positions, zone))
+    nights = materialize(night_cells(positions, zone))
+    tied = shared_items(contacts(connections).mutual_pairs(), nights)
     return (
         edge_components(tie_graph(tied.select("a", "b").distinct()).edges)
         .where(F.col("n_members") >= min_size)

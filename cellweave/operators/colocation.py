@@ -8,19 +8,21 @@ Sharing a crowded bin says nothing about two people, so pairs are defined only i
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellweave.functions.cells import CELL
 from cellweave.functions.clock import HOUR, bin_start, utc_day
 from cellweave.functions.geo import DEFAULT_PLANE, Plane
 from cellweave.operators.calls import call_pairs, contacts
+from cellweave.operators.graph.model import ordered_ends
 from cellweave.operators.ranking import top_per_group
 from cellweave.operators.records import for_seeds, is_session, sightings
 from cellweave.operators.sets import shared_items
-from cellweave.operators.skew import lookup
+from cellweave.operators.skew import join_register
 from cellweave.operators.spatial import neighbour_pairs
 from cellweave.operators.traces import usual_cells
+from cellweave.sources.scratch import materialize
 
 MAX_BIN_SIZE = 20
 CELL_BIN = (*CELL, "hour_start")
@@ -39,11 +41,16 @@ def uncrowded_bins(
     One subscriber too many proves a bin crowded, so no task ever sends more of a bin than that.
     """
     key = [*place, "hour_start"]
+    whole_bin = (
+        Window.partitionBy(*key)
+        .orderBy("imsi")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     return (
         top_per_group(presence(events, place, width), key, ["imsi"], max_size + 1)
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_list("imsi")).alias("members"))
-        .where(F.size("members") <= max_size)
+        .withColumn("members", F.collect_list("imsi").over(whole_bin))
+        .where((F.col("place") == 1) & (F.size("members") <= max_size))
+        .select(*key, "members")
     )
 
 
@@ -117,9 +124,10 @@ def companions(
 
     Other cells are dropped before any bin is formed, but crowding counts everybody in a cell.
     """
-    usual = usual_cells(for_seeds(positions, subscribers), n_cells)
-    usual = usual.select(F.col("imsi").alias("ego"), *CELL)
-    seen_there = lookup(sightings(positions), usual.select(*CELL).distinct(), CELL, "left_semi")
+    seen = sightings(positions)
+    usual = usual_cells(for_seeds(seen, subscribers), n_cells)
+    usual = materialize(usual.select(F.col("imsi").alias("ego"), *CELL))
+    seen_there = join_register(seen, usual.select(*CELL).distinct(), CELL, "left_semi")
     meetings = (
         uncrowded_bins(seen_there, CELL, width, max_size)
         .withColumn("ego", F.explode("members"))
@@ -138,17 +146,24 @@ def nearby_meetings(
     plane: Plane = DEFAULT_PLANE,
 ) -> DataFrame:
     """``a < b`` with ``hour_start, a_station, b_station`` for uncrowded bins within ``km``."""
-    seen = sightings(positions).join(stations, list(CELL))
-    bins = uncrowded_bins(seen, ["id"], width, max_size)
-    near = neighbour_pairs(stations, km, plane).toDF("a_station", "b_station", "km")
+    bins = uncrowded_bins(sightings(positions), CELL, width, max_size).join(stations, list(CELL))
+    bins = materialize(bins.select("id", "hour_start", "members"))
+    near = neighbour_pairs(stations, km, plane).where(F.col("a") <= F.col("b"))
+    ascends = F.col("one") < F.col("other")
+    here, there = F.col("here"), F.col("there")
     return (
-        bins.toDF("a_station", "hour_start", "a_members")
-        .join(near, "a_station")
-        .join(bins.toDF("b_station", "hour_start", "b_members"), ["b_station", "hour_start"])
-        .withColumn("a", F.explode("a_members"))
-        .withColumn("b", F.explode("b_members"))
-        .where(F.col("a") < F.col("b"))
-        .select("a", "b", "hour_start", "a_station", "b_station")
+        bins.toDF("here", "hour_start", "members")
+        .join(near.toDF("here", "there", "km"), "here")
+        .join(bins.toDF("there", "hour_start", "others"), ["there", "hour_start"])
+        .withColumn("one", F.explode("members"))
+        .withColumn("other", F.explode("others"))
+        .where(ascends | ((F.col("one") > F.col("other")) & (here != there)))
+        .select(
+            *ordered_ends("one", "other"),
+            "hour_start",
+            F.when(ascends, here).otherwise(there).alias("a_station"),
+            F.when(ascends, there).otherwise(here).alias("b_station"),
+        )
     )
 
 
@@ -188,10 +203,10 @@ def convenings(
     Linked pairs are counted from the calls, by the bins that the two ends share, so the members
     of a bin are never paired.
     """
-    present = presence(sightings(positions), CELL, width)
+    present = materialize(presence(sightings(positions), CELL, width))
     watched = watchlist.select("imsi", F.lit(True).alias("is_watched")).distinct()
     groups = (
-        lookup(present, watched, ["imsi"], "left")
+        join_register(present, watched, ["imsi"], "left")
         .groupBy(*CELL_BIN)
         .agg(F.count("*").alias("n_subscribers"), F.count("is_watched").alias("n_watched"))
         .where(F.col("n_subscribers") >= min_size)

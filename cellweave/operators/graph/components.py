@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.rows import both_sides
-from cellweave.operators.graph.iterate import NotConvergedError, propagate, repeat, supersede
+from cellweave.operators.graph.iterate import NotConvergedError, along, propagate, repeat, supersede
 from cellweave.operators.graph.model import Graph, both_ways, with_end_values
 from cellweave.operators.skew import lookup
-from cellweave.sources.scratch import materialize, snapshot
+from cellweave.sources.scratch import Snapshot, materialize, snapshot
 
 # How far a vertex looks for a representative before the graph is contracted.
 CONTRACTION_HOPS = 4
@@ -34,7 +34,7 @@ def edge_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     levels: list[DataFrame] = []
     remaining = snapshot(both_ways(edges, by=by))
     while not levels or remaining.measure > 0:
-        levels.append(_representatives(remaining.rows, by, salt=len(levels)))
+        levels.append(_representatives(remaining, by, salt=len(levels)))
         contracted = (
             with_end_values(remaining.rows, levels[-1], "label", by)
             .select(*by, F.col("src_label").alias("src"), F.col("dst_label").alias("dst"))
@@ -110,11 +110,12 @@ def label_propagation(graph: Graph, iterations: int = 5) -> DataFrame:
     Labels start as the vertex ids. Each edge votes at both ends, and a vertex takes the label with
     the most votes, the least on a tie. A vertex without edges keeps its own.
     """
-    votes = snapshot(both_ways(graph.edges).withColumnRenamed("src", "id"))
+    votes = snapshot(both_ways(graph.edges))
+    send = along(votes)
     winner = F.min(F.struct(-F.col("count"), "label"))["label"].alias("label")
 
     def step(labels: DataFrame) -> DataFrame:
-        tally = lookup(votes.rows, labels, ["id"]).groupBy("dst", "label").count()
+        tally = send(labels).groupBy("dst", "label").count()
         return tally.groupBy(F.col("dst").alias("id")).agg(winner)
 
     ids = graph.vertices.select("id")
@@ -139,18 +140,17 @@ def member_rows(labelled: DataFrame, group: str) -> DataFrame:
     return labelled.select(group, "id").orderBy(group, "id")
 
 
-def _representatives(edges: DataFrame, by: Sequence[str], salt: int) -> DataFrame:
+def _representatives(edges: Snapshot, by: Sequence[str], salt: int) -> DataFrame:
     """Each vertex's ``label``: the id with the least salted hash within ``CONTRACTION_HOPS``."""
-    vertex = [*by, "id"]
+    send = along(edges, by)
     least_hash = F.min_by("label", F.xxhash64(F.lit(salt), "label")).alias("label")
-    routes = edges.withColumnRenamed("src", "id")
     sender_and_receiver = F.explode(F.array("id", "dst")).alias("id")
 
     def choose(sent: DataFrame) -> DataFrame:
-        return sent.select(*by, sender_and_receiver, "label").groupBy(*vertex).agg(least_hash)
+        return sent.select(*by, sender_and_receiver, "label").groupBy(*by, "id").agg(least_hash)
 
-    first = choose(routes.withColumn("label", F.col("id")))
-    return repeat(first, lambda seen: choose(lookup(routes, seen, vertex)), CONTRACTION_HOPS - 1)
+    first = choose(edges.rows.selectExpr(*by, "src AS id", "src AS label", "dst"))
+    return repeat(first, lambda labels: choose(send(labels)), CONTRACTION_HOPS - 1)
 
 
 def _named_by_least_id(labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -9,14 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellweave.operators.skew import broadcast_limit, heavy_keys, lookup, shuffle_width
 from cellweave.sources.scratch import Snapshot, snapshot
 
 STEPS_PER_SNAPSHOT = 6
 
-# The most edges, or active vertices, that are broadcast. They are counted first.
-BROADCAST_ROWS_SETTING = "spark.cellweave.graph.maxBroadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -35,6 +32,22 @@ def repeat(state: DataFrame, step: Step, times: int) -> DataFrame:
     return state
 
 
+def along(edges: Snapshot, by: Sequence[str] = ()) -> Step:
+    """How to join a loop's state to the counted edges that leave each row's vertex ``id``.
+
+    Few edges are broadcast. Many are shuffled once per job and meet the state where the last step
+    left it, so that a step takes one shuffle. Only if a hub alone would fill a task is the state
+    shuffled too, which lets Spark split the hub.
+    """
+    spark, keys = edges.rows.sparkSession, [*by, "id"]
+    routes = edges.rows.withColumnRenamed("src", "id")
+    if edges.measure <= broadcast_limit(spark):
+        return lambda state: state.join(F.broadcast(routes), keys)
+    if heavy_keys(routes, keys, edges.measure // shuffle_width(spark) + 1) is None:
+        return lambda state: routes.join(state, keys)
+    return lambda state: lookup(routes, state, keys)
+
+
 def propagate(
     state: DataFrame,
     edges: DataFrame,
@@ -51,7 +64,7 @@ def propagate(
     Few edges are broadcast, so that a step is one shuffle and several steps make one job. Many
     edges stay where they are whenever the active rows are few enough to be broadcast instead.
     """
-    limit = int(state.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    limit = broadcast_limit(state.sparkSession)
     routes = snapshot(edges.select(*by, F.col("src").alias("id"), "dst"))
     few_edges = routes.measure <= limit
     keys = [*by, "id"]

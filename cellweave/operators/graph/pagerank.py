@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.operators.graph.iterate import repeat
+from cellweave.operators.graph.iterate import along, repeat
 from cellweave.operators.graph.model import Graph
 from cellweave.operators.skew import lookup
 from cellweave.sources.scratch import materialize, snapshot
@@ -22,15 +22,14 @@ def pagerank(
     With ``by``, which vertices and edges both have, each group is a graph of its own, and all are
     ranked in the same jobs.
     """
-    own_id = F.col("id")
     # An edge to itself that carries nothing keeps a vertex without callers in the state.
-    stays = graph.vertices.select(*by, own_id, own_id.alias("dst"), F.lit(0.0).alias("share"))
+    stays = graph.vertices.selectExpr(*by, "id AS src", "id AS dst", "0D AS share")
     shares = snapshot(_shares(graph.edges, by).unionByName(stays))
+    send = along(shares, by)
     rank = (reset + (1 - reset) * F.sum(F.col("rank") * F.col("share"))).alias("rank")
 
     def step(ranks: DataFrame) -> DataFrame:
-        sent = lookup(shares.rows, ranks, [*by, "id"])
-        return sent.groupBy(*by, F.col("dst").alias("id")).agg(rank)
+        return send(ranks).groupBy(*by, F.col("dst").alias("id")).agg(rank)
 
     ranks = repeat(graph.vertices.select(*by, "id", F.lit(1.0).alias("rank")), step, iterations)
     shares.discard()
@@ -48,11 +47,12 @@ def personalized_pagerank(
     known = graph.vertices.join(seeds, "id", "left_semi")
     starts = materialize(known.select(F.col("id").alias("seed"), "id"))
     shares = snapshot(_shares(graph.edges))
+    send = along(shares)
     restarts = starts.withColumn("rank", F.lit(reset))
     passed_on = ((1 - reset) * F.col("rank") * F.col("share")).alias("rank")
 
     def step(ranks: DataFrame) -> DataFrame:
-        sent = shares.rows.join(ranks, "id").select("seed", F.col("dst").alias("id"), passed_on)
+        sent = send(ranks).select("seed", F.col("dst").alias("id"), passed_on)
         return sent.unionByName(restarts).groupBy("seed", "id").agg(F.sum("rank").alias("rank"))
 
     ranks = repeat(starts.withColumn("rank", F.lit(1.0)), step, iterations)
@@ -61,9 +61,10 @@ def personalized_pagerank(
 
 
 def _shares(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each edge from ``id`` to ``dst`` with the ``share`` of its source's rank that it carries."""
-    edges = edges.select(*by, F.col("src").alias("id"), "dst")
-    return lookup(edges, edges.groupBy(*by, "id").agg((1 / F.count("*")).alias("share")), [*by, "id"])
+    """Each edge with the ``share`` of its source's rank that it carries."""
+    source = [*by, "src"]
+    shares = edges.groupBy(*source).agg((1 / F.count("*")).alias("share"))
+    return lookup(edges.select(*source, "dst"), shares, source)
 
 
 def _divided_by(ranks: DataFrame, scale: Column, by: Sequence[str]) -> DataFrame:

@@ -104,8 +104,7 @@ def hourly_load(
         .select("station_id", "hour", F.col("uniq_ident").alias("x"))
     )
     if uptime is not None:
-        zeros = _observed_hours(uptime, facts).withColumn("x", F.lit(0))
-        hours = hours.unionByName(zeros).groupBy("station_id", "hour").agg(F.max("x").alias("x"))
+        hours = _with_zeros(hours, _observed_periods(uptime, facts))
     start = F.timestamp_micros(F.col("hour") * micros(HOUR))
     return hours.join(stations, F.col("station_id") == F.col("id")).select(
         "station_id",
@@ -118,7 +117,19 @@ def hourly_load(
     )
 
 
-def _observed_hours(uptime: DataFrame, facts: DataFrame) -> DataFrame:
+def _with_zeros(hours: DataFrame, periods: DataFrame) -> DataFrame:
+    """Fill the ``periods`` with zeros. They are unrolled into hours only after the shuffle."""
+    counted = hours.selectExpr("station_id", "hour AS first", "hour AS last", "x")
+    return (
+        spread(counted.unionByName(periods.withColumn("x", F.lit(0))), ["station_id"])
+        .withColumn("hour", F.explode(F.sequence("first", "last")))
+        .groupBy("station_id", "hour")
+        .agg(F.max("x").alias("x"))
+    )
+
+
+def _observed_periods(uptime: DataFrame, facts: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` whole hour of each period, within the span of the facts."""
     span = facts.agg(bin_number(F.min("ts"), HOUR), bin_number(F.max("ts"), HOUR)).first()
     earliest, latest = (F.lit(hour).cast("bigint") for hour in span)
     first_whole = bin_number("up_from", HOUR) + (bin_offset("up_from", HOUR) > 0).cast("int")
@@ -127,9 +138,7 @@ def _observed_hours(uptime: DataFrame, facts: DataFrame) -> DataFrame:
         F.greatest(first_whole, earliest).alias("first"),
         F.least(bin_number("up_to", HOUR) - 1, latest).alias("last"),
     ).where(latest.isNotNull() & (F.col("first") <= F.col("last")))
-    return spread(periods.distinct(), periods.columns).select(
-        "station_id", F.explode(F.sequence("first", "last")).alias("hour")
-    )
+    return periods.distinct()
 
 
 def crowded_cells(positions: DataFrame, n: int = 15) -> DataFrame:

@@ -257,7 +257,7 @@ def simbox_sites(
     stars = materialize(shapes.where(F.col("shape") == "star").select(F.col("id").alias("imsi")))
     star_calls = for_seeds(connections.where(is_call()), stars)
     return (
-        located(star_calls, for_seeds(positions, stars), ttl=ttl)
+        located(star_calls, for_seeds(sightings(positions), stars), ttl=ttl)
         .groupBy(*CELL)
         .agg(F.count_distinct("imsi").alias("n_stars"), F.count("*").alias("n_star_calls"))
         .join(_crowds(positions).where(F.col("n_subscribers") >= min_subscribers), list(CELL))

@@ -2,20 +2,21 @@
 
 from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.cells import CELL, cell_label, cell_of_label
+from cellweave.functions.cells import CELL, cell_label
 from cellweave.functions.clock import utc_day
 from cellweave.operators.records import sightings
-from cellweave.operators.skew import lookup, salted_join
+from cellweave.operators.skew import salted_join, spread
 from cellweave.operators.traces import changes_cell, traces
 from cellweave.sources.scratch import materialize, snapshot
 
 TRACE = ("imsi", "utc_day")
 # A day's trace with more cell changes than this is shared among tasks.
 STEPS_PER_SHARD = 2_000
+# Once no basket has more cells than this left to add, all their subsets are counted in one go.
+MAX_ENUMERATED_CELLS = 8
 
 
 def frequent_routes(positions: DataFrame, min_support: int = 10, max_length: int = 3) -> DataFrame:
@@ -36,8 +37,8 @@ def frequent_routes(positions: DataFrame, min_support: int = 10, max_length: int
         support = matches.groupBy(key).agg(F.count("*").alias("support"))
         return support.where(F.col("support") >= min_support)
 
-    common = materialize(supported(visits.drop("step").distinct(), "cell"))
-    visits = visits.join(common, "cell", "left_semi")
+    # A cell with too few visits altogether cannot be in enough traces.
+    visits = visits.join(materialize(supported(visits, "cell")), "cell", "left_semi")
     spans = visits.groupBy(*TRACE, "cell").agg(
         F.min("step").alias("first"), F.max("step").alias("last")
     )
@@ -56,20 +57,43 @@ def frequent_routes(positions: DataFrame, min_support: int = 10, max_length: int
 
 
 def frequent_cell_sets(positions: DataFrame, min_support: int = 10) -> DataFrame:
-    """The sets of cells, of any size, that ``min_support`` subscriber-days contain."""
+    """The sets of cells, of any size, that ``min_support`` subscriber-days contain.
+
+    Sets grow in cell order. A row holds a frequent set ``cells``, the ``rest`` of a basket that
+    contains it, and the ``weight`` of equal such baskets. Each pass strikes from ``rest`` the
+    cells that would make the set infrequent, then grows the set by each of the others. This is the
+    search of FP-Growth (Han et al. 2000) on rows that can spill, instead of trees in memory.
+    """
     visited = sightings(positions).select("imsi", utc_day(), *CELL).distinct()
-    baskets = snapshot(
-        visited.groupBy(*TRACE).agg(F.collect_list(cell_label()).alias("items")).select("items")
-    )
-    # FP-Growth takes a share of the baskets and raises it to the next whole count.
-    share = min(1.0, (min_support - 0.5) / max(baskets.measure, 1))
-    width = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = FPGrowth(minSupport=share, numPartitions=width).fit(baskets.rows).freqItemsets
-    in_cell_order = F.sort_array(
-        F.transform("items", lambda label: F.struct(cell_of_label(label), label.alias("label")))
+    in_cell_order = F.sort_array(F.collect_list(F.struct(*CELL, cell_label().alias("label"))))
+    baskets = visited.groupBy(*TRACE).agg(in_cell_order["label"].alias("rest"))
+    growing = baskets.selectExpr("string(NULL) AS cells", "rest", "1L AS weight")
+    weight, rest = F.sum("weight").alias("weight"), F.col("rest")
+    grown = F.concat_ws(",", "cells", "added").alias("cells")
+
+    def supported(additions: DataFrame) -> DataFrame:
+        return additions.groupBy(grown).agg(weight).where(F.col("weight") >= min_support)
+
+    found = []
+    while True:
+        merged = growing.where(F.size(rest) > 0).groupBy("cells", rest).agg(weight)
+        stored = snapshot(merged.withColumn("row", F.monotonically_increasing_id()), F.max(F.size(rest)))
+        if (stored.measure or 0) <= MAX_ENUMERATED_CELLS:
+            break
+        additions = stored.rows.select("*", F.posexplode(rest).alias("index", "added"))
+        found.append(materialize(supported(additions)))
+        growing = (
+            additions.join(found[-1].toDF("frequent", "n"), grown == F.col("frequent"), "left_semi")
+            .groupBy("row", "cells", "weight")
+            .agg(F.sort_array(F.collect_list(F.struct("index", "added")))["added"].alias("rest"))
+            .select("*", F.posexplode(rest).alias("index", "added"))
+            .select(grown, F.slice(rest, F.col("index") + 2, F.size(rest)).alias("rest"), "weight")
+        )
+    subsets = (
+        spread(stored.rows, ["row"])
+        .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(rest)) - 1))"))
+        .withColumn("added", F.filter(rest, lambda _, index: F.getbit("mask", index) == 1))
     )
-    return found.where(F.col("freq") >= min_support).select(
-        F.array_join(in_cell_order["label"], ",").alias("cells"),
-        F.size("items").alias("n_cells"),
-        F.col("freq").alias("support"),
+    return reduce(DataFrame.unionByName, found, supported(subsets)).select(
+        "cells", F.size(F.split("cells", ",")).alias("n_cells"), F.col("weight").alias("support")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.cells import CELL
 from cellweave.functions.clock import epoch_micros, instant, is_night, utc_day
+from cellweave.operators.skew import join_register
 
 
 def sightings(positions: DataFrame) -> DataFrame:
@@ -84,5 +85,5 @@ def time_slice(
 
 
 def for_seeds(rows: DataFrame, seeds: DataFrame, key: str = "imsi") -> DataFrame:
-    """The rows of the subscribers that ``seeds`` lists, however often it lists them."""
-    return rows.join(seeds.select(key), key, "left_semi").select(*rows.columns)
+    """The rows of the subscribers that ``seeds`` lists. Exact copies of a row may be merged."""
+    return join_register(rows, seeds.select(key), [key], "left_semi").select(*rows.columns)

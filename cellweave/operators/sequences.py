@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.clock import bin_number
 from cellweave.operators.skew import heavy_keys
+from cellweave.sources.scratch import materialize
 
 HEAVY_KEY_SETTING = "spark.cellweave.heavyKeyRows"
 DEFAULT_HEAVY_KEY_ROWS = 15_000
 TIME_SLICE = timedelta(minutes=5)
 
+KEY_NO, SLICE = "_key_no", "_slice"
+
 
 @dataclass(frozen=True)
 class Sequences:
@@ -24,8 +27,8 @@ class Sequences:
     that reports all day, is cut into consecutive slices. Each slice is windowed by itself and
     then corrected by a running value over the summaries of the earlier slices, one row for each.
 
-    Copies of a row would all fall into one slice, so those of heavy keys are always merged.
-    Call :meth:`distinct` first unless copies make no difference.
+    Copies of a row would all fall into one slice, so those of heavy keys are merged. Those of
+    other keys stay, and callers must give the same answer with or without them.
     """
 
     keys: Sequence[str]
@@ -42,20 +45,17 @@ class Sequences:
         listed = heavy_keys(rows, keys, min_rows)
         if listed is None:
             return cls(keys, order, rows, None)
-        listed = listed.select(F.struct(*keys).alias("_key"))
+        # As a struct, a null key matches itself. Its number then stands in for it.
+        listed = listed.select(F.struct(*keys), F.monotonically_increasing_id()).toDF("_key", KEY_NO)
         is_listed = F.struct(*keys) == F.col("_key")
-        heavy = rows.join(listed, is_listed, "left_semi").distinct().withColumn("_slice", slice_of)
-        return cls(keys, order, rows.join(listed, is_listed, "left_anti"), heavy)
+        heavy = rows.join(listed, is_listed).drop("_key").distinct().withColumn(SLICE, slice_of)
+        return cls(keys, order, rows.join(listed, is_listed, "left_anti"), materialize(heavy))
 
     @classmethod
     def in_time(cls, rows: DataFrame, keys: Sequence[str], ties: Sequence[str]) -> Self:
         """Order ``rows`` within ``keys`` by ``ts`` and then by the columns ``ties``."""
         return cls.of(rows, keys, ["ts", *ties], bin_number("ts", TIME_SLICE))
 
-    def distinct(self) -> Self:
-        """Merge all copies of a row, within the shuffle that the windows need anyway."""
-        return replace(self, light=self.light.repartition(*self.keys).distinct())
-
     def with_previous(self, name: str, *extra: str) -> Self:
         """Add the preceding row's order and ``extra`` columns as a struct, null on the first."""
         row = F.struct(*self.order, *extra)
@@ -90,7 +90,7 @@ class Sequences:
         """All rows with the columns added so far."""
         if self.heavy is None:
             return self.light
-        return self.light.unionByName(self.heavy.drop("_slice"))
+        return self.light.unionByName(self.heavy.drop(KEY_NO, SLICE))
 
     def _with_running(
         self,
@@ -109,18 +109,14 @@ class Sequences:
         if self.heavy is None:
             return replace(self, light=light)
         aggregate, value = summary
-        group = [*self.keys, "_slice"]
-        earlier = aggregate(F.col("_total")).over(_up_to(-1, self.keys, ["_slice"], backwards))
-        carried = (
-            self.heavy.groupBy(*group)
-            .agg(aggregate(value).alias("_total"))
-            .select(F.struct(*group).alias("_group"), earlier.alias("_earlier"))
-        )
+        group = [KEY_NO, SLICE]
+        earlier = aggregate(F.col("_total")).over(_up_to(-1, [KEY_NO], [SLICE], backwards))
+        totals = self.heavy.groupBy(*group).agg(aggregate(value).alias("_total"))
         heavy = (
             self.heavy.withColumn(name, within(group))
-            .join(carried, F.struct(*group) == F.col("_group"))
+            .join(totals.select(*group, earlier.alias("_earlier")), group)
             .withColumn(name, merge(F.col(name), F.col("_earlier")))
-            .drop("_group", "_earlier")
+            .drop("_earlier")
         )
         return replace(self, light=light, heavy=heavy)
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.cells import CELL, cell_label
 from cellweave.functions.clock import WEEK, instant, is_night, is_weekday
-from cellweave.operators.records import is_call, is_session, sightings, time_slice
-from cellweave.operators.skew import lookup
+from cellweave.operators.records import for_seeds, is_call, is_session, sightings, time_slice
+from cellweave.operators.skew import lookup, spread
 from cellweave.sources.scratch import materialize
 
 # A set's fingerprint is its size and this many independent 64-bit hashes.
@@ -24,12 +24,11 @@ _SLACK = 1e-9
 def shared_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """``a, b`` and the item columns, for each item that both subscribers of a pair have.
 
-    ``items`` holds distinct rows of ``imsi`` and the columns that make up an item. The subscriber
-    with fewer items lists them and looks each up at the other, so a hub costs no more than its
-    partners do.
+    ``items`` holds distinct rows of ``imsi`` and the columns that make up an item, and should be
+    stored, as it is read three times. The subscriber with fewer items lists them and looks each up
+    at the other, so a hub costs no more than its partners do.
     """
     item = [column for column in items.columns if column != "imsi"]
-    items = materialize(items)
     sizes = items.groupBy("imsi").count()
     sized = lookup(pairs.select("a", "b"), sizes.toDF("a", "a_size"), ["a"])
     sized = lookup(sized, sizes.toDF("b", "b_size"), ["b"])
@@ -145,21 +144,25 @@ def similar_sets(
     }
 
     def signatures(name: str) -> DataFrame:
-        items = F.col(f"{name}_items")
-        size = F.size(items)
+        sets = spread(distinct[name].toDF("items", "id"), ["id"])
+        size = F.size("items")
         overlap = F.ceil(F.greatest(min_jaccard * size, share * (size + min_size)) - _SLACK)
-        rarest = F.slice(items, 1, (size - overlap + 1).cast("int"))
-        return (
-            distinct[name]
-            .select(name, size.alias("size"), rarest.alias("rarest"), _band(items, bands))
-            .select(name, "size", "band", F.posexplode("rarest").alias("index", "item"))
-            .selectExpr(name, "band", "item", f"size AS {name}_size", f"size - index AS {name}_rest")
+        rarest = F.posexplode(F.slice("items", 1, (size - overlap + 1).cast("int")))
+        keyed = sets.select("id", size.alias("size"), rarest.alias("index", "key"))
+        if bands is not None:
+            keyed = keyed.join(_bands(sets, bands).hint("merge"), "id")
+            keyed = keyed.withColumn("band", F.explode("bands"))
+            keyed = keyed.withColumn("key", F.xxhash64("band", "key"))
+        return keyed.selectExpr(
+            "key", f"id AS {name}", f"size AS {name}_size", f"size - index AS {name}_rest"
         )
 
+    # From their first common item on, both sets must have enough items left to be similar.
     needed = share * (F.col("a_size") + F.col("b_size")) - _SLACK
+    # The planner cannot know how far explode multiplies rows, and must not broadcast them.
     candidates = (
         signatures("a")
-        .join(signatures("b"), ["band", "item"])
+        .join(signatures("b").hint("merge"), "key")
         .where(F.least("a_rest", "b_rest") >= needed)
         .select("a", "b")
         .distinct()
@@ -205,10 +208,10 @@ def changed_numbers(
     matches = materialize(
         similar_sets(sets.where("is_new"), sets.where("NOT is_new"), min_jaccard, min_cells)
     )
-    matched = matches.select(F.explode(F.array("a", "b")).alias("imsi")).distinct()
+    matched = matches.select(F.explode(F.array("a", "b")).alias("imsi"))
     used = contact_uses(connections, with_self_calls=True).drop("ts")
     evidence = (
-        shared_items(matches, lookup(used, matched, ["imsi"], "left_semi").distinct())
+        shared_items(matches, materialize(for_seeds(used, matched).distinct()))
         .groupBy("a", "b")
         .agg(
             F.count_if(F.col("item_kind") == "peer").alias("shared_peers"),
@@ -223,14 +226,11 @@ def changed_numbers(
     )
 
 
-def _band(items: Column, bands: int | None) -> Column:
-    """A row for each of the set's ``bands`` hashes, or a single row without bands."""
-
-    def minhash(salt: Column) -> Column:
-        return F.array_min(F.transform(items, lambda item: F.xxhash64(salt, item)))
-
-    if bands is None:
-        return F.lit(0).alias("band")
-    numbers = F.sequence(F.lit(1), F.lit(bands))
-    hashes = F.transform(numbers, lambda number: F.xxhash64(minhash(number), minhash(-number)))
-    return F.explode(hashes).alias("band")
+def _bands(sets: DataFrame, n_bands: int) -> DataFrame:
+    """Each set's ``id`` with ``bands``, an array of hashes of two MinHashes each."""
+    hashes = ", ".join(
+        f"xxhash64(min(xxhash64({2 * band}, item)), min(xxhash64({2 * band + 1}, item)))"
+        for band in range(n_bands)
+    )
+    items = sets.select("id", F.explode("items").alias("item"))
+    return items.groupBy("id").agg(F.expr(f"array({hashes})").alias("bands"))

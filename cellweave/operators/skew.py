@@ -2,15 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellweave.functions.rows import evaluated_once
+
+# The most rows of a narrow table that are broadcast. They are always counted first.
+BROADCAST_ROWS_SETTING = "spark.cellweave.maxBroadcastRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
 # Bounds the broadcast list of heavy keys. A key left off it holds under 1/10,000 of the rows.
 MAX_HEAVY_KEYS = 10_000
 # A key is called heavy on this many sampled rows, which estimates its size to about 10%.
 _SAMPLED_ROWS = 100
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's limit on the rows of a broadcast."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def heavy_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame | None:
     """The keys with about ``min_rows`` rows or more, ready to broadcast, or None without any.
 
@@ -38,8 +54,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     table that was just grouped by the same key does not. Restating its key gives the small side
     that shuffle, and with it a measured size by which Spark may choose to broadcast it.
     """
-    restated = {key: F.greatest(key, key) for key in keys}
-    return rows.join(table.withColumns(restated), list(keys), how)
+    values = [column for column in table.columns if column not in keys]
+    restated = table.select(evaluated_once(**{key: key for key in keys}), *values)
+    return rows.join(restated, list(keys), how)
+
+
+def join_register(
+    records: DataFrame, register: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a register, such as the stations, onto raw ``records`` whose copies do not matter.
+
+    The register is counted, and broadcast if it is within the limit. Otherwise the records must
+    be shuffled, and their copies are merged first: those compress so well that adaptive execution
+    would take a flood of them for a small partition.
+    """
+    if register.count() <= broadcast_limit(records.sparkSession):
+        return records.join(F.broadcast(register), list(keys), how)
+    return lookup(records.distinct(), register, keys, how)
 
 
 def salted_join(
@@ -70,4 +101,4 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Naming the width stops adaptive execution from merging partitions that only look small.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)

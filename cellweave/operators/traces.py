@@ -23,18 +23,24 @@ from cellweave.functions.geo import DEFAULT_PLANE, Plane, point
 from cellweave.operators.ranking import ranked, top_per_group
 from cellweave.operators.records import fixes, sightings
 from cellweave.operators.sequences import Sequences
+from cellweave.operators.skew import join_register
 
 MAX_KMH = 200.0
 
 
 def traces(seen: DataFrame, by: Sequence[str] = ("imsi",)) -> Sequences:
-    """The distinct sightings of each ``by`` group, in order."""
-    return Sequences.in_time(seen, by, CELL).distinct()
+    """The sightings of each ``by`` group, in order. A repeat directly follows its original."""
+    return Sequences.in_time(seen, by, CELL)
 
 
 def changes_cell() -> Column:
     """Whether a fix is its trace's first, or in another cell than the ``previous`` one."""
-    return ~F.struct(*CELL).eqNullSafe(F.struct(*cell_fields("previous")))
+    return ~F.expr(" AND ".join(f"{part} <=> previous.{part}" for part in CELL))
+
+
+def is_new_fix() -> Column:
+    """Whether a sighting is anything but a repeat of the ``previous`` one."""
+    return changes_cell() | (F.col("ts") != F.col("previous.ts"))
 
 
 def trajectory(
@@ -44,7 +50,8 @@ def trajectory(
 
     ``km`` is null where the register lacks either cell.
     """
-    steps = traces(sightings(positions)).with_previous("previous").with_count("step_no").rows()
+    ordered = traces(sightings(positions)).with_previous("previous")
+    steps = ordered.with_count("step_no", is_new_fix()).rows().where(is_new_fix())
     previous_cell = [f"prev_{part}" for part in CELL]
     sites = stations.select(*CELL, point())
     return (
@@ -77,14 +84,14 @@ def stays(positions: DataFrame, max_gap: timedelta | None = None) -> DataFrame:
         .agg(
             F.min("ts").alias("start_ts"),
             F.max("ts").alias("end_ts"),
-            F.count("*").alias("n_fixes"),
+            F.count_if(is_new_fix()).alias("n_fixes"),
         )
     )
 
 
 def at_stations(positions: DataFrame, stations: DataFrame) -> DataFrame:
     """The sightings in registered cells, with the station's ``id``, ``lat`` and ``lon``."""
-    located = sightings(positions).join(stations, list(CELL))
+    located = join_register(sightings(positions), stations, CELL)
     return located.select("imsi", "ts", *CELL, "id", "lat", "lon")
 
 

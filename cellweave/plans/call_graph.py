@@ -1,5 +1,7 @@
 """Jobs on the graph of who calls whom."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,11 +54,13 @@ def call_communities_report(
     """
     output_dir = output_dir or new_folder(spark)
     graph = _graph(spark, data_dir)
+    graph = replace(graph, vertices=materialize(graph.vertices))
 
     def circles() -> DataFrame:
         strong = materialize(components.strongly_connected_components(graph))
         labelled = Graph(strong, with_end_values(graph.edges, strong, "component"))
-        labels = components.label_propagation(labelled.filter_edges("src_component = dst_component"))
+        inside = labelled.filter_edges("src_component = dst_component")
+        labels = components.label_propagation(inside)
         return strong.join(labels, "id").toDF("id", "strong_component", "community")
 
     report, *others = concurrently(
@@ -200,7 +204,7 @@ def stable_core(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every two numbers in touch, list the peers and gateways that both use."""
     connections = _connections(spark, data_dir)
-    items = sets.contact_uses(connections).drop("ts").distinct()
+    items = materialize(sets.contact_uses(connections).drop("ts").distinct())
     return sets.shared_items(calls.contacts(connections).links(), items)
 
 

@@ -14,6 +14,7 @@ from cellweave.functions.clock import utc_day
 from cellweave.operators.anomaly import STATION_HOUR, has_reading, keep_latest
 from cellweave.operators.calls import call_edges
 from cellweave.operators.records import is_call
+from cellweave.operators.skew import join_register
 from cellweave.parallel import concurrently
 from cellweave.sources.folders import child
 from cellweave.sources.stored import StoredTable
@@ -81,7 +82,7 @@ class StoredCallGraph:
         """
         calls = connections.where(is_call())
         claimed = self.counted.append_new(calls.select("conn_id", utc_day()), ["conn_id"], delivery)
-        fresh = call_edges(calls.join(claimed, "conn_id", "left_semi"))
+        fresh = call_edges(join_register(calls, claimed.select("conn_id"), ["conn_id"]))
         self.edges.merge(fresh, _summed_edges, delivery)
 
     def read(self) -> DataFrame:

@@ -88,8 +88,9 @@ def test_frequent_routes(monkeypatch, days, daily_positions, max_length):
     assert_rows(patterns.frequent_routes(daily_positions, 2, max_length), expected)
 
 
-@pytest.mark.parametrize("min_support", [3, 31])
-def test_frequent_cell_sets(days, daily_positions, min_support):
+@pytest.mark.parametrize(("min_support", "max_enumerated"), [(3, 0), (3, 2), (3, 8), (31, 0)])
+def test_frequent_cell_sets(monkeypatch, days, daily_positions, min_support, max_enumerated):
+    monkeypatch.setattr(patterns, "MAX_ENUMERATED_CELLS", max_enumerated)
     support = Counter(
         subset
         for day in days
