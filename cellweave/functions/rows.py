@@ -21,4 +21,4 @@ def evaluated_once(**columns: Column | str) -> Column:
 
 
 def _struct(fields: dict[str, Column | str]) -> Column:
-    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+    return F.named_struct(*(part for name in fields for part in (F.lit(name), fields[name])))

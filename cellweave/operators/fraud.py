@@ -102,7 +102,7 @@ def score_lines(model: PipelineModel, lines: DataFrame) -> DataFrame:
 
 
 def held_out_quality(scored: DataFrame) -> DataFrame:
-    """One row about the 'test' lines: their number, their frauds, and two areas under the ROC curve.
+    """One row on the 'test' lines: their number, their frauds, and two areas under the ROC curve.
 
     ``model_auc`` is the model's, and ``peers_auc`` that of simply ranking lines by the peers they
     called. Both are null unless both labels occur.

@@ -1,9 +1,9 @@
-"""How subscribers use data gateways (APNs)."""
+"""How subscribers use data: their gateways (APNs), volumes and times of day."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.clock import hour_start, utc_day
+from cellweave.functions.clock import hour_start, is_night, is_office_hours, utc_day
 from cellweave.operators.anomaly import rolling_scores
 from cellweave.operators.graph.model import Graph, both_ways
 from cellweave.operators.graph.pagerank import pagerank
@@ -28,15 +28,11 @@ def apn_pagerank(connections: DataFrame) -> DataFrame:
     # A leading letter keeps a gateway apart from a subscriber that is spelt alike.
     pairs = materialize(used.selectExpr("'s' || string(imsi) AS user", "'g' || apn AS id"))
     ranks = pagerank(Graph.from_edges(both_ways(pairs, "user", "id")))
-    gateways = pairs.groupBy("id").agg(F.count("*").alias("n_subscribers"))
-    return gateways.join(ranks, "id").selectExpr("substr(id, 2) AS apn", "n_subscribers", "pagerank")
+    gateways = pairs.groupBy("id").agg(F.count("*").alias("n_subscribers")).join(ranks, "id")
+    return gateways.selectExpr("substr(id, 2) AS apn", "n_subscribers", "pagerank")
 
 
-def apn_profile(
-    connections: DataFrame,
-    n: int = 3,
-    rare_share: float = 0.05,
-) -> DataFrame:
+def apn_profile(connections: DataFrame, n: int = 3, rare_share: float = 0.05) -> DataFrame:
     """Each subscriber's ``n`` main gateways, and any that under ``rare_share`` of users have."""
     used = apn_edges(connections).select("imsi", "apn", "n_sessions")
     places = snapshot(
@@ -75,3 +71,17 @@ def volume_scores(connections: DataFrame, min_days: int = 7) -> DataFrame:
         F.col("x_base").alias("usual_bytes"),
         "mad_score",
     )
+
+
+def rhythm(connections: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Per subscriber and type: its connections, and their shares at night and in office hours."""
+    total = F.count("*")
+    return (
+        once(connections.where(F.isnotnull("imsi")), "imsi", "conn_type", "ts")
+        .groupBy("imsi", "conn_type")
+        .agg(
+            total.alias("n_connections"),
+            (F.count_if(is_night("ts", zone)) / total).alias("night_share"),
+            (F.count_if(is_office_hours("ts", zone)) / total).alias("office_share"),
+        )
+    )

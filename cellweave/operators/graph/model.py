@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -73,6 +74,16 @@ class Graph:
         """The ``out_degree`` of each vertex that has an outgoing edge."""
         return self.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("out_degree"))
 
+    def degree_distribution(self) -> DataFrame:
+        """The vertices with each positive ``degree``, by ``direction`` 'in', 'out' or 'both'."""
+        measured = {"in": self.in_degrees(), "out": self.out_degrees(), "both": self.degrees()}
+        stacked = [
+            degrees.toDF("id", "degree").withColumn("direction", F.lit(direction))
+            for direction, degrees in measured.items()
+        ]
+        grouped = reduce(DataFrame.unionByName, stacked).groupBy("direction", "degree")
+        return grouped.agg(F.count("*").alias("n_vertices"))
+
     def reciprocity(self) -> DataFrame:
         """Per linked vertex: its distinct neighbours by direction, and the share that answer."""
         counts = (

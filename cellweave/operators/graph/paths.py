@@ -20,11 +20,11 @@ def hops_to_landmarks(graph: Graph, landmarks: DataFrame, max_hops: int | None =
 
 def landmark_maps(graph: Graph, hops: DataFrame) -> DataFrame:
     """Every vertex with ``distances``, a map from each landmark in ``hops`` that it reaches."""
-    entries = F.sort_array(F.collect_list(F.when(F.isnotnull("hops"), F.struct("landmark", "hops"))))
+    entry = F.when(F.isnotnull("hops"), F.struct("landmark", "hops"))
     return (
         hops.unionByName(graph.vertices.select("id"), allowMissingColumns=True)
         .groupBy("id")
-        .agg(F.map_from_entries(entries).alias("distances"))
+        .agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("distances"))
     )
 
 

@@ -27,6 +27,7 @@ from cellweave.operators.anomaly import SCORE_TOLERANCE, rolling_scores
 from cellweave.operators.asof import DEFAULT_TTL, asof_join, bracket_join, nearest_join
 from cellweave.operators.calls import call_graph
 from cellweave.operators.graph.triangles import neighbourhood_shapes
+from cellweave.operators.ranking import top_per_group
 from cellweave.operators.records import (
     for_seeds,
     is_call,
@@ -169,6 +170,20 @@ def joint_spikes(
     )
 
 
+def data_heavy_cells(
+    connections: DataFrame, positions: DataFrame, n: int = 15, ttl: timedelta = DEFAULT_TTL
+) -> DataFrame:
+    """Each day's ``n`` cells with the most data connections per subscriber seen there."""
+    opened = located(connections.where(F.col("conn_type") == "GPRS"), positions, ttl=ttl)
+    days = (
+        opened.groupBy(utc_day(), *CELL)
+        .agg(F.count("*").alias("n_sessions"))
+        .join(_crowds(positions, utc_day()), ["utc_day", *CELL])
+        .withColumn("per_subscriber", F.col("n_sessions") / F.col("n_subscribers"))
+    )
+    return top_per_group(days, ["utc_day"], [F.desc("per_subscriber"), *CELL], n)
+
+
 def away_sessions(
     connections: DataFrame, positions: DataFrame, ttl: timedelta = DEFAULT_TTL, zone: str = "UTC"
 ) -> DataFrame:

@@ -13,8 +13,8 @@ from cellweave.operators.traces import changes_cell, traces
 from cellweave.sources.scratch import materialize, snapshot
 
 TRACE = ("imsi", "utc_day")
-# A day's trace with more cell changes than this is shared among tasks.
-STEPS_PER_SHARD = 2_000
+# A day's trace with more visits than this is shared among tasks.
+STEPS_PER_SHARD = 500
 # Once no basket has more cells than this left to add, all their subsets are counted in one go.
 MAX_ENUMERATED_CELLS = 8
 
@@ -39,9 +39,8 @@ def frequent_routes(positions: DataFrame, min_support: int = 10, max_length: int
 
     # A cell with too few visits altogether cannot be in enough traces.
     visits = visits.join(materialize(supported(visits, "cell")), "cell", "left_semi")
-    spans = visits.groupBy(*TRACE, "cell").agg(
-        F.min("step").alias("first"), F.max("step").alias("last")
-    )
+    first_and_last = F.min("step").alias("first"), F.max("step").alias("last")
+    spans = materialize(visits.groupBy(*TRACE, "cell").agg(*first_and_last))
     growing = spans.select(*TRACE, "cell", "first").toDF(*TRACE, "route", "reached")
     routes = []
     for _ in range(2, max_length):
@@ -50,8 +49,8 @@ def frequent_routes(positions: DataFrame, min_support: int = 10, max_length: int
         routes.append(materialize(supported(matches)))
         growing = matches.join(routes[-1], "route", "left_semi")
     # Nothing follows the final cell of the longest routes, so only the last visit to it matters.
-    finished = growing.join(spans, list(TRACE)).where("last > reached").select(longer)
-    return reduce(DataFrame.unionByName, routes, supported(finished)).select(
+    finished = salted_join(growing, spans, TRACE, STEPS_PER_SHARD).where("last > reached")
+    return reduce(DataFrame.unionByName, routes, supported(finished.select(longer))).select(
         "route", F.size(F.split("route", ">")).alias("n_cells"), "support"
     )
 
@@ -77,7 +76,8 @@ def frequent_cell_sets(positions: DataFrame, min_support: int = 10) -> DataFrame
     found = []
     while True:
         merged = growing.where(F.size(rest) > 0).groupBy("cells", rest).agg(weight)
-        stored = snapshot(merged.withColumn("row", F.monotonically_increasing_id()), F.max(F.size(rest)))
+        numbered = merged.withColumn("row", F.monotonically_increasing_id())
+        stored = snapshot(numbered, F.max(F.size(rest)))
         if (stored.measure or 0) <= MAX_ENUMERATED_CELLS:
             break
         additions = stored.rows.select("*", F.posexplode(rest).alias("index", "added"))

@@ -46,8 +46,9 @@ class Sequences:
         if listed is None:
             return cls(keys, order, rows, None)
         # As a struct, a null key matches itself. Its number then stands in for it.
-        listed = listed.select(F.struct(*keys), F.monotonically_increasing_id()).toDF("_key", KEY_NO)
-        is_listed = F.struct(*keys) == F.col("_key")
+        key = F.struct(*keys)
+        listed = listed.select(key.alias("_key"), F.monotonically_increasing_id().alias(KEY_NO))
+        is_listed = key == F.col("_key")
         heavy = rows.join(listed, is_listed).drop("_key").distinct().withColumn(SLICE, slice_of)
         return cls(keys, order, rows.join(listed, is_listed, "left_anti"), materialize(heavy))
 

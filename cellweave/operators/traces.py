@@ -89,6 +89,19 @@ def stays(positions: DataFrame, max_gap: timedelta | None = None) -> DataFrame:
     )
 
 
+def transitions(positions: DataFrame, max_gap: timedelta) -> DataFrame:
+    """Per ordered pair of cells: the direct moves within ``max_gap``, and who made them."""
+    is_direct = seconds_between("previous.ts", "ts") <= max_gap.total_seconds()
+    return (
+        traces(sightings(positions))
+        .with_previous("previous")
+        .rows()
+        .where(changes_cell() & is_direct)
+        .groupBy(*cell_fields("previous", "prev_"), *CELL)
+        .agg(F.count("*").alias("n_moves"), F.count_distinct("imsi").alias("n_subscribers"))
+    )
+
+
 def at_stations(positions: DataFrame, stations: DataFrame) -> DataFrame:
     """The sightings in registered cells, with the station's ``id``, ``lat`` and ``lon``."""
     located = join_register(sightings(positions), stations, CELL)

@@ -116,6 +116,11 @@ def call_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.contacts(_connections(spark, data_dir)).reciprocity()
 
 
+def call_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count numbers by degree, which shows how heavy the hubs are before costlier jobs run."""
+    return _graph(spark, data_dir).degree_distribution()
+
+
 def shortest_call_chains(spark: SparkSession, data_dir: str, *, max_hops: int = 5) -> DataFrame:
     """List every shortest chain of calls from each source number to each landmark."""
     graph = _graph(spark, data_dir)

@@ -165,6 +165,15 @@ SELECT *, n_mutual / nullif(out_degree, 0) AS reciprocity
 FROM degrees WHERE in_degree + out_degree > 0
 """
 
+CALL_DEGREE_DISTRIBUTION_SQL = f"""
+WITH {CALL_GRAPH}, {_DEGREES}, stacked AS (
+    SELECT unnest(['in', 'out', 'both']) AS direction,
+           unnest([in_degree, out_degree, in_degree + out_degree]) AS degree
+    FROM degrees
+)
+SELECT direction, degree, count(*) AS n_vertices FROM stacked WHERE degree > 0 GROUP BY ALL
+"""
+
 SHORTEST_CALL_CHAINS_SQL = f"""
 WITH RECURSIVE {CALL_GRAPH}, {_ANCHORS}, {_WALKS}
 SELECT src, dst, (len(path) - 1)::INT AS hops, array_to_string(path, '>') AS chain

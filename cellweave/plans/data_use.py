@@ -40,5 +40,10 @@ def volume_anomalies(spark: SparkSession, data_dir: str, *, min_days: int = 7) -
     return gateways.volume_scores(_connections(spark, data_dir), min_days)
 
 
+def connection_rhythm(spark: SparkSession, data_dir: str, *, zone: str = "UTC") -> DataFrame:
+    """Tell when each subscriber uses data and when they call; machines do not rest at night."""
+    return gateways.rhythm(_connections(spark, data_dir), zone)
+
+
 def _connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "connections")

@@ -1,7 +1,7 @@
 """The results of the data session jobs as DuckDB SQL."""
 
 from cellweave.plans.call_graph_sql import ranks
-from cellweave.plans.records_sql import SESSIONS, fitted
+from cellweave.plans.records_sql import AT_NIGHT, IN_OFFICE_HOURS, SESSIONS, fitted
 
 APN_EDGES_SQL = f"""
 WITH {SESSIONS}
@@ -11,7 +11,8 @@ FROM sessions GROUP BY ALL
 """
 
 APN_PAGERANK_SQL = f"""
-WITH {SESSIONS}, used AS (SELECT DISTINCT apn, 'imsi ' || imsi AS s, 'apn ' || apn AS g FROM sessions),
+WITH {SESSIONS},
+used AS (SELECT DISTINCT apn, 'imsi ' || imsi AS s, 'apn ' || apn AS g FROM sessions),
 two_way AS (SELECT 0 AS part, unnest([s, g]) AS src, unnest([g, s]) AS dst FROM used),
 {ranks("FROM two_way", "SELECT DISTINCT part, src AS id, 1 AS start FROM two_way")}
 SELECT apn, count(*) AS n_subscribers, r AS pagerank FROM used JOIN ranks ON id = g GROUP BY ALL
@@ -57,3 +58,9 @@ SELECT imsi, utc_day, total_bytes, n_history AS n_days, exp(m) - 1 AS usual_byte
        (ln(1 + total_bytes) - m) / s AS mad_score
 FROM ({fitted(_EARLIER_DAYS, "imsi, utc_day, total_bytes")}) WHERE n_history >= 7
 """
+
+CONNECTION_RHYTHM_SQL = f"""
+SELECT imsi, conn_type, count(*) AS n_connections, avg({AT_NIGHT}::INT) AS night_share,
+       avg({IN_OFFICE_HOURS}::INT) AS office_share
+FROM (SELECT DISTINCT * FROM connections) WHERE imsi IS NOT NULL GROUP BY imsi, conn_type
+"""

@@ -44,8 +44,9 @@ def geohash_density(spark: SparkSession, data_dir: str, *, precision: int = 6) -
 
 def station_hotspots(spark: SparkSession, data_dir: str, *, km: float = 1.0) -> DataFrame:
     """Find each day's hot and cold areas of station load, which a plain top list misses."""
-    daily = load.station_load(*read_tables(spark, data_dir, "base_stations", "gprs_data"), utc_day())
-    return spatial.gi_star(daily.drop("n_gprs"), "uniq_ident", km, ["utc_day"]).select(
+    stations, facts = read_tables(spark, data_dir, "base_stations", "gprs_data")
+    daily = load.station_load(stations, facts, utc_day()).drop("n_gprs")
+    return spatial.gi_star(daily, "uniq_ident", km, ["utc_day"]).select(
         "utc_day", F.col("id").alias("station_id"), "uniq_ident", "n_neighbours", "gi_star"
     )
 

@@ -51,8 +51,9 @@ WITH RECURSIVE {POINTS}, halved(lat, lon, n, bits, south, west) AS (
     FROM (SELECT *, south + 90 / 2 ^ n AS mid_lat, west + 180 / 2 ^ n AS mid_lon FROM halved)
     WHERE n < 15
 ), spelt AS (
-    SELECT lat, lon,
-           string_agg('{GEOHASH_ALPHABET}'[(bits >> (5 * i)) % 32 + 1], '' ORDER BY i DESC) AS geohash
+    SELECT lat, lon, string_agg(
+        '{GEOHASH_ALPHABET}'[(bits >> (5 * i)) % 32 + 1], '' ORDER BY i DESC
+    ) AS geohash
     FROM halved, range(6) AS digits(i) WHERE n = 15 GROUP BY ALL
 )
 SELECT geohash, count(*) AS n_points, count(DISTINCT imsi) AS n_subscribers

@@ -1,6 +1,6 @@
 """Jobs on where subscribers go."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +19,11 @@ def cell_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.stays(_positions(spark, data_dir))
 
 
+def cell_transitions(spark: SparkSession, data_dir: str, *, max_gap_s: int = 7200) -> DataFrame:
+    """Fold all traces into the directed graph of moves from cell to cell."""
+    return traces.transitions(_positions(spark, data_dir), timedelta(seconds=max_gap_s))
+
+
 def teleports(spark: SparkSession, data_dir: str, *, max_kmh: float = traces.MAX_KMH) -> DataFrame:
     """Find cell changes too fast for the distance, a sign of cloned cards or wrong cell data."""
     return traces.teleports(*read_tables(spark, data_dir, "positions", "base_stations"), max_kmh)

@@ -6,6 +6,7 @@ from cellweave.plans.records_sql import (
     CELL,
     CELL_LABEL,
     FIXES,
+    IN_OFFICE_HOURS,
     NIGHT_CELLS,
     POINTS,
     RANKED_CELLS,
@@ -37,6 +38,13 @@ SELECT imsi, row_number() OVER (PARTITION BY imsi ORDER BY min(step)) AS stay_no
 FROM runs GROUP BY imsi, {CELL}, run
 """
 
+CELL_TRANSITIONS_SQL = f"""
+SELECT prev_code, prev_lac, prev_cellid, {CELL},
+       count(*) AS n_moves, count(DISTINCT imsi) AS n_subscribers
+FROM ({TRAJECTORY_STEPS_SQL})
+WHERE gap_s <= 7200 AND [prev_code, prev_lac, prev_cellid] <> [{CELL}] GROUP BY ALL
+"""
+
 # Expects the table ``fixes``.
 TELEPORT_STEPS = f"""
 placed AS (
@@ -73,7 +81,7 @@ FROM slots QUALIFY place <= 3
 HOME_WORK_CELLS_SQL = f"""
 WITH {FIXES}, counted AS (
     SELECT imsi, {CELL}, {AT_NIGHT} AS at_home, count(*) AS n FROM fixes
-    WHERE {AT_NIGHT} OR (isodow(ts) <= 5 AND hour(ts) BETWEEN 9 AND 17) GROUP BY ALL
+    WHERE {AT_NIGHT} OR {IN_OFFICE_HOURS} GROUP BY ALL
 ), best AS (
     FROM counted QUALIFY row_number() OVER (PARTITION BY imsi, at_home ORDER BY n DESC, {CELL}) = 1
 )

@@ -36,7 +36,7 @@ def fraud_line_classifier(
     model_address = child(output_dir, "fraud_model")
     fraud.fit_model(labelled).write().overwrite().save(model_address)
     scored = fraud.score_lines(PipelineModel.load(model_address), labelled)
-    quality = write_parquet(fraud.held_out_quality(scored), child(output_dir, "fraud_model_quality"))
+    quality = write_parquet(fraud.held_out_quality(scored), f"{model_address}_quality")
     log.info("fraud model on held-out lines: %s", quality.first().asDict())
     return scored.select("imsi", "label_set", "fraud_score")
 

@@ -41,6 +41,11 @@ def joint_spikes(spark: SparkSession, data_dir: str, *, min_score: float = 3.0)
     return origins.joint_spikes(*read_tables(spark, data_dir, *TRAFFIC), min_score)
 
 
+def data_heavy_cells(spark: SparkSession, data_dir: str, *, n: int = 15) -> DataFrame:
+    """Rank each day's cells by data sessions per subscriber, which a mere crowd does not raise."""
+    return origins.data_heavy_cells(*read_tables(spark, data_dir, *TRAFFIC), n)
+
+
 def away_sessions(spark: SparkSession, data_dir: str, *, zone: str = "UTC") -> DataFrame:
     """List data sessions opened from a cell where the subscriber never spent a night."""
     return origins.away_sessions(*read_tables(spark, data_dir, *TRAFFIC), zone=zone)

@@ -19,6 +19,12 @@ in_reach AS (
     FROM records r JOIN fixes f USING (imsi) WHERE abs(offset_s) <= 7200
 )"""
 
+_DAILY_CROWDS = f"""
+crowds AS (
+    SELECT ts::DATE AS utc_day, {CELL}, count(DISTINCT imsi) AS n_subscribers
+    FROM fixes GROUP BY ALL
+)"""
+
 CONNECTION_ORIGINS_SQL = f"""
 WITH {LOCATED}
 SELECT conn_id, r.imsi, r.ts, r.conn_type, r.peer, r.apn, fix_ts, {CELL}, lat, lon
@@ -88,6 +94,16 @@ FROM ({_spiking("n_subscribers", "subscriber_score")})
 JOIN ({_spiking("n_connections", "connection_score")}) USING ({CELL}, hour_start)
 """
 
+DATA_HEAVY_CELLS_SQL = f"""
+WITH {LOCATED}, {_DAILY_CROWDS}, opened AS (
+    SELECT ts::DATE AS utc_day, {CELL}, count(*) AS n_sessions
+    FROM located WHERE conn_type = 'GPRS' GROUP BY ALL
+)
+SELECT *, n_sessions / n_subscribers AS per_subscriber,
+       row_number() OVER (PARTITION BY utc_day ORDER BY per_subscriber DESC, {CELL})::INT AS place
+FROM opened JOIN crowds USING (utc_day, {CELL}) QUALIFY place <= 15
+"""
+
 AWAY_SESSIONS_SQL = f"""
 WITH {LOCATED}, {NIGHT_CELLS}
 SELECT conn_id, imsi, ts, apn, {CELL} FROM located ANTI JOIN night_cells USING (imsi, {CELL})
@@ -132,9 +148,7 @@ WITH {LOCATED}, sites AS (
     SELECT imsi, ts::DATE AS utc_day, {CELL}, count(*) AS n_calls
     FROM located WHERE conn_type = 'GSM' AND imsi <> peer GROUP BY ALL
 ), single AS (FROM sites QUALIFY count(*) OVER (PARTITION BY imsi, utc_day) = 1),
-crowds AS (
-    SELECT ts::DATE AS utc_day, {CELL}, count(DISTINCT imsi) AS n_subscribers FROM fixes GROUP BY ALL
-)
+{_DAILY_CROWDS}
 SELECT single.*, n_subscribers FROM single JOIN crowds USING (utc_day, {CELL})
 WHERE n_calls >= 5 AND n_subscribers >= 20
 """

@@ -6,6 +6,7 @@ Like all SQL in this package, it expects the input tables as views and the time
 CELL = "code, lac, cellid"
 CELL_LABEL = "concat_ws(':', code, lac, cellid)"
 AT_NIGHT = "(hour(ts) >= 22 OR hour(ts) < 6)"
+IN_OFFICE_HOURS = "(isodow(ts) <= 5 AND hour(ts) BETWEEN 9 AND 17)"
 REPORT_START = "TIMESTAMPTZ '2026-09-21 00:00:00+00'"
 
 

@@ -36,7 +36,8 @@ def subscriber_summary(
     )
 
     def two_weeks(rows: DataFrame) -> DataFrame:
-        return materialize(for_seeds(time_slice(rows, week - WEEK, week + WEEK), watchlist).distinct())
+        own = for_seeds(time_slice(rows, week - WEEK, week + WEEK), watchlist)
+        return materialize(own.distinct())
 
     def this_week(rows: DataFrame) -> DataFrame:
         return time_slice(rows, week, week + WEEK)
@@ -75,9 +76,9 @@ def daily_network_review(
 ) -> DataFrame:
     """Work through one day: hubs and stars, odd data use, the watchlist, the map, new numbers.
 
-    The detail tables go under ``utc_day=<day>``, with ``findings``, which is also returned: one row
-    for each ``subject`` (a number, cell or zone) that a ``finding`` applies to, and its ``measure``.
-    What is usual is judged by the ``history_days`` before; later records play no part.
+    The detail tables go under ``utc_day=<day>``, with ``findings``, which is also returned. It has
+    a row for each ``subject`` (a number, cell or zone) that a ``finding`` applies to, with its
+    ``measure``. What is usual is judged by the ``history_days`` before; later records play no part.
     """
     watchlist, connections, positions, stations, zones = read_tables(
         spark, data_dir, "watchlist", "connections", "positions", "base_stations", "zones"
@@ -155,6 +156,7 @@ def _findings(details: dict[str, DataFrame]) -> DataFrame:
     hubs = details["hubs"].where(F.col("pagerank") >= HUB_PAGERANK)
     stars = details["shapes"].where(F.col("shape") == "star")
     odd_volumes = details["volumes"].where(F.abs("mad_score") >= ODD_VOLUME_SCORE)
+    crowds = details["crowded_cells"]
     old_to_new = F.concat_ws(">", "old_imsi", "new_imsi")
     parts = [
         finding("hub_pagerank", hubs, number, "pagerank"),
@@ -165,7 +167,7 @@ def _findings(details: dict[str, DataFrame]) -> DataFrame:
         finding("watched_unusual_origins", details["unusual_origins"], imsi),
         finding("watched_circle_ties", details["ego_ties"], ego),
         finding("watched_companions", details["companions"], ego),
-        finding("crowded_cell_subscribers", details["crowded_cells"], cell_label(), "n_subscribers"),
+        finding("crowded_cell_subscribers", crowds, cell_label(), "n_subscribers"),
         finding("zone_visitors", details["zone_visitors"], F.col("zone_id")),
         finding("changed_number_jaccard", details["changed_numbers"], old_to_new, "jaccard"),
     ]

@@ -128,7 +128,7 @@ def load_station_days(
 def station_load_daily_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, day: date = REPORT_DAY
 ) -> DataFrame:
-    """Fill the stored daily station load: backfill up to ``day``, catch up, then refresh ``day``."""
+    """Fill the stored daily load: backfill up to ``day``, catch up, then refresh ``day``."""
     output_dir = output_dir or new_folder(spark)
     load_station_days(spark, data_dir, output_dir, end=day)
     load_station_days(spark, data_dir, output_dir, start=day)
@@ -168,10 +168,9 @@ def synthetic_station_events(
     quiet_events: int = 40,
     zone_events: int = 120,
 ) -> DataFrame:
-    """Make up a week of packet events for the real stations, to try out a warehouse without
-    personal data.
+    """Make up a week of packet events, to try out a warehouse without personal data.
 
-    A station gets about ``zone_events`` inside a zone and ``quiet_events`` elsewhere.
+    Each real station gets about ``zone_events`` inside a zone and ``quiet_events`` elsewhere.
     """
     zoned = spatial.assign_zones(*read_tables(spark, data_dir, STATIONS, "zones"))
     usual = F.when(F.isnull("zone_id"), quiet_events).otherwise(zone_events)

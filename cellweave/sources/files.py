@@ -45,7 +45,7 @@ def write_parquet(rows: DataFrame, address: str) -> DataFrame:
 def write_tables(
     spark: SparkSession, folder: str, **tables: Callable[[], DataFrame]
 ) -> dict[str, DataFrame]:
-    """Build the tables side by side, replace ``folder/<name>`` with each, and return their scans."""
+    """Build the tables side by side, replace ``folder/<name>`` with each, and return scans."""
 
     def write(name: str) -> DataFrame:
         return write_parquet(tables[name](), child(folder, name))

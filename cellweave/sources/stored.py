@@ -8,8 +8,10 @@ names is skipped. A table has one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any, Self
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellweave.sources.folders import child, create_text, list_names, read_text
+from cellweave.sources.folders import child, create_text, last_name, list_names, read_text
 from cellweave.sources.tables import InvalidTableError
 
 Partition = tuple[str, ...]
@@ -36,6 +38,13 @@ class StoredTable:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Self:
+        """The existing table at ``folder``, with the layout that it was last written in."""
+        if (entry := _last_entry(spark, folder)) is None:
+            raise FileNotFoundError(f"there is no stored table at {folder}")
+        return cls(spark, folder, entry["schema"], entry["partition_by"], entry["sort_by"])
+
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not disturb the returned scan."""
         return self._scan(self._live())
@@ -43,7 +52,7 @@ class StoredTable:
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add ``rows``, unless ``delivery`` was applied before."""
         if self._entry_of(delivery) is None:
-            self._commit(delivery, self._write(rows), kept=self._live())
+            self._commit(delivery, self._write(rows))
 
     def append_new(self, rows: DataFrame, key: Sequence[str], delivery: str) -> DataFrame:
         """Add the distinct ``rows`` whose ``key`` is not stored yet, and return those.
@@ -53,14 +62,16 @@ class StoredTable:
         """
         if self._entry_of(delivery) is None:
             stored = self._scan(self._touched_by(rows))
-            fresh = rows.select(*stored.columns).distinct().join(stored, list(key), "left_anti")
-            self.append(fresh, delivery)
+            offered = rows.select(*stored.columns).distinct()
+            # Asking first which keys are known lets a small delivery be broadcast to the table.
+            known = stored.join(offered, list(key), "left_semi")
+            self.append(offered.join(known, list(key), "left_anti"), delivery)
         return self._scan(self._entry_of(delivery)["added"])
 
     def replace(self, rows: DataFrame, covers: Callable[[Partition], bool]) -> None:
         """Put ``rows`` in the place of every partition whose values, as text, pass ``covers``."""
-        kept = [part for part in self._live() if not covers(_values(part))]
-        self._commit(f"replace-{uuid4().hex}", self._write(rows), kept)
+        covered = [part for part in self._live() if covers(_values(part))]
+        self._commit(f"replace-{uuid4().hex}", self._write(rows), covered)
 
     def merge(
         self,
@@ -84,7 +95,14 @@ class StoredTable:
             copies = self._scan(added).groupBy(*unique_by).count().where(F.col("count") > 1)
             if repeated := copies.first():
                 raise InvalidTableError(f"{delivery} would repeat {repeated} in {self.folder}")
-        self._commit(delivery, added, kept=sorted(set(self._live()) - set(touched)))
+        self._commit(delivery, added, touched)
+
+    def compact(self) -> None:
+        """Rewrite each partition that appends have scattered over several folders."""
+        live = self._live()
+        n_folders = Counter(map(_values, live))
+        if scattered := [part for part in live if n_folders[_values(part)] > 1]:
+            self._commit(f"compact-{uuid4().hex}", self._write(self._scan(scattered)), scattered)
 
     def stale_folders(self) -> list[str]:
         """Folders that were replaced or never committed, for a retention job to expire."""
@@ -130,32 +148,29 @@ class StoredTable:
         return [part for part in live if _values(part) in touched]
 
     def _live(self) -> list[str]:
-        if not (names := self._entry_names()):
-            return []
-        entry = self._read_entry(names[-1])
-        return entry["kept"] + entry["added"]
-
-    def _entry_of(self, delivery: str) -> dict[str, list[str]] | None:
-        for number, name in enumerate(self._entry_names()):
-            if name == _entry_name(number, delivery):
-                return self._read_entry(name)
-        return None
-
-    def _entry_names(self) -> list[str]:
-        names = list_names(self.spark, child(self.folder, "_log"))
-        return [name for name in names if name.endswith(".json")]
-
-    def _read_entry(self, name: str) -> dict[str, list[str]]:
-        return json.loads(read_text(self.spark, child(self.folder, "_log", name)))
-
-    def _commit(self, delivery: str, added: list[str], kept: list[str]) -> None:
-        name = _entry_name(len(self._entry_names()), delivery)
-        entry = json.dumps({"added": added, "kept": kept})
-        create_text(self.spark, child(self.folder, "_log"), name, entry)
-
-
-def _entry_name(number: int, delivery: str) -> str:
-    return f"{number:010d}-{quote(delivery, safe='')}.json"
+        entry = _last_entry(self.spark, self.folder)
+        return entry["live"] if entry else []
+
+    def _entry_of(self, delivery: str) -> dict[str, Any] | None:
+        return _last_entry(self.spark, self.folder, quote(delivery, safe=""))
+
+    def _commit(self, delivery: str, added: list[str], removed: Sequence[str] = ()) -> None:
+        last = _last_entry(self.spark, self.folder) or {"number": 0, "live": []}
+        entry = {
+            "number": last["number"] + 1,
+            "added": added,
+            "live": sorted(set(last["live"]) - set(removed) | set(added)),
+            "schema": self.schema,
+            "partition_by": self.partition_by,
+            "sort_by": self.sort_by,
+        }
+        name = f"{entry['number']:010d}@{quote(delivery, safe='')}.json"
+        create_text(self.spark, child(self.folder, "_log"), name, json.dumps(entry))
+
+
+def _last_entry(spark: SparkSession, folder: str, delivery: str = "*") -> dict[str, Any] | None:
+    name = last_name(spark, child(folder, "_log"), f"*@{delivery}.json")
+    return json.loads(read_text(spark, child(folder, "_log", name))) if name else None
 
 
 def _values(part: str) -> Partition:

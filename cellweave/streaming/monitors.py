@@ -107,7 +107,8 @@ def follow_last_positions(
     table = StoredTable(
         spark,
         child(output_dir, "last_positions"),
-        "imsi bigint, first_ts timestamp, last_ts timestamp, code bigint, lac bigint, cellid bigint",
+        "imsi bigint, first_ts timestamp, last_ts timestamp, "
+        "code bigint, lac bigint, cellid bigint",
     )
 
     def update(batch: DataFrame, delivery: str) -> None:

@@ -16,7 +16,7 @@ from tests.support import assert_rows, at, frame, settings, write_inputs
 # Made-up gateway names that are hard on a CSV dialect.
 AWKWARD_NAMES = [
     *(None, "", " ", " padded ", "\t", "a,b", '"', '""', 'say "hi"', "\\", 'a\\"b', "\\N", "null"),
-    *("two\nlines", "\n", "two\r\nlines", "lone\rreturn", "\r", "#note", "nul\0byte", "﻿mark"),
+    *("two\nlines", "\n", "two\r\nlines", "lone\rreturn", "\r", "#note", "nul\0byte", "\ufeffmark"),
     *("apn", "сеть🙂", "x" * 100_000),
 ]
 
@@ -71,7 +71,7 @@ def test_each_bad_line_gets_its_first_fault(spark):
                 for text in (
                     *("2026-02-30 00:00:00.000", "2026-09-21 24:00:00.000", ""),
                     *("2026-09-21 18:04:60.000", "2026-9-21 18:04:05.123", f" {time}"),
-                    *("0000-01-01 00:00:00.000", time[:-1], f"{time}4", f"{time} "),
+                    *("0000-01-01 00:00:00.000", time[:-1], f"{time}4", f"{time}\u2028"),
                 )
             ),
         ],

@@ -41,14 +41,15 @@ def test_calendar_keys_are_utc_whatever_the_session_zone(spark):
 
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin"])
 def test_clock_rules_follow_the_given_zone(spark, zone):
+    on_the_wall = {utc: utc.astimezone(ZoneInfo(zone)) for utc in MOMENTS}
     rules = (clock.hour_of_day, clock.day_of_week, clock.is_night, clock.is_office_hours)
     times = frame(spark, "ts timestamp", zip(MOMENTS))
     assert_rows(
         times.select("ts", *(rule("ts", zone) for rule in rules)),
         [
-            (utc, t.hour, t.isoweekday(), not 6 <= t.hour < 22, t.weekday() < 5 and 9 <= t.hour < 18)
-            for utc in MOMENTS
-            for t in [utc.astimezone(ZoneInfo(zone))]
+            (utc, hour, day, not 6 <= hour < 22, day <= 5 and 9 <= hour < 18)
+            for utc, local in on_the_wall.items()
+            for hour, day in [(local.hour, local.isoweekday())]
         ],
     )
 

@@ -171,7 +171,7 @@ def test_core_numbers_of_a_triangle_a_leaf_and_an_isolated_vertex(spark):
     assert_rows(cores.core_numbers(graph), zip("abcde", [2, 2, 2, 1, 0]))
 
 
-def test_weak_components(graph, sample):
+def test_weak_components(graph, sample, either_size):
     expected = [(v, min(sample.distances(v, sample.near))) for v in range(sample.n)]
     assert_rows(components.connected_components(graph), expected)
 
@@ -262,7 +262,8 @@ def test_triangle_estimates_on_a_graph_dense_enough_to_be_sampled(spark):
     rng = random.Random(2)
     edges = [pair for pair in itertools.combinations(range(200), 2) if rng.random() < 0.5]
     dense = numbered(spark, 200, edges)
-    exact, estimates = rows_of(triangles.triangle_counts(dense)), triangles.estimate_triangles(dense)
+    exact = rows_of(triangles.triangle_counts(dense))
+    estimates = triangles.estimate_triangles(dense)
     errors = [got[2] / want[2] - 1 for got, want in zip(rows_of(estimates), exact, strict=True)]
     assert any(errors)
     assert sum(abs(error) <= 0.1 for error in errors) >= 0.95 * len(errors)

@@ -70,6 +70,17 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, notes):
     assert "part=a" in stale
 
 
+def test_a_reopened_table_compacts_to_the_same_rows(spark, notes):
+    with pytest.raises(FileNotFoundError):
+        StoredTable.open(spark, notes.folder)
+    for key in range(3):
+        notes.append(frame(spark, NOTES, [(key, "a")]), f"batch-{key}")
+    StoredTable.open(spark, notes.folder).compact()
+    notes.append(frame(spark, NOTES, [(0, "a")]), "batch-0")
+    assert_rows(notes.read(), [(key, "a") for key in range(3)])
+    assert len(notes.read().inputFiles()) == 1
+
+
 def test_a_merge_that_repeats_a_key_changes_nothing(spark, notes):
     rows = frame(spark, NOTES, [(1, "a")])
     notes.append(rows, "first")

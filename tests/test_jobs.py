@@ -1,21 +1,22 @@
 """Every job whose result can be stated exactly, against that statement in DuckDB SQL."""
 
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cellweave.cli import jobs
-from tests.support import assert_matches_sql, plan_of, write_inputs
+from tests.support import assert_same_table, plan_of, run_sql, write_inputs
 
 
-def sql_of(job) -> str | None:
-    module = f"{job.__module__}_sql"
+def sql_of(name: str) -> str | None:
+    module = f"{jobs()[name].__module__}_sql"
     if importlib.util.find_spec(module) is None:
         return None
-    return getattr(importlib.import_module(module), f"{job.__name__.upper()}_SQL", None)
+    return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
 
 
-STATED = [name for name, job in jobs().items() if sql_of(job)]
+STATED = [name for name in jobs() if sql_of(name)]
 UNSTATED = [
     "approx_area_subscribers",
     "approx_score_thresholds",
@@ -28,24 +29,54 @@ UNSTATED = [
 ]
 
 
+def run_selected_jobs(request, spark, folder: str) -> dict:
+    """Each finished run, by name, of the jobs that the selected tests ask a fixture for.
+
+    At this size a job mostly waits for planning, so running them side by side saves minutes.
+    """
+
+    def run(name):
+        result = jobs()[name](spark, folder)
+        return result.toArrow(), plan_of(result)
+
+    asking = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        names = [item.callspec.params["name"] for item in asking]
+        runs = {name: pool.submit(run, name) for name in names}
+    return runs
+
+
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def full_runs(request, spark, data_dir):
+    return run_selected_jobs(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    return run_selected_jobs(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_and_stays_in_the_jvm(spark, data_dir, name):
-    result = jobs()[name](spark, data_dir)
-    assert assert_matches_sql(result, sql_of(jobs()[name]), data_dir) > 0
+def test_job_matches_its_sql_and_stays_in_the_jvm(full_runs, data_dir, name):
+    rows, plan = full_runs[name].result()
+    assert_same_table(rows, run_sql(sql_of(name), data_dir))
+    assert rows.num_rows > 0
     for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"):
-        assert node not in plan_of(result)
+        assert node not in plan
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(jobs()[name](spark, empty_dir), sql_of(jobs()[name]), empty_dir)
+def test_job_matches_its_sql_on_empty_tables(empty_runs, empty_dir, name):
+    rows, _ = empty_runs[name].result()
+    assert_same_table(rows, run_sql(sql_of(name), empty_dir))
 
 
 @pytest.mark.parametrize("name", UNSTATED)
-def test_job_without_sql_finds_nothing_in_empty_tables(spark, empty_dir, name):
-    assert jobs()[name](spark, empty_dir).collect() == []
+def test_job_without_sql_finds_nothing_in_empty_tables(empty_runs, name):
+    rows, _ = empty_runs[name].result()
+    assert rows.num_rows == 0

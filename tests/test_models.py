@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from cellweave.operators import cell_types, fraud
 from cellweave.plans import models

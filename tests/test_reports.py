@@ -102,7 +102,11 @@ def test_the_daily_review_finds_each_planted_case_and_no_near_miss(spark, tmp_pa
             (friend, noon, watched),
         ),
         positions=[
-            *(seen(imsi, at(days=-c, hours=12), c) for imsi in (watched, friend) for c in range(1, 6)),
+            *(
+                seen(imsi, at(days=-cell, hours=12), cell)
+                for imsi in (watched, friend)
+                for cell in range(1, 6)
+            ),
             seen(watched, at(hours=11), 1),
             seen(watched, noon, 6),
             *(seen(old, at(days=-3), cell) for cell in (8, 9)),
@@ -138,7 +142,7 @@ def test_options_come_from_a_jobs_parameters():
 
 
 def test_without_an_output_the_result_is_printed(spark, tiny_dir, capsys):
-    cli.run(spark, cli.parse_arguments(["geohash_density", "--input", tiny_dir, "--precision", "2"]))
+    cli.run(spark, cli.parse_arguments(["geohash_density", "--input", tiny_dir, "--rows", "2"]))
     assert "n_subscribers" in capsys.readouterr().out
 
 

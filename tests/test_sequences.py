@@ -53,7 +53,8 @@ def test_asof_and_nearest_match_brute_force(spark, either_way):
 
     def expected(latest: timedelta):
         for event, imsi, ts in events:
-            near = [(abs(t - ts), t, c) for i, t, c in history if i == imsi and -ttl <= t - ts <= latest]
+            own = [(t, cell) for owner, t, cell in history if owner == imsi]
+            near = [(abs(t - ts), t, cell) for t, cell in own if -ttl <= t - ts <= latest]
             yield event, imsi, ts, min(near)[1:] if near else None
 
     sides = frame(spark, EVENTS, events), frame(spark, HISTORY, history)
@@ -63,7 +64,10 @@ def test_asof_and_nearest_match_brute_force(spark, either_way):
 
 def test_stays_match_brute_force(spark, either_way):
     rng = random.Random(4)
-    fixes = [(rng.choice([1, 1, 2]), at(minutes=rng.randrange(90)), rng.randrange(9) // 8) for _ in range(200)]
+    fixes = [
+        (rng.choice([1, 1, 2]), at(minutes=rng.randrange(90)), rng.randrange(9) // 8)
+        for _ in range(200)
+    ]
     expected = []
     for imsi, trace in itertools.groupby(sorted(set(fixes)), key=lambda fix: fix[0]):
         for number, (cell, run) in enumerate(itertools.groupby(trace, key=lambda fix: fix[2]), 1):

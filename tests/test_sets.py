@@ -41,7 +41,10 @@ def test_with_bands_few_pairs_are_missed_and_none_is_wrong(spark, data_dir):
 
 def test_a_cell_that_everybody_visits_pairs_nobody(spark):
     visits = spark.range(60_000).selectExpr(
-        "id AS imsi", "timestamp_seconds(0) AS ts", "1L AS code", "1L AS lac",
+        "id AS imsi",
+        "timestamp_seconds(0) AS ts",
+        "1L AS code",
+        "1L AS lac",
         "explode(array(-1L, id)) AS cellid",
     )
     assert sets.lookalikes(visits, min_cells=2, bands=None).isEmpty()
@@ -97,5 +100,5 @@ def test_frequent_cell_sets(monkeypatch, days, daily_positions, min_support, max
         for size in range(1, 6)
         for subset in itertools.combinations([f"1:1:{cell}" for cell in sorted(set(day))], size)
     )
-    expected = [(",".join(cells), len(cells), n) for cells, n in support.items() if n >= min_support]
+    expected = [(",".join(each), len(each), n) for each, n in support.items() if n >= min_support]
     assert_rows(patterns.frequent_cell_sets(daily_positions, min_support), expected)

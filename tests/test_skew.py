@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellweave.operators import ranking, skew
+from cellweave.operators.graph.iterate import along
+from cellweave.sources.scratch import snapshot
 from tests.support import assert_rows, frame, plan_of, settings
 
 # Shrinks adaptive execution's sizes so that test data counts as large.
@@ -37,6 +39,24 @@ def test_lookup_lets_spark_split_a_hot_key(spark, skewed):
         assert "skew=true" in plan_of(joined)
 
 
+def test_a_register_is_broadcast_only_within_the_limit(spark, skewed):
+    register = spark.range(3).toDF("key")
+    for limit, is_broadcast in [(3, True), (2, False)]:
+        with settings(spark, {**AS_IF_LARGE, skew.BROADCAST_ROWS_SETTING: limit}):
+            joined = skew.join_register(skewed, register, ["key"])
+            assert joined.toArrow().num_rows == 30_002
+            assert ("Broadcast" in plan_of(joined)) == is_broadcast
+
+
+@pytest.mark.parametrize("source", ["key", "id"], ids=["with_hub", "without_hub"])
+def test_a_graph_step_splits_a_hub_if_there_is_one(spark, skewed, source):
+    with settings(spark, {**AS_IF_LARGE, skew.BROADCAST_ROWS_SETTING: 0}):
+        edges = snapshot(skewed.select(source, "id").toDF("src", "dst"))
+        sent = along(edges)(spark.range(90_000).groupBy((F.col("id") + 0).alias("id")).count())
+        assert sent.toArrow().num_rows == 90_000
+        assert ("skew=true" in plan_of(sent)) == (source == "key")
+
+
 def test_salted_join_spreads_a_hot_key_and_keeps_every_pair(spark):
     rows = spark.range(900).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     pairs = skew.salted_join(rows.toDF("key", "a"), rows.toDF("key", "b"), ["key"], 10)
@@ -47,7 +67,8 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_pair(spark):
 
 def test_top_breaks_ties_and_numbers_its_rows(spark):
     rows = frame(spark, "name string, n int", [("c", 5), ("a", 1), ("b", 5), ("d", 9)])
-    assert_rows(ranking.top(rows, [-F.col("n"), "name"], 3), [("d", 9, 1), ("b", 5, 2), ("c", 5, 3)])
+    best = ranking.top(rows, [-F.col("n"), "name"], 3)
+    assert_rows(best, [("d", 9, 1), ("b", 5, 2), ("c", 5, 3)])
 
 
 @pytest.mark.parametrize("max_sorted", [3, 100_000])

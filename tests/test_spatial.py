@@ -85,7 +85,9 @@ def test_polygons_follow_the_even_odd_rule(spark):
         "missing": None,
     }
     low, high, left, outside = range(4)
-    sites = frame(spark, SITES, [(low, 1.0, 2.0), (high, 3.0, 2.0), (left, 1.5, 0.5), (outside, 5.0, 2.0)])
+    sites = frame(
+        spark, SITES, [(low, 1.0, 2.0), (high, 3.0, 2.0), (left, 1.5, 0.5), (outside, 5.0, 2.0)]
+    )
     fences = frame(spark, "geofences", [(i, *named) for i, named in enumerate(rings.items())])
     held = {
         "square": [low, high, left],

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cellweave.functions.cells import CELL
 from cellweave.operators import load, synthetic
 from cellweave.operators.records import time_slice
 from cellweave.plans import warehouse, warehouse_sql
@@ -67,7 +68,7 @@ def test_a_rebuilt_warehouse_is_sorted_pruned_and_previewed(spark, tiny_dir, tmp
     assert_matches_sql(preview, warehouse_sql.CATALOG_PREVIEW_SQL, tiny_dir)
     assert_matches_sql(database.table("bs_load"), warehouse_sql.STATION_LOAD_SQL, tiny_dir)
 
-    orders = {"gprs_data": ["code", "lac", "cellid", "ts", "identificator"], "base_stations": ["id"]}
+    orders = {"gprs_data": [*CELL, "ts", "identificator"], "base_stations": ["id"]}
     for table, order in orders.items():
         for path in (tmp_path / table).rglob("*.parquet"):
             rows = [tuple(row.values()) for row in pq.read_table(path, columns=order).to_pylist()]
