@@ -1,6 +1,5 @@
 """The warehouse of stations and packet events, and the load figures drawn from it."""
 
-from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,11 +33,13 @@ def warehouse_init(
     """Rebuild the station and fact tables in the catalog, and define the load view for ``day``.
 
     The input is checked before anything is dropped. Facts are stored by day and sorted by cell,
-    time and subscriber. Returns the row counts that the catalog then gives.
+    time and subscriber. Returns the row counts that the catalog then gives. Without
+    ``output_dir`` this is a trial, in scratch space and the database ``<database>_trial``.
     """
-    output_dir = output_dir or new_folder(spark)
     stations, facts = (read_complete_table(spark, data_dir, name) for name in (STATIONS, FACTS))
     database = Database.configured(spark)
+    if output_dir is None:
+        database, output_dir = database.sibling("trial"), new_folder(spark)
     database.create()
     database.drop_view(LOAD_VIEW)
     database.recreate_table(STATIONS, stations.orderBy("id"), child(output_dir, STATIONS))
@@ -66,7 +67,7 @@ def catalog_preview(
     """
     database = Database.configured(spark)
     if data_dir is not None:
-        database = replace(database, name=f"{database.name}_landing")
+        database = database.sibling("landing")
         database.create()
         for name in (STATIONS, FACTS):
             database.attach_table(name, SCHEMAS[name], table_path(data_dir, name))

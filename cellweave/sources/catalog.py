@@ -6,7 +6,7 @@ the usual way under ``spark.sql.catalog.<name>``.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,10 @@ class Database:
         catalog = spark.conf.get(CATALOG_SETTING, "spark_catalog")
         return cls(spark, catalog, spark.conf.get(DATABASE_SETTING, "cellweave"))
 
+    def sibling(self, suffix: str) -> Self:
+        """The database ``<name>_<suffix>``, for tables that must not displace the real ones."""
+        return replace(self, name=f"{self.name}_{suffix}")
+
     def qualified(self, *names: str) -> str:
         """The full SQL name of the database, or of a table or view in it."""
         return ".".join(map(quoted, (self.catalog, self.name, *names)))
