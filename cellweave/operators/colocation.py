@@ -19,7 +19,7 @@ from cellweave.operators.graph.model import ordered_ends
 from cellweave.operators.ranking import top_per_group
 from cellweave.operators.records import for_seeds, is_session, sightings
 from cellweave.operators.sets import shared_items
-from cellweave.operators.skew import join_register
+from cellweave.operators.skew import join_register, spread
 from cellweave.operators.spatial import neighbour_pairs
 from cellweave.operators.traces import usual_cells
 from cellweave.sources.scratch import materialize
@@ -153,7 +153,7 @@ def nearby_meetings(
     here, there = F.col("here"), F.col("there")
     return (
         bins.toDF("here", "hour_start", "members")
-        .join(near.toDF("here", "there", "km"), "here")
+        .join(spread(near.toDF("here", "there", "km"), ["here"]), "here")
         .join(bins.toDF("there", "hour_start", "others"), ["there", "hour_start"])
         .withColumn("one", F.explode("members"))
         .withColumn("other", F.explode("others"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.clock import hour_start, is_night, is_office_hours, utc_day
+from cellweave.functions.rows import both_sides
 from cellweave.operators.anomaly import rolling_scores
 from cellweave.operators.graph.model import Graph, both_ways
 from cellweave.operators.graph.pagerank import pagerank
@@ -24,12 +25,16 @@ def apn_edges(connections: DataFrame) -> DataFrame:
 
 def apn_pagerank(connections: DataFrame) -> DataFrame:
     """Each gateway's subscribers and PageRank in the two-way subscriber-to-gateway graph."""
-    used = connections.where(is_session()).select("imsi", "apn").distinct()
-    # A leading letter keeps a gateway apart from a subscriber that is spelt alike.
-    pairs = materialize(used.selectExpr("'s' || string(imsi) AS user", "'g' || apn AS id"))
-    ranks = pagerank(Graph.from_edges(both_ways(pairs, "user", "id")))
-    gateways = pairs.groupBy("id").agg(F.count("*").alias("n_subscribers")).join(ranks, "id")
-    return gateways.selectExpr("substr(id, 2) AS apn", "n_subscribers", "pagerank")
+    used = materialize(connections.where(is_session()).select("imsi", "apn").distinct())
+    # Numbering both kinds of vertex keeps them apart, and keeps long names out of the loop.
+    ends = used.select(both_sides(imsi=("imsi", F.lit(None)), apn=(F.lit(None), "apn")))
+    counted = ends.groupBy("imsi", "apn").count()
+    vertices = materialize(counted.withColumn("id", F.monotonically_increasing_id()))
+    pairs = used.join(vertices.selectExpr("imsi", "id AS src"), "imsi")
+    pairs = pairs.join(vertices.selectExpr("apn", "id AS dst"), "apn")
+    ranks = pagerank(Graph(vertices, materialize(both_ways(pairs))))
+    gateways = vertices.where(F.isnotnull("apn")).join(ranks, "id")
+    return gateways.select("apn", F.col("count").alias("n_subscribers"), "pagerank")
 
 
 def apn_profile(connections: DataFrame, n: int = 3, rare_share: float = 0.05) -> DataFrame:

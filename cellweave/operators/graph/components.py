@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellweave.errors import NotConvergedError
 from cellweave.functions.rows import both_sides
-from cellweave.operators.graph.iterate import NotConvergedError, along, propagate, repeat, supersede
+from cellweave.operators.graph.iterate import along, propagate, repeat, supersede
 from cellweave.operators.graph.model import Graph, both_ways, with_end_values
 from cellweave.operators.skew import lookup
 from cellweave.sources.scratch import Snapshot, materialize, snapshot

@@ -54,18 +54,17 @@ def _paths_below_root(edges: DataFrame, max_length: int) -> DataFrame:
     further = edges.toDF("end", "next", "end_rank", "rank").drop("end_rank")
     is_below_root = F.col("rank") < F.col("root_rank")
     nothing = F.slice(F.array("root"), 1, 0).alias("via")
-    starts = spread(first.where(is_below_root), ["root", "end"])
-    paths = [starts.select("root", "root_rank", "end", nothing)]
-    while len(paths) < max_length:
-        paths.append(
-            paths[-1]
-            .join(further, "end")
-            .where(is_below_root & ~F.array_contains("via", F.col("next")))
-            .select(
-                "root",
-                "root_rank",
-                F.col("next").alias("end"),
-                F.array_append("via", F.col("end")).alias("via"),
+    starts = first.where(is_below_root).select("root", "root_rank", "end", nothing)
+
+    def of_length(length: int) -> DataFrame:
+        paths = spread(starts, ["root", "end"]) if length == max_length else starts
+        for _ in range(length - 1):
+            paths = (
+                paths.join(further, "end")
+                .where(is_below_root & ~F.array_contains("via", F.col("next")))
+                .withColumn("via", F.array_append("via", F.col("end")))
+                .select("root", "root_rank", F.col("next").alias("end"), "via")
             )
-        )
-    return reduce(DataFrame.unionByName, paths).drop("root_rank")
+        return paths.drop("root_rank")
+
+    return reduce(DataFrame.unionByName, map(of_length, range(1, max_length + 1)))

@@ -17,10 +17,6 @@ STEPS_PER_SNAPSHOT = 6
 Step = Callable[[DataFrame], DataFrame]
 
 
-class NotConvergedError(RuntimeError):
-    """An algorithm reached its limit of passes before it had the whole answer."""
-
-
 def repeat(state: DataFrame, step: Step, times: int) -> DataFrame:
     """Apply ``step`` to ``state`` a fixed number of times, and return the stored result."""
     stored = None

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.cells import CELL, cell_label
@@ -10,13 +10,15 @@ from cellweave.functions.clock import utc_day
 from cellweave.operators.records import sightings
 from cellweave.operators.skew import salted_join, spread
 from cellweave.operators.traces import changes_cell, traces
-from cellweave.sources.scratch import materialize, snapshot
+from cellweave.sources.scratch import Snapshot, materialize, snapshot
 
 TRACE = ("imsi", "utc_day")
 # A day's trace with more visits than this is shared among tasks.
 STEPS_PER_SHARD = 500
-# Once no basket has more cells than this left to add, all their subsets are counted in one go.
-MAX_ENUMERATED_CELLS = 8
+# All remaining subsets of the baskets are counted in one go once no basket has more cells left
+# than the first figure, and they have no more subsets per cell than the second.
+MAX_ENUMERATED_CELLS = 12
+MAX_SUBSETS_PER_CELL = 8
 
 
 def frequent_routes(positions: DataFrame, min_support: int = 10, max_length: int = 3) -> DataFrame:
@@ -67,33 +69,55 @@ def frequent_cell_sets(positions: DataFrame, min_support: int = 10) -> DataFrame
     in_cell_order = F.sort_array(F.collect_list(F.struct(*CELL, cell_label().alias("label"))))
     baskets = visited.groupBy(*TRACE).agg(in_cell_order["label"].alias("rest"))
     growing = baskets.selectExpr("string(NULL) AS cells", "rest", "1L AS weight")
-    weight, rest = F.sum("weight").alias("weight"), F.col("rest")
-    grown = F.concat_ws(",", "cells", "added").alias("cells")
-
-    def supported(additions: DataFrame) -> DataFrame:
-        return additions.groupBy(grown).agg(weight).where(F.col("weight") >= min_support)
-
     found = []
     while True:
-        merged = growing.where(F.size(rest) > 0).groupBy("cells", rest).agg(weight)
-        numbered = merged.withColumn("row", F.monotonically_increasing_id())
-        stored = snapshot(numbered, F.max(F.size(rest)))
-        if (stored.measure or 0) <= MAX_ENUMERATED_CELLS:
+        stored = _stored_baskets(growing)
+        if stored.measure:
             break
-        additions = stored.rows.select("*", F.posexplode(rest).alias("index", "added"))
-        found.append(materialize(supported(additions)))
-        growing = (
-            additions.join(found[-1].toDF("frequent", "n"), grown == F.col("frequent"), "left_semi")
-            .groupBy("row", "cells", "weight")
-            .agg(F.sort_array(F.collect_list(F.struct("index", "added")))["added"].alias("rest"))
-            .select("*", F.posexplode(rest).alias("index", "added"))
-            .select(grown, F.slice(rest, F.col("index") + 2, F.size(rest)).alias("rest"), "weight")
-        )
-    subsets = (
-        spread(stored.rows, ["row"])
-        .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(rest)) - 1))"))
-        .withColumn("added", F.filter(rest, lambda _, index: F.getbit("mask", index) == 1))
+        additions = stored.rows.select("*", F.posexplode("rest").alias("index", "added"))
+        found.append(materialize(_frequent_sets(additions, min_support)))
+        growing = _grown_baskets(additions, found[-1])
+    remaining = _frequent_sets(_all_subsets(stored.rows), min_support)
+    return reduce(DataFrame.unionByName, found, remaining).select(
+        "cells", F.size(F.split("cells", ",")).alias("n_cells"), "support"
+    )
+
+
+def _stored_baskets(baskets: DataFrame) -> Snapshot:
+    """Merge equal baskets and number each ``row``. The measure tells if their subsets are few."""
+    size = F.size("rest")
+    are_few = (F.max(size) <= MAX_ENUMERATED_CELLS) & (
+        F.sum(F.pow(F.lit(2), size)) <= MAX_SUBSETS_PER_CELL * F.sum(size)
+    )
+    merged = baskets.where(size > 0).groupBy("cells", "rest").agg(F.sum("weight").alias("weight"))
+    numbered = merged.withColumn("row", F.monotonically_increasing_id())
+    return snapshot(numbered, F.coalesce(are_few, F.lit(True)))
+
+
+def _grown_set() -> Column:
+    return F.concat_ws(",", "cells", "added").alias("cells")
+
+
+def _frequent_sets(additions: DataFrame, min_support: int) -> DataFrame:
+    counted = additions.groupBy(_grown_set()).agg(F.sum("weight").alias("support"))
+    return counted.where(F.col("support") >= min_support)
+
+
+def _grown_baskets(additions: DataFrame, frequent: DataFrame) -> DataFrame:
+    is_frequent = _grown_set() == F.col("frequent")
+    later = F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest")
+    return (
+        additions.join(frequent.toDF("frequent", "support"), is_frequent, "left_semi")
+        .groupBy("row", "cells", "weight")
+        .agg(F.sort_array(F.collect_list(F.struct("index", "added")))["added"].alias("rest"))
+        .select("*", F.posexplode("rest").alias("index", "added"))
+        .select(_grown_set(), later, "weight")
     )
-    return reduce(DataFrame.unionByName, found, supported(subsets)).select(
-        "cells", F.size(F.split("cells", ",")).alias("n_cells"), F.col("weight").alias("support")
+
+
+def _all_subsets(baskets: DataFrame) -> DataFrame:
+    return (
+        spread(baskets, ["row"])
+        .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(rest)) - 1))"))
+        .withColumn("added", F.filter("rest", lambda _, index: F.getbit("mask", index) == 1))
     )

@@ -69,9 +69,9 @@ def time_slice(
 ) -> DataFrame:
     """The rows from ``start`` up to but excluding ``end``; None leaves that side open.
 
-    A table stored by ``utc_day`` is filtered on that too, so other days' files are not opened.
+    A table stored by the ``utc_day`` of ``ts`` is filtered on that too, which skips other days.
     """
-    by_day = "utc_day" in rows.columns
+    by_day = column == "ts" and "utc_day" in rows.columns
     if start is not None:
         rows = rows.where(F.col(column) >= instant(start))
         if by_day:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellweave.operators.lines import audit_lines
 from cellweave.sources.files import logged, read_csv, read_lines, write_csv, write_parquet
-from cellweave.sources.folders import child
+from cellweave.sources.folders import child, require_different
 from cellweave.sources.scratch import new_folder
-from cellweave.sources.tables import SCHEMAS, read_table, table_path
+from cellweave.sources.tables import SCHEMAS, declared_columns, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +22,9 @@ def publish_parquet(
 
     Without ``output_dir``, the folder or object-store address is ``spark.cellweave.publishDir``.
     """
-    address = table_path(output_dir or _publish_folder(spark), table)
+    output_dir = output_dir or _publish_folder(spark)
+    require_different(spark, data_dir, output_dir)
+    address = table_path(output_dir, table)
     published = write_parquet(read_table(spark, data_dir, table), address)
     with logged("read", address):
         log.info("published %d rows at %s", published.count(), address)
@@ -44,7 +46,7 @@ def csv_round_trip(
     """Export a table as CSV, copy the files as untyped text, and load the copy without loss."""
     output_dir = output_dir or _publish_folder(spark)
     export, copy = child(output_dir, f"{table}_csv"), child(output_dir, f"{table}_csv_copy")
-    write_csv(read_table(spark, data_dir, table), export)
+    write_csv(read_table(spark, data_dir, table).select(*declared_columns(table)), export)
     write_csv(read_csv(spark, export), copy)
     return read_csv(spark, copy, SCHEMAS[table])
 

@@ -13,7 +13,7 @@ from cellweave.operators.records import time_slice
 from cellweave.plans.periods import REPORT_DAY, REPORT_WEEK
 from cellweave.sources.catalog import Database, quoted
 from cellweave.sources.files import write_parquet
-from cellweave.sources.folders import child
+from cellweave.sources.folders import child, require_different
 from cellweave.sources.scratch import new_folder
 from cellweave.sources.stored import StoredTable
 from cellweave.sources.tables import (
@@ -40,11 +40,12 @@ def warehouse_init(
     database = Database.configured(spark)
     if output_dir is None:
         database, output_dir = database.sibling("trial"), new_folder(spark)
+    require_different(spark, data_dir, output_dir)
     database.create()
     database.drop_view(LOAD_VIEW)
-    database.recreate_table(STATIONS, stations.orderBy("id"), child(output_dir, STATIONS))
+    database.recreate_table(STATIONS, stations.orderBy("id"), table_path(output_dir, STATIONS))
     database.recreate_table(
-        FACTS, load.in_storage_order(facts), child(output_dir, FACTS), ["utc_day"]
+        FACTS, load.in_storage_order(facts), table_path(output_dir, FACTS), ["utc_day"]
     )
     relations = database.qualified(STATIONS), database.qualified(FACTS)
     database.define_view(LOAD_VIEW, load.station_load_view(*relations, day, day + DAY, by_day=True))
@@ -93,10 +94,17 @@ def station_load(
     """Count packet events and exact distinct subscribers per station, by default for one day.
 
     The result is also the session's view ``bs_load``, which sees the current files on each read.
+    Over facts that an ingest job stores, it shows them as of this call.
     """
-    relations = (f"parquet.{quoted(table_path(data_dir, name))}" for name in (STATIONS, FACTS))
-    query = load.station_load_view(*relations, start, end or start + DAY, by_day=False)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {LOAD_VIEW} AS {query}")
+    end = end or start + DAY
+    stations, facts = read_tables(spark, data_dir, STATIONS, FACTS)
+    if StoredTable.exists(spark, child(data_dir, FACTS)):
+        result = load.station_load(stations, time_slice(facts, start, end))
+        result.createOrReplaceTempView(LOAD_VIEW)
+    else:
+        files = (f"parquet.{quoted(table_path(data_dir, name))}" for name in (STATIONS, FACTS))
+        query = load.station_load_view(*files, start, end, by_day="utc_day" in facts.columns)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {LOAD_VIEW} AS {query}")
     return spark.table(LOAD_VIEW)
 
 

@@ -17,6 +17,13 @@ def resolve(spark: SparkSession, address: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def require_different(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Fail if both addresses are one folder, where a job would replace its own input."""
+    resolved = (resolve(spark, address) for address in (data_dir, output_dir))
+    if len({system.makeQualified(path).toString() for system, path in resolved}) == 1:
+        raise ValueError(f"the output folder must differ from the input folder {data_dir}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of ``folder``; none if it does not exist."""
     system, path = resolve(spark, folder)

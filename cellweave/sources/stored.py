@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cellweave.errors import InvalidTableError
 from cellweave.sources.folders import child, create_text, last_name, list_names, read_text
-from cellweave.sources.tables import InvalidTableError
 
 Partition = tuple[str, ...]
 
@@ -38,6 +38,11 @@ class StoredTable:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
 
+    @staticmethod
+    def exists(spark: SparkSession, folder: str) -> bool:
+        """Whether any change has been made to a table at ``folder``."""
+        return last_name(spark, child(folder, "_log"), "*.json") is not None
+
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
         """The existing table at ``folder``, with the layout that it was last written in."""

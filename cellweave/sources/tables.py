@@ -1,9 +1,15 @@
-"""The input tables. Each is a Parquet file or folder named ``<table>.parquet``."""
+"""The input tables.
+
+Each is a Parquet file or folder named ``<table>.parquet``, or a stored table named ``<table>``
+that an ingest job fills. One that is partitioned by day has the column ``utc_day`` as well.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cellweave.errors import InvalidTableError
 from cellweave.sources.folders import child
+from cellweave.sources.stored import StoredTable
 
 _CELL = "code bigint, lac bigint, cellid bigint"
 
@@ -33,17 +39,21 @@ SCHEMAS = {
 }
 
 
-class InvalidTableError(ValueError):
-    """A table breaks its declared schema or key."""
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies under ``data_dir``."""
     return child(data_dir, f"{name}.parquet")
 
 
+def declared_columns(name: str) -> list[str]:
+    """The names of the columns in a table's schema."""
+    return StructType.fromDDL(SCHEMAS[name]).fieldNames()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema, which spares a job to infer it."""
+    if StoredTable.exists(spark, child(data_dir, name)):
+        ingested = StoredTable.open(spark, child(data_dir, name)).read()
+        return ingested.select(*declared_columns(name), "utc_day")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -57,10 +67,11 @@ def read_complete_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
 
     The null test is pushed into the scan, where Parquet's null counts answer it.
     """
-    declared = StructType.fromDDL(SCHEMAS[name]).fieldNames()
-    stored = spark.read.parquet(table_path(data_dir, name)).columns
-    if missing := [column for column in declared if column not in stored]:
-        raise InvalidTableError(f"{name} lacks the columns {missing}")
+    declared = declared_columns(name)
+    if not StoredTable.exists(spark, child(data_dir, name)):
+        present = spark.read.parquet(table_path(data_dir, name)).columns
+        if missing := [column for column in declared if column not in present]:
+            raise InvalidTableError(f"{name} lacks the columns {missing}")
     table = read_table(spark, data_dir, name).select(*declared)
     if row := table.where(" OR ".join(f"{column} IS NULL" for column in declared)).first():
         nulls = [column for column in declared if row[column] is None]

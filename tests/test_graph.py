@@ -7,8 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from cellweave.errors import NotConvergedError
 from cellweave.operators.graph import components, cores, cycles, ego, pagerank, paths, triangles
-from cellweave.operators.graph.iterate import NotConvergedError
 from cellweave.operators.graph.model import Graph
 from cellweave.operators.skew import BROADCAST_ROWS_SETTING
 from tests.support import assert_rows, frame, rows_of, settings

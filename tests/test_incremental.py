@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cellweave.errors import InvalidTableError
 from cellweave.operators.lines import FACT_HEADER
-from cellweave.plans import deliveries
+from cellweave.plans import call_graph, deliveries, warehouse
 from cellweave.sources import stored
 from cellweave.sources.stored import StoredTable
-from cellweave.sources.tables import InvalidTableError
 from cellweave.streaming import ingest, monitors
 from tests.support import MONDAY, arrow_table, assert_rows, at, frame, write_inputs
 
@@ -139,6 +139,8 @@ def test_fact_files_load_once(spark, inbox, tmp_path):
     assert_rows(run(), [good, good, bad])
     (inbox / "b.csv").write_text(f"{line}\n")
     assert_rows(run(), [good, good, good, bad])
+    landed = write_inputs(tmp_path, base_stations=[(8, 0.0, 0.0, 1, 2, 3)])
+    assert_rows(warehouse.station_load(spark, landed), [(8, 0.0, 0.0, 3, 1)])
 
 
 def test_connections_land_once(spark, inbox, tmp_path):
@@ -159,6 +161,7 @@ def test_connections_land_once(spark, inbox, tmp_path):
             (date(2026, 6, 14), "GSM", "negative_value", 1, 1),
         ],
     )
+    assert_rows(call_graph.call_edges(spark, str(tmp_path)), [(1, 2, 1, 0, 10), (5, 2, 1, 0, 10)])
 
 
 @pytest.mark.parametrize("failing", ["counted_subscribers", "hourly_station_load"])

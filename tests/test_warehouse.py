@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cellweave.errors import InvalidTableError
 from cellweave.functions.cells import CELL
 from cellweave.operators import load, synthetic
 from cellweave.operators.records import time_slice
-from cellweave.plans import warehouse, warehouse_sql
+from cellweave.plans import exchange, warehouse, warehouse_sql
 from cellweave.sources.catalog import DATABASE_SETTING, Database
-from cellweave.sources.tables import InvalidTableError, table_path
+from cellweave.sources.tables import table_path
 from tests.support import (
     MONDAY,
     arrow_table,
@@ -67,20 +68,30 @@ def test_a_rebuilt_warehouse_is_sorted_pruned_and_previewed(spark, tiny_dir, tmp
     assert_matches_sql(counts, warehouse_sql.WAREHOUSE_INIT_SQL, tiny_dir)
     assert_matches_sql(preview, warehouse_sql.CATALOG_PREVIEW_SQL, tiny_dir)
     assert_matches_sql(database.table("bs_load"), warehouse_sql.STATION_LOAD_SQL, tiny_dir)
+    from_files = warehouse.station_load(spark, str(tmp_path))
+    assert_matches_sql(from_files, warehouse_sql.STATION_LOAD_SQL, tiny_dir)
+    assert "PartitionFilters: [isnotnull(utc_day" in plan_of(from_files)
 
     orders = {"gprs_data": [*CELL, "ts", "identificator"], "base_stations": ["id"]}
     for table, order in orders.items():
-        for path in (tmp_path / table).rglob("*.parquet"):
+        for path in (tmp_path / f"{table}.parquet").rglob("*.parquet"):
             rows = [tuple(row.values()) for row in pq.read_table(path, columns=order).to_pylist()]
             assert rows == sorted(rows)
 
-    for path in (tmp_path / "gprs_data").rglob("*.parquet"):
+    for path in (tmp_path / "gprs_data.parquet").rglob("*.parquet"):
         if path.parent.name != f"utc_day={DAY}":
             path.write_text("deliberately corrupted, so that reading another day would fail")
     one_day = time_slice(database.table("gprs_data"), DAY, DAY + timedelta(1))
     assert one_day.count() >= database.table("bs_load").agg(F.sum("n_gprs")).first()[0] > 0
 
 
+@pytest.mark.parametrize("job", [warehouse.warehouse_init, exchange.publish_parquet])
+def test_a_job_refuses_to_overwrite_its_own_input(spark, tmp_path, job):
+    inputs = write_inputs(tmp_path)
+    with pytest.raises(ValueError, match="must differ"):
+        job(spark, inputs, f"{tmp_path.as_uri()}/")
+
+
 def test_bad_input_stops_a_rebuild_before_it_writes(spark, tmp_path):
     inputs = write_inputs(tmp_path / "in", gprs_data=[event(at(), None)])
     with pytest.raises(InvalidTableError, match="nulls in.*identificator"):
