@@ -25,6 +25,7 @@ from cellweave.plans import (
     models,
     origins,
     reviews,
+    trial_data,
     warehouse,
 )
 from cellweave.session import build_session
@@ -35,6 +36,7 @@ from cellweave.streaming import ingest, monitors
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
+    trial_data,
     warehouse,
     exchange,
     deliveries,
@@ -105,7 +107,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     required = {name for name, each in parameters.items() if each.default is each.empty}
     add = command.add_argument
     add("--master", help="cluster address; else SPARK_MASTER, spark-submit's, or local")
-    add("--input", dest="data_dir", required="data_dir" in required, help="folder or URI to read")
+    if "data_dir" in parameters:
+        add("--input", dest="data_dir", required="data_dir" in required, help="where to read")
     add("--output", dest="output_dir", required="output_dir" in required, help="where to write")
     add("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
     add("--rows", type=int, default=40, help="rows to print when there is no --output")

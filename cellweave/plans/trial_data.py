@@ -1,0 +1,58 @@
+"""Made-up tables, for trying out a cluster or a warehouse without personal data."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cellweave.functions.clock import WEEK
+from cellweave.operators import spatial, synthetic
+from cellweave.operators.skew import spread
+from cellweave.plans.periods import REPORT_WEEK
+from cellweave.sources.files import write_parquet
+from cellweave.sources.tables import read_tables, table_path
+
+# Operator codes under the country code 999, which no public network has.
+TRIAL_OPERATORS = (99901, 99902, 99903, 99904)
+
+
+def synthetic_tables(
+    spark: SparkSession,
+    output_dir: str,
+    *,
+    n_stations: int = 100_000,
+    events: int = 43,
+    week: date = REPORT_WEEK,
+    south: float = 55.6,
+    north: float = 55.9,
+    west: float = -0.3,
+    east: float = 0.3,
+) -> DataFrame:
+    """Write made-up stations in a box, and a week with about ``events`` packet events for each.
+
+    Returns the events.
+    """
+    box = (south, north), (west, east)
+    stations = synthetic.generate_stations(spark, n_stations, *box, TRIAL_OPERATORS)
+    write_parquet(stations, table_path(output_dir, "base_stations"))
+    facts = synthetic.expand_counts(stations, _about(F.lit(events)), week, WEEK)
+    return write_parquet(facts, table_path(output_dir, "gprs_data"))
+
+
+def synthetic_station_events(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    week: date = REPORT_WEEK,
+    quiet_events: int = 40,
+    zone_events: int = 120,
+) -> DataFrame:
+    """Make up a week of packet events for the real stations, with more of them inside zones."""
+    zoned = spatial.assign_zones(*read_tables(spark, data_dir, "base_stations", "zones"))
+    usual = F.when(F.isnull("zone_id"), quiet_events).otherwise(zone_events)
+    return synthetic.expand_counts(spread(zoned, ["id"]), _about(usual), week, WEEK)
+
+
+def _about(usual: Column) -> Column:
+    """A station's own number of events, from half to one and a half times ``usual``."""
+    return F.floor(usual * (0.5 + synthetic.draw("events", "id")))

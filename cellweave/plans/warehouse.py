@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.functions.cells import CELL
-from cellweave.functions.clock import DAY, WEEK, utc_day
-from cellweave.operators import load, spatial, synthetic
+from cellweave.functions.clock import DAY, utc_day
+from cellweave.operators import load
 from cellweave.operators.ranking import top
 from cellweave.operators.records import time_slice
-from cellweave.plans.periods import REPORT_DAY, REPORT_WEEK
+from cellweave.plans.periods import REPORT_DAY
 from cellweave.sources.catalog import Database, quoted
 from cellweave.sources.files import write_parquet
 from cellweave.sources.folders import child, require_different
@@ -41,7 +41,7 @@ def warehouse_init(
     if output_dir is None:
         database, output_dir = database.sibling("trial"), new_folder(spark)
     require_different(spark, data_dir, output_dir)
-    database.create()
+    database.create(output_dir)
     database.drop_view(LOAD_VIEW)
     database.recreate_table(STATIONS, stations.orderBy("id"), table_path(output_dir, STATIONS))
     database.recreate_table(
@@ -69,7 +69,7 @@ def catalog_preview(
     database = Database.configured(spark)
     if data_dir is not None:
         database = database.sibling("landing")
-        database.create()
+        database.create(new_folder(spark))
         for name in (STATIONS, FACTS):
             database.attach_table(name, SCHEMAS[name], table_path(data_dir, name))
     stations, facts = database.table(STATIONS), database.table(FACTS)
@@ -167,21 +167,3 @@ def approx_area_subscribers(
     sketches = load.area_sketches(read_table(spark, data_dir, "positions"))
     address = child(output_dir or new_folder(spark), "area_sketches")
     return load.area_subscribers(write_parquet(sketches, address))
-
-
-def synthetic_station_events(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    week: date = REPORT_WEEK,
-    quiet_events: int = 40,
-    zone_events: int = 120,
-) -> DataFrame:
-    """Make up a week of packet events, to try out a warehouse without personal data.
-
-    Each real station gets about ``zone_events`` inside a zone and ``quiet_events`` elsewhere.
-    """
-    zoned = spatial.assign_zones(*read_tables(spark, data_dir, STATIONS, "zones"))
-    usual = F.when(F.isnull("zone_id"), quiet_events).otherwise(zone_events)
-    n_events = F.floor(usual * (0.5 + synthetic.draw("events", "id")))
-    return synthetic.expand_counts(zoned, n_events, week, WEEK)

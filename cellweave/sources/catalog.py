@@ -43,9 +43,10 @@ class Database:
         """The full SQL name of the database, or of a table or view in it."""
         return ".".join(map(quoted, (self.catalog, self.name, *names)))
 
-    def create(self) -> None:
-        """Create the database if it is missing."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.qualified()}")
+    def create(self, address: str) -> None:
+        """Create the database at ``address`` if it is missing."""
+        statement = f"CREATE DATABASE IF NOT EXISTS {self.qualified()} LOCATION :address"
+        self.spark.sql(statement, args={"address": str(address)})
 
     def table(self, name: str) -> DataFrame:
         """Read a table or view."""

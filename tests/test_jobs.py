@@ -24,6 +24,7 @@ from cellweave.plans import (
     origins_sql,
     reviews,
     reviews_sql,
+    trial_data,
     warehouse,
     warehouse_sql,
 )
@@ -115,7 +116,7 @@ SQL = {
 }
 WITHOUT_SQL = [
     warehouse.approx_area_subscribers,
-    warehouse.synthetic_station_events,
+    trial_data.synthetic_station_events,
     anomalies.approx_score_thresholds,
     call_graph.approx_triangle_counts,
     mobility.approx_similar_cell_sets,

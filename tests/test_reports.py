@@ -10,24 +10,10 @@ import pytest
 
 from cellweave import cli
 from cellweave.plans import call_graph, reviews, warehouse_sql
+from tests.records import connections, seen
 from tests.support import assert_rows, assert_same_table, at, rows_of, run_sql, write_inputs
 
 
-def connections(*records):
-    """Connection rows from ``(imsi, ts, peer or apn)``, with an optional volume."""
-    rows = []
-    for conn_id, (imsi, ts, other, *volume) in enumerate(records):
-        if isinstance(other, int):
-            rows.append((conn_id, imsi, ts, "GSM", "voice", other, None, 90, None, ts))
-        else:
-            rows.append((conn_id, imsi, ts, "GPRS", "pdp", None, other, 9, sum(volume), ts))
-    return rows
-
-
-def seen(imsi, ts, cellid):
-    return imsi, ts, 1, 1, cellid, float(cellid), 0.0, ts
-
-
 def test_the_graph_reports_write_their_listings(spark, tmp_path):
     edges = [(3, 1), (1, 2), (2, 3), (2, 1), (3, 4)]
     inputs = write_inputs(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellweave.operators import asof, traces
 from cellweave.operators.sequences import HEAVY_KEY_SETTING, Sequences
 from cellweave.plans import mobility, mobility_sql, origins, origins_sql
+from tests.records import seen
 from tests.support import assert_matches_sql, assert_rows, at, frame, settings
 
 EVENTS = "event int, imsi bigint, ts timestamp"
@@ -22,10 +23,6 @@ def either_way(spark, request):
         yield
 
 
-def seen(imsi, ts, cellid):
-    return imsi, ts, 1, 1, cellid, None, None, ts
-
-
 def test_bracket_join_at_the_edges(spark, either_way):
     history = [(1, at(), 9), (1, at(), 4), (1, at(), 4), (2, at(hours=1), 5), (None, at(), 6)]
     expected = [

@@ -1,0 +1,48 @@
+"""Made-up stations and packet events."""
+
+from datetime import timedelta
+
+from pyspark.sql import functions as F
+
+from cellweave.operators import load, synthetic
+from cellweave.operators.records import time_slice
+from cellweave.plans import trial_data, warehouse
+from tests.support import MONDAY, assert_rows, at, frame, rows_of, write_inputs
+
+STATIONS = [(1, 0.5, 0.5, 1, 1, 1), (2, 0.6, 0.6, 1, 1, 2), (3, 0.7, 0.7, 1, 1, 3)]
+
+
+def test_generated_stations_are_repeatable_unique_and_inside_their_box(spark):
+    def generate():
+        return rows_of(synthetic.generate_stations(spark, 2500, (55.0, 56.0), (-1.0, 2.0), [1, 5]))
+
+    ids, lats, lons, codes, lacs, cellids = zip(*generate())
+    assert generate() == generate()
+    assert ids == tuple(range(1, 2501))
+    assert len(set(zip(lacs, cellids))) == 2500
+    assert set(codes) == {1, 5}
+    assert 55 <= min(lats) < 55.01 and 55.99 < max(lats) < 56
+    assert -1 <= min(lons) and max(lons) < 2
+
+
+def test_counts_expand_into_events_four_to_an_alias(spark):
+    stations = synthetic.generate_stations(spark, 4, (0.0, 1.0), (0.0, 1.0), [1])
+    counts = F.get(F.lit([0, 1, 4, 5]), F.col("cellid").cast("int"))
+    facts = synthetic.expand_counts(stations, counts, MONDAY, timedelta(hours=1))
+    in_span = time_slice(facts, MONDAY, at(hours=1))
+    result = load.station_load(stations, in_span).select("id", "n_gprs", "uniq_ident")
+    assert_rows(result, [(2, 1, 1), (3, 4, 1), (4, 5, 2)])
+
+
+def test_made_up_traffic_is_heavier_inside_zones(spark, tmp_path):
+    inputs = write_inputs(tmp_path, base_stations=STATIONS, zones=[(1, "arena", 1, 0.5, 0.5, 1.0)])
+    facts = trial_data.synthetic_station_events(spark, inputs, quiet_events=10, zone_events=100)
+    busy, *quiet = rows_of(load.station_load(frame(spark, "base_stations", STATIONS), facts))
+    assert 50 <= busy[3] < 150
+    assert [5 <= row[3] < 15 for row in quiet] == [True, True]
+
+
+def test_made_up_tables_can_be_the_input_of_other_jobs(spark, tmp_path):
+    facts = trial_data.synthetic_tables(spark, str(tmp_path), n_stations=50)
+    week = warehouse.station_load(spark, str(tmp_path), end=at(weeks=1))
+    assert_rows(week.agg(F.count("*"), F.sum("n_gprs")), [(50, facts.count())])
