@@ -19,8 +19,7 @@ CONTRACTION_HOPS = 4
 
 def connected_components(graph: Graph) -> DataFrame:
     """The ``component`` of every vertex, ignoring direction."""
-    labelled = graph.vertices.select("id").join(edge_components(graph.edges), "id", "left")
-    return labelled.select("id", F.coalesce("component", "id").alias("component"))
+    return _or_own_id(graph, edge_components(graph.edges), "component")
 
 
 def edge_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -85,8 +84,7 @@ def strongly_connected_components(graph: Graph, max_passes: int = 100) -> DataFr
         edges = supersede(edges, snapshot(alike))
     edges.discard()
     named = _named_by_least_id(reduce(DataFrame.unionByName, settled))
-    labelled = graph.vertices.select("id").join(named, "id", "left")
-    return labelled.select("id", F.coalesce("component", "id").alias("component"))
+    return _or_own_id(graph, named, "component")
 
 
 def transit_ranks(edges: DataFrame) -> DataFrame:
@@ -96,6 +94,7 @@ def transit_ranks(edges: DataFrame) -> DataFrame:
     """
     ends = edges.select(both_sides(id=("src", "dst"), is_out=(F.lit(True), F.lit(False))))
     through = (F.count_if("is_out") * F.count_if(~F.col("is_out"))).alias("through")
+    # The top byte orders vertices by how busy they are, and the rest makes each rank unique.
     magnitude = F.shiftleft(F.floor(F.log2("through")), 56)
     return materialize(
         ends.groupBy("id")
@@ -119,10 +118,9 @@ def label_propagation(graph: Graph, iterations: int = 5) -> DataFrame:
         tally = send(labels).groupBy("dst", "label").count()
         return tally.groupBy(F.col("dst").alias("id")).agg(winner)
 
-    ids = graph.vertices.select("id")
-    labels = repeat(ids.withColumn("label", F.col("id")), step, iterations)
+    labels = repeat(graph.vertices.selectExpr("id", "id AS label"), step, iterations)
     votes.discard()
-    return ids.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
+    return _or_own_id(graph, labels, "label")
 
 
 def members(labelled: DataFrame, group: str) -> DataFrame:
@@ -141,6 +139,12 @@ def member_rows(labelled: DataFrame, group: str) -> DataFrame:
     return labelled.select(group, "id").orderBy(group, "id")
 
 
+def _or_own_id(graph: Graph, labels: DataFrame, column: str) -> DataFrame:
+    """Every vertex with its ``column`` of ``labels``, or with its own id if it has none."""
+    labelled = graph.vertices.select("id").join(labels, "id", "left")
+    return labelled.select("id", F.coalesce(column, "id").alias(column))
+
+
 def _representatives(edges: Snapshot, by: Sequence[str], salt: int) -> DataFrame:
     """Each vertex's ``label``: the id with the least salted hash within ``CONTRACTION_HOPS``."""
     send = along(edges, by)

@@ -6,7 +6,7 @@ gateway would make that quadratic.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.cells import CELL, cell_label
@@ -136,41 +136,24 @@ def similar_sets(
     pairs of MinHashes. That rules out most chance meetings in a cell, and misses a pair of
     similarity j with probability (1 - j^2)^bands.
     """
-    share = min_jaccard / (1 + min_jaccard)
     sides = {"a": left, "b": right}
     distinct = {
-        name: sets.groupBy(F.col("items").alias(f"{name}_items")).agg(F.min("imsi").alias(name))
-        for name, sets in sides.items()
+        name: sets.groupBy("items").agg(F.min("imsi").alias("id")) for name, sets in sides.items()
     }
-
-    def signatures(name: str) -> DataFrame:
-        sets = spread(distinct[name].toDF("items", "id"), ["id"])
-        size = F.size("items")
-        overlap = F.ceil(F.greatest(min_jaccard * size, share * (size + min_size)) - _SLACK)
-        rarest = F.posexplode(F.slice("items", 1, (size - overlap + 1).cast("int")))
-        keyed = sets.select("id", size.alias("size"), rarest.alias("index", "key"))
-        if bands is not None:
-            keyed = keyed.join(_bands(sets, bands).hint("merge"), "id")
-            keyed = keyed.withColumn("band", F.explode("bands"))
-            keyed = keyed.withColumn("key", F.xxhash64("band", "key"))
-        return keyed.selectExpr(
-            "key", f"id AS {name}", f"size AS {name}_size", f"size - index AS {name}_rest"
-        )
-
+    a, b = (
+        _join_keys(sets, min_jaccard, min_size, bands).toDF("key", x, f"{x}_size", f"{x}_rest")
+        for x, sets in distinct.items()
+    )
     # From their first common item on, both sets must have enough items left to be similar.
-    needed = share * (F.col("a_size") + F.col("b_size")) - _SLACK
+    needed = _least_overlap(F.col("a_size") + F.col("b_size"), min_jaccard)
     # The planner cannot know how far explode multiplies rows, and must not broadcast them.
-    candidates = (
-        signatures("a")
-        .join(signatures("b").hint("merge"), "key")
-        .where(F.least("a_rest", "b_rest") >= needed)
-        .select("a", "b")
-        .distinct()
-    )
+    candidates = a.join(b.hint("merge"), "key").where(F.least("a_rest", "b_rest") >= needed)
     n_shared = F.col("n_shared")
     matches = (
-        candidates.join(distinct["a"], "a")
-        .join(distinct["b"], "b")
+        candidates.select("a", "b")
+        .distinct()
+        .join(distinct["a"].toDF("a_items", "a"), "a")
+        .join(distinct["b"].toDF("b_items", "b"), "b")
         .withColumn("n_shared", F.size(F.array_intersect("a_items", "b_items")).cast("bigint"))
         .withColumn("jaccard", n_shared / (F.size("a_items") + F.size("b_items") - n_shared))
         .where(F.col("jaccard") >= min_jaccard)
@@ -226,6 +209,27 @@ def changed_numbers(
     )
 
 
+def _least_overlap(both_sizes: Column, min_jaccard: float) -> Column:
+    return F.ceil(both_sizes * (min_jaccard / (1 + min_jaccard)) - _SLACK)
+
+
+def _join_keys(sets: DataFrame, min_jaccard: float, min_size: int, bands: int | None) -> DataFrame:
+    """``key, id, size, rest``: a key per rare item and band, and the items from that one on."""
+    sets = spread(sets, ["id"])
+    size = F.size("items")
+    smallest_partner = F.greatest(min_jaccard * size, F.lit(min_size))
+    n_rarest = size - _least_overlap(size + smallest_partner, min_jaccard) + 1
+    rarest = F.posexplode(F.slice("items", 1, n_rarest.cast("int")))
+    keyed = sets.select("id", size.alias("size"), rarest.alias("index", "key"))
+    if bands is not None:
+        keyed = (
+            keyed.join(_bands(sets, bands).hint("merge"), "id")
+            .withColumn("band", F.explode("bands"))
+            .withColumn("key", F.xxhash64("band", "key"))
+        )
+    return keyed.selectExpr("key", "id", "size", "size - index AS rest")
+
+
 def _bands(sets: DataFrame, n_bands: int) -> DataFrame:
     """Each set's ``id`` with ``bands``, an array of hashes of two MinHashes each."""
     hashes = ", ".join(

@@ -32,7 +32,8 @@ class FileFeed:
         """Call ``apply`` with each batch, whose rows gain ``file_path``, and its delivery name.
 
         Progress is kept in ``output_dir/_progress/<name>``. After a stop, the unfinished batch is
-        offered again with the same rows and name, so stored tables apply it only once.
+        offered again with the same rows and name, so stored tables apply it only once. The names
+        count batches, so the progress folder and the tables must be kept or dropped together.
         """
         reader = self.spark.readStream.format(file_format).schema(schema)
         if self.files_per_batch is not None:
