@@ -135,10 +135,22 @@ def rolling_scores(
     them are missing. Rows with fewer than ``min_history`` values drop out; the others gain
     ``n_history`` and :func:`score_columns`. A series is only as long as the calendar.
     """
-    oldest = Window.unboundedPreceding if max_age is None else -max_age
-    earlier = Window.partitionBy(*series).orderBy(period).rangeBetween(oldest, -1)
-    histories = rows.withColumn("history", F.collect_list(F.log1p(value)).over(earlier))
-    fitted = _fit(histories.where(F.size("history") >= min_history))
+    v, in_order = F.log1p(value), Window.partitionBy(*series).orderBy(period)
+
+    def at_least_as_old(age: int) -> Column:
+        return F.count(v).over(in_order.rangeBetween(Window.unboundedPreceding, -age))
+
+    # A sliding frame would be gathered anew for each row, so the series is gathered once and cut.
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_expired = F.lit(0) if max_age is None else at_least_as_old(max_age + 1)
+    measured = rows.select(
+        "*",
+        F.collect_list(v).over(whole).alias("series"),
+        (n_expired + 1).cast("int").alias("first"),
+        (at_least_as_old(1) - n_expired).cast("int").alias("length"),
+    )
+    history = F.slice("series", F.col("first"), F.col("length")).alias("history")
+    fitted = _fit(measured.where(F.col("length") >= min_history).select(*rows.columns, history))
     return fitted.select(*rows.columns, "n_history", *score_columns(value))
 
 
