@@ -8,11 +8,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellweave.functions.geo import Plane
 from cellweave.plans import (
     anomalies,
     call_graph,
@@ -52,7 +53,7 @@ JOB_MODULES = (
     ingest,
     monitors,
 )
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+TIME_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
 def jobs() -> dict[str, Job]:
@@ -114,18 +115,32 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     add("--rows", type=int, default=40, help="rows to print when there is no --output")
     for name, parameter in parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
+            parse, form = _reader_for(parameter.annotation)
             add(
                 "--" + name.replace("_", "-"),
-                type=_parser_for(parameter.annotation),
+                type=parse,
+                metavar=form,
                 required=name in required,
                 default=parameter.default,
                 help=None if name in required else "default: %(default)s",
             )
 
 
-def _parser_for(annotation: Any) -> Callable[[str], Any]:
+def _reader_for(annotation: Any) -> tuple[Callable[[str], Any], str | None]:
+    """How to parse an option of this type, and how its value is written."""
     kind = (get_args(annotation) or (annotation,))[0]
-    return _PARSERS.get(kind, kind)
+    return {
+        date: (date.fromisoformat, "YYYY-MM-DD"),
+        datetime: (datetime.fromisoformat, "ISO_TIME"),
+        timedelta: (_duration, "90s|30m|2h|1d"),
+        Plane: (lambda text: Plane.at_latitude(float(text)), "LATITUDE"),
+    }.get(kind, (kind, None))
+
+
+def _duration(text: str) -> timedelta:
+    if text[-1:] not in TIME_UNITS:
+        raise argparse.ArgumentTypeError(f"expected a number and s, m, h or d, got {text!r}")
+    return timedelta(**{TIME_UNITS[text[-1]]: float(text[:-1])})
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -3,8 +3,10 @@
 A *point* is any struct column with the fields ``lat`` and ``lon``.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +28,11 @@ class Plane:
     km_per_lat: float = 111.32
     km_per_lon: float = 62.65
 
+    @classmethod
+    def at_latitude(cls, degrees: float) -> Self:
+        """The flat map of a region around the latitude ``degrees``."""
+        return cls(km_per_lon=cls.km_per_lat * math.cos(math.radians(degrees)))
+
     def length(self, dlat: Column, dlon: Column) -> Column:
         """The length in km of a displacement in degrees."""
         north, east = dlat * self.km_per_lat, dlon * self.km_per_lon

@@ -4,6 +4,7 @@ Their state goes to shared scratch space every few steps. That keeps plans short
 executor costs only the steps since the last write.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from cellweave.operators.skew import broadcast_limit, heavy_keys, lookup, shuffle_width
 from cellweave.sources.scratch import Snapshot, snapshot
 
+log = logging.getLogger(__name__)
+
 STEPS_PER_SNAPSHOT = 6
 
 Step = Callable[[DataFrame], DataFrame]
@@ -76,6 +79,7 @@ def propagate(
         if not few_edges or done % STEPS_PER_SNAPSHOT == 0 or done == max_steps:
             stored = supersede(stored, snapshot(state, F.count_if("active")))
             state = stored.rows
+            log.info("%d rows are active after step %d", stored.measure, done)
     routes.discard()
     return state
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.functions.clock import WEEK
+from cellweave.functions.geo import DEFAULT_PLANE, Plane
 from cellweave.operators import anomaly
 from cellweave.operators.anomaly import HISTORY_WEEKS, STATION_HOUR
 from cellweave.operators.records import time_slice
@@ -79,11 +80,17 @@ def approx_score_thresholds(
 
 
 def anomaly_incidents(
-    spark: SparkSession, data_dir: str, *, min_score: float = 5.0, km: float = 1.0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_score: float = 5.0,
+    km: float = 1.0,
+    plane: Plane = DEFAULT_PLANE,
 ) -> DataFrame:
     """Group neighbouring stations that surge or drop in the same hour into incidents."""
     scores = anomaly.station_scores(_readings(spark, data_dir))
-    return anomaly.incidents(scores, read_table(spark, data_dir, "base_stations"), min_score, km)
+    stations = read_table(spark, data_dir, "base_stations")
+    return anomaly.incidents(scores, stations, min_score, km, plane)
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -213,16 +213,24 @@ def shared_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sets.shared_items(calls.contacts(connections).links(), items)
 
 
-def households(spark: SparkSession, data_dir: str, *, min_size: int = 3) -> DataFrame:
+def households(
+    spark: SparkSession, data_dir: str, *, min_size: int = 3, zone: str = "UTC"
+) -> DataFrame:
     """Find everyday groups that are tied by mutual calls and shared night cells."""
-    return calls.households(*read_tables(spark, data_dir, "connections", "positions"), min_size)
+    connections, positions = read_tables(spark, data_dir, "connections", "positions")
+    return calls.households(connections, positions, min_size, zone)
 
 
 def mass_dialers(
-    spark: SparkSession, data_dir: str, *, min_peers: int = 100, max_reciprocity: float = 0.05
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_peers: int = 100,
+    max_reciprocity: float = 0.05,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Find numbers that dial very many peers at night and are almost never called back."""
-    return calls.mass_dialers(_connections(spark, data_dir), min_peers, max_reciprocity)
+    return calls.mass_dialers(_connections(spark, data_dir), min_peers, max_reciprocity, zone)
 
 
 def _connections(spark: SparkSession, data_dir: str) -> DataFrame:

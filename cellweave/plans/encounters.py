@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellweave.functions.geo import DEFAULT_PLANE, Plane
 from cellweave.operators import colocation
 from cellweave.operators.colocation import MAX_BIN_SIZE
 from cellweave.sources.tables import read_table, read_tables
@@ -18,10 +19,13 @@ def co_travel(spark: SparkSession, data_dir: str, *, max_size: int = MAX_BIN_SIZ
     return colocation.with_in_touch(pairs, read_table(spark, data_dir, "connections"))
 
 
-def co_travel_nearby(spark: SparkSession, data_dir: str, *, km: float = 0.2) -> DataFrame:
+def co_travel_nearby(
+    spark: SparkSession, data_dir: str, *, km: float = 0.2, plane: Plane = DEFAULT_PLANE
+) -> DataFrame:
     """Find pairs who move together even when their phones attach to neighbouring cells."""
     positions, stations = read_tables(spark, data_dir, "positions", "base_stations")
-    return colocation.moving_together(colocation.nearby_meetings(positions, stations, km))
+    meetings = colocation.nearby_meetings(positions, stations, km, plane=plane)
+    return colocation.moving_together(meetings)
 
 
 def watchlist_co_travel(spark: SparkSession, data_dir: str, *, n_cells: int = 5) -> DataFrame:

@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellweave.operators.lines import audit_lines
 from cellweave.sources.files import logged, read_csv, read_lines, write_csv, write_parquet
-from cellweave.sources.folders import child, require_different
+from cellweave.sources.folders import child
 from cellweave.sources.scratch import new_folder
-from cellweave.sources.tables import SCHEMAS, declared_columns, read_table, table_path
+from cellweave.sources.tables import (
+    SCHEMAS,
+    declared_columns,
+    read_table,
+    require_apart,
+    table_path,
+)
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +29,7 @@ def publish_parquet(
     Without ``output_dir``, the folder or object-store address is ``spark.cellweave.publishDir``.
     """
     output_dir = output_dir or _publish_folder(spark)
-    require_different(spark, data_dir, output_dir)
+    require_apart(spark, data_dir, output_dir)
     address = table_path(output_dir, table)
     published = write_parquet(read_table(spark, data_dir, table), address)
     with logged("read", address):

@@ -4,30 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.functions.clock import utc_day
+from cellweave.functions.geo import DEFAULT_PLANE, Plane
 from cellweave.operators import load, records, spatial
 from cellweave.sources.tables import read_table, read_tables
 
 
-def landmark_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def landmark_distances(
+    spark: SparkSession, data_dir: str, *, plane: Plane = DEFAULT_PLANE
+) -> DataFrame:
     """Measure the distance from every station to every landmark, nearest first."""
-    return spatial.landmark_distances(*read_tables(spark, data_dir, "base_stations", "zones"))
+    stations, zones = read_tables(spark, data_dir, "base_stations", "zones")
+    return spatial.landmark_distances(stations, zones, plane)
 
 
-def station_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_zones(spark: SparkSession, data_dir: str, *, plane: Plane = DEFAULT_PLANE) -> DataFrame:
     """Assign each station to the first of the overlapping circular zones that holds it."""
-    zoned = spatial.assign_zones(*read_tables(spark, data_dir, "base_stations", "zones"))
+    stations, zones = read_tables(spark, data_dir, "base_stations", "zones")
+    zoned = spatial.assign_zones(stations, zones, plane=plane)
     return zoned.select(F.col("id").alias("station_id"), "zone_id", "zone_name", "km")
 
 
-def neighbour_cells(spark: SparkSession, data_dir: str, *, km: float = 1.0) -> DataFrame:
+def neighbour_cells(
+    spark: SparkSession, data_dir: str, *, km: float = 1.0, plane: Plane = DEFAULT_PLANE
+) -> DataFrame:
     """Pair all stations within a distance of each other."""
-    pairs = spatial.neighbour_pairs(read_table(spark, data_dir, "base_stations"), km)
+    pairs = spatial.neighbour_pairs(read_table(spark, data_dir, "base_stations"), km, plane)
     return pairs.where(F.col("a") < F.col("b"))
 
 
-def radius_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def radius_visitors(
+    spark: SparkSession, data_dir: str, *, plane: Plane = DEFAULT_PLANE
+) -> DataFrame:
     """List who was seen within the radius of each landmark, and when."""
-    inside = spatial.within_circles(_points(spark, data_dir), read_table(spark, data_dir, "zones"))
+    zones = read_table(spark, data_dir, "zones")
+    inside = spatial.within_circles(_points(spark, data_dir), zones, plane)
     return spatial.visitors(inside, "zone.zone_id")
 
 
@@ -42,11 +52,13 @@ def geohash_density(spark: SparkSession, data_dir: str, *, precision: int = 6) -
     return spatial.geohash_density(_points(spark, data_dir), precision)
 
 
-def station_hotspots(spark: SparkSession, data_dir: str, *, km: float = 1.0) -> DataFrame:
+def station_hotspots(
+    spark: SparkSession, data_dir: str, *, km: float = 1.0, plane: Plane = DEFAULT_PLANE
+) -> DataFrame:
     """Find each day's hot and cold areas of station load, which a plain top list misses."""
     stations, facts = read_tables(spark, data_dir, "base_stations", "gprs_data")
     daily = load.station_load(stations, facts, utc_day()).drop("n_gprs")
-    return spatial.gi_star(daily, "uniq_ident", km, ["utc_day"]).select(
+    return spatial.gi_star(daily, "uniq_ident", km, ["utc_day"], plane).select(
         "utc_day", F.col("id").alias("station_id"), "uniq_ident", "n_neighbours", "gi_star"
     )
 

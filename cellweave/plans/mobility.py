@@ -4,29 +4,45 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellweave.functions.geo import DEFAULT_PLANE, Plane
 from cellweave.operators import density, patterns, records, sets, traces
+from cellweave.operators.asof import DEFAULT_TTL
 from cellweave.plans.periods import REPORT_WEEK
 from cellweave.sources.tables import read_table, read_tables
 
 
-def trajectory_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def trajectory_steps(
+    spark: SparkSession, data_dir: str, *, plane: Plane = DEFAULT_PLANE
+) -> DataFrame:
     """Lay out every subscriber's trace in time order, with each step's time and distance."""
-    return traces.trajectory(*read_tables(spark, data_dir, "positions", "base_stations"))
+    positions, stations = read_tables(spark, data_dir, "positions", "base_stations")
+    return traces.trajectory(positions, stations, plane)
 
 
-def cell_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_stays(
+    spark: SparkSession, data_dir: str, *, max_gap: timedelta | None = None
+) -> DataFrame:
     """Compress traces by folding each run of fixes in one cell into a stay."""
-    return traces.stays(_positions(spark, data_dir))
+    return traces.stays(_positions(spark, data_dir), max_gap)
 
 
-def cell_transitions(spark: SparkSession, data_dir: str, *, max_gap_s: int = 7200) -> DataFrame:
+def cell_transitions(
+    spark: SparkSession, data_dir: str, *, max_gap: timedelta = DEFAULT_TTL
+) -> DataFrame:
     """Fold all traces into the directed graph of moves from cell to cell."""
-    return traces.transitions(_positions(spark, data_dir), timedelta(seconds=max_gap_s))
+    return traces.transitions(_positions(spark, data_dir), max_gap)
 
 
-def teleports(spark: SparkSession, data_dir: str, *, max_kmh: float = traces.MAX_KMH) -> DataFrame:
+def teleports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_kmh: float = traces.MAX_KMH,
+    plane: Plane = DEFAULT_PLANE,
+) -> DataFrame:
     """Find cell changes too fast for the distance, a sign of cloned cards or wrong cell data."""
-    return traces.teleports(*read_tables(spark, data_dir, "positions", "base_stations"), max_kmh)
+    positions, stations = read_tables(spark, data_dir, "positions", "base_stations")
+    return traces.teleports(positions, stations, max_kmh, plane)
 
 
 def top_cells_per_subscriber(spark: SparkSession, data_dir: str, *, n: int = 5) -> DataFrame:
@@ -47,10 +63,16 @@ def home_work_cells(spark: SparkSession, data_dir: str, *, zone: str = "UTC") ->
 
 
 def subscriber_place_clusters(
-    spark: SparkSession, data_dir: str, *, km: float = 0.3, min_points: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    km: float = 0.3,
+    min_points: int = 5,
+    plane: Plane = DEFAULT_PLANE,
 ) -> DataFrame:
     """Find every subscriber's habitual places as density clusters of their coordinates."""
-    return density.dbscan(records.points(_positions(spark, data_dir)), ["imsi"], km, min_points)
+    points = records.points(_positions(spark, data_dir))
+    return density.dbscan(points, ["imsi"], km, min_points, plane)
 
 
 def frequent_routes(
@@ -78,16 +100,24 @@ def approx_similar_cell_sets(
 
 
 def sim_change(
-    spark: SparkSession, data_dir: str, *, split: date = REPORT_WEEK, min_jaccard: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    split: date = REPORT_WEEK,
+    min_jaccard: float = 0.5,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Match numbers first seen from ``split`` on to earlier ones with the same night cells."""
     positions, connections = read_tables(spark, data_dir, "positions", "connections")
-    return sets.changed_numbers(positions, connections, split, min_jaccard)
+    return sets.changed_numbers(positions, connections, split, min_jaccard, zone=zone)
 
 
-def window_novelty(spark: SparkSession, data_dir: str, *, week: date = REPORT_WEEK) -> DataFrame:
+def window_novelty(
+    spark: SparkSession, data_dir: str, *, week: date = REPORT_WEEK, zone: str = "UTC"
+) -> DataFrame:
     """List each subscriber's peers, gateways and night cells that the week before lacked."""
-    return sets.new_items(*read_tables(spark, data_dir, "connections", "positions"), week)
+    connections, positions = read_tables(spark, data_dir, "connections", "positions")
+    return sets.new_items(connections, positions, week, zone=zone)
 
 
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,9 +48,10 @@ def cell_profile_clusters(
     *,
     k: int = 4,
     min_fixes: int = 50,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Learn types of cells from the shape of their day. Writes each type's mean profile."""
-    profiles = cell_types.hourly_profiles(read_table(spark, data_dir, "positions"), min_fixes)
+    profiles = cell_types.hourly_profiles(read_table(spark, data_dir, "positions"), min_fixes, zone)
     clustered = cell_types.cluster_profiles(profiles, k)
     address = child(output_dir or new_folder(spark), "cluster_profiles")
     write_parquet(cell_types.cluster_means(clustered), address)

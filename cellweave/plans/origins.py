@@ -1,84 +1,124 @@
 """Jobs that put connections and positions together."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellweave.functions.geo import DEFAULT_PLANE, Plane
 from cellweave.operators import origins
+from cellweave.operators.asof import DEFAULT_TTL
 from cellweave.plans.periods import REPORT_WEEK
 from cellweave.sources.tables import read_tables
 
 TRAFFIC = ("connections", "positions")
 
 
-def connection_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+def connection_origins(
+    spark: SparkSession, data_dir: str, *, ttl: timedelta = DEFAULT_TTL
+) -> DataFrame:
     """Say where each connection was made, or leave a gap if the last position is too old."""
-    return origins.connection_origins(*read_tables(spark, data_dir, *TRAFFIC, "base_stations"))
+    tables = read_tables(spark, data_dir, *TRAFFIC, "base_stations")
+    return origins.connection_origins(*tables, ttl=ttl)
 
 
-def nearest_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_position(
+    spark: SparkSession, data_dir: str, *, ttl: timedelta = DEFAULT_TTL
+) -> DataFrame:
     """Attach to each connection the subscriber's position closest in time, before or after."""
-    return origins.nearest_positions(*read_tables(spark, data_dir, *TRAFFIC))
+    return origins.nearest_positions(*read_tables(spark, data_dir, *TRAFFIC), ttl=ttl)
 
 
-def session_teleports(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_teleports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ttl: timedelta = DEFAULT_TTL,
+    plane: Plane = DEFAULT_PLANE,
+) -> DataFrame:
     """Label each connection plausible, a teleport or a gap by the positions around it."""
-    return origins.session_teleports(*read_tables(spark, data_dir, *TRAFFIC, "base_stations"))
+    tables = read_tables(spark, data_dir, *TRAFFIC, "base_stations")
+    return origins.session_teleports(*tables, ttl=ttl, plane=plane)
 
 
-def cell_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_edges(spark: SparkSession, data_dir: str, *, ttl: timedelta = DEFAULT_TTL) -> DataFrame:
     """Build the subscriber-to-cell graph at connection time, with calls and data kept apart."""
-    return origins.cell_edges(*read_tables(spark, data_dir, *TRAFFIC))
+    return origins.cell_edges(*read_tables(spark, data_dir, *TRAFFIC), ttl=ttl)
 
 
-def cell_erlangs(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_erlangs(spark: SparkSession, data_dir: str, *, ttl: timedelta = DEFAULT_TTL) -> DataFrame:
     """Give voice traffic in Erlangs and distinct callers per cell and hour, for planning."""
-    return origins.cell_erlangs(*read_tables(spark, data_dir, *TRAFFIC))
+    return origins.cell_erlangs(*read_tables(spark, data_dir, *TRAFFIC), ttl=ttl)
 
 
-def joint_spikes(spark: SparkSession, data_dir: str, *, min_score: float = 3.0) -> DataFrame:
+def joint_spikes(
+    spark: SparkSession, data_dir: str, *, min_score: float = 3.0, ttl: timedelta = DEFAULT_TTL
+) -> DataFrame:
     """Find hours in which a cell peaks both in connections made and in subscribers present."""
-    return origins.joint_spikes(*read_tables(spark, data_dir, *TRAFFIC), min_score)
+    return origins.joint_spikes(*read_tables(spark, data_dir, *TRAFFIC), min_score, ttl=ttl)
 
 
-def data_heavy_cells(spark: SparkSession, data_dir: str, *, n: int = 15) -> DataFrame:
+def data_heavy_cells(
+    spark: SparkSession, data_dir: str, *, n: int = 15, ttl: timedelta = DEFAULT_TTL
+) -> DataFrame:
     """Rank each day's cells by data sessions per subscriber, which a mere crowd does not raise."""
-    return origins.data_heavy_cells(*read_tables(spark, data_dir, *TRAFFIC), n)
+    return origins.data_heavy_cells(*read_tables(spark, data_dir, *TRAFFIC), n, ttl=ttl)
 
 
-def away_sessions(spark: SparkSession, data_dir: str, *, zone: str = "UTC") -> DataFrame:
+def away_sessions(
+    spark: SparkSession, data_dir: str, *, zone: str = "UTC", ttl: timedelta = DEFAULT_TTL
+) -> DataFrame:
     """List data sessions opened from a cell where the subscriber never spent a night."""
-    return origins.away_sessions(*read_tables(spark, data_dir, *TRAFFIC), zone=zone)
+    return origins.away_sessions(*read_tables(spark, data_dir, *TRAFFIC), zone=zone, ttl=ttl)
 
 
 def foreign_bursts(
-    spark: SparkSession, data_dir: str, *, split: date = REPORT_WEEK, min_sessions: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    split: date = REPORT_WEEK,
+    min_sessions: int = 5,
+    ttl: timedelta = DEFAULT_TTL,
 ) -> DataFrame:
     """Find bursts of sessions from an unfamiliar area and a new gateway, a sign of a proxy."""
-    return origins.foreign_bursts(*read_tables(spark, data_dir, *TRAFFIC), split, min_sessions)
+    connections, positions = read_tables(spark, data_dir, *TRAFFIC)
+    return origins.foreign_bursts(connections, positions, split, min_sessions, ttl=ttl)
 
 
-def origin_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def origin_profile(
+    spark: SparkSession, data_dir: str, *, ttl: timedelta = DEFAULT_TTL
+) -> DataFrame:
     """Compare where each subscriber connects from with where they spend their time."""
-    return origins.origin_profile(*read_tables(spark, data_dir, *TRAFFIC))
+    return origins.origin_profile(*read_tables(spark, data_dir, *TRAFFIC), ttl=ttl)
 
 
-def unusual_origins(spark: SparkSession, data_dir: str, *, n_usual: int = 5) -> DataFrame:
+def unusual_origins(
+    spark: SparkSession, data_dir: str, *, n_usual: int = 5, ttl: timedelta = DEFAULT_TTL
+) -> DataFrame:
     """List connections made from outside the subscriber's usual cells."""
-    return origins.unusual_origins(*read_tables(spark, data_dir, *TRAFFIC), n_usual)
+    return origins.unusual_origins(*read_tables(spark, data_dir, *TRAFFIC), n_usual, ttl=ttl)
 
 
 def simbox_sites(
-    spark: SparkSession, data_dir: str, *, min_degree: int = 10, min_subscribers: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_degree: int = 10,
+    min_subscribers: int = 20,
+    ttl: timedelta = DEFAULT_TTL,
 ) -> DataFrame:
     """Locate likely SIM boxes: cells that host star-shaped callers and many subscribers."""
     connections, positions = read_tables(spark, data_dir, *TRAFFIC)
-    return origins.simbox_sites(connections, positions, min_degree, min_subscribers)
+    return origins.simbox_sites(connections, positions, min_degree, min_subscribers, ttl=ttl)
 
 
 def single_site_callers(
-    spark: SparkSession, data_dir: str, *, min_calls: int = 5, min_subscribers: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_calls: int = 5,
+    min_subscribers: int = 20,
+    ttl: timedelta = DEFAULT_TTL,
 ) -> DataFrame:
     """Find subscribers whose calls for a whole day come from one crowded cell."""
     connections, positions = read_tables(spark, data_dir, *TRAFFIC)
-    return origins.single_site_callers(connections, positions, min_calls, min_subscribers)
+    return origins.single_site_callers(connections, positions, min_calls, min_subscribers, ttl=ttl)

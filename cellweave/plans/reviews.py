@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.cells import cell_label
 from cellweave.functions.clock import DAY, WEEK
+from cellweave.functions.geo import DEFAULT_PLANE, Plane
 from cellweave.operators import calls, colocation, gateways, load, origins, sets, spatial, traces
 from cellweave.operators.graph.triangles import neighbourhood_shapes
 from cellweave.operators.records import for_seeds, is_call, points, time_slice
@@ -24,7 +25,13 @@ ODD_VOLUME_SCORE = 5.0
 
 
 def subscriber_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, week: date = REPORT_WEEK
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    week: date = REPORT_WEEK,
+    zone: str = "UTC",
+    plane: Plane = DEFAULT_PLANE,
 ) -> DataFrame:
     """Run the one-subscriber checklist for everyone on the watchlist, and sum it up in a row each.
 
@@ -54,10 +61,10 @@ def subscriber_summary(
         mutual_ties=lambda: calls.ego_ties(circle_records, watchlist, hops=1, min_seconds=0),
         companions=lambda: colocation.companions(this_week(positions), watchlist),
         origins=lambda: origins.connection_origins(made, own_positions, stations),
-        teleports=lambda: traces.teleports(seen, stations),
-        novelties=lambda: sets.new_items(own_connections, own_positions, week),
+        teleports=lambda: traces.teleports(seen, stations, plane=plane),
+        novelties=lambda: sets.new_items(own_connections, own_positions, week, zone=zone),
         ranked_cells=lambda: traces.ranked_cells(seen),
-        routine=lambda: traces.weekly_routine(seen),
+        routine=lambda: traces.weekly_routine(seen, zone=zone),
         apn_profile=lambda: gateways.apn_edges(made),
         gsm_records=lambda: made.where(F.col("conn_type") == "GSM"),
         gprs_records=lambda: made.where(F.col("conn_type") == "GPRS"),
@@ -73,6 +80,8 @@ def daily_network_review(
     *,
     day: date = REPORT_DAY,
     history_days: int = 28,
+    zone: str = "UTC",
+    plane: Plane = DEFAULT_PLANE,
 ) -> DataFrame:
     """Work through one day: hubs and stars, odd data use, the watchlist, the map, new numbers.
 
@@ -94,7 +103,7 @@ def daily_network_review(
     details = write_tables(
         spark,
         folder,
-        changed_numbers=lambda: sets.changed_numbers(positions, connections, day),
+        changed_numbers=lambda: sets.changed_numbers(positions, connections, day, zone=zone),
         hubs=lambda: calls.daily_hubs(made).drop("utc_day"),
         ego_ties=lambda: calls.ego_ties(made, watchlist, hops=1, min_seconds=0),
         shapes=lambda: neighbourhood_shapes(calls.contacts(made)),
@@ -104,11 +113,11 @@ def daily_network_review(
         volumes=lambda: gateways.volume_scores(connections).where(F.col("utc_day") == day),
         apn_fanout=lambda: gateways.apn_fanout(made),
         stays=lambda: traces.stays(watched_seen),
-        teleports=lambda: traces.teleports(watched_seen, stations),
+        teleports=lambda: traces.teleports(watched_seen, stations, plane=plane),
         crowded_cells=lambda: load.crowded_cells(seen).drop("utc_day"),
         density=lambda: spatial.geohash_density(points(seen)),
         zone_visitors=lambda: spatial.visitors(
-            spatial.within_circles(points(seen), zones), "zone.zone_id"
+            spatial.within_circles(points(seen), zones, plane), "zone.zone_id"
         ),
     )
     findings = write_parquet(_findings(details), child(folder, "findings"))

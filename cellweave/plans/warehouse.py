@@ -11,16 +11,19 @@ from cellweave.operators import load
 from cellweave.operators.ranking import top
 from cellweave.operators.records import time_slice
 from cellweave.plans.periods import REPORT_DAY
-from cellweave.sources.catalog import Database, quoted
+from cellweave.sources.catalog import Database
 from cellweave.sources.files import write_parquet
-from cellweave.sources.folders import child, require_different
+from cellweave.sources.folders import child
 from cellweave.sources.scratch import new_folder
 from cellweave.sources.stored import StoredTable
 from cellweave.sources.tables import (
     SCHEMAS,
+    input_database,
     read_complete_table,
     read_table,
     read_tables,
+    require_apart,
+    sql_name,
     table_path,
 )
 
@@ -40,7 +43,9 @@ def warehouse_init(
     database = Database.configured(spark)
     if output_dir is None:
         database, output_dir = database.sibling("trial"), new_folder(spark)
-    require_different(spark, data_dir, output_dir)
+    require_apart(spark, data_dir, output_dir)
+    if database == input_database(spark, data_dir):
+        raise ValueError(f"the warehouse must differ from the input database {database.name}")
     database.create(output_dir)
     database.drop_view(LOAD_VIEW)
     database.recreate_table(STATIONS, stations.orderBy("id"), table_path(output_dir, STATIONS))
@@ -63,15 +68,13 @@ def catalog_preview(
 ) -> DataFrame:
     """List the warehouse's first stations, its busiest cells and its number of facts.
 
-    With ``data_dir``, the files there are previewed instead of the warehouse. They are attached
+    With a folder as ``data_dir``, its Parquet files are previewed instead. They are attached
     to the catalog, without copying, in the database ``<database>_landing``.
     """
-    database = Database.configured(spark)
-    if data_dir is not None:
-        database = database.sibling("landing")
-        database.create(new_folder(spark))
-        for name in (STATIONS, FACTS):
-            database.attach_table(name, SCHEMAS[name], table_path(data_dir, name))
+    if data_dir is None:
+        database = Database.configured(spark)
+    else:
+        database = input_database(spark, data_dir) or _attached(spark, data_dir)
     stations, facts = database.table(STATIONS), database.table(FACTS)
     first = top(stations, ["id"], n_stations).withColumn("listing", F.lit("stations"))
     busiest = load.top_cells(facts, n_cells).withColumn("listing", F.lit("top_cells"))
@@ -98,12 +101,12 @@ def station_load(
     """
     end = end or start + DAY
     stations, facts = read_tables(spark, data_dir, STATIONS, FACTS)
-    if StoredTable.exists(spark, child(data_dir, FACTS)):
+    relations = [sql_name(spark, data_dir, name) for name in (STATIONS, FACTS)]
+    if None in relations:
         result = load.station_load(stations, time_slice(facts, start, end))
         result.createOrReplaceTempView(LOAD_VIEW)
     else:
-        files = (f"parquet.{quoted(table_path(data_dir, name))}" for name in (STATIONS, FACTS))
-        query = load.station_load_view(*files, start, end, by_day="utc_day" in facts.columns)
+        query = load.station_load_view(*relations, start, end, by_day="utc_day" in facts.columns)
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {LOAD_VIEW} AS {query}")
     return spark.table(LOAD_VIEW)
 
@@ -167,3 +170,11 @@ def approx_area_subscribers(
     sketches = load.area_sketches(read_table(spark, data_dir, "positions"))
     address = child(output_dir or new_folder(spark), "area_sketches")
     return load.area_subscribers(write_parquet(sketches, address))
+
+
+def _attached(spark: SparkSession, data_dir: str) -> Database:
+    database = Database.configured(spark).sibling("landing")
+    database.create(new_folder(spark))
+    for name in (STATIONS, FACTS):
+        database.attach_table(name, SCHEMAS[name], table_path(data_dir, name))
+    return database

@@ -13,15 +13,14 @@ def child(folder: str, *names: str) -> str:
 
 def resolve(spark: SparkSession, address: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of ``address``."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(address)
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(address))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def require_different(spark: SparkSession, data_dir: str, output_dir: str) -> None:
-    """Fail if both addresses are one folder, where a job would replace its own input."""
-    resolved = (resolve(spark, address) for address in (data_dir, output_dir))
-    if len({system.makeQualified(path).toString() for system, path in resolved}) == 1:
-        raise ValueError(f"the output folder must differ from the input folder {data_dir}")
+def full_address(spark: SparkSession, address: str) -> str:
+    """``address`` as an absolute URI."""
+    system, path = resolve(spark, address)
+    return system.makeQualified(path).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

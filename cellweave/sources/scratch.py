@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.sources.folders import child, resolve
+from cellweave.sources.folders import child, full_address, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -59,7 +59,7 @@ def new_folder(spark: SparkSession) -> str:
             system, path = resolve(spark, folder)
             system.mkdirs(path)
             system.deleteOnExit(path)
-            _own_folders[key] = system.makeQualified(path).toString()
+            _own_folders[key] = full_address(spark, folder)
     return child(_own_folders[key], uuid4().hex)
 
 

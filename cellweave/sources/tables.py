@@ -1,16 +1,21 @@
 """The input tables.
 
-Each is a Parquet file or folder named ``<table>.parquet``, or a stored table named ``<table>``
-that an ingest job fills. One that is partitioned by day has the column ``utc_day`` as well.
+Under a ``data_dir``, each is a Parquet file or folder named ``<table>.parquet``, or a stored table
+named ``<table>`` that an ingest job fills. A ``data_dir`` of the form ``catalog:<database>`` names
+a database of any configured catalog instead. A table that is partitioned by day has the column
+``utc_day`` as well.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cellweave.errors import InvalidTableError
-from cellweave.sources.folders import child
+from cellweave.sources.catalog import Database, quoted
+from cellweave.sources.folders import child, full_address
 from cellweave.sources.stored import StoredTable
 
+CATALOG_PREFIX = "catalog:"
+
 _CELL = "code bigint, lac bigint, cellid bigint"
 
 SCHEMAS = {
@@ -44,17 +49,47 @@ def table_path(data_dir: str, name: str) -> str:
     return child(data_dir, f"{name}.parquet")
 
 
+def input_database(spark: SparkSession, data_dir: str) -> Database | None:
+    """The database that ``data_dir`` names, or None if it is a folder."""
+    if not str(data_dir).startswith(CATALOG_PREFIX):
+        return None
+    catalog, _, name = data_dir.removeprefix(CATALOG_PREFIX).rpartition(".")
+    return Database(spark, catalog or spark.catalog.currentCatalog(), name)
+
+
+def require_apart(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Fail if tables written under ``output_dir`` would replace those read from ``data_dir``."""
+    source = data_dir
+    if database := input_database(spark, data_dir):
+        source = spark.catalog.getDatabase(database.qualified()).locationUri
+    if source and full_address(spark, source) == full_address(spark, output_dir):
+        raise ValueError(f"the output folder must differ from the input folder {source}")
+
+
 def declared_columns(name: str) -> list[str]:
     """The names of the columns in a table's schema."""
     return StructType.fromDDL(SCHEMAS[name]).fieldNames()
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema, which spares a job to infer it."""
+def sql_name(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """How SQL text can name an input table; None for a stored table, which it cannot."""
+    if database := input_database(spark, data_dir):
+        return database.qualified(name)
     if StoredTable.exists(spark, child(data_dir, name)):
-        ingested = StoredTable.open(spark, child(data_dir, name)).read()
-        return ingested.select(*declared_columns(name), "utc_day")
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+        return None
+    return f"parquet.{quoted(table_path(data_dir, name))}"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one input table in its declared schema, which spares a job to infer it."""
+    if database := input_database(spark, data_dir):
+        table = database.table(name)
+    elif StoredTable.exists(spark, child(data_dir, name)):
+        table = StoredTable.open(spark, child(data_dir, name)).read()
+    else:
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    by_day = ", utc_day date" if "utc_day" in table.columns else ""
+    return table.to(StructType.fromDDL(SCHEMAS[name] + by_day))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -68,8 +103,8 @@ def read_complete_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
     The null test is pushed into the scan, where Parquet's null counts answer it.
     """
     declared = declared_columns(name)
-    if not StoredTable.exists(spark, child(data_dir, name)):
-        present = spark.read.parquet(table_path(data_dir, name)).columns
+    if relation := sql_name(spark, data_dir, name):
+        present = spark.table(relation).columns
         if missing := [column for column in declared if column not in present]:
             raise InvalidTableError(f"{name} lacks the columns {missing}")
     table = read_table(spark, data_dir, name).select(*declared)

@@ -2,7 +2,7 @@
 
 import subprocess
 import sys
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -127,6 +127,21 @@ def test_options_come_from_a_jobs_parameters():
         cli.parse_arguments("merge_call_records --input a --output b".split())
 
 
+def test_durations_and_latitudes_are_parsed():
+    arguments = cli.parse_arguments("session_teleports --input a --ttl 1.5h --plane -60".split())
+    assert arguments.ttl == timedelta(minutes=90)
+    assert arguments.plane.km_per_lon == pytest.approx(arguments.plane.km_per_lat / 2)
+
+
+def test_every_job_has_help_and_is_in_the_readme(capsys):
+    readme = Path(cli.__file__).parents[1].joinpath("README.md").read_text()
+    for name in cli.jobs():
+        with pytest.raises(SystemExit, match="0"):
+            cli.parse_arguments([name, "--help"])
+        assert "--master" in capsys.readouterr().out
+        assert f"`{name}`" in readme
+
+
 def test_without_an_output_the_result_is_printed(spark, tiny_dir, capsys):
     cli.run(spark, cli.parse_arguments(["geohash_density", "--input", tiny_dir, "--rows", "2"]))
     assert "n_subscribers" in capsys.readouterr().out

@@ -85,6 +85,28 @@ def test_a_rebuilt_warehouse_is_sorted_pruned_and_previewed(spark, tiny_dir, tmp
     assert one_day.count() >= database.table("bs_load").agg(F.sum("n_gprs")).first()[0] > 0
 
 
+def test_jobs_can_read_a_catalog_database_with_narrower_types(spark, tmp_path):
+    database = Database(spark, "spark_catalog", "elsewhere")
+    database.create(str(tmp_path))
+    narrow = "id int, lat double, lon double, code int, lac int, cellid int"
+    tables = {
+        "base_stations": frame(spark, narrow, STATIONS).withColumn("owner", F.lit("x")),
+        "gprs_data": frame(spark, "gprs_data", [event(at())]),
+    }
+    for name, rows in tables.items():
+        database.recreate_table(name, rows, table_path(str(tmp_path), name))
+    source = "catalog:spark_catalog.elsewhere"
+    assert_rows(warehouse.station_load(spark, source), [(1, 0.5, 0.5, 1, 1)])
+    traffic = warehouse.cell_traffic(spark, source)
+    assert_rows(traffic, [(1, 10, 7, 1, 1, 1)])
+    assert {kind for _, kind in traffic.dtypes} == {"bigint"}
+    with pytest.raises(ValueError, match="must differ"):
+        warehouse.warehouse_init(spark, source, str(tmp_path))
+    with settings(spark, {DATABASE_SETTING: "elsewhere"}), pytest.raises(ValueError):
+        warehouse.warehouse_init(spark, source, str(tmp_path / "other"))
+    assert warehouse.catalog_preview(spark, "catalog:elsewhere").count() == 5
+
+
 @pytest.mark.parametrize("job", [warehouse.warehouse_init, exchange.publish_parquet])
 def test_a_job_refuses_to_overwrite_its_own_input(spark, tmp_path, job):
     inputs = write_inputs(tmp_path)
