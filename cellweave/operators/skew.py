@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.functions.rows import evaluated_once
+from cellweave.sources.scratch import materialize
 
 # The most rows of a narrow table that are broadcast. They are always counted first.
 BROADCAST_ROWS_SETTING = "spark.cellweave.maxBroadcastRows"
@@ -15,6 +16,8 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 MAX_HEAVY_KEYS = 10_000
 # A key is called heavy on this many sampled rows, which estimates its size to about 10%.
 _SAMPLED_ROWS = 100
+# Enough shards of one key for hashing to deal them out evenly.
+_SHARDS_PER_TASK = 4
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -66,11 +69,12 @@ def join_register(
 
     The register is counted, and broadcast if it is within the limit. Otherwise the records must
     be shuffled, and their copies are merged first: those compress so well that adaptive execution
-    would take a flood of them for a small partition.
+    would take a flood of them for a small partition. The result is then stored, so that no later
+    step repeats the shuffles or inherits their partitioning by a hot key.
     """
     if register.count() <= broadcast_limit(records.sparkSession):
         return records.join(F.broadcast(register), list(keys), how)
-    return lookup(records.distinct(), register, keys, how)
+    return materialize(lookup(records.distinct(), register.distinct(), keys, how))
 
 
 def salted_join(
@@ -85,7 +89,8 @@ def salted_join(
     heavy = heavy_keys(right, keys, rows_per_shard)
     if heavy is None:
         return left.join(right, list(keys))
-    n_shards = F.coalesce(F.ceil(F.col("_key_rows") / rows_per_shard), F.lit(1))
+    wanted = F.coalesce(F.ceil(F.col("_key_rows") / rows_per_shard), F.lit(1))
+    n_shards = F.least(wanted, F.lit(_SHARDS_PER_TASK * shuffle_width(right.sparkSession)))
     every_shard = F.explode(F.sequence(F.lit(0), n_shards - 1))
     own_shard = F.pmod(F.xxhash64(*right.columns), n_shards)
     left, right = (

@@ -14,6 +14,7 @@ from cellweave.operators.traces import keep_last_position
 from cellweave.plans.anomalies import seasonal_baseline
 from cellweave.plans.periods import REPORT_WEEK
 from cellweave.sources.folders import child
+from cellweave.sources.scratch import snapshot
 from cellweave.sources.stored import StoredTable
 from cellweave.sources.tables import SCHEMAS, read_table
 from cellweave.streaming.runner import FileFeed
@@ -49,14 +50,16 @@ def follow_station_load(
 
     def update(batch: DataFrame, delivery: str) -> None:
         stations = station_ids(read_table(spark, tables_dir, "base_stations"))
-        events = batch.join(stations, list(CELL)).select(
-            "station_id", hour_start(), utc_day(), "identificator"
+        visits = batch.groupBy(*CELL, hour_start(), utc_day(), "identificator").agg(
+            F.count("*").alias("n_gprs")
         )
-        newcomers = counted.append_new(events, [*STATION_HOUR, "identificator"], delivery)
-        increments = events.withColumn("n_gprs", F.lit(1)).unionByName(
+        events = snapshot(visits.join(stations, list(CELL)).drop(*CELL))
+        newcomers = counted.append_new(events.rows, [*STATION_HOUR, "identificator"], delivery)
+        increments = events.rows.unionByName(
             newcomers.withColumn("uniq_ident", F.lit(1)), allowMissingColumns=True
         )
         hourly.merge(increments, summed, delivery)
+        events.discard()
 
     feed = FileFeed(spark, data_dir, files_per_batch, interval_s)
     feed.run("station_load", output_dir, SCHEMAS["gprs_data"], update)
