@@ -78,7 +78,9 @@ def strongly_connected_components(graph: Graph, max_passes: int = 100) -> DataFr
             raise NotConvergedError(f"strong components are unfinished after {max_passes} passes")
         tops = _top_ranks_either_way(edges.rows)
         is_settled = F.col("tops.upstream") == F.col("tops.downstream")
-        settled.append(tops.where(is_settled).select("id", F.col("tops.upstream").alias("label")))
+        # Ranks are dealt anew in each pass, so they are unique only together with its number.
+        label = F.struct(F.lit(len(settled)).alias("pass_no"), "tops.upstream").alias("label")
+        settled.append(tops.where(is_settled).select("id", label))
         undecided = with_end_values(edges.rows, tops.where(~is_settled), "tops")
         alike = undecided.where(F.col("src_tops") == F.col("dst_tops")).select("src", "dst")
         edges = supersede(edges, snapshot(alike))

@@ -12,6 +12,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cellweave.sources.folders import full_address
+
 CATALOG_SETTING = "spark.cellweave.catalog"
 DATABASE_SETTING = "spark.cellweave.database"
 
@@ -46,7 +48,7 @@ class Database:
     def create(self, address: str) -> None:
         """Create the database at ``address`` if it is missing."""
         statement = f"CREATE DATABASE IF NOT EXISTS {self.qualified()} LOCATION :address"
-        self.spark.sql(statement, args={"address": str(address)})
+        self.spark.sql(statement, args={"address": full_address(self.spark, address)})
 
     def table(self, name: str) -> DataFrame:
         """Read a table or view."""
@@ -65,14 +67,18 @@ class Database:
     ) -> None:
         """Drop a table and fill it anew with ``rows``, stored as Parquet at ``address``."""
         self.drop_table(name)
-        writer = rows.write.format("parquet").mode("overwrite").option("path", address)
-        writer.partitionBy(*partition_by).saveAsTable(self.qualified(name))
+        writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
+        writer.saveAsTable(self.qualified(name), path=full_address(self.spark, address))
 
     def attach_table(self, name: str, schema: str, address: str) -> None:
         """List the Parquet files at ``address`` as a table, without copying or owning them."""
         self.drop_table(name)
         self.spark.catalog.createTable(
-            self.qualified(name), address, "parquet", StructType.fromDDL(schema)
+            self.qualified(name),
+            full_address(self.spark, address),
+            "parquet",
+            StructType.fromDDL(schema),
+            recursiveFileLookup="true",
         )
 
     def define_view(self, name: str, query: str) -> None:

@@ -192,6 +192,13 @@ def test_strong_components(graph, sample, either_size):
     assert_rows(components.strongly_connected_components(graph), expected)
 
 
+def test_strong_components_that_settle_in_different_passes_stay_apart(spark):
+    n = 24
+    chained_pairs = [(v, v + 1) for v in range(n - 1)] + [(v + 1, v) for v in range(0, n, 2)]
+    strong = components.strongly_connected_components(numbered(spark, n, chained_pairs))
+    assert_rows(strong, [(v, v - v % 2) for v in range(n)])
+
+
 def test_hops_and_all_shortest_paths(spark, graph, sample, either_size):
     landmarks, sources = range(0, sample.n, 3), [7, 9, 12]
     reach = [sample.distances(v, sample.out) for v in range(sample.n)]

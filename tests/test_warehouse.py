@@ -1,5 +1,6 @@
 """The warehouse's storage, its view, and the load figures."""
 
+import os
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -66,7 +67,8 @@ def test_a_rebuilt_warehouse_is_sorted_pruned_and_previewed(spark, tiny_dir, tmp
         counts = warehouse.warehouse_init(spark, tiny_dir, str(tmp_path))
         preview = warehouse.catalog_preview(spark)
     assert_matches_sql(counts, warehouse_sql.WAREHOUSE_INIT_SQL, tiny_dir)
-    assert_matches_sql(preview, warehouse_sql.CATALOG_PREVIEW_SQL, tiny_dir)
+    for listing in (preview, warehouse.catalog_preview(spark, os.path.relpath(tmp_path))):
+        assert_matches_sql(listing, warehouse_sql.CATALOG_PREVIEW_SQL, tiny_dir)
     assert_matches_sql(database.table("bs_load"), warehouse_sql.STATION_LOAD_SQL, tiny_dir)
     from_files = warehouse.station_load(spark, str(tmp_path))
     assert_matches_sql(from_files, warehouse_sql.STATION_LOAD_SQL, tiny_dir)
