@@ -26,15 +26,20 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def epoch_micros(moment: date) -> int:
-    """Microseconds since the epoch. A date means midnight, and a naive datetime means UTC."""
+def as_datetime(moment: date) -> datetime:
+    """``moment`` with a time and a zone. A date means midnight, and a naive datetime means UTC."""
     if not isinstance(moment, datetime):
         moment = datetime.combine(moment, time())
-    return micros(moment.replace(tzinfo=moment.tzinfo or UTC) - _EPOCH)
+    return moment.replace(tzinfo=moment.tzinfo or UTC)
+
+
+def epoch_micros(moment: date) -> int:
+    """Microseconds from the epoch to ``moment``, read as in :func:`as_datetime`."""
+    return micros(as_datetime(moment) - _EPOCH)
 
 
 def instant(moment: date) -> Column:
-    """A timestamp literal for ``moment``, read as in :func:`epoch_micros`."""
+    """A timestamp literal for ``moment``, read as in :func:`as_datetime`."""
     return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 

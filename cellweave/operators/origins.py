@@ -13,11 +13,11 @@ from cellweave.functions.cells import AREA, CELL, cell_fields
 from cellweave.functions.clock import (
     DAY,
     HOUR,
+    as_datetime,
     bin_number,
     bin_offset,
     hour_start,
     hours_between,
-    instant,
     seconds_between,
     utc_day,
 )
@@ -207,12 +207,9 @@ def foreign_bursts(
     sessions = connections.where(is_session())
     known_apns = time_slice(sessions, None, split).select("imsi", "apn").distinct()
     known_areas = time_slice(sightings(positions), None, split).select("imsi", *AREA).distinct()
-    unfamiliar = materialize(
-        lookup(time_slice(sessions, split, None), known_apns, ["imsi", "apn"], "left_anti").select(
-            "conn_id", "imsi", "ts", "apn"
-        )
-    )
-    recent = positions.where(F.col("ts") >= instant(split) - ttl)
+    later = time_slice(sessions, split, None).select("conn_id", "imsi", "ts", "apn").distinct()
+    unfamiliar = materialize(lookup(later, known_apns, ["imsi", "apn"], "left_anti"))
+    recent = time_slice(positions, as_datetime(split) - ttl, None)
     opened = located(unfamiliar, recent, "apn", ttl=ttl)
     foreign = lookup(opened, known_areas, ["imsi", *AREA], "left_anti")
     return (

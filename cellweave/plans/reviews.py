@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.functions.cells import cell_label
-from cellweave.functions.clock import DAY, WEEK
+from cellweave.functions.clock import DAY, WEEK, as_datetime
 from cellweave.functions.geo import DEFAULT_PLANE, Plane
 from cellweave.operators import calls, colocation, gateways, load, origins, sets, spatial, traces
+from cellweave.operators.asof import DEFAULT_TTL
 from cellweave.operators.graph.triangles import neighbourhood_shapes
 from cellweave.operators.records import for_seeds, is_call, points, time_slice
 from cellweave.parallel import concurrently
@@ -95,10 +96,14 @@ def daily_network_review(
     connections, positions = (
         time_slice(rows, day - history_days * DAY, day + DAY) for rows in (connections, positions)
     )
-    made, seen = (time_slice(rows, day, None) for rows in (connections, positions))
-    watched_history = materialize(for_seeds(positions, watchlist))
+    made, recent, watched_history = concurrently(
+        spark,
+        lambda: materialize(time_slice(connections, day, None)),
+        lambda: materialize(time_slice(positions, as_datetime(day) - DEFAULT_TTL, None)),
+        lambda: materialize(for_seeds(positions, watchlist)),
+    )
+    seen = time_slice(recent, day, None)
     watched_made, watched_seen = for_seeds(made, watchlist), time_slice(watched_history, day, None)
-    recent = time_slice(positions, day - DAY, None)
     folder = child(output_dir or new_folder(spark), f"utc_day={day}")
     details = write_tables(
         spark,

@@ -68,7 +68,8 @@ class Database:
         """Drop a table and fill it anew with ``rows``, stored as Parquet at ``address``."""
         self.drop_table(name)
         writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
-        writer.saveAsTable(self.qualified(name), path=full_address(self.spark, address))
+        path = full_address(self.spark, address)
+        writer.saveAsTable(self.qualified(name), path=path, partitionOverwriteMode="static")
 
     def attach_table(self, name: str, schema: str, address: str) -> None:
         """List the Parquet files at ``address`` as a table, without copying or owning them."""

@@ -143,7 +143,7 @@ def run_selected_jobs(request, spark, folder: str) -> dict:
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
+def empty_dir(spark, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
