@@ -26,7 +26,6 @@ from cellweave.plans import (
     models,
     origins,
     reviews,
-    trial_data,
     warehouse,
 )
 from cellweave.session import build_session
@@ -37,7 +36,6 @@ from cellweave.streaming import ingest, monitors
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
-    trial_data,
     warehouse,
     exchange,
     deliveries,

@@ -24,7 +24,6 @@ from cellweave.plans import (
     origins_sql,
     reviews,
     reviews_sql,
-    trial_data,
     warehouse,
     warehouse_sql,
 )
@@ -116,7 +115,6 @@ SQL = {
 }
 WITHOUT_SQL = [
     warehouse.approx_area_subscribers,
-    trial_data.synthetic_station_events,
     anomalies.approx_score_thresholds,
     call_graph.approx_triangle_counts,
     mobility.approx_similar_cell_sets,
