@@ -26,16 +26,16 @@ from cellweave.llm.voters import DEFAULT_VOTERS, Lexicon, Terms, Voter, ballots
 from cellweave.operators.ranking import top_per_group
 from cellweave.sources.scratch import snapshot
 
-MAX_TRAINING_ROWS = 20_000
+MAX_TRAINING_ROWS = 10_000
 # The most terms of a mined lexicon or of the classifier.
 MAX_TERMS = 20_000
 # The least share of toxic documents among those with a term, for a lexicon and for the classifier.
 LEXICON_PRECISION = 0.8
 FEATURE_PRECISION = 0.5
 # Each toxic example names this many of its terms for the lexicon, the best attested first.
-NOMINATIONS = 4
+NOMINATIONS = 6
 
-L1_PENALTY = 0.1
+L1_PENALTY = 0.4
 L2_PENALTY = 0.02
 DESCENT_STEPS = 500
 
@@ -141,7 +141,7 @@ def _terms(sample: DataFrame) -> DataFrame:
 
 
 def _telling_terms(sample: DataFrame, precision: float) -> DataFrame:
-    """The ``term, support`` of the best attested terms whose mean label is at least ``precision``."""
+    """The ``term, support`` of the best attested terms whose mean label reaches ``precision``."""
     support = F.sum(F.col("label").cast("decimal(7, 6)")).alias("support")
     return (
         _terms(sample)
@@ -165,13 +165,14 @@ def _fit_classifier(texts: DataFrame, drawn: DataFrame) -> tuple[pa.Array, np.nd
     hits = map_texts(sample.rows, compute, "label double, hits array<int>", ["text", "label"])
     table = hits.toArrow().sort_by("doc_id")
     sample.discard()
-    weights = _logistic_weights(table["hits"].combine_chunks(), table["label"].to_numpy(), len(terms))
+    labels = table["label"].to_numpy()
+    weights = _logistic_weights(table["hits"].combine_chunks(), labels, len(terms))
     used = np.flatnonzero(weights[:-1] > 0)
     return terms.take(used), weights[used], float(weights[-1])
 
 
 def _design(hits: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, term and value of each feature. A stem counts by the log of its distinct words."""
+    """The row, term and value of each feature. A term counts by the log of its words."""
     terms, offsets = flat_lists(hits)
     row, term, count = count_pairs(owners(offsets), terms)
     return row, term, np.log2(1 + count)
@@ -192,7 +193,8 @@ def _logistic_weights(hits: pa.Array, labels: np.ndarray, n_terms: int) -> np.nd
     weights = ahead = np.zeros(n_terms + 1)
     for step in range(DESCENT_STEPS):
         errors = sigmoid(np.bincount(row, ahead[term] * value)) - labels
-        gradient = np.bincount(term, errors[row] * value) + is_term * (L1_PENALTY + L2_PENALTY * ahead)
+        penalty = is_term * (L1_PENALTY + L2_PENALTY * ahead)
+        gradient = np.bincount(term, errors[row] * value) + penalty
         moved = np.maximum(ahead - gradient / curvature, np.where(is_term, 0, -np.inf))
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
     return weights

@@ -12,42 +12,53 @@ import pyarrow.compute as pc
 
 from cellweave.llm.arrays import lists, lower_words, offsets_of
 
-STEM_LETTERS = 5
+STEM_LENGTHS = range(4, 8)
+# Saying a word again is further evidence, but saying it a hundred times is not.
+MAX_REPEATS = 2
 
 
 class Terms:
-    """The terms of some texts. Each distinct word of a text gives itself and its stem once."""
+    """The terms of some texts. Each word of a text gives itself and its stems."""
 
     def __init__(self, texts: pa.Array) -> None:
         self.texts = texts.fill_null("")
         words = lower_words(texts)
-        text, code, _ = words.bag()
+        text, code, count = words.bag()
+        self._texts, self._words = np.repeat([text, code], np.minimum(count, MAX_REPEATS), axis=1)
         vocabulary = words.vocabulary.cast(pa.string())
-        is_long = pc.utf8_length(vocabulary).to_numpy() > STEM_LETTERS
-        beginnings = pc.utf8_slice_codeunits(vocabulary, 0, STEM_LETTERS).dictionary_encode()
-        stems = pc.binary_join_element_wise(beginnings.dictionary, "*", "")
-        both = np.column_stack([code, len(vocabulary) + beginnings.indices.to_numpy()[code]])
-        present = np.column_stack([np.ones(len(code), bool), is_long[code]])
-        self._names = pa.concat_arrays([vocabulary, stems])
-        self._texts, self._codes = np.repeat(text, 1 + is_long[code]), both[present]
+        forms = pa.concat_arrays([vocabulary, *(_stems(vocabulary, n) for n in STEM_LENGTHS)])
+        coded = forms.dictionary_encode()
+        self._names = coded.dictionary
+        # A row for each distinct word, with the number of each of its terms or -1.
+        self._forms = coded.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1).T
 
     def listed(self) -> pa.Array:
         """The terms of each text as a list."""
-        return self._per_text(self._names.take(self._codes), self._texts)
+        numbers, offsets = self._per_text(self._forms)
+        return lists(self._names.take(numbers), offsets)
 
     def among(self, known: pa.Array) -> pa.Array:
         """For each text, the list of the places that its terms have in ``known``."""
-        places = pc.index_in(self._names, known).fill_null(-1).to_numpy()[self._codes]
-        found = np.flatnonzero(places >= 0)
-        return self._per_text(places[found], self._texts[found])
+        return lists(*self._per_text(self._places(known)))
 
-    def _per_text(self, values: np.ndarray | pa.Array, texts: np.ndarray) -> pa.Array:
-        return lists(values, offsets_of(np.bincount(texts, minlength=len(self.texts))))
+    def words_among(self, known: pa.Array) -> np.ndarray:
+        """For each text, how many of its words have a term in ``known``."""
+        is_known = (self._places(known) >= 0).any(axis=1)
+        return np.bincount(self._texts[is_known[self._words]], minlength=len(self.texts))
+
+    def _places(self, known: pa.Array) -> np.ndarray:
+        return np.append(pc.index_in(self._names, known).fill_null(-1), -1)[self._forms]
+
+    def _per_text(self, forms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        chosen = np.flatnonzero((forms >= 0).any(axis=1)[self._words])
+        rows = forms[self._words[chosen]]
+        texts = np.repeat(self._texts[chosen], (rows >= 0).sum(axis=1))
+        return rows[rows >= 0], offsets_of(np.bincount(texts, minlength=len(self.texts)))
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Votes when a text has at least ``min_hits`` of the ``terms``."""
+    """Votes when at least ``min_hits`` words of a text have one of the ``terms``."""
 
     name: str
     terms: Sequence[str]
@@ -56,8 +67,7 @@ class Lexicon:
 
     def fires(self, terms: Terms) -> np.ndarray:
         """Whether it votes on each text."""
-        hits = terms.among(pa.array(self.terms, pa.string())).value_lengths()
-        return hits.to_numpy() >= self.min_hits
+        return terms.words_among(pa.array(self.terms, pa.string())) >= self.min_hits
 
 
 @dataclass(frozen=True)
@@ -83,6 +93,11 @@ def ballots(texts: pa.Array, voters: Sequence[Voter]) -> np.ndarray:
     return sum(voter.fires(terms).astype(np.int64) << bit for bit, voter in enumerate(voters))
 
 
+def _stems(words: pa.Array, length: int) -> pa.Array:
+    longer = pc.if_else(pc.greater(pc.utf8_length(words), length), words, None)
+    return pc.binary_join_element_wise(pc.utf8_slice_codeunits(longer, 0, length), "*", "")
+
+
 # Everyday words of abuse, by kind.
 INSULTS = "clown cretin dimwit fool idiot idiots imbecile jerk loser losers moron morons".split()
 CONTEMPT = "brainless despicable disgusting dumb pathetic repulsive stupid vile worthless".split()

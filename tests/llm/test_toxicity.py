@@ -22,7 +22,7 @@ from tests.support import frame, rows_of
         ("Shut up or I will hurt you, sh*t", {"dismissal", "threat", "masked_profanity"}),
         ("Thank you for the foolproof trashcan", {"courtesy"}),
         ("Grmblax and grmblox", {"slang"}),
-        ("grmblax grmblax grmbl", set()),
+        ("grmblax grmbl ungrmblax", set()),
         (None, set()),
     ],
 )
