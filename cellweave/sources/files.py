@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cellweave.parallel import concurrently
 from cellweave.sources.folders import child
+from cellweave.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +46,14 @@ def write_parquet(rows: DataFrame, address: str) -> DataFrame:
 def write_tables(
     spark: SparkSession, folder: str, **tables: Callable[[], DataFrame]
 ) -> dict[str, DataFrame]:
-    """Build the tables side by side, replace ``folder/<name>`` with each, and return scans."""
+    """Build the tables side by side, replace ``folder/<name>`` with each, and return scans.
+
+    The scratch data that building a table takes is freed as soon as the table is written.
+    """
 
     def write(name: str) -> DataFrame:
-        return write_parquet(tables[name](), child(folder, name))
+        with scratch_scope(spark):
+            return write_parquet(tables[name](), child(folder, name))
 
     scans = concurrently(spark, *(partial(write, name) for name in tables))
     return dict(zip(tables, scans, strict=True))

@@ -2,10 +2,12 @@
 
 Writing a result as Parquet cuts its lineage, survives the loss of any executor, and tells the
 planner its true size. Each application works in a new subfolder of its own, which is removed when
-the application ends.
+the application ends. What is made inside a :func:`scratch_scope` goes as soon as that is left.
 """
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 from uuid import uuid4
@@ -17,6 +19,9 @@ from cellweave.sources.folders import child, full_address, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A property of the thread, so that jobs submitted side by side inherit it.
+_SCOPE_PROPERTY = "cellweave.scratchScope"
+
 _own_folders: dict[tuple[str, str], str] = {}
 _own_folders_lock = Lock()
 
@@ -51,6 +56,33 @@ def snapshot(rows: DataFrame, measure: Column | None = None) -> Snapshot:
 
 def new_folder(spark: SparkSession) -> str:
     """An unused address in scratch space."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    return child(scope or application_folder(spark), uuid4().hex)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, on leaving the block, all scratch data that was made inside it."""
+    context, folder = spark.sparkContext, new_folder(spark)
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        system, path = resolve(spark, folder)
+        system.delete(path, True)
+
+
+def keep_only_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run ``job``, store its result, and free the scratch data that it made on the way."""
+    folder = new_folder(spark)
+    with scratch_scope(spark):
+        return _write_and_read(job(), folder)
+
+
+def application_folder(spark: SparkSession) -> str:
+    """The part of scratch space that lasts as long as this application."""
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     with _own_folders_lock:

@@ -6,6 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cellweave.sources.folders import child
+from cellweave.sources.scratch import scratch_scope
+
+# By default Spark ignores a file that is a week older than the newest, as those of a backlog are.
+ANY_FILE_AGE = "365000d"
 
 
 @dataclass(frozen=True)
@@ -35,14 +39,19 @@ class FileFeed:
         offered again with the same rows and name, so stored tables apply it only once. The names
         count batches, so the progress folder and the tables must be kept or dropped together.
         """
+
+        def deliver(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                apply(batch, f"{name}-{number}")
+
         reader = self.spark.readStream.format(file_format).schema(schema)
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         writer = (
-            reader.load(self.folder, recursiveFileLookup=True)
+            reader.load(self.folder, recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
             .select("*", "_metadata.file_path")
             .writeStream.option("checkpointLocation", child(output_dir, "_progress", name))
-            .foreachBatch(lambda batch, number: apply(batch, f"{name}-{number}"))
+            .foreachBatch(deliver)
         )
         if self.interval_s is None:
             query = writer.trigger(availableNow=True).start()
