@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cellweave.errors import NotConvergedError
 from cellweave.functions.rows import both_sides
-from cellweave.operators.graph.iterate import along, propagate, repeat, supersede
+from cellweave.operators.graph.iterate import Rule, along, propagate, repeat, supersede
 from cellweave.operators.graph.model import Graph, both_ways, with_end_values
 from cellweave.operators.skew import lookup
 from cellweave.sources.scratch import Snapshot, materialize, snapshot
@@ -106,18 +106,20 @@ def transit_ranks(edges: DataFrame) -> DataFrame:
     )
 
 
-def label_propagation(graph: Graph, iterations: int = 5) -> DataFrame:
+def label_propagation(graph: Graph, iterations: int = 5, weight: str | None = None) -> DataFrame:
     """The community ``label`` of every vertex after a fixed number of simultaneous steps.
 
     Labels start as the vertex ids. Each edge votes at both ends, and a vertex takes the label with
-    the most votes, the least on a tie. A vertex without edges keeps its own.
+    the most votes, the least on a tie. A vertex without edges keeps its own. With ``weight``, an
+    edge has as many votes as that column says.
     """
-    votes = snapshot(both_ways(graph.edges))
+    votes = snapshot(both_ways(graph.edges, by=[weight] if weight else []))
+    count = (F.sum(weight) if weight else F.count("*")).alias("count")
     send = along(votes)
     winner = F.min(F.struct(-F.col("count"), "label"))["label"].alias("label")
 
     def step(labels: DataFrame) -> DataFrame:
-        tally = send(labels).groupBy("dst", "label").count()
+        tally = send(labels).groupBy("dst", "label").agg(count)
         return tally.groupBy(F.col("dst").alias("id")).agg(winner)
 
     labels = repeat(graph.vertices.selectExpr("id", "id AS label"), step, iterations)
@@ -177,11 +179,8 @@ def _top_ranks_either_way(edges: DataFrame) -> DataFrame:
     state = ranks.withColumn("forwards", F.explode(F.array(*directions)))
     best = F.max("rank")
     improved = best > F.max(F.when(F.col("own"), F.col("rank")))
-
-    def combine(inbox: DataFrame) -> DataFrame:
-        return inbox.groupBy("forwards", "id").agg(best.alias("rank"), improved.alias("active"))
-
-    reached = propagate(state.withColumn("active", F.lit(True)), routes, combine, by=["forwards"])
+    rule = Rule(["forwards", "id"], [best.alias("rank"), improved.alias("active")], ["forwards"])
+    reached = propagate(state.withColumn("active", F.lit(True)), routes, rule)
     tops = F.struct(
         F.max(F.when(F.col("forwards"), F.col("rank"))).alias("upstream"),
         F.max(F.when(~F.col("forwards"), F.col("rank"))).alias("downstream"),

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.operators.graph.iterate import STEPS_PER_SNAPSHOT, propagate, supersede
+from cellweave.operators.graph.iterate import STEPS_PER_SNAPSHOT, Rule, propagate, supersede
 from cellweave.operators.graph.model import Graph, both_ways, with_end_values
 from cellweave.sources.scratch import snapshot
 
@@ -45,14 +45,11 @@ def _peel(edges: DataFrame, degrees: DataFrame, cores: list[int]) -> DataFrame:
     is_leaving = (F.col("support") < kcore).alias("active")
     support = F.max(F.when(own & ~F.col("active"), F.col("support"))) - F.count_if(~own)
     counts = support.alias("support"), (support < kcore).alias("active")
-
-    def combine(inbox: DataFrame) -> DataFrame:
-        return inbox.groupBy("id", "kcore").agg(*counts).where("support IS NOT NULL")
-
+    rule = Rule(["id", "kcore"], counts, alive="support IS NOT NULL")
     state = degrees.toDF("id", "support").withColumn("kcore", F.explode(F.lit(cores)))
     state, steps, at_rest = state.select("*", is_leaving), STEPS_PER_SNAPSHOT, []
     while cores:
-        state = propagate(state, edges, combine, max_steps=steps)
+        state = propagate(state, edges, rule, max_steps=steps)
         cores = state.where("active").agg(F.collect_set(kcore)).first()[0]
         at_rest.append(state.where(~kcore.isin(cores)).select("id", "kcore"))
         state, steps = state.where(kcore.isin(cores)), steps * 3

@@ -6,20 +6,45 @@ executor costs only the steps since the last write.
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellweave.operators.ranking import top_per_group
 from cellweave.operators.skew import broadcast_limit, heavy_keys, lookup, shuffle_width
 from cellweave.sources.scratch import Snapshot, snapshot
 
 log = logging.getLogger(__name__)
 
 STEPS_PER_SNAPSHOT = 6
+# With this share of the rows active, rewriting the state is cheaper than looking rows up in it.
+DENSE_SHARE = 0.1
 
 Step = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class Rule:
+    """How a state with one row per ``key``, which includes the vertex ``id``, changes in a step.
+
+    Every active row is copied to the ``dst`` of its vertex's edges, within its ``by`` group. The
+    aggregates ``values`` then see a key's row with ``own`` true and the copies with ``own`` false,
+    and give its next values and ``active``. An inactive row that gets nothing must stay as it is.
+    Rows that are no longer ``alive`` leave the state.
+    """
+
+    key: Sequence[str]
+    values: Sequence[Column]
+    by: Sequence[str] = ()
+    alive: str = "true"
+
+    def combine(self, inbox: DataFrame) -> DataFrame:
+        """The next row of every key in ``inbox``."""
+        return inbox.groupBy(*self.key).agg(*self.values)
+
+
 def repeat(state: DataFrame, step: Step, times: int) -> DataFrame:
     """Apply ``step`` to ``state`` a fixed number of times, and return the stored result."""
     stored = None
@@ -50,38 +75,32 @@ def along(edges: Snapshot, by: Sequence[str] = ()) -> Step:
 def propagate(
     state: DataFrame,
     edges: DataFrame,
-    combine: Step,
-    by: Sequence[str] = (),
+    rule: Rule,
     max_steps: int | None = None,
+    until: Callable[[DataFrame], bool] | None = None,
 ) -> DataFrame:
-    """Pass values along ``edges`` until no vertex is active, or for at most ``max_steps``.
+    """Pass values along ``edges`` by ``rule`` until no row is active, or for ``max_steps``.
 
-    ``state`` has ``id``, a boolean ``active`` and any values. In each step every active row is
-    copied to the ``dst`` of its vertex's edges, within its ``by`` group. ``combine`` gets the
-    state with ``own`` true and the copies with ``own`` false, and groups them into the next state.
+    ``state`` has the rule's key, a boolean ``active`` and any values. ``until`` is shown the active
+    rows after each step, and ends the loop early by returning true.
 
     Few edges are broadcast, so that a step is one shuffle and several steps make one job. Many
-    edges stay where they are whenever the active rows are few enough to be broadcast instead.
+    edges stay where they are, and a step with few active rows writes only the rows that it reaches.
     """
-    limit = broadcast_limit(state.sparkSession)
-    routes = snapshot(edges.select(*by, F.col("src").alias("id"), "dst"))
-    few_edges = routes.measure <= limit
-    keys = [*by, "id"]
-    deliver = _delivery_by_broadcast(routes.rows, keys)
-    stored, done = None, 0
-    while done != max_steps and (stored is None or stored.measure > 0):
-        if few_edges:
-            inbox = deliver(state)
-        else:
-            few_active = stored is not None and stored.measure <= limit
-            inbox = _inbox_over_many_edges(state, routes.rows, keys, few_active)
-        state, done = combine(inbox), done + 1
-        if not few_edges or done % STEPS_PER_SNAPSHOT == 0 or done == max_steps:
-            stored = supersede(stored, snapshot(state, F.count_if("active")))
-            state = stored.rows
-            log.info("%d rows are active after step %d", stored.measure, done)
+    routes = snapshot(edges.select(*rule.by, F.col("src").alias("id"), "dst"))
+    if routes.measure <= broadcast_limit(state.sparkSession):
+        loop, stride = _WholeState(state, routes.rows, rule), 1 if until else STEPS_PER_SNAPSHOT
+    else:
+        loop, stride = _LayeredState(state, routes.rows, rule), 1
+    done = 0
+    while done != max_steps:
+        steps = stride if max_steps is None else min(stride, max_steps - done)
+        n_active, done = loop.advance(steps), done + steps
+        log.info("%d rows are active after step %d", n_active, done)
+        if not n_active or until and until(loop.active()):
+            break
     routes.discard()
-    return state
+    return loop.rows()
 
 
 def supersede(old: Snapshot | None, new: Snapshot) -> Snapshot:
@@ -91,23 +110,93 @@ def supersede(old: Snapshot | None, new: Snapshot) -> Snapshot:
     return new
 
 
-def _delivery_by_broadcast(routes: DataFrame, keys: list[str]) -> Step:
-    """A state's inbox. It reads the state only once, or a plan would double with every step."""
-    sending = F.broadcast(routes.withColumn("own", F.lit(False)))
-    copies = F.expr("explode(if(active, array(true, false), array(true))) AS own")
-    receiver = F.coalesce("dst", "id")
-    return lambda state: (
-        state.select("*", copies)
-        .join(sending, [*keys, "own"], "left")
-        .where("own OR dst IS NOT NULL")
-        .withColumn("id", receiver)
-    )
+class _WholeState:
+    """The state of a loop over broadcast edges, rewritten whole after several steps."""
 
+    def __init__(self, state: DataFrame, routes: DataFrame, rule: Rule) -> None:
+        self._state, self._stored, self._rule = state, None, rule
+        self._sending = F.broadcast(routes.withColumn("own", F.lit(False)))
 
-def _inbox_over_many_edges(
-    state: DataFrame, routes: DataFrame, keys: list[str], few_active: bool
-) -> DataFrame:
-    active = state.where("active")
-    sent = routes.join(F.broadcast(active) if few_active else active, keys)
-    received = sent.withColumns({"id": F.col("dst"), "own": F.lit(False)}).drop("dst")
-    return state.withColumn("own", F.lit(True)).unionByName(received)
+    def rows(self) -> DataFrame:
+        return self._state
+
+    def active(self) -> DataFrame:
+        return self._state.where("active")
+
+    def advance(self, steps: int) -> int:
+        """Take ``steps``. Each reads the state only once, or the plan would double every time."""
+        state, rule = self._state, self._rule
+        copies = F.expr("explode(if(active, array(true, false), array(true))) AS own")
+        for _ in range(steps):
+            inbox = (
+                state.select("*", copies)
+                .join(self._sending, [*rule.by, "id", "own"], "left")
+                .where("own OR dst IS NOT NULL")
+                .withColumn("id", F.coalesce("dst", "id"))
+            )
+            state = rule.combine(inbox).where(rule.alive)
+        self._stored = supersede(self._stored, snapshot(state, F.count_if("active")))
+        self._state = self._stored.rows
+        return self._stored.measure
+
+
+class _LayeredState:
+    """The state of a loop over many edges, as layers of changed rows in which the newest counts.
+
+    A layer is merged into the one below when it has half as many rows. So there are few layers,
+    and what is written follows the number of changes and not the size of the state.
+    """
+
+    def __init__(self, state: DataFrame, routes: DataFrame, rule: Rule) -> None:
+        self._routes, self._rule, self._step = routes, rule, 0
+        self._layers = [snapshot(state.withColumn("_step", F.lit(0)))]
+        self._n_active = self.active().count()
+
+    def rows(self) -> DataFrame:
+        return self._newest(self._layers).where(self._rule.alive).drop("_step")
+
+    def active(self) -> DataFrame:
+        """A step rewrites every row that was active, so only the top layer has any."""
+        return self._layers[-1].rows.where("active").drop("_step")
+
+    def advance(self, steps: int) -> int:
+        for _ in range(steps):
+            self._step += 1
+            sent = self._routes.join(_sized(self.active(), self._n_active), [*self._rule.by, "id"])
+            received = sent.withColumns({"id": F.col("dst"), "own": F.lit(False)}).drop("dst")
+            if self._n_active >= DENSE_SHARE * self._layers[0].measure:
+                self._replace_top(len(self._layers), self._combined(self.rows(), received))
+            else:
+                self._add_changes(received)
+            self._n_active = self.active().count()
+        return self._n_active
+
+    def _add_changes(self, received: DataFrame) -> None:
+        mail = snapshot(received.unionByName(self.active().withColumn("own", F.lit(True))))
+        reached = _sized(mail.rows.select(*self._rule.key), mail.measure)
+        own = self._newest(self._layers, reached).where(self._rule.alive).drop("_step")
+        self._layers.append(snapshot(self._combined(own, mail.rows.where("NOT own"))))
+        mail.discard()
+        while len(self._layers) > 1 and 2 * self._layers[-1].measure >= self._layers[-2].measure:
+            self._replace_top(2, self._newest(self._layers[-2:]))
+
+    def _combined(self, own: DataFrame, received: DataFrame) -> DataFrame:
+        inbox = own.withColumn("own", F.lit(True)).unionByName(received)
+        return self._rule.combine(inbox).withColumn("_step", F.lit(self._step))
+
+    def _newest(self, layers: list[Snapshot], keys: DataFrame | None = None) -> DataFrame:
+        rows = reduce(DataFrame.unionByName, (layer.rows for layer in layers))
+        if keys is not None:
+            rows = rows.join(keys, list(self._rule.key), "left_semi")
+        if len(layers) == 1:
+            return rows
+        return top_per_group(rows, self._rule.key, [F.desc("_step")], 1).drop("place")
+
+    def _replace_top(self, n_layers: int, rows: DataFrame) -> None:
+        replaced, self._layers[-n_layers:] = self._layers[-n_layers:], [snapshot(rows)]
+        for layer in replaced:
+            layer.discard()
+
+
+def _sized(rows: DataFrame, n_rows: int) -> DataFrame:
+    return F.broadcast(rows) if n_rows <= broadcast_limit(rows.sparkSession) else rows

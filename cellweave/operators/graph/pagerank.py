@@ -1,4 +1,4 @@
-"""Unweighted PageRank for a fixed number of iterations.
+"""PageRank for a fixed number of iterations.
 
 A vertex without outgoing edges passes nothing on; the ranks are rescaled once at the end.
 """
@@ -15,25 +15,27 @@ from cellweave.sources.scratch import materialize, snapshot
 
 
 def pagerank(
-    graph: Graph, reset: float = 0.15, iterations: int = 10, by: Sequence[str] = ()
+    graph: Graph,
+    reset: float = 0.15,
+    iterations: int = 10,
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """The ``pagerank`` of every vertex. Ranks start at 1 and finally sum to the vertex count.
 
     With ``by``, which vertices and edges both have, each group is a graph of its own, and all are
-    ranked in the same jobs.
+    ranked in the same jobs. With ``weight``, an edge counts as often as that column says.
     """
-    # An edge to itself that carries nothing keeps a vertex without callers in the state.
-    stays = graph.vertices.selectExpr(*by, "id AS src", "id AS dst", "0D AS share")
-    shares = snapshot(_shares(graph.edges, by).unionByName(stays))
-    send = along(shares, by)
-    rank = (reset + (1 - reset) * F.sum(F.col("rank") * F.col("share"))).alias("rank")
+    ranks = _iterate(graph, F.lit(1.0), reset, iterations, by, weight)
+    return _divided_by(ranks, F.avg("rank"), by).withColumnRenamed("rank", "pagerank")
 
-    def step(ranks: DataFrame) -> DataFrame:
-        return send(ranks).groupBy(*by, F.col("dst").alias("id")).agg(rank)
 
-    ranks = repeat(graph.vertices.select(*by, "id", F.lit(1.0).alias("rank")), step, iterations)
-    shares.discard()
-    return _divided_by(ranks, F.avg("rank"), by).withColumnRenamed("rank", "pagerank")
+def rooted_pagerank(
+    graph: Graph, root: str, reset: float = 0.15, iterations: int = 10
+) -> DataFrame:
+    """The ``score`` in one graph per value of ``root``, restarting at the vertex with that id."""
+    ranks = _iterate(graph, (F.col("id") == F.col(root)).cast("double"), reset, iterations, [root])
+    return _divided_by(ranks, F.sum("rank"), [root]).withColumnRenamed("rank", "score")
 
 
 def personalized_pagerank(
@@ -60,11 +62,35 @@ def personalized_pagerank(
     return _divided_by(ranks, F.sum("rank"), ["seed"]).withColumnRenamed("rank", "score")
 
 
-def _shares(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _iterate(
+    graph: Graph,
+    start: Column,
+    reset: float,
+    iterations: int,
+    by: Sequence[str],
+    weight: str | None = None,
+) -> DataFrame:
+    # An edge to itself that carries nothing keeps a vertex without callers in the state.
+    stays = graph.vertices.selectExpr(*by, "id AS src", "id AS dst", "0D AS share")
+    shares = snapshot(_shares(graph.edges, by, weight).unionByName(stays))
+    send = along(shares, by)
+    received = F.sum(F.col("rank") * F.col("share")).alias("rank")
+
+    def step(ranks: DataFrame) -> DataFrame:
+        summed = send(ranks).groupBy(*by, F.col("dst").alias("id")).agg(received)
+        return summed.withColumn("rank", reset * start + (1 - reset) * F.col("rank"))
+
+    ranks = repeat(graph.vertices.select(*by, "id", start.alias("rank")), step, iterations)
+    shares.discard()
+    return ranks
+
+
+def _shares(edges: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Each edge with the ``share`` of its source's rank that it carries."""
-    source = [*by, "src"]
-    shares = edges.groupBy(*source).agg((1 / F.count("*")).alias("share"))
-    return lookup(edges.select(*source, "dst"), shares, source)
+    source, amount = [*by, "src"], F.col(weight) if weight else F.lit(1)
+    totals = edges.groupBy(*source).agg(F.sum(amount).alias("total"))
+    weighted = lookup(edges.select(*source, "dst", amount.alias("amount")), totals, source)
+    return weighted.select(*source, "dst", (F.col("amount") / F.col("total")).alias("share"))
 
 
 def _divided_by(ranks: DataFrame, scale: Column, by: Sequence[str]) -> DataFrame:

@@ -1,12 +1,14 @@
 """Shortest paths along the direction of edges."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.operators.graph.iterate import propagate, repeat
+from cellweave.operators.graph.iterate import Rule, propagate, repeat
 from cellweave.operators.graph.model import Graph
 from cellweave.operators.skew import lookup
-from cellweave.sources.scratch import materialize
+from cellweave.sources.scratch import materialize, snapshot
 
 
 def hops_to_landmarks(graph: Graph, landmarks: DataFrame, max_hops: int | None = None) -> DataFrame:
@@ -41,25 +43,50 @@ def bfs(graph: Graph, start: Column | str, goal: Column | str, max_hops: int = 5
     """The shortest of all paths from a vertex that meets ``start`` to one that meets ``goal``.
 
     Returns ``src, dst, hops, path`` for every path of that least length, if it is at most
-    ``max_hops``. A vertex that meets both conditions is a path of no hops.
+    ``max_hops``. A vertex that meets both conditions is a path of no hops. The search ends at the
+    level of its first hit.
     """
-    goals = graph.vertices.where(goal).select("id", F.lit(0).alias("landmark"))
-    hops = _search_backwards(graph, goals, max_hops)
-    starts = hops.join(graph.vertices.where(start), "id", "left_semi")
-    least = starts.agg(F.min("hops")).first()[0] or 0
-    near = hops.where(F.col("hops") <= least)
-    return _descend(graph, starts.where(F.col("hops") == least), near, least)
+    return _paths_to_goals(graph, start, goal, max_hops, first_hit_only=True)
+
+
+def nearest_goals(
+    graph: Graph, start: Column | str, goal: Column | str, max_hops: int = 5
+) -> DataFrame:
+    """:func:`bfs` for each vertex that meets ``start`` by itself: its own shortest paths."""
+    return _paths_to_goals(graph, start, goal, max_hops, first_hit_only=False)
 
 
-def _search_backwards(graph: Graph, goals: DataFrame, max_hops: int | None) -> DataFrame:
+def _paths_to_goals(
+    graph: Graph, start: Column | str, goal: Column | str, max_hops: int, first_hit_only: bool
+) -> DataFrame:
+    starts = materialize(graph.vertices.where(start).select("id"))
+
+    def has_start(reached: DataFrame) -> bool:
+        return not reached.join(starts, "id", "left_semi").isEmpty()
+
+    goals = graph.vertices.where(goal).select("id", F.lit(0).alias("landmark"))
+    if first_hit_only and has_start(goals):
+        max_hops = 0
+    hops = _search_backwards(graph, goals, max_hops, has_start if first_hit_only else None)
+    hits = snapshot(hops.join(starts, "id", "left_semi"), F.max("hops"))
+    return _descend(graph, hits.rows, hops, hits.measure or 0)
+
+
+def _search_backwards(
+    graph: Graph,
+    goals: DataFrame,
+    max_hops: int | None,
+    until: Callable[[DataFrame], bool] | None = None,
+) -> DataFrame:
     hops = F.min(F.col("hops") + F.when(F.col("own"), 0).otherwise(1)).alias("hops")
     just_reached = (~F.bool_or("own")).alias("active")
     return propagate(
         goals.withColumns({"hops": F.lit(0), "active": F.lit(True)}),
         graph.simple_edges().toDF("dst", "src"),
-        lambda inbox: inbox.groupBy("id", "landmark").agg(hops, just_reached),
-        max_steps=max_hops,
-    ).drop("active")
+        Rule(["id", "landmark"], [hops, just_reached]),
+        max_hops,
+        until,
+    ).select("id", "landmark", "hops")
 
 
 def _descend(graph: Graph, starts: DataFrame, hops: DataFrame, max_hops: int) -> DataFrame:
