@@ -72,7 +72,7 @@ def _timeline(events: DataFrame, history: DataFrame, by: Sequence[str]) -> Seque
 
 def _matched(timeline: Sequences, events: DataFrame, **matches: Column) -> DataFrame:
     named = [match.alias(name) for name, match in matches.items()]
-    return timeline.rows().where("_is_event").select(*events.columns, *named).distinct()
+    return timeline.rows().where("_is_event").select(*events.columns, *named)
 
 
 def _within(ttl: timedelta, match: str) -> Column:

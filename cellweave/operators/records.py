@@ -85,5 +85,6 @@ def time_slice(
 
 
 def for_seeds(rows: DataFrame, seeds: DataFrame, key: str = "imsi") -> DataFrame:
-    """The rows of the subscribers that ``seeds`` lists. Exact copies of a row may be merged."""
-    return join_register(rows, seeds.select(key), [key], "left_semi").select(*rows.columns)
+    """The rows of the subscribers that ``seeds`` lists, copies included."""
+    listed = seeds.select(key).distinct()
+    return join_register(rows, listed, [key], "left_semi").select(*rows.columns)

@@ -9,11 +9,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cellweave.functions.clock import bin_number
-from cellweave.operators.skew import heavy_keys
+from cellweave.operators.skew import heavy_key_rows, heavy_keys
 from cellweave.sources.scratch import materialize
 
-HEAVY_KEY_SETTING = "spark.cellweave.heavyKeyRows"
-DEFAULT_HEAVY_KEY_ROWS = 15_000
 TIME_SLICE = timedelta(minutes=5)
 
 KEY_NO, SLICE = "_key_no", "_slice"
@@ -21,14 +19,14 @@ KEY_NO, SLICE = "_key_no", "_slice"
 
 @dataclass(frozen=True)
 class Sequences:
-    """The rows of each key, in order.
+    """The distinct rows of each key, in order.
 
     Ordinary keys take plain windows, which share one shuffle. A heavy key, such as a test device
     that reports all day, is cut into consecutive slices. Each slice is windowed by itself and
     then corrected by a running value over the summaries of the earlier slices, one row for each.
 
-    Copies of a row would all fall into one slice, so those of heavy keys are merged. Those of
-    other keys stay, and callers must give the same answer with or without them.
+    Copies of a row would all fall into one slice, so a heavy key's are merged before the shuffle.
+    Those of other keys are dropped in the sort that the windows need anyway.
     """
 
     keys: Sequence[str]
@@ -41,16 +39,16 @@ class Sequences:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column
     ) -> Self:
         """Order ``rows`` within ``keys``. ``slice_of`` must never decrease along ``order``."""
-        min_rows = int(rows.sparkSession.conf.get(HEAVY_KEY_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
-        listed = heavy_keys(rows, keys, min_rows)
+        listed = heavy_keys(rows, keys, heavy_key_rows(rows.sparkSession))
         if listed is None:
-            return cls(keys, order, rows, None)
+            return cls(keys, order, _without_copies(rows, keys, order), None)
         # As a struct, a null key matches itself. Its number then stands in for it.
         key = F.struct(*keys)
         listed = listed.select(key.alias("_key"), F.monotonically_increasing_id().alias(KEY_NO))
         is_listed = key == F.col("_key")
         heavy = rows.join(listed, is_listed).drop("_key").distinct().withColumn(SLICE, slice_of)
-        return cls(keys, order, rows.join(listed, is_listed, "left_anti"), materialize(heavy))
+        light = _without_copies(rows.join(listed, is_listed, "left_anti"), keys, order)
+        return cls(keys, order, light, materialize(heavy))
 
     @classmethod
     def in_time(cls, rows: DataFrame, keys: Sequence[str], ties: Sequence[str]) -> Self:
@@ -87,11 +85,15 @@ class Sequences:
             backwards=backwards,
         )
 
-    def rows(self) -> DataFrame:
-        """All rows with the columns added so far."""
+    def rows(self, per_key: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """All rows with the columns added so far.
+
+        A step ``per_key``, such as a grouping, is applied while the ordinary keys are still
+        partitioned, so it costs them no further shuffle.
+        """
         if self.heavy is None:
-            return self.light
-        return self.light.unionByName(self.heavy.drop(KEY_NO, SLICE))
+            return per_key(self.light)
+        return per_key(self.light).unionByName(per_key(self.heavy.drop(KEY_NO, SLICE)))
 
     def _with_running(
         self,
@@ -122,6 +124,13 @@ class Sequences:
         return replace(self, light=light, heavy=heavy)
 
 
+def _without_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    content = [*order, *(column for column in rows.columns if column not in (*keys, *order))]
+    above = F.lag(F.struct(*content)).over(Window.partitionBy(*keys).orderBy(*content))
+    marked = rows.withColumn("_is_copy", above.eqNullSafe(F.struct(*content)))
+    return marked.where(~F.col("_is_copy")).drop("_is_copy")
+
+
 def _up_to(
     last_row: int, group: Sequence[str], order: Sequence[str], backwards: bool = False
 ) -> WindowSpec:

@@ -12,6 +12,10 @@ from cellweave.sources.scratch import materialize
 BROADCAST_ROWS_SETTING = "spark.cellweave.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# From how many rows a key is shared among tasks.
+HEAVY_KEY_SETTING = "spark.cellweave.heavyKeyRows"
+DEFAULT_HEAVY_KEY_ROWS = 15_000
+
 # Bounds the broadcast list of heavy keys. A key left off it holds under 1/10,000 of the rows.
 MAX_HEAVY_KEYS = 10_000
 # A key is called heavy on this many sampled rows, which estimates its size to about 10%.
@@ -25,6 +29,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def heavy_key_rows(spark: SparkSession) -> int:
+    """The session's number of rows that make a key heavy."""
+    return int(spark.conf.get(HEAVY_KEY_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -65,16 +74,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def join_register(
     records: DataFrame, register: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a register, such as the stations, onto raw ``records`` whose copies do not matter.
+    """Join a register with one row per key, such as the stations, onto raw ``records``.
 
-    The register is counted, and broadcast if it is within the limit. Otherwise the records must
-    be shuffled, and their copies are merged first: those compress so well that adaptive execution
-    would take a flood of them for a small partition. The result is then stored, so that no later
-    step repeats the shuffles or inherits their partitioning by a hot key.
+    The register is counted, and broadcast if it is within the limit. Otherwise only its rows for
+    the heavy keys are, and the other records are shuffled: a flood of copies compresses so well
+    that adaptive execution would take it for a small partition. That result is stored, so that no
+    later step repeats the work. The rows are those of a plain join either way.
     """
-    if register.count() <= broadcast_limit(records.sparkSession):
+    spark = records.sparkSession
+    if register.count() <= broadcast_limit(spark):
         return records.join(F.broadcast(register), list(keys), how)
-    return materialize(lookup(records.distinct(), register.distinct(), keys, how))
+    if (heavy := heavy_keys(records, keys, heavy_key_rows(spark))) is None:
+        return materialize(lookup(records, register, keys, how))
+    listed = heavy.select(F.struct(*keys).alias("_key"))
+    is_listed = F.struct(*keys) == F.col("_key")
+    entries = F.broadcast(register.join(listed, is_listed, "left_semi"))
+    hot = records.join(listed, is_listed, "left_semi").join(entries, list(keys), how)
+    others = lookup(records.join(listed, is_listed, "left_anti"), register, keys, how)
+    return materialize(others.unionByName(hot))
 
 
 def salted_join(

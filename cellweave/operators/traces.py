@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellweave.functions.cells import CELL, cell_fields
+from cellweave.functions.cells import CELL, cell_fields, cell_label
 from cellweave.functions.clock import (
     day_of_week,
     hour_of_day,
@@ -20,16 +20,21 @@ from cellweave.functions.clock import (
     seconds_between,
 )
 from cellweave.functions.geo import DEFAULT_PLANE, Plane, point
+from cellweave.operators.graph.components import label_propagation
+from cellweave.operators.graph.model import Graph
+from cellweave.operators.graph.pagerank import pagerank
 from cellweave.operators.ranking import ranked, top_per_group
 from cellweave.operators.records import fixes, sightings
 from cellweave.operators.sequences import Sequences
-from cellweave.operators.skew import join_register
+from cellweave.operators.skew import join_register, lookup
+from cellweave.parallel import concurrently
+from cellweave.sources.scratch import materialize
 
 MAX_KMH = 200.0
 
 
 def traces(seen: DataFrame, by: Sequence[str] = ("imsi",)) -> Sequences:
-    """The sightings of each ``by`` group, in order. A repeat directly follows its original."""
+    """The distinct sightings of each ``by`` group, in order."""
     return Sequences.in_time(seen, by, CELL)
 
 
@@ -38,11 +43,6 @@ def changes_cell() -> Column:
     return ~F.expr(" AND ".join(f"{part} <=> previous.{part}" for part in CELL))
 
 
-def is_new_fix() -> Column:
-    """Whether a sighting is anything but a repeat of the ``previous`` one."""
-    return changes_cell() | (F.col("ts") != F.col("previous.ts"))
-
-
 def trajectory(
     positions: DataFrame, stations: DataFrame, plane: Plane = DEFAULT_PLANE
 ) -> DataFrame:
@@ -50,8 +50,7 @@ def trajectory(
 
     ``km`` is null where the register lacks either cell.
     """
-    ordered = traces(sightings(positions)).with_previous("previous")
-    steps = ordered.with_count("step_no", is_new_fix()).rows().where(is_new_fix())
+    steps = traces(sightings(positions)).with_previous("previous").with_count("step_no").rows()
     previous_cell = [f"prev_{part}" for part in CELL]
     sites = stations.select(*CELL, point())
     return (
@@ -75,33 +74,54 @@ def stays(positions: DataFrame, max_gap: timedelta | None = None) -> DataFrame:
     begins = changes_cell()
     if max_gap is not None:
         begins |= seconds_between("previous.ts", "ts") > max_gap.total_seconds()
-    return (
-        traces(sightings(positions))
-        .with_previous("previous")
-        .with_count("stay_no", begins)
-        .rows()
-        .groupBy("imsi", "stay_no", *CELL)
-        .agg(
+
+    def folded(numbered: DataFrame) -> DataFrame:
+        return numbered.groupBy("imsi", "stay_no", *CELL).agg(
             F.min("ts").alias("start_ts"),
             F.max("ts").alias("end_ts"),
-            F.count_if(is_new_fix()).alias("n_fixes"),
+            F.count("*").alias("n_fixes"),
         )
-    )
+
+    ordered = traces(sightings(positions)).with_previous("previous")
+    return ordered.with_count("stay_no", begins).rows(folded)
 
 
-def transitions(positions: DataFrame, max_gap: timedelta) -> DataFrame:
-    """Per ordered pair of cells: the direct moves within ``max_gap``, and who made them."""
-    is_direct = seconds_between("previous.ts", "ts") <= max_gap.total_seconds()
+def transitions(positions: DataFrame, quick: timedelta) -> DataFrame:
+    """Per ordered pair of cells: all moves, who made them, and how many took at most ``quick``."""
+    is_quick = seconds_between("previous.ts", "ts") <= quick.total_seconds()
     return (
-        traces(sightings(positions))
-        .with_previous("previous")
-        .rows()
-        .where(changes_cell() & is_direct)
+        _arrivals(positions)
+        .where(F.isnotnull("previous"))
         .groupBy(*cell_fields("previous", "prev_"), *CELL)
-        .agg(F.count("*").alias("n_moves"), F.count_distinct("imsi").alias("n_subscribers"))
+        .agg(
+            F.count("*").alias("n_moves"),
+            F.count_distinct("imsi").alias("n_subscribers"),
+            F.count_if(is_quick).alias("n_quick_moves"),
+        )
     )
 
 
+def regions(positions: DataFrame, rank_steps: int = 10, label_steps: int = 5) -> DataFrame:
+    """Each visited cell's ``pagerank`` and ``region`` in the graph of moves, and its ``n_cells``.
+
+    Every move counts, but those between the same two cells are one weighted edge.
+    """
+    left = F.when(F.isnotnull("previous"), F.struct(*cell_fields("previous"))).alias("src")
+    counted = _arrivals(positions).groupBy(left, F.struct(*CELL).alias("dst"))
+    arrivals = materialize(counted.agg(F.count("*").alias("n_moves")))
+    cells = materialize(arrivals.select(F.col("dst").alias("id")).distinct())
+    graph = Graph(cells, arrivals.where(F.isnotnull("src")), is_simple=True)
+    ranks, labels = concurrently(
+        positions.sparkSession,
+        lambda: pagerank(graph, iterations=rank_steps, weight="n_moves"),
+        lambda: materialize(label_propagation(graph, label_steps, weight="n_moves")),
+    )
+    sizes = labels.groupBy("label").agg(F.count("*").alias("n_cells")).select("*", "label.*")
+    named = sizes.select("label", cell_label().alias("region"), "n_cells")
+    placed = lookup(labels, named, ["label"]).join(ranks, "id")
+    return placed.select("id.*", "pagerank", "region", "n_cells")
+
+
 def at_stations(positions: DataFrame, stations: DataFrame) -> DataFrame:
     """The sightings in registered cells, with the station's ``id``, ``lat`` and ``lon``."""
     located = join_register(sightings(positions), stations, CELL)
@@ -193,5 +213,10 @@ def keep_last_position(known: DataFrame) -> DataFrame:
     )
 
 
+def _arrivals(positions: DataFrame) -> DataFrame:
+    """The first fix of every stay, with the ``previous`` fix if there is one."""
+    return traces(sightings(positions)).with_previous("previous").rows().where(changes_cell())
+
+
 def _most_visited_first() -> list[Column | str]:
     return [F.desc("n_fixes"), *CELL]

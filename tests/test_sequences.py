@@ -2,16 +2,18 @@
 
 import itertools
 import random
+import re
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from cellweave.operators import asof, traces
-from cellweave.operators.sequences import HEAVY_KEY_SETTING, Sequences
+from cellweave.operators.sequences import Sequences
+from cellweave.operators.skew import HEAVY_KEY_SETTING
 from cellweave.plans import mobility, mobility_sql, origins, origins_sql
 from tests.records import seen
-from tests.support import assert_matches_sql, assert_rows, at, frame, settings
+from tests.support import assert_matches_sql, assert_rows, at, frame, plan_of, settings
 
 EVENTS = "event int, imsi bigint, ts timestamp"
 HISTORY = "imsi bigint, ts timestamp, cell int"
@@ -74,6 +76,31 @@ def test_stays_match_brute_force(spark, either_way):
     assert_rows(traces.stays(positions), expected)
 
 
+def test_copies_are_dropped_for_light_and_heavy_keys_alike(spark, either_way):
+    distinct = [(1, at(), 1), (1, at(), 2), (1, at(), None), (2, at(), 1), (None, at(), 1)]
+    doubled = frame(spark, HISTORY, distinct * 2)
+    assert_rows(Sequences.in_time(doubled, ["imsi"], []).rows(), distinct)
+
+
+def test_a_heavy_key_costs_the_other_rows_no_second_shuffle(spark):
+    rows = [seen(imsi, at(minutes=n), 1) for n, imsi in enumerate([1, 1, 1, 1, 2])]
+    positions = frame(spark, "positions", rows)
+    with settings(spark, {HEAVY_KEY_SETTING: 3}):
+        matched = asof.asof_join(frame(spark, EVENTS, [(0, 2, at())]), positions)
+        for result in (matched, traces.stays(positions)):
+            above_union, branches = plan_of(result).split("Union", 1)
+            light_branch = re.split(r"\n +\+- ", branches)[0]
+            assert "Exchange" not in above_union
+            assert light_branch.count("Exchange hashpartitioning") == 1
+
+
+def test_every_stay_but_a_subscribers_first_is_a_move(spark, tiny_dir):
+    stays = mobility.cell_stays(spark, tiny_dir).agg(F.count("*") - F.count_distinct("imsi"))
+    moves = mobility.cell_transitions(spark, tiny_dir).agg(F.sum("n_moves"), F.sum("n_quick_moves"))
+    n_moves, n_quick = moves.first()
+    assert stays.first()[0] == n_moves > n_quick > 0
+
+
 def test_a_long_silence_can_end_a_stay(spark):
     positions = frame(spark, "positions", [seen(1, at(hours=hour), 7) for hour in (0, 1, 3)])
     stays = traces.stays(positions, max_gap=timedelta(hours=1))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from cellweave.operators import ranking, skew
 from cellweave.operators.graph.iterate import along
+from cellweave.operators.records import for_seeds
 from cellweave.sources.scratch import snapshot
-from tests.support import assert_rows, frame, plan_of, settings
+from tests.support import assert_rows, frame, plan_of, rows_of, settings
 
 # Shrinks adaptive execution's sizes so that test data counts as large.
 AS_IF_LARGE = {
@@ -79,3 +80,20 @@ def test_exact_quantiles_match_numpy(spark, tied_share, max_sorted):
     rows = frame(spark, "x double", zip([*values, None]))
     found = ranking.exact_quantiles(rows, "x", fractions, max_sorted)
     assert found == pytest.approx(np.quantile(values, fractions), rel=1e-12)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_register_join_keeps_copies_on_both_sides_of_the_limit(spark, how):
+    records = frame(spark, "key bigint, n int", [(0, 1)] * 50 + [(None, 1)] * 50 + [(1, 2)] * 2)
+    register = frame(spark, "key bigint, name string", [(0, "hot"), (1, "cold"), (2, "unused")])
+    for limit, heavy in [(3, 20), (2, 20), (2, 99)]:
+        with settings(spark, {skew.BROADCAST_ROWS_SETTING: limit, skew.HEAVY_KEY_SETTING: heavy}):
+            joined = skew.join_register(records, register, ["key"], how)
+            assert_rows(joined, rows_of(records.join(register, "key", how)))
+
+
+@pytest.mark.parametrize("limit", [0, 9])
+def test_seeds_select_the_same_rows_however_many_they_are(spark, limit):
+    rows, seeds = (frame(spark, "imsi bigint", zip(each)) for each in ([1, 1, 2, 3], [1, 1, 3]))
+    with settings(spark, {skew.BROADCAST_ROWS_SETTING: limit}):
+        assert_rows(for_seeds(rows, seeds), zip([1, 1, 3]))
