@@ -1,37 +1,45 @@
-"""Directed simple cycles of bounded length."""
+"""Directed simple cycles of bounded length.
+
+A cycle is found from its busiest vertex, the root, as a path out of the root and a path back into
+it, each half as long as the cycle. Both pass only through vertices that rank below the root, so the
+callers and the peers of the top hub are never paired through it.
+
+Paths would still multiply at a second hub. So the search first learns only which *vertices* each
+root reaches at each depth, at the cost of one row per edge. It then lists just the paths that end
+where a way out meets a way back.
+"""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellweave.functions.rows import both_sides
 from cellweave.operators.graph.components import transit_ranks
 from cellweave.operators.graph.model import Graph, with_end_values
-from cellweave.operators.skew import spread
+from cellweave.operators.skew import salted_join
 from cellweave.sources.scratch import materialize
 
+# A vertex's edges, or the paths that end in it, are shared among tasks from this many on.
+ROWS_PER_SHARD = 2_000
 
-def find_cycles(graph: Graph, max_length: int = 6) -> DataFrame:
-    """Each cycle of 2 to ``max_length`` edges once, as the ``path`` from its least vertex ``id``.
+_PLACE = ["forwards", "root", "end"]
 
-    A cycle is found from its busiest vertex, the root, by joining a path out of the root to a
-    path back into it, each half as long as the cycle. These paths pass only through vertices
-    that rank below the root, so the callers and the peers of a hub are never paired through it.
-    """
+
+def find_cycles(graph: Graph, max_length: int = 6) -> DataFrame:
+    """Each cycle of 2 to ``max_length`` edges once, as the ``path`` from its least ``id``."""
     if max_length < 2:
         raise ValueError("a cycle has at least two edges")
-    edges = graph.simple_edges()
-    ranked = materialize(with_end_values(edges, transit_ranks(edges), "rank"))
-    forwards = ranked.select("src", "dst", "src_rank", "dst_rank")
-    backwards = ranked.select("dst", "src", "dst_rank", "src_rank")
-    out = _paths_below_root(forwards, (max_length + 1) // 2).withColumnRenamed("via", "out")
-    back = _paths_below_root(backwards, max_length // 2).withColumnRenamed("via", "back")
+    steps = _steps_below_roots(graph.simple_edges(), max_length)
+    halves = materialize(_paths_to(materialize(_meetings(steps)), steps))
+    out = halves.where("forwards").select("root", "end", F.col("via").alias("out"))
+    back = halves.where("NOT forwards").select("root", "end", F.col("via").alias("back"))
 
     are_halves = (F.size("out") - F.size("back")).between(0, 1) & ~F.arrays_overlap("out", "back")
     ring = F.concat(F.array("root"), "out", F.array("end"), F.reverse("back"))
     least_at = F.array_position("ring", F.col("id")).cast("int")
     return (
-        out.join(back, ["root", "end"])
+        salted_join(out, back, ["root", "end"], ROWS_PER_SHARD)
         .where(are_halves)
         .select(ring.alias("ring"))
         .withColumn("id", F.array_min("ring"))
@@ -48,23 +56,76 @@ def cycle_membership(cycles: DataFrame) -> DataFrame:
     )
 
 
-def _paths_below_root(edges: DataFrame, max_length: int) -> DataFrame:
-    """Simple paths from ``root`` to ``end``, with the vertices between them as ``via``."""
-    first = edges.toDF("root", "end", "root_rank", "rank")
-    further = edges.toDF("end", "next", "end_rank", "rank").drop("end_rank")
-    is_below_root = F.col("rank") < F.col("root_rank")
-    nothing = F.slice(F.array("root"), 1, 0).alias("via")
-    starts = first.where(is_below_root).select("root", "root_rank", "end", nothing)
-
-    def of_length(length: int) -> DataFrame:
-        paths = spread(starts, ["root", "end"]) if length == max_length else starts
-        for _ in range(length - 1):
-            paths = (
-                paths.join(further, "end")
-                .where(is_below_root & ~F.array_contains("via", F.col("next")))
-                .withColumn("via", F.array_append("via", F.col("end")))
-                .select("root", "root_rank", F.col("next").alias("end"), "via")
-            )
-        return paths.drop("root_rank")
-
-    return reduce(DataFrame.unionByName, map(of_length, range(1, max_length + 1)))
+def _steps_below_roots(edges: DataFrame, max_length: int) -> list[DataFrame]:
+    """For each depth, the edges from ``last`` to ``end`` that a root's walks take there.
+
+    Walks run ``forwards`` or against the edges. ``forced`` has an entry for each earlier depth: the
+    vertex that all walks over this edge pass there, or null if they differ.
+    """
+    turned = both_sides(
+        forwards=(F.lit(True), F.lit(False)),
+        last=("src", "dst"),
+        end=("dst", "src"),
+        last_rank=("src_rank", "dst_rank"),
+        rank=("dst_rank", "src_rank"),
+    )
+    routes = materialize(with_end_values(edges, transit_ranks(edges), "rank")).select(turned)
+    at_root = {"root": "last", "root_rank": "last_rank", "forced": "slice(array(last), 1, 0)"}
+    taken = routes.withColumns({name: F.expr(value) for name, value in at_root.items()})
+    columns = [*_PLACE, "root_rank", "last", "forced"]
+    steps = [taken.where("rank < root_rank").select(*columns)]
+    for depth in range(2, (max_length + 1) // 2 + 1):
+        goes_on = F.col("forwards") | F.lit(2 * depth <= max_length)
+        tips = _reached(steps[-1], depth - 1).where(goes_on)
+        taken = salted_join(
+            tips.withColumnRenamed("end", "last"), routes, ["forwards", "last"], ROWS_PER_SHARD
+        ).where("rank < root_rank AND NOT array_contains(forced, end) <=> true")
+        longer = taken.withColumn("forced", F.array_append("forced", F.col("last")))
+        steps.append(materialize(longer.select(*columns)))
+    return steps
+
+
+def _reached(steps: DataFrame, depth: int) -> DataFrame:
+    """The distinct ends of ``steps``, with the vertices that are still ``forced`` on the way."""
+    agreed = [
+        F.when((F.count(vertex) == F.count("*")) & (F.min(vertex) == F.max(vertex)), F.min(vertex))
+        for vertex in (F.get("forced", index) for index in range(depth - 1))
+    ]
+    forced = F.array(*agreed).cast(steps.schema["forced"].dataType).alias("forced")
+    return steps.groupBy(*_PLACE, "root_rank").agg(forced) if agreed else steps.drop("last")
+
+
+def _meetings(steps: list[DataFrame]) -> DataFrame:
+    """The ends and depths at which a way out meets a way back that need not cross it."""
+    layers = (
+        _reached(layer, depth).withColumn("depth", F.lit(depth))
+        for depth, layer in enumerate(steps, 1)
+    )
+    way = F.struct("forwards", "depth", "forced")
+    closes = """filter(ways, own -> exists(ways, other ->
+        own.forwards != other.forwards AND NOT arrays_overlap(own.forced, other.forced) <=> true
+        AND if(own.forwards, own.depth - other.depth, other.depth - own.depth) BETWEEN 0 AND 1
+    ))"""
+    return (
+        reduce(DataFrame.unionByName, layers)
+        .groupBy("root", "end")
+        .agg(F.collect_list(way).alias("ways"))
+        .where(F.size("ways") > 1)
+        .select("root", "end", F.inline(F.expr(closes)))
+        .drop("forced")
+    )
+
+
+def _paths_to(meetings: DataFrame, steps: list[DataFrame]) -> DataFrame:
+    """The simple paths from each root to its meetings, with the vertices between as ``via``."""
+    begun = meetings.selectExpr(*_PLACE, "depth", "end AS tip", "slice(array(end), 1, 0) AS via")
+    paths = begun.where(F.col("depth") == len(steps))
+    for depth in range(len(steps), 1, -1):
+        earlier = steps[depth - 1].selectExpr("forwards", "root", "end AS tip", "last")
+        paths = (
+            salted_join(paths, earlier, ["forwards", "root", "tip"], ROWS_PER_SHARD)
+            .where("last != end AND NOT array_contains(via, last)")
+            .selectExpr(*_PLACE, "depth", "last AS tip", "concat(array(last), via) AS via")
+            .unionByName(begun.where(F.col("depth") == depth - 1))
+        )
+    return paths.select(*_PLACE, "via")

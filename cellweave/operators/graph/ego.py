@@ -1,25 +1,32 @@
 """The neighbourhoods of chosen vertices, the egos, all in the same jobs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellweave.functions.rows import both_sides
 from cellweave.operators.graph.model import Graph, both_ways, ordered_ends
-from cellweave.operators.graph.paths import hops_to_landmarks
+from cellweave.operators.graph.pagerank import rooted_pagerank
+from cellweave.operators.graph.triangles import triangle_counts
+from cellweave.operators.skew import join_register, salted_join
+from cellweave.parallel import concurrently
 from cellweave.sources.scratch import materialize
 
+# A vertex's links are shared among tasks from this many on.
+LINKS_PER_SHARD = 2_000
+
 
 def ego_links(graph: Graph, egos: DataFrame, hops: int = 1) -> DataFrame:
     """``ego, a, b, hops_a, hops_b`` for each link ``a < b`` with both ends within ``hops``.
 
     ``egos`` lists them as ``id``. Direction is ignored, so prune the edges first.
     """
-    undirected = Graph(graph.vertices, both_ways(graph.links(), "a", "b"), is_simple=True)
-    circles = hops_to_landmarks(undirected, egos, hops).select("landmark", "id", "hops")
-    inside = (
-        circles.toDF("ego", "src", "src_hops")
-        .join(graph.upward_links(), "src")
-        .join(circles.toDF("ego", "dst", "dst_hops"), ["ego", "dst"])
-    )
+    circles = egos.selectExpr("id AS ego", "id", "0 AS hops").distinct()
+    for hop in range(1, hops + 1):
+        rim = circles.where(F.col("hops") == hop - 1).selectExpr("ego", "id AS src")
+        reached = _onwards(rim, both_ways(graph.edges)).select("ego", "dst", F.lit(hop))
+        nearest = circles.union(reached).groupBy("ego", "id").agg(F.min("hops").alias("hops"))
+        circles = materialize(nearest)
+    inside = _links_within(graph, circles, "hops")
     ascends, src_hops, dst_hops = F.col("src") < F.col("dst"), F.col("src_hops"), F.col("dst_hops")
     return inside.select(
         "ego",
@@ -36,17 +43,19 @@ def ego_motifs(graph: Graph, egos: DataFrame) -> DataFrame:
     and none with another neighbour. A ring is a directed triangle through the ego.
     """
     egos = egos.select(F.col("id").alias("ego")).distinct()
-    neighbours = graph.neighbours().withColumnRenamed("id", "ego")
-    near = materialize(neighbours.join(egos, "ego", "left_semi"))
-    among = (
-        near.toDF("ego", "src", "to_src", "from_src")
-        .join(graph.upward_links(), "src")
-        .join(near.toDF("ego", "dst", "to_dst", "from_dst"), ["ego", "dst"])
+    directions = (F.lit(True), F.lit(False))
+    sides = both_sides(ego=("src", "dst"), neighbour=("dst", "src"), out=directions)
+    ends = graph.edges.where(F.col("src") != F.col("dst")).select(sides)
+    near = materialize(
+        join_register(ends, egos, ["ego"], "left_semi")
+        .groupBy("ego", "neighbour")
+        .agg(F.bool_or("out").alias("out"), F.bool_or(~F.col("out")).alias("back"))
     )
+    among = _links_within(graph, near.withColumnRenamed("neighbour", "id"), "out", "back")
     # Each end of a link among the neighbours counts the ring that leaves the ego through it.
     tied = among.selectExpr(
         "ego",
-        "stack(2, src, to_src AND out AND from_dst, dst, to_dst AND back AND from_src)"
+        "stack(2, src, src_out AND out AND dst_back, dst, dst_out AND back AND src_back)"
         " AS (neighbour, opens_ring)",
     )
     rings = tied.groupBy("ego", "neighbour").agg(F.count_if("opens_ring").alias("rings"))
@@ -62,3 +71,76 @@ def ego_motifs(graph: Graph, egos: DataFrame) -> DataFrame:
         )
     )
     return egos.join(counts, "ego", "left").fillna(0, counts.columns[1:])
+
+
+def member_ranks(links: DataFrame, egos: DataFrame) -> DataFrame:
+    """``ego, id, degree, triangles, score`` of the members of the graphs in :func:`ego_links`.
+
+    Each graph is measured by itself, and ``score`` is the PageRank that restarts at its ego. An ego
+    without links is its own only member.
+    """
+    edges = both_ways(links, "a", "b", by=["ego"])
+    ends = edges.select("ego", F.col("src").alias("id")).union(egos.select("id", "id"))
+    members = materialize(ends.distinct())
+    side_by_side = Graph(
+        members.select(_in_ego("id").alias("id")),
+        links.select(_in_ego("a").alias("src"), _in_ego("b").alias("dst")),
+    )
+    counts, scores = concurrently(
+        links.sparkSession,
+        lambda: materialize(triangle_counts(side_by_side).select("id.*", "degree", "triangles")),
+        lambda: rooted_pagerank(Graph(members, edges), "ego"),
+    )
+    return counts.join(scores, ["ego", "id"])
+
+
+def mixed_circles(ties: DataFrame, egos: DataFrame, kinds: list[str]) -> DataFrame:
+    """Every ``id`` within two of the ``ties`` of each ego, which are rows of ``a, b, kind``.
+
+    ``hops`` mixes the kinds freely, ``<kind>_hops`` uses one alone and is null beyond two, and
+    ``n_common`` counts the vertices tied to both.
+    """
+    flags = (F.bool_or(F.col("kind") == kind).alias(kind) for kind in kinds)
+    edges = both_ways(materialize(ties.groupBy("a", "b").agg(*flags)), "a", "b", by=kinds)
+    near = materialize(_onwards(egos.selectExpr("id AS src").distinct(), edges))
+    through = near.selectExpr("src AS ego", "dst AS src", *(f"{k} AS first_{k}" for k in kinds))
+    one = near.selectExpr("src", "dst", "1", *(f"if({k}, 1, NULL)" for k in kinds))
+    two = _onwards(through, edges).selectExpr(
+        "ego", "dst AS id", "2 AS hops", *(f"if(first_{k} AND {k}, 2, NULL) AS {k}" for k in kinds)
+    )
+    return (
+        two.where("id != ego")
+        .union(one)
+        .groupBy("ego", "id")
+        .agg(
+            F.min("hops").alias("hops"),
+            *(F.min(kind).alias(f"{kind}_hops") for kind in kinds),
+            F.count_if(F.col("hops") == 2).alias("n_common"),
+        )
+    )
+
+
+def _onwards(rim: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each row of ``rim`` with each distinct edge from its ``src``; no other edge is shuffled."""
+    leaving = join_register(edges, rim.select("src").distinct(), ["src"], "left_semi")
+    return salted_join(rim, materialize(leaving.distinct()), ["src"], LINKS_PER_SHARD)
+
+
+def _links_within(graph: Graph, circles: DataFrame, *columns: str) -> DataFrame:
+    """Each ``ego`` with the links between two ``id`` of its circle, and ``columns`` of both ends.
+
+    The graph is narrowed to the circles' members before its links are counted and oriented.
+    """
+    members, edges = materialize(circles.select("id").distinct()), graph.edges.select("src", "dst")
+    for end in ("src", "dst"):
+        edges = join_register(edges, members.toDF(end), [end], "left_semi")
+    links = materialize(Graph(members, edges).upward_links())
+    at_src, at_dst = (
+        circles.selectExpr("ego", f"id AS {end}", *(f"{c} AS {end}_{c}" for c in columns))
+        for end in ("src", "dst")
+    )
+    return salted_join(at_src, links, ["src"], LINKS_PER_SHARD).join(at_dst, ["ego", "dst"])
+
+
+def _in_ego(vertex: str) -> Column:
+    return F.struct("ego", F.col(vertex).alias("id"))

@@ -4,13 +4,24 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cellweave.errors import NotConvergedError
-from cellweave.operators.graph import components, cores, cycles, ego, pagerank, paths, triangles
+from cellweave.operators.graph import (
+    components,
+    cores,
+    cycles,
+    ego,
+    iterate,
+    pagerank,
+    paths,
+    triangles,
+)
 from cellweave.operators.graph.model import Graph
 from cellweave.operators.skew import BROADCAST_ROWS_SETTING
+from cellweave.sources import scratch
 from tests.support import assert_rows, frame, rows_of, settings
 
 # Each letter is a vertex and each word an edge.
@@ -259,6 +270,69 @@ def test_a_hub_does_not_pair_its_callers_with_its_peers(spark):
     assert triangles.triangle_counts(star).agg(F.sum("triangles")).first()[0] == 0
 
 
+@pytest.fixture
+def rows_written(monkeypatch):
+    """The size of every intermediate result, in the order written."""
+    sizes, write = [], scratch._write_and_read
+
+    def counting(rows, folder):
+        stored = write(rows, folder)
+        sizes.append(pq.read_table(folder.removeprefix("file:"), columns=[]).num_rows)
+        return stored
+
+    monkeypatch.setattr(scratch, "_write_and_read", counting)
+    return sizes
+
+
+@pytest.mark.parametrize(
+    ("spokes_call", "way_back", "cycles_per_spoke"),
+    [
+        (-3, [(-4, -1)], 0),
+        (-3, [(-3, -4), (-4, -5), (-5, -1)], 0),
+        (-2, [(-2, -3), (-3, -1)], 2),
+    ],
+    ids=["acyclic", "long_way_back", "figure_of_eight"],
+)
+def test_two_hubs_multiply_no_paths(spark, rows_written, spokes_call, way_back, cycles_per_spoke):
+    n = 100_000
+    # Callers make the first hub the busier one, so that its paths may pass through the second.
+    layers = f"-1L, id, id, -2L, -2L, id + {n}, id + {n}, {spokes_call}L"
+    edges = spark.range(n).selectExpr(f"stack(4, {layers}) AS (src, dst)")
+    edges = edges.union(spark.range(2 * n, 7 * n).selectExpr("id", "-1L"))
+    graph = Graph.from_edges(edges.union(frame(spark, "src bigint, dst bigint", way_back)), True)
+    assert cycles.find_cycles(graph).count() == cycles_per_spoke * n
+    assert max(rows_written) < 7 * n
+
+
+def test_a_step_writes_what_changed_and_not_the_whole_state(spark, rows_written):
+    landmarks, chain = spark.range(100, 5_100), [(v, v + 1) for v in range(90, 100)]
+    with settings(spark, {BROADCAST_ROWS_SETTING: 5}):
+        hops = paths.hops_to_landmarks(numbered(spark, 5_100, chain), landmarks)
+    assert_rows(hops.where("hops > 0"), [(v, 100, 100 - v) for v in range(90, 100)])
+    assert sorted(rows_written)[-2] <= len(chain) + 1
+
+
+def test_bfs_stops_at_its_first_hit(spark, caplog, either_size):
+    chain = numbered(spark, 12, [(v, v + 1) for v in range(11)])
+    with caplog.at_level("INFO", iterate.log.name):
+        assert_rows(paths.bfs(chain, "id IN (7, 9)", "id = 11"), [(9, 11, 2, [9, 10, 11])])
+    assert len(caplog.records) == 2
+
+
+def test_each_start_gets_its_own_nearest_goals(spark):
+    graph = lettered(spark, "az bc bd cz dz eb be", "abcdez")
+    found = paths.nearest_goals(graph, "id IN ('a', 'b', 'e')", "id = 'z'", max_hops=2)
+    assert_rows(found.select(paths.chain()), zip(["a>z", "b>c>z", "b>d>z"]))
+
+
+def test_ego_graphs_are_cut_out_before_anything_is_stored(spark, rows_written):
+    far = spark.range(10, 2_000).selectExpr("id AS src", "id + 1 AS dst")
+    graph = Graph.from_edges(numbered(spark, 3, [(0, 1), (1, 2), (2, 0)]).edges.union(far))
+    assert ego.ego_links(graph, ids(spark, 0)).count() == 3
+    assert_rows(ego.ego_motifs(graph, ids(spark, 0)), [(0, 2, 0, 0, 1)])
+    assert max(rows_written) <= 3
+
+
 def test_triangles(graph, sample):
     exact = [(v, len(sample.near[v]), sample.triangles(v)) for v in range(sample.n)]
     assert_rows(triangles.triangle_counts(graph), exact)
