@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from cellweave.functions.cells import CELL, cell_label
 from cellweave.functions.clock import WEEK, instant, is_night, is_weekday
 from cellweave.operators.records import for_seeds, is_call, is_session, sightings, time_slice
-from cellweave.operators.skew import lookup, spread
+from cellweave.operators.skew import lookup, salted_join, spread
 from cellweave.sources.scratch import materialize
 
+# The sets with one cell, or the owners of one set, are shared among tasks from this many on.
+SETS_PER_SHARD = 1_000
+
 # A set's fingerprint is its size and this many independent 64-bit hashes.
 _FINGERPRINT_HASHES = 3
 # Keeps floating-point error from tightening a bound on an overlap.
@@ -67,15 +70,15 @@ def new_items(
     An item is new exactly if its first use in the two windows falls in the second, so one
     aggregation does the work of a set difference.
     """
-    nights = sightings(positions).where(is_night("ts", zone))
-    uses = contact_uses(connections).unionByName(
+    both = start - length, start + length
+    nights = sightings(time_slice(positions, *both)).where(is_night("ts", zone))
+    uses = contact_uses(time_slice(connections, *both)).unionByName(
         nights.select(
             "imsi", F.lit("night_cell").alias("item_kind"), cell_label().alias("item"), "ts"
         )
     )
     return (
-        time_slice(uses, start - length, start + length)
-        .groupBy("imsi", "item_kind", "item")
+        uses.groupBy("imsi", "item_kind", "item")
         .agg(F.min("ts").alias("first_ts"))
         .where(F.col("first_ts") >= instant(start))
     )
@@ -140,14 +143,14 @@ def similar_sets(
     distinct = {
         name: sets.groupBy("items").agg(F.min("imsi").alias("id")) for name, sets in sides.items()
     }
-    a, b = (
-        _join_keys(sets, min_jaccard, min_size, bands).toDF("key", x, f"{x}_size", f"{x}_rest")
-        for x, sets in distinct.items()
-    )
+    keys = materialize(_join_keys(distinct["b"], min_jaccard, min_size, bands))
+    left_keys = keys if left is right else _join_keys(distinct["a"], min_jaccard, min_size, bands)
+    a, b = left_keys.toDF("key", "a", "a_size", "a_rest"), keys.toDF("key", "b", "b_size", "b_rest")
     # From their first common item on, both sets must have enough items left to be similar.
     needed = _least_overlap(F.col("a_size") + F.col("b_size"), min_jaccard)
     # The planner cannot know how far explode multiplies rows, and must not broadcast them.
-    candidates = a.join(b.hint("merge"), "key").where(F.least("a_rest", "b_rest") >= needed)
+    met = salted_join(a.hint("merge"), b, ["key"], SETS_PER_SHARD)
+    candidates = met.where(F.least("a_rest", "b_rest") >= needed)
     n_shared = F.col("n_shared")
     matches = (
         candidates.select("a", "b")
@@ -161,7 +164,7 @@ def similar_sets(
     )
     for name, sets in sides.items():
         owners = sets.select("imsi", "items").toDF(name, f"{name}_items")
-        matches = matches.join(owners, f"{name}_items")
+        matches = salted_join(matches, owners, [f"{name}_items"], SETS_PER_SHARD)
     return matches.select("a", "b", "n_shared", "jaccard")
 
 

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellweave.operators import colocation, patterns, sets
 from cellweave.plans import mobility, mobility_sql
@@ -51,6 +52,14 @@ def test_a_cell_that_everybody_visits_pairs_nobody(spark):
     assert colocation.colocations(visits).isEmpty()
 
 
+def test_the_pairs_of_one_hot_set_are_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sets, "SETS_PER_SHARD", 10)
+    visits = [(imsi, 0, cell) for imsi in range(300) for cell in (1, 2, 3, 4, max(imsi, 250))]
+    pairs = sets.lookalikes(positions_of(spark, visits), bands=None)
+    per_task = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 300 * 299 / 2 and max(per_task) < 0.4 * sum(per_task)
+
+
 def test_a_bin_is_paired_whole_or_not_at_all(spark):
     full = [(imsi, minute, 1) for imsi in range(4) for minute in (0, 59)]
     crowded = [(imsi, 60, 1) for imsi in range(5)]
