@@ -1,9 +1,10 @@
 """Checking and parsing the text lines of delivered files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.cells import CELL
+from cellweave.functions.clock import DAY, bin_offset, utc_day
 from cellweave.functions.rows import evaluated_once
 
 # The delivery format of packet events: the header, and the shape of a time and of a cell number.
@@ -47,6 +48,19 @@ def parse_fact_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def fact_line() -> Column:
+    """A row's fact as a line of the delivery format, with no zeros before its cell numbers."""
+
+    def digits(unit_micros: int, base: int, width: int) -> Column:
+        count = F.call_function("div", bin_offset("ts", DAY), F.lit(unit_micros)) % base
+        return F.lpad(count.cast("string"), width, "0")
+
+    seconds = F.concat_ws(".", digits(10**6, 60, 2), digits(10**3, 1000, 3))
+    clock = F.concat_ws(":", digits(3600 * 10**6, 24, 2), digits(60 * 10**6, 60, 2), seconds)
+    time = F.concat_ws(" ", utc_day().cast("string"), clock)
+    return F.concat_ws(",", time, "identificator", *(F.col(part).cast("string") for part in CELL))
+
+
 def audit_lines(lines: DataFrame, by: str = "file_path") -> DataFrame:
     """Per file: its lines, the empty and the different ones, their total and greatest length."""
     length, copies = F.length("line_text").cast("bigint"), F.col("count")

@@ -1,6 +1,7 @@
 """The warehouse of stations and packet events, and the load figures drawn from it."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from cellweave.operators.records import time_slice
 from cellweave.plans.periods import REPORT_DAY
 from cellweave.sources.catalog import Database
 from cellweave.sources.files import write_parquet
-from cellweave.sources.folders import child
+from cellweave.sources.folders import child, full_address
 from cellweave.sources.scratch import new_folder
 from cellweave.sources.stored import StoredTable
 from cellweave.sources.tables import (
@@ -26,21 +27,29 @@ from cellweave.sources.tables import (
     sql_name,
     table_path,
 )
+from cellweave.streaming.facts import FactLoader
+from cellweave.streaming.runner import FileFeed
 
 STATIONS, FACTS, LOAD_VIEW = "base_stations", "gprs_data", "bs_load"
 
 
 def warehouse_init(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, day: date = REPORT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    day: date = REPORT_DAY,
+    name: str | None = None,
 ) -> DataFrame:
     """Rebuild the station and fact tables in the catalog, and define the load view for ``day``.
 
     The input is checked before anything is dropped. Facts are stored by day and sorted by cell,
     time and subscriber. Returns the row counts that the catalog then gives. Without
     ``output_dir`` this is a trial, in scratch space and the database ``<database>_trial``.
+    ``name`` replaces the database of the session's settings.
     """
-    stations, facts = (read_complete_table(spark, data_dir, name) for name in (STATIONS, FACTS))
-    database = Database.configured(spark)
+    stations, facts = (read_complete_table(spark, data_dir, each) for each in (STATIONS, FACTS))
+    database = Database.configured(spark, name)
     if output_dir is None:
         database, output_dir = database.sibling("trial"), new_folder(spark)
     require_apart(spark, data_dir, output_dir)
@@ -58,11 +67,33 @@ def warehouse_init(
     n_rows = F.count("*").alias("n_rows")
     counts = database.table(FACTS).groupBy("utc_day").agg(n_rows)
     counts = counts.select(F.lit(FACTS), F.date_format("utc_day", "yyyyMMdd"), "n_rows")
-    for name in (STATIONS, LOAD_VIEW):
-        counts = counts.union(database.table(name).select(F.lit(name), F.lit("all"), n_rows))
+    for other in (STATIONS, LOAD_VIEW):
+        counts = counts.union(database.table(other).select(F.lit(other), F.lit("all"), n_rows))
     return counts.toDF("object_name", "stored_day", "n_rows")
 
 
+def refresh_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    *,
+    name: str | None = None,
+    files_per_batch: int | None = None,
+    interval_s: int | None = None,
+) -> DataFrame:
+    """Append the CSV files under ``data_dir`` to the warehouse that was built in ``output_dir``.
+
+    Each file is loaded once, and bad lines go to a quarantine. Days without new facts are not
+    touched, and the catalog's table and view show the new ones as they are. Returns the load view.
+    """
+    database, loader = Database.configured(spark, name), FactLoader.at(spark, output_dir)
+    if full_address(spark, database.location(FACTS)) != full_address(spark, loader.facts.folder):
+        raise ValueError(f"the database {database.name} is not the warehouse in {output_dir}")
+    feed = FileFeed(spark, data_dir, files_per_batch, interval_s)
+    loader.load(feed, announce=partial(database.announce_days, FACTS))
+    return database.table(LOAD_VIEW)
+
+
 def catalog_preview(
     spark: SparkSession, data_dir: str | None = None, *, n_stations: int = 20, n_cells: int = 15
 ) -> DataFrame:
@@ -71,11 +102,9 @@ def catalog_preview(
     With a folder as ``data_dir``, its Parquet files are previewed instead. They are attached
     to the catalog, without copying, in the database ``<database>_landing``.
     """
-    if data_dir is None:
-        database = Database.configured(spark)
-    else:
-        database = input_database(spark, data_dir) or _attached(spark, data_dir)
-    stations, facts = database.table(STATIONS), database.table(FACTS)
+    database = Database.configured(spark) if data_dir is None else input_database(spark, data_dir)
+    table = database.table if database else partial(_attached, spark, data_dir)
+    stations, facts = table(STATIONS), table(FACTS)
     first = top(stations, ["id"], n_stations).withColumn("listing", F.lit("stations"))
     busiest = load.top_cells(facts, n_cells).withColumn("listing", F.lit("top_cells"))
     total = facts.selectExpr("'total' AS listing", "1 AS place", "count(*) AS gprs_rows")
@@ -97,17 +126,12 @@ def station_load(
     """Count packet events and exact distinct subscribers per station, by default for one day.
 
     The result is also the session's view ``bs_load``, which sees the current files on each read.
-    Over facts that an ingest job stores, it shows them as of this call.
     """
     end = end or start + DAY
-    stations, facts = read_tables(spark, data_dir, STATIONS, FACTS)
     relations = [sql_name(spark, data_dir, name) for name in (STATIONS, FACTS)]
-    if None in relations:
-        result = load.station_load(stations, time_slice(facts, start, end))
-        result.createOrReplaceTempView(LOAD_VIEW)
-    else:
-        query = load.station_load_view(*relations, start, end, by_day="utc_day" in facts.columns)
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {LOAD_VIEW} AS {query}")
+    by_day = "utc_day" in read_table(spark, data_dir, FACTS).columns
+    query = load.station_load_view(*relations, start, end, by_day)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {LOAD_VIEW} AS {query}")
     return spark.table(LOAD_VIEW)
 
 
@@ -172,9 +196,10 @@ def approx_area_subscribers(
     return load.area_subscribers(write_parquet(sketches, address))
 
 
-def _attached(spark: SparkSession, data_dir: str) -> Database:
+def _attached(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if StoredTable.exists(spark, child(data_dir, name)):
+        return read_table(spark, data_dir, name)
     database = Database.configured(spark).sibling("landing")
     database.create(new_folder(spark))
-    for name in (STATIONS, FACTS):
-        database.attach_table(name, SCHEMAS[name], table_path(data_dir, name))
-    return database
+    database.attach_table(name, SCHEMAS[name], table_path(data_dir, name))
+    return database.table(name)

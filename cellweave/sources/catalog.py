@@ -32,10 +32,10 @@ class Database:
     name: str
 
     @classmethod
-    def configured(cls, spark: SparkSession) -> Self:
-        """The database that the session's settings name."""
+    def configured(cls, spark: SparkSession, name: str | None = None) -> Self:
+        """The database that the session's settings name, or another of the same catalog."""
         catalog = spark.conf.get(CATALOG_SETTING, "spark_catalog")
-        return cls(spark, catalog, spark.conf.get(DATABASE_SETTING, "cellweave"))
+        return cls(spark, catalog, name or spark.conf.get(DATABASE_SETTING, "cellweave"))
 
     def sibling(self, suffix: str) -> Self:
         """The database ``<name>_<suffix>``, for tables that must not displace the real ones."""
@@ -82,6 +82,17 @@ class Database:
             recursiveFileLookup="true",
         )
 
+    def location(self, name: str) -> str:
+        """Where a table's files lie."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
+        return {row.col_name: row.data_type for row in described}["Location"]
+
+    def announce_days(self, name: str, days: Sequence[str]) -> None:
+        """Make a table show the files that were added to these ``utc_day`` partitions."""
+        if partitions := " ".join(f"PARTITION (utc_day = '{day}')" for day in days):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {partitions}")
+            self.spark.catalog.refreshTable(self.qualified(name))
+
     def define_view(self, name: str, query: str) -> None:
         """Create or replace a view, which is evaluated on each read."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")

@@ -31,11 +31,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
 
-def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The greatest name in ``folder`` that matches the glob ``pattern``, if there is any."""
-    system, path = resolve(spark, child(folder, pattern))
-    ascending = system.globStatus(path)
-    return ascending[-1].getPath().getName() if ascending else None
+def exists(spark: SparkSession, address: str) -> bool:
+    """Whether there is a file or folder at ``address``."""
+    system, path = resolve(spark, address)
+    return system.exists(path)
 
 
 def read_text(spark: SparkSession, address: str) -> str:

@@ -7,12 +7,12 @@ force. A job that stops before that has changed nothing, and a delivery that the
 names is skipped. A table has one writer at a time.
 """
 
-import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Any, Self
-from urllib.parse import quote, unquote
+from hashlib import sha256
+from typing import Self
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellweave.errors import InvalidTableError
-from cellweave.sources.folders import child, create_text, last_name, list_names, read_text
+from cellweave.sources.folders import child, full_address, list_names
+from cellweave.sources.journal import Journal
+
+# So many folders of one partition and tier are rewritten as one of the next tier. A row is then
+# rewritten, and a partition has folders, in proportion to the logarithm of the number of appends.
+FOLDERS_PER_TIER = 8
 
 Partition = tuple[str, ...]
 
@@ -29,7 +34,8 @@ Partition = tuple[str, ...]
 class StoredTable:
     """A table at ``folder`` with the DDL ``schema``, which includes the ``partition_by`` columns.
 
-    Partition values must not be null, and few enough to list, such as days.
+    Partition values must not be null, and few enough to list, such as days. With ``fold``, rows
+    are deltas that this step merges whenever they are read or compacted.
     """
 
     spark: SparkSession
@@ -37,27 +43,34 @@ class StoredTable:
     schema: str
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     @staticmethod
     def exists(spark: SparkSession, folder: str) -> bool:
         """Whether any change has been made to a table at ``folder``."""
-        return last_name(spark, child(folder, "_log"), "*.json") is not None
+        return _journal(spark, folder).last() is not None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
         """The existing table at ``folder``, with the layout that it was last written in."""
-        if (entry := _last_entry(spark, folder)) is None:
+        if (entry := _journal(spark, folder).last()) is None:
             raise FileNotFoundError(f"there is no stored table at {folder}")
         return cls(spark, folder, entry["schema"], entry["partition_by"], entry["sort_by"])
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not disturb the returned scan."""
-        return self._scan(self._live())
+        return self._folded(self._live())
+
+    def sql_name(self) -> str:
+        """A temporary view of the table that follows the changes made in this session."""
+        self.read().createOrReplaceTempView(self._view())
+        return self._view()
 
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add ``rows``, unless ``delivery`` was applied before."""
         if self._entry_of(delivery) is None:
             self._commit(delivery, self._write(rows))
+            self._compact_full_tiers()
 
     def append_new(self, rows: DataFrame, key: Sequence[str], delivery: str) -> DataFrame:
         """Add the distinct ``rows`` whose ``key`` is not stored yet, and return those.
@@ -107,7 +120,8 @@ class StoredTable:
         live = self._live()
         n_folders = Counter(map(_values, live))
         if scattered := [part for part in live if n_folders[_values(part)] > 1]:
-            self._commit(f"compact-{uuid4().hex}", self._write(self._scan(scattered)), scattered)
+            added = self._write(self._folded(scattered), max(map(_tier, scattered)) + 1)
+            self._commit(f"compact-{uuid4().hex}", added, scattered)
 
     def stale_folders(self) -> list[str]:
         """Folders that were replaced or never committed, for a retention job to expire."""
@@ -115,6 +129,20 @@ class StoredTable:
         stale = set(self._partitions_in(changes)) - set(self._live())
         return [child(self.folder, part) for part in sorted(stale)]
 
+    def _compact_full_tiers(self) -> None:
+        live = self._live()
+        n_folders = Counter((_tier(part), _values(part)) for part in live)
+        full = [part for part in live if n_folders[_tier(part), _values(part)] >= FOLDERS_PER_TIER]
+        if full:
+            tier = min(map(_tier, full))
+            merged = [part for part in full if _tier(part) == tier]
+            added = self._write(self._folded(merged), tier + 1)
+            self._commit(f"compact-{uuid4().hex}", added, merged)
+            self._compact_full_tiers()
+
+    def _folded(self, parts: list[str]) -> DataFrame:
+        return self.fold(self._scan(parts)) if self.fold else self._scan(parts)
+
     def _scan(self, parts: list[str]) -> DataFrame:
         schema = StructType.fromDDL(self.schema)
         if not parts:
@@ -123,8 +151,8 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*(child(self.folder, part) for part in parts)).select(*schema.names)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        change = f"change=c{uuid4().hex}"
+    def _write(self, rows: DataFrame, tier: int = 0) -> list[str]:
+        change = f"change=c{uuid4().hex}-{tier}"
         rows = rows.to(StructType.fromDDL(self.schema))
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
@@ -153,29 +181,34 @@ class StoredTable:
         return [part for part in live if _values(part) in touched]
 
     def _live(self) -> list[str]:
-        entry = _last_entry(self.spark, self.folder)
+        entry = _journal(self.spark, self.folder).last()
         return entry["live"] if entry else []
 
-    def _entry_of(self, delivery: str) -> dict[str, Any] | None:
-        return _last_entry(self.spark, self.folder, quote(delivery, safe=""))
+    def _entry_of(self, delivery: str) -> dict | None:
+        return _journal(self.spark, self.folder).entry_of(delivery)
 
     def _commit(self, delivery: str, added: list[str], removed: Sequence[str] = ()) -> None:
-        last = _last_entry(self.spark, self.folder) or {"number": 0, "live": []}
-        entry = {
-            "number": last["number"] + 1,
-            "added": added,
-            "live": sorted(set(last["live"]) - set(removed) | set(added)),
-            "schema": self.schema,
-            "partition_by": self.partition_by,
-            "sort_by": self.sort_by,
-        }
-        name = f"{entry['number']:010d}@{quote(delivery, safe='')}.json"
-        create_text(self.spark, child(self.folder, "_log"), name, json.dumps(entry))
-
-
-def _last_entry(spark: SparkSession, folder: str, delivery: str = "*") -> dict[str, Any] | None:
-    name = last_name(spark, child(folder, "_log"), f"*@{delivery}.json")
-    return json.loads(read_text(spark, child(folder, "_log", name))) if name else None
+        _journal(self.spark, self.folder).add(
+            delivery,
+            added=added,
+            live=sorted(set(self._live()) - set(removed) | set(added)),
+            schema=self.schema,
+            partition_by=self.partition_by,
+            sort_by=self.sort_by,
+        )
+        if self.spark.catalog.tableExists(self._view()):
+            self.sql_name()
+
+    def _view(self) -> str:
+        return f"stored_{sha256(full_address(self.spark, self.folder).encode()).hexdigest()}"
+
+
+def _journal(spark: SparkSession, folder: str) -> Journal:
+    return Journal(spark, child(folder, "_log"))
+
+
+def _tier(part: str) -> int:
+    return int(part.partition("/")[0].rpartition("-")[2])
 
 
 def _values(part: str) -> Partition:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from cellweave.errors import InvalidTableError
 from cellweave.sources.catalog import Database, quoted
-from cellweave.sources.folders import child, full_address
+from cellweave.sources.folders import child, exists, full_address
 from cellweave.sources.stored import StoredTable
 
 CATALOG_PREFIX = "catalog:"
@@ -71,15 +71,23 @@ def declared_columns(name: str) -> list[str]:
     return StructType.fromDDL(SCHEMAS[name]).fieldNames()
 
 
-def sql_name(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    """How SQL text can name an input table; None for a stored table, which it cannot."""
+def sql_name(spark: SparkSession, data_dir: str, name: str) -> str:
+    """How SQL text can name an input table."""
     if database := input_database(spark, data_dir):
         return database.qualified(name)
     if StoredTable.exists(spark, child(data_dir, name)):
-        return None
+        return StoredTable.open(spark, child(data_dir, name)).sql_name()
     return f"parquet.{quoted(table_path(data_dir, name))}"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the input holds a table, in any of its forms."""
+    if database := input_database(spark, data_dir):
+        return spark.catalog.tableExists(database.qualified(name))
+    is_plain = exists(spark, table_path(data_dir, name))
+    return is_plain or StoredTable.exists(spark, child(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table in its declared schema, which spares a job to infer it."""
     if database := input_database(spark, data_dir):
@@ -103,10 +111,9 @@ def read_complete_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
     The null test is pushed into the scan, where Parquet's null counts answer it.
     """
     declared = declared_columns(name)
-    if relation := sql_name(spark, data_dir, name):
-        present = spark.table(relation).columns
-        if missing := [column for column in declared if column not in present]:
-            raise InvalidTableError(f"{name} lacks the columns {missing}")
+    present = spark.table(sql_name(spark, data_dir, name)).columns
+    if missing := [column for column in declared if column not in present]:
+        raise InvalidTableError(f"{name} lacks the columns {missing}")
     table = read_table(spark, data_dir, name).select(*declared)
     if row := table.where(" OR ".join(f"{column} IS NULL" for column in declared)).first():
         nulls = [column for column in declared if row[column] is None]

@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.functions.cells import CELL
 from cellweave.functions.clock import utc_day
-from cellweave.operators.lines import parse_fact_lines
 from cellweave.parallel import concurrently
 from cellweave.sources.folders import child
 from cellweave.sources.stored import StoredTable
 from cellweave.sources.tables import SCHEMAS
+from cellweave.streaming.facts import FactLoader
 from cellweave.streaming.runner import FileFeed
 
 
@@ -25,32 +24,9 @@ def ingest_fact_files(
 
     A file is loaded once, however often the job runs. Returns the lines of both stores.
     """
-    facts = StoredTable(
-        spark,
-        child(output_dir, "gprs_data"),
-        f"line_text string, {SCHEMAS['gprs_data']}, utc_day date",
-        partition_by=["utc_day"],
-        sort_by=[*CELL, "ts", "identificator"],
-    )
-    quarantine = StoredTable(
-        spark,
-        child(output_dir, "gprs_quarantine"),
-        "line_text string, status string, file_path string",
-    )
-
-    def land(batch: DataFrame, delivery: str) -> None:
-        lines = parse_fact_lines(batch).withColumn("utc_day", utc_day())
-        concurrently(
-            spark,
-            lambda: facts.append(lines.where(_is_ok()), delivery),
-            lambda: quarantine.append(lines.where(~_is_ok()), delivery),
-        )
-
-    feed = FileFeed(spark, data_dir, files_per_batch, interval_s)
-    feed.run("fact_files", output_dir, "line_text string", land, file_format="text")
-    loaded = facts.read().withColumn("status", F.lit("ok"))
-    both = quarantine.read().unionByName(loaded, allowMissingColumns=True)
-    return both.drop("file_path", "utc_day")
+    loader = FactLoader.at(spark, output_dir)
+    loader.load(FileFeed(spark, data_dir, files_per_batch, interval_s))
+    return loader.lines()
 
 
 def ingest_connections(
