@@ -181,8 +181,18 @@ def flag_anomalies(
 
     A score beyond them is a 'drop' or a 'surge'. Without calibration scores all are 'normal'.
     """
+    return with_flag(scores, *score_limits(calibration, low, high))
+
+
+def score_limits(calibration: DataFrame, low: float, high: float) -> list[Column]:
+    """Two exact quantiles of the scores as the constants ``low_limit`` and ``high_limit``."""
     limits = exact_quantiles(calibration, "mad_score", [low, high])
-    low_limit, high_limit = (F.lit(limit).cast("double") for limit in limits)
+    named = zip(("low_limit", "high_limit"), limits, strict=True)
+    return [F.lit(limit).cast("double").alias(name) for name, limit in named]
+
+
+def with_flag(scores: DataFrame, low_limit: Column, high_limit: Column) -> DataFrame:
+    """:func:`flag_anomalies` with limits that are already known."""
     flag = (
         F.when(F.col("mad_score") - high_limit > LIMIT_TOLERANCE, "surge")
         .when(low_limit - F.col("mad_score") > LIMIT_TOLERANCE, "drop")

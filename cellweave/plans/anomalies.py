@@ -1,5 +1,9 @@
-"""Seasonal anomaly scores of hourly station load."""
+"""Seasonal anomaly scores of hourly station load.
 
+The input holds raw ``station_hours`` or, failing that, the history that the delivery jobs keep.
+"""
+
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +13,71 @@ from cellweave.functions.clock import WEEK
 from cellweave.functions.geo import DEFAULT_PLANE, Plane
 from cellweave.operators import anomaly
 from cellweave.operators.anomaly import HISTORY_WEEKS, STATION_HOUR
+from cellweave.operators.load import hourly_load
 from cellweave.operators.records import time_slice
 from cellweave.parallel import concurrently
+from cellweave.plans.deliveries import HourlyHistory
 from cellweave.plans.periods import COMING_WEEK, REPORT_WEEK
-from cellweave.sources.files import write_parquet
+from cellweave.sources.files import write_parquet, write_tables
 from cellweave.sources.folders import child
 from cellweave.sources.scratch import materialize, new_folder
-from cellweave.sources.tables import read_table
+from cellweave.sources.stored import StoredTable
+from cellweave.sources.tables import has_table, read_table, read_tables
 
 YEAR = HISTORY_WEEKS * WEEK
 
 
+def station_anomaly_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    week: date = REPORT_WEEK,
+    low: float = 0.005,
+    high: float = 0.995,
+) -> DataFrame:
+    """Go from raw events and delivered counters to one stored history and a week's scores.
+
+    A counter wins over the load counted from events, and ``source`` tells which an hour has. Writes
+    ``hourly_load`` and ``station_history``, and by week ``station_baseline``, ``station_scores``,
+    ``insufficient_history``, ``score_thresholds`` and ``surges_and_drops``. A rerun replaces only
+    its own week.
+    """
+    output_dir = output_dir or new_folder(spark)
+    *raw, counters = read_tables(
+        spark, data_dir, "base_stations", "gprs_data", "station_uptime", "station_hours"
+    )
+    counted = write_parquet(hourly_load(*raw), child(output_dir, "hourly_load"))
+    stored = HourlyHistory.at(spark, output_dir)
+    delivered = counters.where(anomaly.has_reading()).withColumnRenamed("uniq_conn", "x")
+    stored.merge_values(delivered.unionByName(counted, allowMissingColumns=True))
+
+    def of_week(**tables: Callable[[], DataFrame]) -> list[DataFrame]:
+        named = {child(name, f"week={week}"): build for name, build in tables.items()}
+        return list(write_tables(spark, output_dir, **named).values())
+
+    def thresholds() -> DataFrame:
+        earlier = anomaly.station_scores(history, week - YEAR, week).select("mad_score")
+        return spark.range(1).select(*anomaly.score_limits(materialize(earlier), low, high))
+
+    history = stored.read()
+    baseline, limits = of_week(
+        station_baseline=lambda: anomaly.week_baseline(history, week), score_thresholds=thresholds
+    )
+    source = F.when(F.isnull("received_at"), "events").otherwise("counter").alias("source")
+    hours = time_slice(history, week, week + WEEK, "hour_start").select(*STATION_HOUR, source, "x")
+    scores = materialize(anomaly.score_against(hours, baseline))
+    scored = scores.where("status = 'ok'").drop("status")
+    flagged = anomaly.with_flag(scored, *(limits.select(name).scalar() for name in limits.columns))
+    unscored = scores.where("status != 'ok'").select(*hours.columns, "n_weeks")
+    of_week(
+        station_scores=lambda: scored,
+        insufficient_history=lambda: unscored,
+        surges_and_drops=lambda: flagged.where("flag != 'normal'"),
+    )
+    return scores.drop("status", "ratio")
+
+
 def station_anomaly_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, week: date = REPORT_WEEK
 ) -> DataFrame:
@@ -94,4 +152,8 @@ def anomaly_incidents(
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    if not has_table(spark, data_dir, "station_hours"):
+        history = HourlyHistory.at(spark, data_dir)
+        if StoredTable.exists(spark, history.readings.folder):
+            return history.read()
     return anomaly.readings(read_table(spark, data_dir, "station_hours"))

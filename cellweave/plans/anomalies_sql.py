@@ -1,6 +1,7 @@
 """The results of the anomaly jobs as DuckDB SQL."""
 
 from cellweave.plans.records_sql import READINGS, REPORT_START, fitted, km, least_reachable
+from cellweave.plans.warehouse_sql import HOURLY_STATION_LOAD_SQL
 
 IN_REPORT_WEEK = f"hour_start >= {REPORT_START} AND hour_start < {REPORT_START} + INTERVAL 7 DAY"
 
@@ -10,7 +11,8 @@ _HISTORIES = """
     FROM readings, range(1, 53) AS ages(age)
 """
 
-SCORES = f"""{READINGS},
+# Expects the table ``readings``.
+_SCORED = f"""
 baselines AS ({fitted(_HISTORIES, "station_id, hour_start")}),
 scores AS MATERIALIZED (
     SELECT station_id, hour_start, x, n_history AS n_weeks, (ln(1 + x) - m) / s AS mad_score,
@@ -18,6 +20,22 @@ scores AS MATERIALIZED (
     FROM readings JOIN baselines USING (station_id, hour_start) WHERE n_history >= 40
 )"""
 
+SCORES = f"{READINGS}, {_SCORED}"
+
+STATION_ANOMALY_RUN_SQL = f"""
+WITH counters AS (WITH {READINGS} SELECT station_id, hour_start, x FROM readings), readings AS (
+    SELECT *, 'counter' AS source FROM counters
+    UNION ALL
+    SELECT station_id, hour_start, x, 'events'
+    FROM ({HOURLY_STATION_LOAD_SQL}) ANTI JOIN counters USING (station_id, hour_start)
+), {_SCORED}
+SELECT station_id, hour_start, source, x, coalesce(n_history, 0) AS n_weeks,
+       mad_score, x_base, delta
+FROM readings LEFT JOIN baselines USING (station_id, hour_start)
+LEFT JOIN scores USING (station_id, hour_start, x)
+WHERE {IN_REPORT_WEEK}
+"""
+
 ANOMALY_SCORE_BACKFILL_SQL = f"WITH {SCORES} SELECT * FROM scores"
 
 STATION_ANOMALY_SCORES_SQL = f"""

@@ -5,25 +5,32 @@ interrupted is finished by offering it again.
 """
 
 from dataclasses import dataclass
+from datetime import date
 from typing import Self
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.functions.clock import utc_day
+from cellweave.functions.clock import DAY, epoch_micros, micros, utc_day
 from cellweave.operators.anomaly import STATION_HOUR, has_reading, keep_latest
 from cellweave.operators.calls import call_edges
+from cellweave.operators.load import hourly_load
 from cellweave.operators.records import is_call
 from cellweave.operators.skew import join_register
 from cellweave.parallel import concurrently
 from cellweave.sources.folders import child
+from cellweave.sources.scratch import snapshot
 from cellweave.sources.stored import StoredTable
-from cellweave.sources.tables import SCHEMAS, read_table
+from cellweave.sources.tables import SCHEMAS, read_table, read_tables
 
 
 @dataclass(frozen=True)
 class HourlyHistory:
-    """Exactly one reading per station and hour, with the rows that held none set aside."""
+    """Exactly one reading per station and hour, with the rows that held none set aside.
+
+    A load counted from raw events has no ``received_at``, so any delivered counter replaces it.
+    """
 
     readings: StoredTable
     without_reading: StoredTable
@@ -41,15 +48,18 @@ class HourlyHistory:
 
     def merge(self, station_hours: DataFrame, delivery: str) -> None:
         """Upsert a delivery of counters, rewriting only the months that it touches."""
-        values = station_hours.where(has_reading()).withColumns(
-            {"x": F.col("uniq_conn"), "month": F.trunc(utc_day("hour_start"), "month")}
-        )
+        values = _by_month(station_hours.where(has_reading()).withColumnRenamed("uniq_conn", "x"))
         concurrently(
             self.readings.spark,
             lambda: self.readings.merge(values, keep_latest, delivery, unique_by=STATION_HOUR),
             lambda: self.without_reading.append(station_hours.where(~has_reading()), delivery),
         )
 
+    def merge_values(self, values: DataFrame) -> None:
+        """Upsert hourly ``x``, with a ``received_at`` if delivered. A replay changes nothing."""
+        dated = values.unionByName(self.read().limit(0), allowMissingColumns=True)
+        self.readings.merge(_by_month(dated), keep_latest, uuid4().hex, unique_by=STATION_HOUR)
+
     def read(self) -> DataFrame:
         """The readings now in force."""
         return self.readings.read().drop("month")
@@ -57,7 +67,7 @@ class HourlyHistory:
 
 @dataclass(frozen=True)
 class StoredCallGraph:
-    """Call counters per caller and called number, and the ids of the records already counted."""
+    """Call counters per day, caller and called number, and the ids of the records counted."""
 
     edges: StoredTable
     counted: StoredTable
@@ -67,27 +77,34 @@ class StoredCallGraph:
         """The graph stored under ``folder``, which is empty at first."""
         edges = (
             "src bigint, dst bigint, n_calls bigint, total_s bigint, "
-            "first_ts timestamp, last_ts timestamp"
+            "first_ts timestamp, last_ts timestamp, utc_day date"
         )
         ids = "conn_id bigint, utc_day date"
         return cls(
-            StoredTable(spark, child(folder, "call_edges"), edges),
+            StoredTable(spark, child(folder, "call_edges"), edges, ["utc_day"]),
             StoredTable(spark, child(folder, "counted_calls"), ids, ["utc_day"]),
         )
 
     def merge(self, connections: DataFrame, delivery: str) -> None:
         """Add a delivery's calls, leaving out copies of those that any other has brought.
 
-        A copy has the time of its original, so only the ids of the same days are looked at.
+        A copy has the time of its original, so only the delivery's days are read or rewritten.
         """
         calls = connections.where(is_call())
         claimed = self.counted.append_new(calls.select("conn_id", utc_day()), ["conn_id"], delivery)
-        fresh = call_edges(join_register(calls, claimed.select("conn_id"), ["conn_id"]))
-        self.edges.merge(fresh, _summed_edges, delivery)
+        fresh = call_edges(join_register(calls, claimed.select("conn_id"), ["conn_id"]), utc_day())
+        counters = snapshot(fresh)
+        self.edges.merge(counters.rows, lambda rows: _summed_edges(rows, "utc_day"), delivery)
+        counters.discard()
 
-    def read(self) -> DataFrame:
-        """The edges with their current counters."""
-        return self.edges.read()
+    def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The edges with their counters over the UTC days from ``start`` up to ``end``."""
+        days = self.edges.read()
+        if start is not None:
+            days = days.where(F.col("utc_day") >= _whole_day(start))
+        if end is not None:
+            days = days.where(F.col("utc_day") < _whole_day(end))
+        return _summed_edges(days)
 
 
 def merge_station_hours(
@@ -99,6 +116,14 @@ def merge_station_hours(
     return history.read()
 
 
+def merge_hourly_load(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Count the events under ``data_dir`` by station and hour, and merge that into the history."""
+    history = HourlyHistory.at(spark, output_dir)
+    tables = read_tables(spark, data_dir, "base_stations", "gprs_data", "station_uptime")
+    history.merge_values(hourly_load(*tables))
+    return history.read()
+
+
 def merge_call_records(
     spark: SparkSession, data_dir: str, output_dir: str, *, delivery: str
 ) -> DataFrame:
@@ -108,8 +133,19 @@ def merge_call_records(
     return graph.read()
 
 
-def _summed_edges(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("src", "dst").agg(
+def _by_month(values: DataFrame) -> DataFrame:
+    return values.withColumn("month", F.trunc(utc_day("hour_start"), "month"))
+
+
+def _whole_day(moment: date) -> Column:
+    days, rest = divmod(epoch_micros(moment), micros(DAY))
+    if rest:
+        raise ValueError(f"counters are stored by UTC day and cannot be cut at {moment}")
+    return F.date_from_unix_date(F.lit(days))
+
+
+def _summed_edges(edges: DataFrame, *periods: str) -> DataFrame:
+    return edges.groupBy(*periods, "src", "dst").agg(
         F.sum("n_calls").alias("n_calls"),
         F.sum("total_s").alias("total_s"),
         F.min("first_ts").alias("first_ts"),

@@ -1,12 +1,13 @@
 """Tables that follow the network as it runs: station load, anomaly scores and last positions."""
 
 from datetime import date
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.functions.cells import CELL
-from cellweave.functions.clock import hour_start, utc_day
+from cellweave.functions.clock import WEEK, bin_number, epoch_micros, hour_start, utc_day
 from cellweave.operators.anomaly import STATION_HOUR, keep_latest, readings, score_against
 from cellweave.operators.load import station_ids
 from cellweave.operators.records import sightings
@@ -14,7 +15,7 @@ from cellweave.operators.traces import keep_last_position
 from cellweave.plans.anomalies import seasonal_baseline
 from cellweave.plans.periods import REPORT_WEEK
 from cellweave.sources.folders import child
-from cellweave.sources.scratch import snapshot
+from cellweave.sources.scratch import materialize
 from cellweave.sources.stored import StoredTable
 from cellweave.sources.tables import SCHEMAS, read_table
 from cellweave.streaming.runner import FileFeed
@@ -53,13 +54,12 @@ def follow_station_load(
         visits = batch.groupBy(*CELL, hour_start(), utc_day(), "identificator").agg(
             F.count("*").alias("n_gprs")
         )
-        events = snapshot(visits.join(stations, list(CELL)).drop(*CELL))
-        newcomers = counted.append_new(events.rows, [*STATION_HOUR, "identificator"], delivery)
-        increments = events.rows.unionByName(
+        events = materialize(visits.join(stations, list(CELL)).drop(*CELL))
+        newcomers = counted.append_new(events, [*STATION_HOUR, "identificator"], delivery)
+        increments = events.unionByName(
             newcomers.withColumn("uniq_ident", F.lit(1)), allowMissingColumns=True
         )
         hourly.merge(increments, summed, delivery)
-        events.discard()
 
     feed = FileFeed(spark, data_dir, files_per_batch, interval_s)
     feed.run("station_load", output_dir, SCHEMAS["gprs_data"], update)
@@ -76,11 +76,17 @@ def follow_anomaly_scores(
     files_per_batch: int | None = None,
     interval_s: int | None = None,
 ) -> DataFrame:
-    """Score each hourly counter of ``week`` on arrival, and again when a correction comes.
+    """Score each hourly counter on arrival, and again when a correction comes.
 
-    The week's baseline is first fitted to the archive in ``tables_dir`` and stored.
+    Baselines are fitted to the archive in ``tables_dir`` and stored: that of ``week`` at the start,
+    and that of any other week when its first counter arrives.
     """
-    baseline = seasonal_baseline(spark, tables_dir, output_dir, week=week)
+
+    @cache
+    def baseline(weeks_later: int) -> DataFrame:
+        return seasonal_baseline(spark, tables_dir, output_dir, week=week + weeks_later * WEEK)
+
+    first_baseline = baseline(0)
     scores = StoredTable(
         spark,
         child(output_dir, "live_scores"),
@@ -90,7 +96,11 @@ def follow_anomaly_scores(
     )
 
     def update(batch: DataFrame, delivery: str) -> None:
-        scored = score_against(readings(batch), baseline).where(F.col("status") == "ok")
+        counters = materialize(readings(batch))
+        since_start = F.timestamp_micros(F.unix_micros("hour_start") - epoch_micros(week))
+        weeks = counters.agg(F.collect_set(bin_number(since_start, WEEK))).first()[0]
+        baselines = reduce(DataFrame.union, map(baseline, set(weeks) - {0}), first_baseline)
+        scored = score_against(counters, baselines).where(F.col("status") == "ok")
         scores.merge(scored.withColumn("utc_day", utc_day("hour_start")), keep_latest, delivery)
 
     feed = FileFeed(spark, data_dir, files_per_batch, interval_s)
@@ -106,18 +116,28 @@ def follow_last_positions(
     files_per_batch: int | None = None,
     interval_s: int | None = None,
 ) -> DataFrame:
-    """Keep every subscriber's last known cell current from positions that arrive out of order."""
-    table = StoredTable(
-        spark,
-        child(output_dir, "last_positions"),
-        "imsi bigint, first_ts timestamp, last_ts timestamp, "
-        "code bigint, lac bigint, cellid bigint",
-    )
+    """Keep every subscriber's last known cell current from positions that arrive out of order.
+
+    A batch writes a delta for its own subscribers only, which :func:`last_positions` merges in.
+    """
+    table = _last_position_table(spark, output_dir)
 
     def update(batch: DataFrame, delivery: str) -> None:
         seen = sightings(batch).withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")})
-        table.merge(seen, keep_last_position, delivery)
+        table.append(keep_last_position(seen), delivery)
 
     feed = FileFeed(spark, data_dir, files_per_batch, interval_s)
     feed.run("last_positions", output_dir, SCHEMAS["positions"], update)
     return table.read()
+
+
+def last_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read each subscriber's last known cell from the output of ``follow_last_positions``."""
+    return _last_position_table(spark, data_dir).read()
+
+
+def _last_position_table(spark: SparkSession, folder: str) -> StoredTable:
+    schema = (
+        "imsi bigint, first_ts timestamp, last_ts timestamp, code bigint, lac bigint, cellid bigint"
+    )
+    return StoredTable(spark, child(folder, "last_positions"), schema, fold=keep_last_position)
