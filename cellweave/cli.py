@@ -1,7 +1,7 @@
 """The command line: ``python -m cellweave JOB --master URL --input DIR --output DIR``.
 
 Every public function of the job modules is a command. Its ``data_dir`` is ``--input``, its
-``output_dir`` is ``--output``, and its keyword-only parameters are options.
+``output_dir`` is ``--output``, and its keyword-only parameters and its period are options.
 """
 
 import argparse
@@ -9,6 +9,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from types import ModuleType
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from cellweave.functions.geo import Plane
 from cellweave.plans import (
     anomalies,
     call_graph,
+    circles,
     data_use,
     deliveries,
     encounters,
@@ -27,6 +29,7 @@ from cellweave.plans import (
     origins,
     reviews,
     warehouse,
+    windows,
 )
 from cellweave.session import build_session
 from cellweave.sources.files import write_parquet
@@ -41,6 +44,7 @@ JOB_MODULES = (
     deliveries,
     anomalies,
     call_graph,
+    circles,
     data_use,
     mobility,
     encounters,
@@ -48,27 +52,30 @@ JOB_MODULES = (
     maps,
     models,
     reviews,
+    windows,
     ingest,
     monitors,
 )
 TIME_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """All commands by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+def parse_arguments(
+    argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> argparse.Namespace:
     """Read the command line, or ``argv`` in its place."""
-    parser = argparse.ArgumentParser(prog="cellweave", description="Mobile-network analytics.")
+    parser = argparse.ArgumentParser(prog="cellweave", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job).replace("``", "").replace("%", "%%")
         _add_options(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
     return parser.parse_args(argv)
@@ -80,18 +87,18 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     A job that writes no tables of its own has its result stored as ``<output>/<job>``. Without
     ``--output`` the first rows are printed.
     """
-    job = jobs()[arguments.job]
-    parameters = list(inspect.signature(job).parameters)[1:]
-    result = job(spark, **{name: getattr(arguments, name) for name in parameters})
+    parameters = [*inspect.signature(arguments.function).parameters, "start", "end"]
+    given = {name: value for name, value in vars(arguments).items() if name in parameters}
+    result = arguments.function(spark, **given)
     if arguments.output_dir is None:
         result.show(arguments.rows, truncate=False)
     elif "output_dir" not in parameters:
         write_parquet(result, child(arguments.output_dir, arguments.job))
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Start a session, run one job and stop."""
-    arguments = parse_arguments(argv)
+    arguments = parse_arguments(argv, modules)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cellweave").setLevel(logging.INFO)
     spark = build_session(f"cellweave-{arguments.job}", arguments.master, dict(arguments.conf))
@@ -104,6 +111,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     parameters = inspect.signature(job).parameters
     required = {name for name, each in parameters.items() if each.default is each.empty}
+    command.set_defaults(function=job)
     add = command.add_argument
     add("--master", help="cluster address; else SPARK_MASTER, spark-submit's, or local")
     if "data_dir" in parameters:
@@ -111,6 +119,10 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     add("--output", dest="output_dir", required="output_dir" in required, help="where to write")
     add("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
     add("--rows", type=int, default=40, help="rows to print when there is no --output")
+    if "period" in parameters:
+        bound = {"type": datetime.fromisoformat, "default": argparse.SUPPRESS}
+        add("--start", **bound, metavar="ISO_TIME", help="leave out earlier records")
+        add("--end", **bound, metavar="ISO_TIME", help="leave out records from then on")
     for name, parameter in parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
             parse, form = _reader_for(parameter.annotation)

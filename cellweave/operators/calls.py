@@ -9,8 +9,10 @@ from cellweave.operators.graph.components import edge_components
 from cellweave.operators.graph.ego import ego_links
 from cellweave.operators.graph.model import Graph, edge_ends, ordered_ends
 from cellweave.operators.graph.pagerank import pagerank
+from cellweave.operators.graph.triangles import triangle_counts
 from cellweave.operators.records import is_call, night_cells, once, usable_sum
 from cellweave.operators.sets import shared_items
+from cellweave.parallel import concurrently
 from cellweave.sources.scratch import materialize
 
 
@@ -105,6 +107,25 @@ def daily_hubs(connections: DataFrame) -> DataFrame:
     return pagerank(Graph(seconds, edges), by=["utc_day"]).join(seconds, vertex)
 
 
+def vertex_report(edges: DataFrame) -> DataFrame:
+    """Degrees, calls, PageRank, component and triangles in a stored ``src, dst, n_calls``."""
+    sides = both_sides(id=("src", "dst"), is_out=(F.lit(True), F.lit(False)))
+    ends = edges.select(sides, "n_calls")
+    counts = ends.groupBy("id").agg(
+        F.count_if("is_out").alias("out_degree"),
+        F.count_if(~F.col("is_out")).alias("in_degree"),
+        F.sum("n_calls").alias("n_calls"),
+    )
+    graph = Graph(materialize(counts), edges, is_simple=True)
+    ranks, components, triangles = concurrently(
+        edges.sparkSession,
+        lambda: pagerank(graph),
+        lambda: edge_components(edges).drop("n_members"),
+        lambda: triangle_counts(graph).drop("degree"),
+    )
+    return graph.vertices.join(ranks, "id").join(components, "id").join(triangles, "id")
+
+
 def mass_dialers(
     connections: DataFrame, min_peers: int = 100, max_reciprocity: float = 0.05, zone: str = "UTC"
 ) -> DataFrame:

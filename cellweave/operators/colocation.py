@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cellweave.functions.cells import CELL
 from cellweave.functions.clock import HOUR, bin_start, utc_day
 from cellweave.functions.geo import DEFAULT_PLANE, Plane
-from cellweave.operators.calls import call_pairs, contacts
+from cellweave.operators.calls import call_pairs, contacts, mutual_calls
 from cellweave.operators.graph.model import ordered_ends
 from cellweave.operators.ranking import top_per_group
 from cellweave.operators.records import for_seeds, is_session, sightings
@@ -107,6 +107,13 @@ def recurring(
     )
 
 
+def contact_ties(connections: DataFrame, positions: DataFrame, min_seconds: int = 60) -> DataFrame:
+    """``a, b, kind``: mutual calls of ``min_seconds`` ('call') and recurring meetings ('place')."""
+    talked = mutual_calls(connections).where(F.col("total_s") >= min_seconds)
+    met = recurring(colocations(positions)).selectExpr("a", "b", "'place'")
+    return talked.selectExpr("a", "b", "'call' AS kind").union(met)
+
+
 def with_in_touch(pairs: DataFrame, connections: DataFrame) -> DataFrame:
     """Add ``in_touch``: whether either of ``a < b`` ever called the other."""
     linked = contacts(connections).links().select("a", "b", F.lit(True).alias("in_touch"))

@@ -1,7 +1,8 @@
 """Where connections were made, and what stands out about those places.
 
 A connection's *origin* is the cell of its subscriber's latest fix, if that is at most ``ttl`` old.
-A connection without one is of unknown origin, and is never reported as unusual.
+A connection without one is of unknown origin, and is never reported as unusual. Where there is a
+``start``, earlier positions serve only to place connections, and are not counted into any crowd.
 """
 
 from datetime import date, timedelta
@@ -27,7 +28,6 @@ from cellweave.operators.anomaly import SCORE_TOLERANCE, rolling_scores
 from cellweave.operators.asof import DEFAULT_TTL, asof_join, bracket_join, nearest_join
 from cellweave.operators.calls import call_graph
 from cellweave.operators.graph.triangles import neighbourhood_shapes
-from cellweave.operators.ranking import top_per_group
 from cellweave.operators.records import (
     for_seeds,
     is_call,
@@ -51,17 +51,22 @@ def located(
     return matched.select(*events.columns, *cell_fields("before"))
 
 
+def origin_cells(
+    connections: DataFrame, positions: DataFrame, ttl: timedelta = DEFAULT_TTL
+) -> DataFrame:
+    """Every connection with the time and cell of its origin, or with nulls."""
+    events = connections.select("conn_id", "imsi", "ts", "conn_type", "peer", "apn")
+    matched = asof_join(events, sightings(positions), ttl=ttl)
+    origin = F.col("before.ts").alias("fix_ts"), *cell_fields("before")
+    return matched.select(*events.columns, *origin)
+
+
 def connection_origins(
     connections: DataFrame, positions: DataFrame, stations: DataFrame, ttl: timedelta = DEFAULT_TTL
 ) -> DataFrame:
-    """Every connection with the time, cell and coordinates of its origin, or with nulls."""
-    events = connections.select("conn_id", "imsi", "ts", "conn_type", "peer", "apn")
-    return (
-        asof_join(events, sightings(positions), ttl=ttl)
-        .select(*events.columns, F.col("before.ts").alias("fix_ts"), *cell_fields("before"))
-        .join(stations, list(CELL), "left")
-        .select(*events.columns, "fix_ts", *CELL, "lat", "lon")
-    )
+    """:func:`origin_cells` with the coordinates of the cells that the register has."""
+    placed = origin_cells(connections, positions, ttl)
+    return placed.join(stations, list(CELL), "left").select(*placed.columns, "lat", "lon")
 
 
 def nearest_positions(
@@ -141,6 +146,7 @@ def joint_spikes(
     min_score: float = 3.0,
     min_days: int = 7,
     ttl: timedelta = DEFAULT_TTL,
+    start: date | None = None,
 ) -> DataFrame:
     """The hours in which a cell's subscribers and connections both score ``min_score`` or more.
 
@@ -149,7 +155,7 @@ def joint_spikes(
     key = [*CELL, "hour_start"]
     made = located(connections, positions, ttl=ttl).groupBy(*CELL, hour_start()).count()
     hours = (
-        _crowds(positions, hour_start())
+        _crowds(positions, start, hour_start())
         .join(made.withColumnRenamed("count", "n_connections"), key, "left")
         .fillna(0, ["n_connections"])
     )
@@ -171,17 +177,39 @@ def joint_spikes(
 
 
 def data_heavy_cells(
-    connections: DataFrame, positions: DataFrame, n: int = 15, ttl: timedelta = DEFAULT_TTL
+    connections: DataFrame,
+    positions: DataFrame,
+    min_score: float = 3.0,
+    min_sessions: int = 10,
+    min_users: int = 3,
+    min_days: int = 7,
+    ttl: timedelta = DEFAULT_TTL,
+    start: date | None = None,
 ) -> DataFrame:
-    """Each day's ``n`` cells with the most data connections per subscriber seen there."""
+    """The days on which a cell's data connections per subscriber jump above its own earlier days.
+
+    A crowd raises both counts and so does not score, and neither does one busy modem: the day needs
+    ``min_sessions`` from ``min_users``. Whoever connects from a cell counts as present in it.
+    """
     opened = located(connections.where(F.col("conn_type") == "GPRS"), positions, ttl=ttl)
     days = (
-        opened.groupBy(utc_day(), *CELL)
-        .agg(F.count("*").alias("n_sessions"))
-        .join(_crowds(positions, utc_day()), ["utc_day", *CELL])
+        opened.unionByName(sightings(time_slice(positions, start, None)), allowMissingColumns=True)
+        .groupBy(utc_day(), *CELL, "imsi")
+        .agg(F.count("conn_id").alias("n"))
+        .groupBy("utc_day", *CELL)
+        .agg(
+            F.sum("n").alias("n_sessions"),
+            F.count_if(F.col("n") > 0).alias("n_users"),
+            F.count("*").alias("n_subscribers"),
+        )
         .withColumn("per_subscriber", F.col("n_sessions") / F.col("n_subscribers"))
     )
-    return top_per_group(days, ["utc_day"], [F.desc("per_subscriber"), *CELL], n)
+    return (
+        rolling_scores(days, "per_subscriber", CELL, F.unix_date("utc_day"), min_days)
+        .where(F.col("mad_score") >= min_score - SCORE_TOLERANCE)
+        .where((F.col("n_sessions") >= min_sessions) & (F.col("n_users") >= min_users))
+        .select(*days.columns, F.col("x_base").alias("usual_per_subscriber"), "mad_score")
+    )
 
 
 def away_sessions(
@@ -206,7 +234,7 @@ def foreign_bursts(
     """
     sessions = connections.where(is_session())
     known_apns = time_slice(sessions, None, split).select("imsi", "apn").distinct()
-    known_areas = time_slice(sightings(positions), None, split).select("imsi", *AREA).distinct()
+    known_areas = sightings(time_slice(positions, None, split)).select("imsi", *AREA).distinct()
     later = time_slice(sessions, split, None).select("conn_id", "imsi", "ts", "apn").distinct()
     unfamiliar = materialize(lookup(later, known_apns, ["imsi", "apn"], "left_anti"))
     recent = time_slice(positions, as_datetime(split) - ttl, None)
@@ -263,16 +291,18 @@ def simbox_sites(
     min_degree: int = 10,
     min_subscribers: int = 20,
     ttl: timedelta = DEFAULT_TTL,
+    start: date | None = None,
 ) -> DataFrame:
     """The cells with many subscribers from which star-shaped callers make their calls."""
     shapes = neighbourhood_shapes(call_graph(connections), min_degree)
     stars = materialize(shapes.where(F.col("shape") == "star").select(F.col("id").alias("imsi")))
     star_calls = for_seeds(connections.where(is_call()), stars)
+    crowded = _crowds(positions, start).where(F.col("n_subscribers") >= min_subscribers)
     return (
         located(star_calls, for_seeds(sightings(positions), stars), ttl=ttl)
         .groupBy(*CELL)
         .agg(F.count_distinct("imsi").alias("n_stars"), F.count("*").alias("n_star_calls"))
-        .join(_crowds(positions).where(F.col("n_subscribers") >= min_subscribers), list(CELL))
+        .join(crowded, list(CELL))
     )
 
 
@@ -282,9 +312,10 @@ def single_site_callers(
     min_calls: int = 5,
     min_subscribers: int = 20,
     ttl: timedelta = DEFAULT_TTL,
+    start: date | None = None,
 ) -> DataFrame:
     """The days on which all of a subscriber's located calls came from one crowded cell."""
-    crowded = _crowds(positions, utc_day()).where(F.col("n_subscribers") >= min_subscribers)
+    crowded = _crowds(positions, start, utc_day()).where(F.col("n_subscribers") >= min_subscribers)
     days = (
         located(connections.where(is_call()), positions, ttl=ttl)
         .groupBy("imsi", utc_day())
@@ -300,6 +331,6 @@ def single_site_callers(
     )
 
 
-def _crowds(positions: DataFrame, *periods: Column) -> DataFrame:
-    seen = sightings(positions).groupBy(*CELL, *periods)
+def _crowds(positions: DataFrame, start: date | None, *periods: Column) -> DataFrame:
+    seen = sightings(time_slice(positions, start, None)).groupBy(*CELL, *periods)
     return seen.agg(F.count_distinct("imsi").alias("n_subscribers"))

@@ -1,6 +1,11 @@
-"""Jobs on the graph of who calls whom."""
+"""Jobs on the graph of who calls whom.
+
+A job that needs no more than the edges also runs on the counters that ``merge_call_records``
+stores, if the input has no raw connections. Its period must then be whole days.
+"""
 
 from dataclasses import replace
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,21 +14,29 @@ from cellweave.operators import calls, sets
 from cellweave.operators.graph import components, cores, cycles, ego, pagerank, paths, triangles
 from cellweave.operators.graph.model import Graph, with_end_values
 from cellweave.parallel import concurrently
+from cellweave.plans.deliveries import StoredCallGraph
+from cellweave.plans.periods import Period, read_period
 from cellweave.sources.files import write_parquet, write_tables
 from cellweave.sources.folders import child
 from cellweave.sources.scratch import materialize, new_folder
-from cellweave.sources.tables import read_table, read_tables
+from cellweave.sources.stored import StoredTable
+from cellweave.sources.tables import has_table, read_table, read_tables
 
 
 def call_paths_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_hops: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    max_hops: int = 5,
+    **period: Unpack[Period],
 ) -> DataFrame:
     """Report every number's degrees, mutual calls and hops to each landmark.
 
     Writes ``paths_report``, ``mutual_pairs``, and the ``shortest_paths`` of at most ``max_hops``
     from each source to each landmark.
     """
-    graph = _graph(spark, data_dir)
+    graph = _graph(spark, data_dir, period)
     sources = _anchors(spark, data_dir, "source")
     hops = paths.hops_to_landmarks(graph, _anchors(spark, data_dir, "landmark"))
     counts = ["in_degree", "out_degree", "n_mutual"]
@@ -45,7 +58,7 @@ def call_paths_report(
 
 
 def call_communities_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **period: Unpack[Period]
 ) -> DataFrame:
     """Report every number's PageRank, weak and strong component, community and triangles.
 
@@ -53,7 +66,7 @@ def call_communities_report(
     merge two circles. Writes ``communities_report`` and each grouping's members in id order.
     """
     output_dir = output_dir or new_folder(spark)
-    graph = _graph(spark, data_dir)
+    graph = _graph(spark, data_dir, period)
     graph = replace(graph, vertices=materialize(graph.vertices))
 
     def circles() -> DataFrame:
@@ -84,13 +97,18 @@ def call_communities_report(
 
 
 def call_structure_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_length: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    max_length: int = 6,
+    **period: Unpack[Period],
 ) -> DataFrame:
     """Report every number's core level and the call cycles through it.
 
     Writes ``core_numbers`` and ``cycles``.
     """
-    graph = _graph(spark, data_dir)
+    graph = _graph(spark, data_dir, period)
     written = write_tables(
         spark,
         output_dir or new_folder(spark),
@@ -101,37 +119,59 @@ def call_structure_report(
     return written["core_numbers"].join(membership, "id", "left").fillna(0, ["n_cycles"])
 
 
-def call_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_graph_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **period: Unpack[Period]
+) -> DataFrame:
+    """Report degrees, calls, PageRank, component and triangles from the stored daily counters.
+
+    ``data_dir`` is the output of ``merge_call_records``. No raw record is read, and no counter
+    outside the period. Writes ``graph_report``.
+    """
+
+    def report() -> DataFrame:
+        counters = StoredCallGraph.at(spark, data_dir).read(**period)
+        return calls.vertex_report(materialize(counters.select("src", "dst", "n_calls")))
+
+    return write_tables(spark, output_dir or new_folder(spark), graph_report=report)["graph_report"]
+
+
+def call_edges(spark: SparkSession, data_dir: str, **period: Unpack[Period]) -> DataFrame:
     """Fold calls and text messages into the directed, weighted call graph."""
-    return calls.call_edges(_connections(spark, data_dir)).drop("first_ts", "last_ts")
+    return calls.call_edges(_connections(spark, data_dir, period)).drop("first_ts", "last_ts")
 
 
-def mutual_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def mutual_pairs(spark: SparkSession, data_dir: str, **period: Unpack[Period]) -> DataFrame:
     """List the pairs of numbers that called each other, each pair once."""
-    return calls.mutual_calls(_connections(spark, data_dir)).drop("total_s")
+    return calls.mutual_calls(_connections(spark, data_dir, period)).drop("total_s")
 
 
-def call_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_reciprocity(spark: SparkSession, data_dir: str, **period: Unpack[Period]) -> DataFrame:
     """Give the share of each number's contacts that call back, which is low for platforms."""
-    return calls.contacts(_connections(spark, data_dir)).reciprocity()
+    return _contacts(spark, data_dir, period).reciprocity()
 
 
-def call_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_degree_distribution(
+    spark: SparkSession, data_dir: str, **period: Unpack[Period]
+) -> DataFrame:
     """Count numbers by degree, which shows how heavy the hubs are before costlier jobs run."""
-    return _graph(spark, data_dir).degree_distribution()
+    return _graph(spark, data_dir, period).degree_distribution()
 
 
-def shortest_call_chains(spark: SparkSession, data_dir: str, *, max_hops: int = 5) -> DataFrame:
+def shortest_call_chains(
+    spark: SparkSession, data_dir: str, *, max_hops: int = 5, **period: Unpack[Period]
+) -> DataFrame:
     """List every shortest chain of calls from each source number to each landmark."""
-    graph = _graph(spark, data_dir)
+    graph = _graph(spark, data_dir, period)
     hops = paths.hops_to_landmarks(graph, _anchors(spark, data_dir, "landmark"), max_hops)
     found = paths.shortest_paths(graph, _anchors(spark, data_dir, "source"), hops, max_hops)
     return found.select("src", "dst", "hops", paths.chain())
 
 
-def watchlist_fraud_chains(spark: SparkSession, data_dir: str, *, max_hops: int = 5) -> DataFrame:
-    """List the shortest chains of calls from the watchlist to any other line once judged fraud."""
-    graph = _graph(spark, data_dir)
+def watchlist_fraud_chains(
+    spark: SparkSession, data_dir: str, *, max_hops: int = 5, **period: Unpack[Period]
+) -> DataFrame:
+    """List each watched number's shortest chains of calls to any unwatched line judged fraud."""
+    graph = _graph(spark, data_dir, period)
     watchlist, verdicts = read_tables(spark, data_dir, "watchlist", "fraud_verdicts")
     roles = (
         watchlist.select("imsi", F.lit(True).alias("is_watched"))
@@ -140,85 +180,105 @@ def watchlist_fraud_chains(spark: SparkSession, data_dir: str, *, max_hops: int
         .agg(F.bool_or("is_watched").alias("is_watched"))
     )
     marked = Graph(graph.vertices.join(roles, "id", "left"), graph.edges, is_simple=True)
-    found = paths.bfs(marked, "is_watched", "NOT is_watched", max_hops)
+    found = paths.nearest_goals(marked, "is_watched", "NOT is_watched", max_hops)
     return found.select("src", "dst", "hops", paths.chain())
 
 
-def call_cycles(spark: SparkSession, data_dir: str, *, max_length: int = 6) -> DataFrame:
+def call_cycles(
+    spark: SparkSession, data_dir: str, *, max_length: int = 6, **period: Unpack[Period]
+) -> DataFrame:
     """List closed rings of calls, such as forwarding loops, each from its least number."""
-    found = cycles.find_cycles(_graph(spark, data_dir), max_length)
+    found = cycles.find_cycles(_graph(spark, data_dir, period), max_length)
     return found.select("id", paths.chain(), F.size("path").alias("n_edges"))
 
 
-def community_members(spark: SparkSession, data_dir: str, *, iterations: int = 5) -> DataFrame:
+def community_members(
+    spark: SparkSession, data_dir: str, *, iterations: int = 5, **period: Unpack[Period]
+) -> DataFrame:
     """Find rough communities of two-way ties by label propagation, with their members."""
-    graph = _graph(spark, data_dir)
+    graph = _graph(spark, data_dir, period)
     mutual = Graph(graph.vertices, graph.mutual_pairs().toDF("src", "dst"))
     labels = components.label_propagation(mutual, iterations)
     return components.members(labels.withColumnRenamed("label", "community"), "community")
 
 
-def personalized_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+def personalized_pagerank(
+    spark: SparkSession, data_dir: str, **period: Unpack[Period]
+) -> DataFrame:
     """Rank the community of interest around each source number."""
     sources = _anchors(spark, data_dir, "source")
-    scores = pagerank.personalized_pagerank(_graph(spark, data_dir), sources)
+    scores = pagerank.personalized_pagerank(_graph(spark, data_dir, period), sources)
     return scores.withColumnRenamed("seed", "src")
 
 
-def daily_call_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_call_pagerank(spark: SparkSession, data_dir: str, **period: Unpack[Period]) -> DataFrame:
     """Find each day's hubs by PageRank, beside the plain seconds that they talked."""
-    return calls.daily_hubs(_connections(spark, data_dir))
+    return calls.daily_hubs(_connections(spark, data_dir, period))
 
 
 def ego_edges(
-    spark: SparkSession, data_dir: str, *, hops: int = 2, min_seconds: int = 60
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    hops: int = 2,
+    min_seconds: int = 60,
+    **period: Unpack[Period],
 ) -> DataFrame:
     """Cut out each watched subscriber's circle of mutual ties that are not just short calls."""
-    connections, watchlist = read_tables(spark, data_dir, "connections", "watchlist")
-    return calls.ego_ties(connections, watchlist, hops, min_seconds)
+    watchlist = read_table(spark, data_dir, "watchlist")
+    return calls.ego_ties(_connections(spark, data_dir, period), watchlist, hops, min_seconds)
 
 
-def ego_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
+def ego_motifs(spark: SparkSession, data_dir: str, **period: Unpack[Period]) -> DataFrame:
     """Count call-backs, star leaves and rings around each watched subscriber."""
-    connections, watchlist = read_tables(spark, data_dir, "connections", "watchlist")
-    return ego.ego_motifs(calls.contacts(connections), watchlist.select(F.col("imsi").alias("id")))
+    egos = read_table(spark, data_dir, "watchlist").select(F.col("imsi").alias("id"))
+    return ego.ego_motifs(_contacts(spark, data_dir, period), egos)
 
 
-def component_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+def component_tail(spark: SparkSession, data_dir: str, **period: Unpack[Period]) -> DataFrame:
     """Find the islands of the call graph: every connected group outside the largest."""
-    return components.component_tail(_graph(spark, data_dir).edges)
+    return components.component_tail(_graph(spark, data_dir, period).edges)
 
 
-def star_or_clique(spark: SparkSession, data_dir: str, *, min_degree: int = 10) -> DataFrame:
+def star_or_clique(
+    spark: SparkSession, data_dir: str, *, min_degree: int = 10, **period: Unpack[Period]
+) -> DataFrame:
     """Tell circles of people from dialers and SIM boxes by degree, triangles and clustering."""
-    return triangles.neighbourhood_shapes(calls.contacts(_connections(spark, data_dir)), min_degree)
+    return triangles.neighbourhood_shapes(_contacts(spark, data_dir, period), min_degree)
 
 
-def approx_triangle_counts(spark: SparkSession, data_dir: str, *, partners: int = 16) -> DataFrame:
+def approx_triangle_counts(
+    spark: SparkSession, data_dir: str, *, partners: int = 16, **period: Unpack[Period]
+) -> DataFrame:
     """Estimate each number's triangles with work that is linear in the number of links."""
-    return triangles.estimate_triangles(calls.contacts(_connections(spark, data_dir)), partners)
+    return triangles.estimate_triangles(_contacts(spark, data_dir, period), partners)
 
 
-def stable_core(spark: SparkSession, data_dir: str) -> DataFrame:
+def stable_core(spark: SparkSession, data_dir: str, **period: Unpack[Period]) -> DataFrame:
     """Give core numbers over the ties that are mutual and recur from week to week."""
-    graph = calls.tie_graph(materialize(calls.lasting_ties(_connections(spark, data_dir))))
+    graph = calls.tie_graph(materialize(calls.lasting_ties(_connections(spark, data_dir, period))))
     n_ties = graph.degrees().withColumnRenamed("degree", "n_ties")
     return n_ties.join(cores.core_numbers(graph), "id")
 
 
-def shared_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_contacts(spark: SparkSession, data_dir: str, **period: Unpack[Period]) -> DataFrame:
     """For every two numbers in touch, list the peers and gateways that both use."""
-    connections = _connections(spark, data_dir)
+    connections = _connections(spark, data_dir, period)
     items = materialize(sets.contact_uses(connections).drop("ts").distinct())
     return sets.shared_items(calls.contacts(connections).links(), items)
 
 
 def households(
-    spark: SparkSession, data_dir: str, *, min_size: int = 3, zone: str = "UTC"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_size: int = 3,
+    zone: str = "UTC",
+    **period: Unpack[Period],
 ) -> DataFrame:
     """Find everyday groups that are tied by mutual calls and shared night cells."""
-    connections, positions = read_tables(spark, data_dir, "connections", "positions")
-    return calls.households(connections, positions, min_size, zone)
+    positions = read_period(spark, data_dir, "positions", period)
+    return calls.households(_connections(spark, data_dir, period), positions, min_size, zone)
 
 
 def mass_dialers(
@@ -228,17 +288,33 @@ def mass_dialers(
     min_peers: int = 100,
     max_reciprocity: float = 0.05,
     zone: str = "UTC",
+    **period: Unpack[Period],
 ) -> DataFrame:
     """Find numbers that dial very many peers at night and are almost never called back."""
-    return calls.mass_dialers(_connections(spark, data_dir), min_peers, max_reciprocity, zone)
+    connections = _connections(spark, data_dir, period)
+    return calls.mass_dialers(connections, min_peers, max_reciprocity, zone)
+
+
+def _connections(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    return read_period(spark, data_dir, "connections", period)
+
+
+def _graph(spark: SparkSession, data_dir: str, period: Period) -> Graph:
+    stored = _stored_graph(spark, data_dir, period)
+    return stored or calls.call_graph(_connections(spark, data_dir, period))
 
 
-def _connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "connections")
+def _contacts(spark: SparkSession, data_dir: str, period: Period) -> Graph:
+    stored = _stored_graph(spark, data_dir, period)
+    return stored or calls.contacts(_connections(spark, data_dir, period))
 
 
-def _graph(spark: SparkSession, data_dir: str) -> Graph:
-    return calls.call_graph(_connections(spark, data_dir))
+def _stored_graph(spark: SparkSession, data_dir: str, period: Period) -> Graph | None:
+    stored = StoredCallGraph.at(spark, data_dir)
+    has_records = has_table(spark, data_dir, "connections")
+    if has_records or not StoredTable.exists(spark, stored.edges.folder):
+        return None
+    return Graph.from_edges(materialize(stored.read(**period).select("src", "dst")), is_simple=True)
 
 
 def _anchors(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

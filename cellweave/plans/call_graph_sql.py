@@ -36,7 +36,7 @@ def ranks(edges: str, vertices: str) -> str:
     return ", ".join([*steps, "ranks AS (SELECT * FROM ranks_10)"])
 
 
-def _labels(votes: str) -> str:
+def labels(votes: str) -> str:
     """Five steps of label propagation over ``votes(src, dst)``, ending in ``labels_5``."""
     steps = [
         f"""labels_{step + 1} AS MATERIALIZED (
@@ -130,7 +130,7 @@ reach(src, dst) AS (
     SELECT src, dst FROM edges JOIN strong a ON a.id = src JOIN strong b ON b.id = dst
     WHERE a.strong_component = b.strong_component
 ), votes AS MATERIALIZED (SELECT * FROM (FROM inside UNION ALL SELECT dst, src FROM inside)),
-{_labels("votes")}
+{labels("votes")}
 SELECT id, r / avg(r) OVER () AS pagerank, weak.label AS component, strong_component,
        labels_5.label AS community, coalesce(triangles.triangles, 0) AS triangles
 FROM ranks JOIN weak USING (id) JOIN strong USING (id) JOIN labels_5 USING (id)
@@ -146,6 +146,22 @@ SELECT id, coalesce(kcore, 0) AS kcore, coalesce(n_cycles, 0) AS n_cycles, short
 FROM vertices LEFT JOIN cores USING (id) LEFT JOIN through USING (id)
 """
 
+# For the days from 21 to 24 September.
+STORED_GRAPH_REPORT_SQL = f"""
+WITH RECURSIVE in_window AS (
+    FROM connections WHERE ts::DATE BETWEEN DATE '2026-09-21' AND DATE '2026-09-24'
+), {CALL_GRAPH.replace("FROM connections", "FROM in_window")}, {TRIANGLES}, {_DEGREES},
+ends AS MATERIALIZED (
+    SELECT id, count(*) AS n_calls FROM (SELECT unnest([src, dst]) AS id FROM calls) GROUP BY id
+),
+{ranks("SELECT 0 AS part, * FROM edges", "SELECT 0 AS part, id, 1 AS start FROM ends")},
+{least_reachable("weak", "ends", "links")}
+SELECT id, out_degree, in_degree, n_calls, r / avg(r) OVER () AS pagerank, label AS component,
+       coalesce(triangles.triangles, 0) AS triangles
+FROM ends JOIN degrees USING (id) JOIN ranks USING (id) JOIN weak USING (id)
+LEFT JOIN triangles USING (id)
+"""
+
 CALL_EDGES_SQL = f"""
 WITH {CALLS}
 SELECT src, dst, count(*) AS n_calls, count(*) FILTER (service = 'sms') AS n_sms,
@@ -184,7 +200,7 @@ WATCHLIST_FRAUD_CHAINS_SQL = f"""
 WITH RECURSIVE {CALL_GRAPH}, sources AS (SELECT DISTINCT imsi AS id FROM watchlist), {_WALKS}
 SELECT src, dst, (len(path) - 1)::INT AS hops, array_to_string(path, '>') AS chain FROM walks
 WHERE dst IN (SELECT imsi FROM fraud_verdicts WHERE is_fraud EXCEPT SELECT id FROM sources)
-QUALIFY hops = min(hops) OVER ()
+QUALIFY hops = min(hops) OVER (PARTITION BY src)
 """
 
 CALL_CYCLES_SQL = f"""
@@ -193,7 +209,7 @@ SELECT id, array_to_string(path, '>') AS chain, len(path)::INT AS n_edges FROM r
 """
 
 COMMUNITY_MEMBERS_SQL = f"""
-WITH {CALL_GRAPH}, {_labels("mutual")}
+WITH {CALL_GRAPH}, {labels("mutual")}
 SELECT label AS community, count(*) AS n_members, list(id ORDER BY id) AS members
 FROM labels_5 GROUP BY label
 """

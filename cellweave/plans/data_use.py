@@ -1,49 +1,66 @@
 """Jobs on data sessions and their gateways."""
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellweave.operators import colocation, gateways
-from cellweave.sources.tables import read_table
+from cellweave.plans.periods import Period, read_period
 
 
-def apn_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def apn_edges(spark: SparkSession, data_dir: str, **period: Unpack[Period]) -> DataFrame:
     """Fold data sessions into the weighted subscriber-to-gateway graph."""
-    return gateways.apn_edges(_connections(spark, data_dir))
+    return gateways.apn_edges(_connections(spark, data_dir, period))
 
 
-def apn_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+def apn_pagerank(spark: SparkSession, data_dir: str, **period: Unpack[Period]) -> DataFrame:
     """Rank gateways by PageRank in the subscriber-to-gateway graph."""
-    return gateways.apn_pagerank(_connections(spark, data_dir))
+    return gateways.apn_pagerank(_connections(spark, data_dir, period))
 
 
 def apn_profile(
-    spark: SparkSession, data_dir: str, *, n: int = 3, rare_share: float = 0.05
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n: int = 3,
+    rare_share: float = 0.05,
+    **period: Unpack[Period],
 ) -> DataFrame:
     """List each subscriber's main gateways, and any that few others use."""
-    return gateways.apn_profile(_connections(spark, data_dir), n, rare_share)
+    return gateways.apn_profile(_connections(spark, data_dir, period), n, rare_share)
 
 
-def apn_fanout(spark: SparkSession, data_dir: str, *, min_apns: int = 5) -> DataFrame:
+def apn_fanout(
+    spark: SparkSession, data_dir: str, *, min_apns: int = 5, **period: Unpack[Period]
+) -> DataFrame:
     """Spot scanners and modems that open many different gateways within one hour."""
-    return gateways.apn_fanout(_connections(spark, data_dir), min_apns)
+    return gateways.apn_fanout(_connections(spark, data_dir, period), min_apns)
 
 
 def shared_apn_pairs(
-    spark: SparkSession, data_dir: str, *, max_size: int = colocation.MAX_BIN_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_size: int = colocation.MAX_BIN_SIZE,
+    **period: Unpack[Period],
 ) -> DataFrame:
     """Pair the subscribers who used the same uncrowded gateway in the same hour."""
-    return colocation.gateway_pairs(_connections(spark, data_dir), max_size=max_size)
+    return colocation.gateway_pairs(_connections(spark, data_dir, period), max_size=max_size)
 
 
-def volume_anomalies(spark: SparkSession, data_dir: str, *, min_days: int = 7) -> DataFrame:
+def volume_anomalies(
+    spark: SparkSession, data_dir: str, *, min_days: int = 7, **period: Unpack[Period]
+) -> DataFrame:
     """Score each subscriber's daily data volume against their own earlier days."""
-    return gateways.volume_scores(_connections(spark, data_dir), min_days)
+    return gateways.volume_scores(_connections(spark, data_dir, period), min_days)
 
 
-def connection_rhythm(spark: SparkSession, data_dir: str, *, zone: str = "UTC") -> DataFrame:
+def connection_rhythm(
+    spark: SparkSession, data_dir: str, *, zone: str = "UTC", **period: Unpack[Period]
+) -> DataFrame:
     """Tell when each subscriber uses data and when they call; machines do not rest at night."""
-    return gateways.rhythm(_connections(spark, data_dir), zone)
+    return gateways.rhythm(_connections(spark, data_dir, period), zone)
 
 
-def _connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "connections")
+def _connections(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    return read_period(spark, data_dir, "connections", period)

@@ -1,45 +1,67 @@
 """Jobs on who is near whom."""
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellweave.functions.geo import DEFAULT_PLANE, Plane
 from cellweave.operators import colocation
 from cellweave.operators.colocation import MAX_BIN_SIZE
-from cellweave.sources.tables import read_table, read_tables
+from cellweave.plans.periods import Period, read_period
+from cellweave.sources.tables import read_table
 
 
-def colocations(spark: SparkSession, data_dir: str, *, max_size: int = MAX_BIN_SIZE) -> DataFrame:
+def colocations(
+    spark: SparkSession, data_dir: str, *, max_size: int = MAX_BIN_SIZE, **period: Unpack[Period]
+) -> DataFrame:
     """Pair the subscribers in the same cell in the same hour, leaving out crowded places."""
-    return colocation.colocations(read_table(spark, data_dir, "positions"), max_size=max_size)
+    return colocation.colocations(_positions(spark, data_dir, period), max_size=max_size)
 
 
-def co_travel(spark: SparkSession, data_dir: str, *, max_size: int = MAX_BIN_SIZE) -> DataFrame:
+def co_travel(
+    spark: SparkSession, data_dir: str, *, max_size: int = MAX_BIN_SIZE, **period: Unpack[Period]
+) -> DataFrame:
     """Find pairs who turn up together in several cells and days, and tell if they ever call."""
-    pairs = colocation.recurring(colocations(spark, data_dir, max_size=max_size))
-    return colocation.with_in_touch(pairs, read_table(spark, data_dir, "connections"))
+    pairs = colocation.recurring(colocations(spark, data_dir, max_size=max_size, **period))
+    return colocation.with_in_touch(pairs, read_period(spark, data_dir, "connections", period))
 
 
 def co_travel_nearby(
-    spark: SparkSession, data_dir: str, *, km: float = 0.2, plane: Plane = DEFAULT_PLANE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    km: float = 0.2,
+    plane: Plane = DEFAULT_PLANE,
+    **period: Unpack[Period],
 ) -> DataFrame:
     """Find pairs who move together even when their phones attach to neighbouring cells."""
-    positions, stations = read_tables(spark, data_dir, "positions", "base_stations")
+    positions = _positions(spark, data_dir, period)
+    stations = read_table(spark, data_dir, "base_stations")
     meetings = colocation.nearby_meetings(positions, stations, km, plane=plane)
     return colocation.moving_together(meetings)
 
 
-def watchlist_co_travel(spark: SparkSession, data_dir: str, *, n_cells: int = 5) -> DataFrame:
+def watchlist_co_travel(
+    spark: SparkSession, data_dir: str, *, n_cells: int = 5, **period: Unpack[Period]
+) -> DataFrame:
     """Find who keeps turning up beside each watched subscriber in that one's usual cells."""
-    return colocation.companions(*read_tables(spark, data_dir, "positions", "watchlist"), n_cells)
+    watchlist = read_table(spark, data_dir, "watchlist")
+    return colocation.companions(_positions(spark, data_dir, period), watchlist, n_cells)
 
 
-def convenings(spark: SparkSession, data_dir: str, *, min_size: int = 3) -> DataFrame:
+def convenings(
+    spark: SparkSession, data_dir: str, *, min_size: int = 3, **period: Unpack[Period]
+) -> DataFrame:
     """Find cells and hours with a group, and count its watched and its linked members."""
-    tables = read_tables(spark, data_dir, "positions", "connections", "watchlist")
-    return colocation.convenings(*tables, min_size)
+    traffic = (read_period(spark, data_dir, name, period) for name in ("positions", "connections"))
+    return colocation.convenings(*traffic, read_table(spark, data_dir, "watchlist"), min_size)
 
 
-def contact_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_graph(spark: SparkSession, data_dir: str, **period: Unpack[Period]) -> DataFrame:
     """Join who calls whom and who is near whom into one graph with typed edges."""
-    connections = read_table(spark, data_dir, "connections")
-    return colocation.contact_graph(connections, colocations(spark, data_dir))
+    connections = read_period(spark, data_dir, "connections", period)
+    return colocation.contact_graph(connections, colocations(spark, data_dir, **period))
+
+
+def _positions(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    return read_period(spark, data_dir, "positions", period)

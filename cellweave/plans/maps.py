@@ -1,11 +1,14 @@
 """Jobs on coordinates: distances, zones, fences, density and hot spots."""
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.functions.clock import utc_day
 from cellweave.functions.geo import DEFAULT_PLANE, Plane
 from cellweave.operators import load, records, spatial
+from cellweave.plans.periods import Period, read_period
 from cellweave.sources.tables import read_table, read_tables
 
 
@@ -33,35 +36,44 @@ def neighbour_cells(
 
 
 def radius_visitors(
-    spark: SparkSession, data_dir: str, *, plane: Plane = DEFAULT_PLANE
+    spark: SparkSession, data_dir: str, *, plane: Plane = DEFAULT_PLANE, **period: Unpack[Period]
 ) -> DataFrame:
     """List who was seen within the radius of each landmark, and when."""
     zones = read_table(spark, data_dir, "zones")
-    inside = spatial.within_circles(_points(spark, data_dir), zones, plane)
+    inside = spatial.within_circles(_points(spark, data_dir, period), zones, plane)
     return spatial.visitors(inside, "zone.zone_id")
 
 
-def geofence_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def geofence_visitors(spark: SparkSession, data_dir: str, **period: Unpack[Period]) -> DataFrame:
     """List who was seen inside each polygon, and when."""
     fences = read_table(spark, data_dir, "geofences")
-    return spatial.visitors(spatial.within_polygons(_points(spark, data_dir), fences), "fence_id")
+    inside = spatial.within_polygons(_points(spark, data_dir, period), fences)
+    return spatial.visitors(inside, "fence_id")
 
 
-def geohash_density(spark: SparkSession, data_dir: str, *, precision: int = 6) -> DataFrame:
+def geohash_density(
+    spark: SparkSession, data_dir: str, *, precision: int = 6, **period: Unpack[Period]
+) -> DataFrame:
     """Map positions and distinct subscribers per geohash tile."""
-    return spatial.geohash_density(_points(spark, data_dir), precision)
+    return spatial.geohash_density(_points(spark, data_dir, period), precision)
 
 
 def station_hotspots(
-    spark: SparkSession, data_dir: str, *, km: float = 1.0, plane: Plane = DEFAULT_PLANE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    km: float = 1.0,
+    plane: Plane = DEFAULT_PLANE,
+    **period: Unpack[Period],
 ) -> DataFrame:
     """Find each day's hot and cold areas of station load, which a plain top list misses."""
-    stations, facts = read_tables(spark, data_dir, "base_stations", "gprs_data")
+    stations = read_table(spark, data_dir, "base_stations")
+    facts = read_period(spark, data_dir, "gprs_data", period)
     daily = load.station_load(stations, facts, utc_day()).drop("n_gprs")
     return spatial.gi_star(daily, "uniq_ident", km, ["utc_day"], plane).select(
         "utc_day", F.col("id").alias("station_id"), "uniq_ident", "n_neighbours", "gi_star"
     )
 
 
-def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.points(read_table(spark, data_dir, "positions"))
+def _points(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    return records.points(read_period(spark, data_dir, "positions", period))

@@ -1,36 +1,46 @@
 """Jobs on where subscribers go."""
 
 from datetime import date, timedelta
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellweave.functions.geo import DEFAULT_PLANE, Plane
 from cellweave.operators import density, patterns, records, sets, traces
 from cellweave.operators.asof import DEFAULT_TTL
-from cellweave.plans.periods import REPORT_WEEK
+from cellweave.plans.periods import REPORT_WEEK, Period, read_period
 from cellweave.sources.tables import read_table, read_tables
 
 
 def trajectory_steps(
-    spark: SparkSession, data_dir: str, *, plane: Plane = DEFAULT_PLANE
+    spark: SparkSession, data_dir: str, *, plane: Plane = DEFAULT_PLANE, **period: Unpack[Period]
 ) -> DataFrame:
     """Lay out every subscriber's trace in time order, with each step's time and distance."""
-    positions, stations = read_tables(spark, data_dir, "positions", "base_stations")
-    return traces.trajectory(positions, stations, plane)
+    stations = read_table(spark, data_dir, "base_stations")
+    return traces.trajectory(_positions(spark, data_dir, period), stations, plane)
 
 
 def cell_stays(
-    spark: SparkSession, data_dir: str, *, max_gap: timedelta | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_gap: timedelta | None = None,
+    **period: Unpack[Period],
 ) -> DataFrame:
     """Compress traces by folding each run of fixes in one cell into a stay."""
-    return traces.stays(_positions(spark, data_dir), max_gap)
+    return traces.stays(_positions(spark, data_dir, period), max_gap)
 
 
 def cell_transitions(
-    spark: SparkSession, data_dir: str, *, max_gap: timedelta = DEFAULT_TTL
+    spark: SparkSession, data_dir: str, *, quick: timedelta = DEFAULT_TTL, **period: Unpack[Period]
 ) -> DataFrame:
-    """Fold all traces into the directed graph of moves from cell to cell."""
-    return traces.transitions(_positions(spark, data_dir), max_gap)
+    """Fold all traces into the directed graph of moves from cell to cell, however slow."""
+    return traces.transitions(_positions(spark, data_dir, period), quick)
+
+
+def mobility_regions(spark: SparkSession, data_dir: str, **period: Unpack[Period]) -> DataFrame:
+    """Rank transit cells by PageRank, and group cells into the regions within which people move."""
+    return traces.regions(_positions(spark, data_dir, period))
 
 
 def teleports(
@@ -39,27 +49,32 @@ def teleports(
     *,
     max_kmh: float = traces.MAX_KMH,
     plane: Plane = DEFAULT_PLANE,
+    **period: Unpack[Period],
 ) -> DataFrame:
     """Find cell changes too fast for the distance, a sign of cloned cards or wrong cell data."""
-    positions, stations = read_tables(spark, data_dir, "positions", "base_stations")
-    return traces.teleports(positions, stations, max_kmh, plane)
+    stations = read_table(spark, data_dir, "base_stations")
+    return traces.teleports(_positions(spark, data_dir, period), stations, max_kmh, plane)
 
 
-def top_cells_per_subscriber(spark: SparkSession, data_dir: str, *, n: int = 5) -> DataFrame:
+def top_cells_per_subscriber(
+    spark: SparkSession, data_dir: str, *, n: int = 5, **period: Unpack[Period]
+) -> DataFrame:
     """List each subscriber's most visited cells and their share of the trace."""
-    return traces.usual_cells(_positions(spark, data_dir), n)
+    return traces.usual_cells(_positions(spark, data_dir, period), n)
 
 
 def activity_profile(
-    spark: SparkSession, data_dir: str, *, n: int = 3, zone: str = "UTC"
+    spark: SparkSession, data_dir: str, *, n: int = 3, zone: str = "UTC", **period: Unpack[Period]
 ) -> DataFrame:
     """Give each subscriber's weekly routine: the top cells for each weekday and hour."""
-    return traces.weekly_routine(_positions(spark, data_dir), n, zone)
+    return traces.weekly_routine(_positions(spark, data_dir, period), n, zone)
 
 
-def home_work_cells(spark: SparkSession, data_dir: str, *, zone: str = "UTC") -> DataFrame:
+def home_work_cells(
+    spark: SparkSession, data_dir: str, *, zone: str = "UTC", **period: Unpack[Period]
+) -> DataFrame:
     """Infer each subscriber's home and work cell from nights and office hours."""
-    return traces.home_and_work(_positions(spark, data_dir), zone)
+    return traces.home_and_work(_positions(spark, data_dir, period), zone)
 
 
 def subscriber_place_clusters(
@@ -69,34 +84,49 @@ def subscriber_place_clusters(
     km: float = 0.3,
     min_points: int = 5,
     plane: Plane = DEFAULT_PLANE,
+    **period: Unpack[Period],
 ) -> DataFrame:
     """Find every subscriber's habitual places as density clusters of their coordinates."""
-    points = records.points(_positions(spark, data_dir))
+    points = records.points(_positions(spark, data_dir, period))
     return density.dbscan(points, ["imsi"], km, min_points, plane)
 
 
 def frequent_routes(
-    spark: SparkSession, data_dir: str, *, min_support: int = 10, max_length: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_support: int = 10,
+    max_length: int = 3,
+    **period: Unpack[Period],
 ) -> DataFrame:
     """Mine the sequences of cells that many daily traces follow."""
-    return patterns.frequent_routes(_positions(spark, data_dir), min_support, max_length)
+    return patterns.frequent_routes(_positions(spark, data_dir, period), min_support, max_length)
 
 
-def frequent_cell_sets(spark: SparkSession, data_dir: str, *, min_support: int = 10) -> DataFrame:
+def frequent_cell_sets(
+    spark: SparkSession, data_dir: str, *, min_support: int = 10, **period: Unpack[Period]
+) -> DataFrame:
     """Mine the sets of cells that are often visited on the same day."""
-    return patterns.frequent_cell_sets(_positions(spark, data_dir), min_support)
+    return patterns.frequent_cell_sets(_positions(spark, data_dir, period), min_support)
 
 
-def same_cell_set(spark: SparkSession, data_dir: str, *, zone: str = "UTC") -> DataFrame:
+def same_cell_set(
+    spark: SparkSession, data_dir: str, *, zone: str = "UTC", **period: Unpack[Period]
+) -> DataFrame:
     """Group subscribers with exactly the same night cells or weekday cells."""
-    return sets.identical_cell_sets(_positions(spark, data_dir), zone=zone)
+    return sets.identical_cell_sets(_positions(spark, data_dir, period), zone=zone)
 
 
 def approx_similar_cell_sets(
-    spark: SparkSession, data_dir: str, *, min_jaccard: float = 0.5, bands: int = 16
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_jaccard: float = 0.5,
+    bands: int = 16,
+    **period: Unpack[Period],
 ) -> DataFrame:
     """Search all subscribers for pairs that visit nearly the same cells, such as second phones."""
-    return sets.lookalikes(_positions(spark, data_dir), min_jaccard, bands=bands)
+    return sets.lookalikes(_positions(spark, data_dir, period), min_jaccard, bands=bands)
 
 
 def sim_change(
@@ -120,5 +150,5 @@ def window_novelty(
     return sets.new_items(connections, positions, week, zone=zone)
 
 
-def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "positions")
+def _positions(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    return read_period(spark, data_dir, "positions", period)

@@ -1,5 +1,6 @@
 """The results of the mobility jobs as DuckDB SQL."""
 
+from cellweave.plans.call_graph_sql import labels, ranks
 from cellweave.plans.records_sql import (
     AT_NIGHT,
     CALLS,
@@ -40,9 +41,23 @@ FROM runs GROUP BY imsi, {CELL}, run
 
 CELL_TRANSITIONS_SQL = f"""
 SELECT prev_code, prev_lac, prev_cellid, {CELL},
-       count(*) AS n_moves, count(DISTINCT imsi) AS n_subscribers
+       count(*) AS n_moves, count(DISTINCT imsi) AS n_subscribers,
+       count(*) FILTER (gap_s <= 7200) AS n_quick_moves
 FROM ({TRAJECTORY_STEPS_SQL})
-WHERE gap_s <= 7200 AND [prev_code, prev_lac, prev_cellid] <> [{CELL}] GROUP BY ALL
+WHERE step_no > 1 AND [prev_code, prev_lac, prev_cellid] <> [{CELL}] GROUP BY ALL
+"""
+
+MOBILITY_REGIONS_SQL = f"""
+WITH {FIXES},
+vertices AS (SELECT DISTINCT {CELL}, dense_rank() OVER (ORDER BY {CELL}) AS id FROM fixes),
+moves AS MATERIALIZED (
+    SELECT lag(id) OVER (PARTITION BY imsi ORDER BY ts, id) AS src, id AS dst
+    FROM fixes JOIN vertices USING ({CELL}) QUALIFY src <> dst
+), votes AS MATERIALIZED (FROM moves UNION ALL SELECT dst, src FROM moves),
+{ranks("SELECT 0 AS part, * FROM moves", "SELECT 0 AS part, id, 1 AS start FROM vertices")},
+{labels("votes")}, named AS (SELECT id AS label, {CELL_LABEL} AS region FROM vertices)
+SELECT {CELL}, r / avg(r) OVER () AS pagerank, region, count(*) OVER (PARTITION BY label) AS n_cells
+FROM vertices JOIN ranks USING (id) JOIN labels_5 USING (id) JOIN named USING (label)
 """
 
 # Expects the table ``fixes``.

@@ -1,31 +1,33 @@
-"""Jobs that put connections and positions together."""
+"""Jobs that put connections and positions together.
+
+A connection at the edge of a period is placed by the positions just outside it, too.
+"""
 
 from datetime import date, timedelta
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellweave.functions.geo import DEFAULT_PLANE, Plane
 from cellweave.operators import origins
 from cellweave.operators.asof import DEFAULT_TTL
-from cellweave.plans.periods import REPORT_WEEK
-from cellweave.sources.tables import read_tables
-
-TRAFFIC = ("connections", "positions")
+from cellweave.plans.periods import REPORT_WEEK, Period, read_period, widened
+from cellweave.sources.tables import read_table
 
 
 def connection_origins(
-    spark: SparkSession, data_dir: str, *, ttl: timedelta = DEFAULT_TTL
+    spark: SparkSession, data_dir: str, *, ttl: timedelta = DEFAULT_TTL, **period: Unpack[Period]
 ) -> DataFrame:
     """Say where each connection was made, or leave a gap if the last position is too old."""
-    tables = read_tables(spark, data_dir, *TRAFFIC, "base_stations")
-    return origins.connection_origins(*tables, ttl=ttl)
+    stations = read_table(spark, data_dir, "base_stations")
+    return origins.connection_origins(*_traffic(spark, data_dir, period, ttl), stations, ttl=ttl)
 
 
 def nearest_position(
-    spark: SparkSession, data_dir: str, *, ttl: timedelta = DEFAULT_TTL
+    spark: SparkSession, data_dir: str, *, ttl: timedelta = DEFAULT_TTL, **period: Unpack[Period]
 ) -> DataFrame:
     """Attach to each connection the subscriber's position closest in time, before or after."""
-    return origins.nearest_positions(*read_tables(spark, data_dir, *TRAFFIC), ttl=ttl)
+    return origins.nearest_positions(*_traffic(spark, data_dir, period, ttl, ahead=ttl), ttl=ttl)
 
 
 def session_teleports(
@@ -34,41 +36,65 @@ def session_teleports(
     *,
     ttl: timedelta = DEFAULT_TTL,
     plane: Plane = DEFAULT_PLANE,
+    **period: Unpack[Period],
 ) -> DataFrame:
     """Label each connection plausible, a teleport or a gap by the positions around it."""
-    tables = read_tables(spark, data_dir, *TRAFFIC, "base_stations")
-    return origins.session_teleports(*tables, ttl=ttl, plane=plane)
+    traffic = _traffic(spark, data_dir, period, ttl, ahead=ttl)
+    stations = read_table(spark, data_dir, "base_stations")
+    return origins.session_teleports(*traffic, stations, ttl=ttl, plane=plane)
 
 
-def cell_edges(spark: SparkSession, data_dir: str, *, ttl: timedelta = DEFAULT_TTL) -> DataFrame:
+def cell_edges(
+    spark: SparkSession, data_dir: str, *, ttl: timedelta = DEFAULT_TTL, **period: Unpack[Period]
+) -> DataFrame:
     """Build the subscriber-to-cell graph at connection time, with calls and data kept apart."""
-    return origins.cell_edges(*read_tables(spark, data_dir, *TRAFFIC), ttl=ttl)
+    return origins.cell_edges(*_traffic(spark, data_dir, period, ttl), ttl=ttl)
 
 
-def cell_erlangs(spark: SparkSession, data_dir: str, *, ttl: timedelta = DEFAULT_TTL) -> DataFrame:
+def cell_erlangs(
+    spark: SparkSession, data_dir: str, *, ttl: timedelta = DEFAULT_TTL, **period: Unpack[Period]
+) -> DataFrame:
     """Give voice traffic in Erlangs and distinct callers per cell and hour, for planning."""
-    return origins.cell_erlangs(*read_tables(spark, data_dir, *TRAFFIC), ttl=ttl)
+    return origins.cell_erlangs(*_traffic(spark, data_dir, period, ttl), ttl=ttl)
 
 
 def joint_spikes(
-    spark: SparkSession, data_dir: str, *, min_score: float = 3.0, ttl: timedelta = DEFAULT_TTL
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_score: float = 3.0,
+    ttl: timedelta = DEFAULT_TTL,
+    **period: Unpack[Period],
 ) -> DataFrame:
     """Find hours in which a cell peaks both in connections made and in subscribers present."""
-    return origins.joint_spikes(*read_tables(spark, data_dir, *TRAFFIC), min_score, ttl=ttl)
+    traffic = _traffic(spark, data_dir, period, ttl)
+    return origins.joint_spikes(*traffic, min_score, ttl=ttl, start=period.get("start"))
 
 
 def data_heavy_cells(
-    spark: SparkSession, data_dir: str, *, n: int = 15, ttl: timedelta = DEFAULT_TTL
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_score: float = 3.0,
+    min_sessions: int = 10,
+    ttl: timedelta = DEFAULT_TTL,
+    **period: Unpack[Period],
 ) -> DataFrame:
-    """Rank each day's cells by data sessions per subscriber, which a mere crowd does not raise."""
-    return origins.data_heavy_cells(*read_tables(spark, data_dir, *TRAFFIC), n, ttl=ttl)
+    """Find days on which a cell's data sessions suddenly outgrow the subscribers present."""
+    traffic, start = _traffic(spark, data_dir, period, ttl), period.get("start")
+    return origins.data_heavy_cells(*traffic, min_score, min_sessions, ttl=ttl, start=start)
 
 
 def away_sessions(
-    spark: SparkSession, data_dir: str, *, zone: str = "UTC", ttl: timedelta = DEFAULT_TTL
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    zone: str = "UTC",
+    ttl: timedelta = DEFAULT_TTL,
+    **period: Unpack[Period],
 ) -> DataFrame:
     """List data sessions opened from a cell where the subscriber never spent a night."""
-    return origins.away_sessions(*read_tables(spark, data_dir, *TRAFFIC), zone=zone, ttl=ttl)
+    return origins.away_sessions(*_traffic(spark, data_dir, period, ttl), zone=zone, ttl=ttl)
 
 
 def foreign_bursts(
@@ -78,24 +104,30 @@ def foreign_bursts(
     split: date = REPORT_WEEK,
     min_sessions: int = 5,
     ttl: timedelta = DEFAULT_TTL,
+    **period: Unpack[Period],
 ) -> DataFrame:
     """Find bursts of sessions from an unfamiliar area and a new gateway, a sign of a proxy."""
-    connections, positions = read_tables(spark, data_dir, *TRAFFIC)
-    return origins.foreign_bursts(connections, positions, split, min_sessions, ttl=ttl)
+    traffic = _traffic(spark, data_dir, period, ttl)
+    return origins.foreign_bursts(*traffic, split, min_sessions, ttl=ttl)
 
 
 def origin_profile(
-    spark: SparkSession, data_dir: str, *, ttl: timedelta = DEFAULT_TTL
+    spark: SparkSession, data_dir: str, *, ttl: timedelta = DEFAULT_TTL, **period: Unpack[Period]
 ) -> DataFrame:
     """Compare where each subscriber connects from with where they spend their time."""
-    return origins.origin_profile(*read_tables(spark, data_dir, *TRAFFIC), ttl=ttl)
+    return origins.origin_profile(*_traffic(spark, data_dir, period, ttl), ttl=ttl)
 
 
 def unusual_origins(
-    spark: SparkSession, data_dir: str, *, n_usual: int = 5, ttl: timedelta = DEFAULT_TTL
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_usual: int = 5,
+    ttl: timedelta = DEFAULT_TTL,
+    **period: Unpack[Period],
 ) -> DataFrame:
     """List connections made from outside the subscriber's usual cells."""
-    return origins.unusual_origins(*read_tables(spark, data_dir, *TRAFFIC), n_usual, ttl=ttl)
+    return origins.unusual_origins(*_traffic(spark, data_dir, period, ttl), n_usual, ttl=ttl)
 
 
 def simbox_sites(
@@ -105,10 +137,11 @@ def simbox_sites(
     min_degree: int = 10,
     min_subscribers: int = 20,
     ttl: timedelta = DEFAULT_TTL,
+    **period: Unpack[Period],
 ) -> DataFrame:
     """Locate likely SIM boxes: cells that host star-shaped callers and many subscribers."""
-    connections, positions = read_tables(spark, data_dir, *TRAFFIC)
-    return origins.simbox_sites(connections, positions, min_degree, min_subscribers, ttl=ttl)
+    traffic = _traffic(spark, data_dir, period, ttl)
+    return origins.simbox_sites(*traffic, min_degree, min_subscribers, ttl, period.get("start"))
 
 
 def single_site_callers(
@@ -118,7 +151,19 @@ def single_site_callers(
     min_calls: int = 5,
     min_subscribers: int = 20,
     ttl: timedelta = DEFAULT_TTL,
+    **period: Unpack[Period],
 ) -> DataFrame:
     """Find subscribers whose calls for a whole day come from one crowded cell."""
-    connections, positions = read_tables(spark, data_dir, *TRAFFIC)
-    return origins.single_site_callers(connections, positions, min_calls, min_subscribers, ttl=ttl)
+    traffic, start = _traffic(spark, data_dir, period, ttl), period.get("start")
+    return origins.single_site_callers(*traffic, min_calls, min_subscribers, ttl, start)
+
+
+def _traffic(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period,
+    back: timedelta,
+    ahead: timedelta = timedelta(0),
+) -> tuple[DataFrame, DataFrame]:
+    connections = read_period(spark, data_dir, "connections", period)
+    return connections, read_period(spark, data_dir, "positions", widened(period, back, ahead))

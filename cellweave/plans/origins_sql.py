@@ -94,14 +94,22 @@ FROM ({_spiking("n_subscribers", "subscriber_score")})
 JOIN ({_spiking("n_connections", "connection_score")}) USING ({CELL}, hour_start)
 """
 
+_EARLIER_DAYS = f"""
+    SELECT {CELL}, t.utc_day, ln(1 + h.per_subscriber) AS v
+    FROM days t JOIN days h USING ({CELL}) WHERE h.utc_day < t.utc_day
+"""
+
 DATA_HEAVY_CELLS_SQL = f"""
-WITH {LOCATED}, {_DAILY_CROWDS}, opened AS (
-    SELECT ts::DATE AS utc_day, {CELL}, count(*) AS n_sessions
-    FROM located WHERE conn_type = 'GPRS' GROUP BY ALL
+WITH {LOCATED}, days AS MATERIALIZED (
+    SELECT ts::DATE AS utc_day, {CELL}, count(conn_id) AS n_sessions,
+           count(DISTINCT imsi) FILTER (conn_id IS NOT NULL) AS n_users,
+           count(DISTINCT imsi) AS n_subscribers, n_sessions / n_subscribers AS per_subscriber
+    FROM (FROM located WHERE conn_type = 'GPRS' UNION ALL BY NAME FROM fixes)
+    GROUP BY utc_day, {CELL}
 )
-SELECT *, n_sessions / n_subscribers AS per_subscriber,
-       row_number() OVER (PARTITION BY utc_day ORDER BY per_subscriber DESC, {CELL})::INT AS place
-FROM opened JOIN crowds USING (utc_day, {CELL}) QUALIFY place <= 15
+SELECT days.*, exp(m) - 1 AS usual_per_subscriber, (ln(1 + per_subscriber) - m) / s AS mad_score
+FROM days JOIN ({fitted(_EARLIER_DAYS, f"{CELL}, utc_day")}) USING ({CELL}, utc_day)
+WHERE n_history >= 7 AND mad_score >= 3 - 1e-9 AND n_sessions >= 10 AND n_users >= 3
 """
 
 AWAY_SESSIONS_SQL = f"""

@@ -1,9 +1,37 @@
-"""The periods that jobs report on unless they are given others. All days are UTC days."""
+"""The periods that jobs report on. All days are UTC days."""
 
-from datetime import date
+from datetime import date, timedelta
+from typing import TypedDict
 
-from cellweave.functions.clock import WEEK
+from pyspark.sql import DataFrame, SparkSession
 
+from cellweave.functions.clock import WEEK, as_datetime
+from cellweave.operators.records import time_slice
+from cellweave.sources.tables import read_table
+
+# The defaults of the jobs that need a day or a week.
 REPORT_DAY = date(2026, 9, 21)
 REPORT_WEEK = REPORT_DAY
 COMING_WEEK = REPORT_WEEK + WEEK
+
+
+class Period(TypedDict, total=False):
+    """The optional ``start`` and exclusive ``end`` of a job's records; without them all count."""
+
+    start: date | None
+    end: date | None
+
+
+def read_period(spark: SparkSession, data_dir: str, name: str, period: Period) -> DataFrame:
+    """The records of ``period``. A table that is stored by day has only those days scanned."""
+    return time_slice(read_table(spark, data_dir, name), *_bounds(**period))
+
+
+def widened(period: Period, before: timedelta, after: timedelta = timedelta(0)) -> Period:
+    """``period`` with a margin, for the positions that place the connections at its edges."""
+    start, end = _bounds(**period)
+    return Period(start=start and as_datetime(start) - before, end=end and as_datetime(end) + after)
+
+
+def _bounds(start: date | None = None, end: date | None = None) -> tuple[date | None, date | None]:
+    return start, end

@@ -11,6 +11,8 @@ from cellweave.functions.clock import DAY, WEEK, as_datetime
 from cellweave.functions.geo import DEFAULT_PLANE, Plane
 from cellweave.operators import calls, colocation, gateways, load, origins, sets, spatial, traces
 from cellweave.operators.asof import DEFAULT_TTL
+from cellweave.operators.density import dbscan
+from cellweave.operators.graph.ego import member_ranks
 from cellweave.operators.graph.triangles import neighbourhood_shapes
 from cellweave.operators.records import for_seeds, is_call, points, time_slice
 from cellweave.parallel import concurrently
@@ -37,7 +39,8 @@ def subscriber_summary(
     """Run the one-subscriber checklist for everyone on the watchlist, and sum it up in a row each.
 
     The watched subscribers' records of ``week`` and the week before are cut out once; only their
-    call circles and companions need anyone else's. The detail tables go under ``week=<week>``.
+    call circles, their companions and the rarity of their gateways need anyone else's. The detail
+    tables, from origins and teleports to place clusters and circle ranks, go under ``week=<week>``.
     """
     watchlist, connections, positions, stations = read_tables(
         spark, data_dir, "watchlist", "connections", "positions", "base_stations"
@@ -56,17 +59,26 @@ def subscriber_summary(
     made, seen = this_week(own_connections), this_week(own_positions)
     circle = made.where(is_call()).select(F.explode(F.array("imsi", "peer")).alias("imsi"))
     circle_records = for_seeds(this_week(connections), circle)
+    folder = child(output_dir or new_folder(spark), f"week={week}")
+
+    def mutual_ties() -> DataFrame:
+        ties = materialize(calls.ego_ties(circle_records, watchlist, hops=1, min_seconds=0))
+        ranks = member_ranks(ties, watchlist.select(F.col("imsi").alias("id")))
+        write_parquet(ranks, child(folder, "circle_ranks"))
+        return ties
+
     details = write_tables(
         spark,
-        child(output_dir or new_folder(spark), f"week={week}"),
-        mutual_ties=lambda: calls.ego_ties(circle_records, watchlist, hops=1, min_seconds=0),
+        folder,
+        mutual_ties=mutual_ties,
+        place_clusters=lambda: dbscan(points(seen), ["imsi"], plane=plane),
         companions=lambda: colocation.companions(this_week(positions), watchlist),
         origins=lambda: origins.connection_origins(made, own_positions, stations),
         teleports=lambda: traces.teleports(seen, stations, plane=plane),
         novelties=lambda: sets.new_items(own_connections, own_positions, week, zone=zone),
         ranked_cells=lambda: traces.ranked_cells(seen),
         routine=lambda: traces.weekly_routine(seen, zone=zone),
-        apn_profile=lambda: gateways.apn_edges(made),
+        apn_profile=lambda: for_seeds(gateways.apn_profile(this_week(connections)), watchlist),
         gsm_records=lambda: made.where(F.col("conn_type") == "GSM"),
         gprs_records=lambda: made.where(F.col("conn_type") == "GPRS"),
         positions=lambda: seen,
@@ -80,7 +92,6 @@ def daily_network_review(
     output_dir: str | None = None,
     *,
     day: date = REPORT_DAY,
-    history_days: int = 28,
     zone: str = "UTC",
     plane: Plane = DEFAULT_PLANE,
 ) -> DataFrame:
@@ -88,14 +99,12 @@ def daily_network_review(
 
     The detail tables go under ``utc_day=<day>``, with ``findings``, which is also returned. It has
     a row for each ``subject`` (a number, cell or zone) that a ``finding`` applies to, with its
-    ``measure``. What is usual is judged by the ``history_days`` before; later records play no part.
+    ``measure``. What is usual is judged by all earlier records; later ones play no part.
     """
-    watchlist, connections, positions, stations, zones = read_tables(
+    watchlist, *traffic, stations, zones = read_tables(
         spark, data_dir, "watchlist", "connections", "positions", "base_stations", "zones"
     )
-    connections, positions = (
-        time_slice(rows, day - history_days * DAY, day + DAY) for rows in (connections, positions)
-    )
+    connections, positions = (time_slice(rows, None, day + DAY) for rows in traffic)
     made, recent, watched_history = concurrently(
         spark,
         lambda: materialize(time_slice(connections, day, None)),

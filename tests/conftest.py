@@ -23,6 +23,13 @@ NULLABLE = {
 }
 
 
+def sample_dir(name: str) -> str:
+    """The folder of one sample data set."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session far from UTC, in which any join without a key fails."""
@@ -51,13 +58,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The sf0.01 tables, deliberately roughened with made-up nulls and repeated rows."""
-    source = str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    source = sample_dir("sf0.01")
     target = str(tmp_path_factory.mktemp("rough"))
     for name in SCHEMAS:
         rows = f"FROM '{table_path(source, name)}'"

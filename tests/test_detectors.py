@@ -145,3 +145,18 @@ def test_a_gateway_is_rare_below_the_share_and_not_at_it(made):
     others = [(2, NOON, "b"), *((imsi, NOON, "a") for imsi in (2, 3, 4))]
     profile = gateways.apn_profile(made(*((1, NOON, apn) for apn in "aabc"), *others), 1, 0.5)
     assert_rows(profile.where("imsi = 1"), [(1, "a", 2, 1, 1.0, False), (1, "c", 1, 3, 0.25, True)])
+
+
+def test_sudden_sessions_need_history_and_are_neither_a_crowd_nor_one_modem(made, sighted):
+    suburb, stadium, modem, newcomer = 1, 2, 3, 4
+    # Per cell: the days of history, and on the last day the sessions of each subscriber.
+    cases = {suburb: (7, [4, 3, 3]), stadium: (7, [1] * 30), modem: (7, [50, 0, 0])}
+    fixes, sessions = [], []
+    for cell, (n_days, last_day) in (cases | {newcomer: (6, [4, 3, 3])}).items():
+        for age in range(n_days + 1):
+            for imsi, n in enumerate([1, 1, 1] if age else last_day, 100 * cell):
+                before_midnight = cell == suburb and not age
+                fixes.append((imsi, at(days=-age, minutes=-before_midnight), cell))
+                sessions += [(imsi, at(days=-age), "web")] * n
+    found = origins.data_heavy_cells(made(*sessions), sighted(*fixes))
+    assert_rows(found, [(DAY, 1, 1, suburb, 10, 3, 3, 10 / 3, 1.0, math.log(13 / 6) / 0.05)])

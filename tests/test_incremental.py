@@ -1,7 +1,10 @@
 """Stored tables, deliveries and streams: nothing is lost or doubled, wherever a job stops."""
 
+import os
+import time
 from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,20 +12,33 @@ from pyspark.errors import StreamingQueryException
 
 from cellweave.errors import InvalidTableError
 from cellweave.operators.lines import FACT_HEADER
-from cellweave.plans import call_graph, deliveries, warehouse
-from cellweave.sources import stored
+from cellweave.plans import anomalies, call_graph, call_graph_sql, deliveries, warehouse
+from cellweave.sources import days, journal, scratch, stored
 from cellweave.sources.stored import StoredTable
 from cellweave.streaming import ingest, monitors
-from tests.support import MONDAY, arrow_table, assert_rows, at, frame, write_inputs
+from cellweave.streaming.runner import FileFeed
+from tests.records import connections, seen
+from tests.support import (
+    MONDAY,
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    frame,
+    plan_of,
+    rows_of,
+    write_inputs,
+)
 
 DAY = MONDAY.date()
 NOTES = "key int, part string"
+STATION = (8, 0.0, 0.0, 1, 2, 3)
 
 
 @contextmanager
 def stopped_before_commit(table: str):
     """Expect a job to die after it has written files for ``table`` but before they count."""
-    create_text = stored.create_text
+    create_text = journal.create_text
 
     def failing(spark, folder, name, text):
         if f"/{table}/" in folder:
@@ -30,7 +46,7 @@ def stopped_before_commit(table: str):
         create_text(spark, folder, name, text)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(stored, "create_text", failing)
+        patch.setattr(journal, "create_text", failing)
         with pytest.raises((OSError, StreamingQueryException), match="stopped"):
             yield
 
@@ -46,8 +62,16 @@ def inbox(tmp_path):
     return tmp_path / "inbox"
 
 
+def backdate(path):
+    os.utime(path, (time.time() - 30 * 86400,) * 2)
+
+
 def arrive(inbox, table, rows):
-    pq.write_table(arrow_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    """Deliver a file. All but the first are a month old, like those of a backlog."""
+    number = len(list(inbox.iterdir()))
+    pq.write_table(arrow_table(table, rows), inbox / f"{number}.parquet")
+    if number:
+        backdate(inbox / f"{number}.parquet")
 
 
 def record(conn_id, ts, imsi=1, kind="GSM", seconds=10):
@@ -139,8 +163,16 @@ def test_fact_files_load_once(spark, inbox, tmp_path):
     assert_rows(run(), [good, good, bad])
     (inbox / "b.csv").write_text(f"{line}\n")
     assert_rows(run(), [good, good, good, bad])
-    landed = write_inputs(tmp_path, base_stations=[(8, 0.0, 0.0, 1, 2, 3)])
-    assert_rows(warehouse.station_load(spark, landed), [(8, 0.0, 0.0, 3, 1)])
+    pq.write_table(arrow_table("base_stations", [STATION]), tmp_path / "base_stations.parquet")
+    assert_rows(warehouse.station_load(spark, str(tmp_path)), [(8, 0.0, 0.0, 3, 1)])
+
+    padded = "2026-09-21 23:59:59.999,v,01,2,003"
+    (inbox / "c.csv").write_text(padded)
+    backdate(inbox / "c.csv")
+    assert (padded, "ok", at(days=1, milliseconds=-1), "v", 1, 2, 3) in rows_of(run())
+    assert_rows(spark.sql("SELECT n_gprs, uniq_ident FROM bs_load"), [(4, 2)])
+    preview = warehouse.catalog_preview(spark, str(tmp_path))
+    assert_rows(preview.where("listing = 'total'").select("gprs_rows"), [(4,)])
 
 
 def test_connections_land_once(spark, inbox, tmp_path):
@@ -191,6 +223,8 @@ def test_a_correction_is_rescored_and_an_older_reading_is_not(spark, inbox, tmp_
     assert_rows(run(counter(at(), 9, at(hours=3))), [(1, at(), 9, 0.0, 0.0)])
     stale = counter(at(), 70, at(hours=1)), counter(at(), None, at(hours=9))
     assert_rows(run(*stale), [(1, at(), 9, 0.0, 0.0)])
+    both_weeks = run(counter(at(weeks=1), 9, at(weeks=1)))
+    assert_rows(both_weeks, [(1, at(), 9, 0.0, 0.0), (1, at(weeks=1), 9, 0.0, 0.0)])
 
 
 def test_a_late_position_moves_only_the_first_time(spark, inbox, tmp_path):
@@ -198,3 +232,125 @@ def test_a_late_position_moves_only_the_first_time(spark, inbox, tmp_path):
         arrive(inbox, "positions", [(1, at(hours=hour), 1, 1, cellid, None, None, at())])
     known = monitors.follow_last_positions(spark, str(inbox), str(tmp_path), files_per_batch=1)
     assert_rows(known, [(1, at(hours=1), at(hours=5), 1, 1, 4)])
+
+    before = set(known.inputFiles())
+    arrive(inbox, "positions", [seen(2, at(), 3)])
+    monitors.follow_last_positions(spark, str(inbox), str(tmp_path))
+    known = monitors.last_positions(spark, str(tmp_path))
+    assert_rows(known.select("imsi", "cellid"), [(1, 4), (2, 3)])
+    assert spark.read.parquet(*set(known.inputFiles()) - before).count() == 1
+
+
+def test_log_lookups_do_not_grow_with_the_log(spark, tmp_path, monkeypatch):
+    log, probes, exists = journal.Journal(spark, str(tmp_path)), [], journal.exists
+    monkeypatch.setattr(journal, "exists", lambda *given: probes.append(given) or exists(*given))
+    costs = []
+    for number in range(40):
+        log.add(f"batch-{number}", value=number)
+        probes.clear()
+        assert log.entry_of("batch-0")["value"] == 0 and log.entry_of("other") is None
+        costs.append(len(probes))
+    assert costs[-1] == costs[2]
+    monkeypatch.setattr(journal, "_last_seen", {})
+    assert log.last()["value"] == 39
+
+
+def test_appends_are_compacted_as_they_pile_up(spark, notes, monkeypatch):
+    monkeypatch.setattr(stored, "FOLDERS_PER_TIER", 2)
+    for key in [*range(5), 0]:
+        notes.append(frame(spark, NOTES, [(key, "a")]), f"batch-{key}")
+    assert_rows(notes.read(), [(key, "a") for key in range(5)])
+    assert len(notes.read().inputFiles()) == 2
+
+
+def test_sql_follows_the_changes_of_a_stored_table(spark, notes):
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW total AS SELECT count(*) AS n FROM {notes.sql_name()}")
+    notes.append(frame(spark, NOTES, [(1, "a")]), "first")
+    assert_rows(spark.table("total"), [(1,)])
+
+
+def test_a_batch_and_a_job_free_their_scratch_data(spark, inbox, tmp_path):
+    files = []
+
+    def work(rows, *_):
+        stored_rows = scratch.materialize(rows)
+        files.extend(Path(file.removeprefix("file:")) for file in stored_rows.inputFiles())
+        return stored_rows
+
+    arrive(inbox, NOTES, [(1, "a")])
+    FileFeed(spark, str(inbox)).run("notes", str(tmp_path), NOTES, work)
+    assert scratch.keep_only_result(spark, lambda: work(spark.range(3))).count() == 3
+    assert len(files) > 1 and not any(file.exists() for file in files)
+
+
+def test_a_refresh_shows_in_the_catalog_and_touches_only_its_days(spark, inbox, tmp_path):
+    facts = [(at(days=day), "u", 1, 2, 3) for day in (0, -1)]
+    inputs = write_inputs(tmp_path / "in", base_stations=[STATION], gprs_data=facts)
+    folder, table = str(tmp_path / "out"), tmp_path / "out" / "gprs_data.parquet"
+    warehouse.warehouse_init(spark, inputs, folder, name="refreshed")
+    assert_rows(spark.sql("SELECT n_gprs FROM refreshed.bs_load"), [(1,)])
+    quiet_day = set((table / "utc_day=2026-09-20").iterdir())
+    lines = [f"2026-09-{day} 0{hour}:00:00.000,v,1,2,3" for day in (21, 30) for hour in (2, 1)]
+    (inbox / "a.csv").write_text("\n".join([*lines, "junk"]))
+    move_files = days.DayFolders._move_files
+
+    def stop_after_one_day(*given):
+        move_files(*given)
+        raise OSError("stopped")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(days.DayFolders, "_move_files", stop_after_one_day)
+        warehouse.refresh_warehouse(spark, str(inbox), folder, name="refreshed")
+    for _ in range(2):
+        warehouse.refresh_warehouse(spark, str(inbox), folder, name="refreshed")
+    assert_rows(spark.sql("SELECT n_gprs, uniq_ident FROM refreshed.bs_load"), [(3, 2)])
+    assert spark.table("refreshed.gprs_data").count() == 6
+    assert set((table / "utc_day=2026-09-20").iterdir()) == quiet_day
+    times = pq.read_table(table / "utc_day=2026-09-30")["ts"].to_pylist()
+    assert times == [at(days=9, hours=1), at(days=9, hours=2)]
+    with pytest.raises(ValueError, match="not the warehouse"):
+        warehouse.refresh_warehouse(spark, str(inbox), inputs, name="refreshed")
+
+
+def test_events_and_counters_meet_in_one_history_that_can_be_scored(spark, tmp_path):
+    year = [counter(at(weeks=-age), 9, at(), station=8) for age in range(1, 43)]
+    inputs = write_inputs(
+        tmp_path / "in",
+        base_stations=[STATION],
+        gprs_data=[(at(hours=hour), alias, 1, 2, 3) for hour in (0, 1) for alias in "uvw"],
+        station_hours=[*year, counter(at(hours=1), 1, at(), station=8)],
+    )
+    out = tmp_path / "out"
+    counted = deliveries.merge_hourly_load(spark, inputs, str(out))
+    assert_rows(counted.select("hour_start", "x"), [(at(), 3), (at(hours=1), 3)])
+    anomalies.station_anomaly_run(spark, inputs, str(out), week=at(weeks=-1).date())
+    scores = anomalies.station_anomaly_run(spark, inputs, str(out))
+    wanted = [("events", 3, 42, -6.0), ("counter", 1, 0, None)]
+    assert_rows(scores.select("source", "x", "n_weeks", "delta"), wanted)
+    flagged = pq.read_table(out / "surges_and_drops", columns=["hour_start", "flag"])
+    assert_rows(flagged, [(at(), "drop")])
+    assert_rows(pq.read_table(out / "station_scores", columns=["x"]), [(9,), (3,)])
+    assert_rows(pq.read_table(out / "insufficient_history", columns=["x"]), [(1,)])
+    from_history = anomalies.station_anomaly_scores(spark, str(out))
+    assert_rows(from_history.select("x", "n_weeks", "delta"), [row[1:] for row in wanted])
+
+
+def test_graph_jobs_run_on_stored_counters_of_any_days(spark, tmp_path):
+    calls = connections((1, at(), 2), (2, at(), 3), (3, at(days=1), 1))
+    out, files = str(tmp_path / "out"), []
+    for name, rows in (("monday", calls[:2]), ("tuesday", calls[2:])):
+        inputs = write_inputs(tmp_path / name, connections=rows)
+        files.append(deliveries.merge_call_records(spark, inputs, out, delivery=name).inputFiles())
+    assert set(files[0]) < set(files[1])
+    assert_rows(call_graph.call_cycles(spark, out), [(1, "1>2>3", 3)])
+    monday = deliveries.StoredCallGraph.at(spark, out).read(end=at(days=1))
+    assert_rows(monday.select("src", "dst"), [(1, 2), (2, 3)])
+    assert "PartitionFilters: [isnotnull(utc_day" in plan_of(monday)
+    with pytest.raises(ValueError, match="by UTC day"):
+        call_graph.call_cycles(spark, out, start=at(hours=1))
+
+
+def test_the_stored_graph_report_matches_its_sql(spark, data_dir, tmp_path):
+    deliveries.merge_call_records(spark, data_dir, str(tmp_path), delivery="all")
+    report = call_graph.stored_graph_report(spark, str(tmp_path), start=DAY, end=at(days=4))
+    assert assert_matches_sql(report, call_graph_sql.STORED_GRAPH_REPORT_SQL, data_dir) > 0

@@ -9,6 +9,8 @@ from cellweave.plans import (
     anomalies_sql,
     call_graph,
     call_graph_sql,
+    circles,
+    circles_sql,
     data_use,
     data_use_sql,
     encounters,
@@ -26,7 +28,10 @@ from cellweave.plans import (
     reviews_sql,
     warehouse,
     warehouse_sql,
+    windows,
+    windows_sql,
 )
+from cellweave.sources import scratch
 from tests.support import assert_same_table, plan_of, run_sql, write_inputs
 
 SQL = {
@@ -111,6 +116,11 @@ SQL = {
     maps.radius_visitors: maps_sql.RADIUS_VISITORS_SQL,
     maps.station_hotspots: maps_sql.STATION_HOTSPOTS_SQL,
     maps.station_zones: maps_sql.STATION_ZONES_SQL,
+    anomalies.station_anomaly_run: anomalies_sql.STATION_ANOMALY_RUN_SQL,
+    windows.window_mobility_report: windows_sql.WINDOW_MOBILITY_REPORT_SQL,
+    mobility.mobility_regions: mobility_sql.MOBILITY_REGIONS_SQL,
+    circles.ego_graph_ranks: circles_sql.EGO_GRAPH_RANKS_SQL,
+    circles.ego_contact_circles: circles_sql.EGO_CONTACT_CIRCLES_SQL,
     reviews.subscriber_summary: reviews_sql.SUBSCRIBER_SUMMARY_SQL,
 }
 WITHOUT_SQL = [
@@ -124,6 +134,11 @@ WITHOUT_SQL = [
 ]
 
 
+def assert_stays_in_the_jvm(plan: str) -> None:
+    for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"):
+        assert node not in plan
+
+
 def run_selected_jobs(request, spark, folder: str) -> dict:
     """The finished run of each job that the selected tests ask a fixture for.
 
@@ -147,7 +162,16 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def full_runs(request, spark, data_dir):
-    return run_selected_jobs(request, spark, data_dir)
+    """The runs on sample data, in which a bad plan for any stored step fails its job."""
+    write = scratch._write_and_read
+
+    def checked(rows, folder):
+        assert_stays_in_the_jvm(plan_of(rows))
+        return write(rows, folder)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scratch, "_write_and_read", checked)
+        return run_selected_jobs(request, spark, data_dir)
 
 
 @pytest.fixture(scope="module")
@@ -160,8 +184,7 @@ def test_job_matches_its_sql_and_stays_in_the_jvm(full_runs, data_dir, job):
     rows, plan = full_runs[job].result()
     assert_same_table(rows, run_sql(SQL[job], data_dir))
     assert rows.num_rows > 0
-    for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"):
-        assert node not in plan
+    assert_stays_in_the_jvm(plan)
 
 
 @pytest.mark.parametrize("job", SQL)

@@ -50,6 +50,7 @@ def test_the_checklist_writes_details_for_the_watched_only(spark, tmp_path):
             (stranger, at(), friend),
             (watched, at(days=-1), "web"),
             (watched, at(days=2), "web", 7),
+            *((other, at(), "mail") for other in range(10, 34)),
         ),
         positions=[
             seen(watched, at(hours=-1), 5),
@@ -63,12 +64,16 @@ def test_the_checklist_writes_details_for_the_watched_only(spark, tmp_path):
     details = tmp_path / "week=2026-09-21"
     assert_rows(pq.read_table(details / "companions"), [(watched, stranger, 2, 2, 2)])
     assert_rows(pq.read_table(details / "mutual_ties"), [(watched, watched, friend, 0, 1, 180)])
-    assert_rows(pq.read_table(details / "apn_profile"), [(watched, "web", 1, 7)])
+    assert_rows(pq.read_table(details / "apn_profile"), [(watched, "web", 1, 1, 0.04, True)])
+    ranks = pq.read_table(details / "circle_ranks", columns=["ego", "id", "degree"])
+    assert_rows(ranks, [(watched, watched, 1), (watched, friend, 1), (silent, silent, 0)])
+    places = pq.read_table(details / "place_clusters", columns=["imsi", "spot_kind"])
+    assert_rows(places, [(watched, "noise")] * 2)
     assert_rows(pq.read_table(details / "gsm_records", columns=["conn_id"]), [(0,)])
 
 
 def test_the_daily_review_finds_each_planted_case_and_no_near_miss(spark, tmp_path):
-    hub, dialer, chatty, scanner, hog, watched, friend, old, new = range(1, 10)
+    hub, dialer, chatty, scanner, hog, watched, friend, old, new, back = range(1, 11)
     noon = at(hours=12)
     inputs = write_inputs(
         tmp_path / "in",
@@ -96,7 +101,8 @@ def test_the_daily_review_finds_each_planted_case_and_no_near_miss(spark, tmp_pa
             seen(watched, at(hours=11), 1),
             seen(watched, noon, 6),
             *(seen(old, at(days=-3), cell) for cell in (8, 9)),
-            *(seen(new, at(), cell) for cell in (8, 9)),
+            *(seen(imsi, at(), cell) for imsi in (new, back) for cell in (8, 9)),
+            seen(back, at(days=-40, hours=12), 7),
         ],
     )
     result = rows_of(reviews.daily_network_review(spark, inputs, str(tmp_path)))
@@ -112,7 +118,8 @@ def test_the_daily_review_finds_each_planted_case_and_no_near_miss(spark, tmp_pa
         ("watched_companions", str(watched)): 1,
         ("zone_visitors", "77"): 1,
         ("changed_number_jaccard", f"{old}>{new}"): 1,
-        **{("crowded_cell_subscribers", f"1:1:{cell}"): 1 for cell in (1, 6, 8, 9)},
+        **{("crowded_cell_subscribers", f"1:1:{cell}"): 1 for cell in (1, 6)},
+        **{("crowded_cell_subscribers", f"1:1:{cell}"): 2 for cell in (8, 9)},
     }
 
 
@@ -129,7 +136,7 @@ def test_options_come_from_a_jobs_parameters():
 
 def test_durations_and_latitudes_are_parsed():
     arguments = cli.parse_arguments("session_teleports --input a --ttl 1.5h --plane -60".split())
-    assert arguments.ttl == timedelta(minutes=90)
+    assert arguments.ttl == timedelta(minutes=90) and "start" not in arguments
     assert arguments.plane.km_per_lon == pytest.approx(arguments.plane.km_per_lat / 2)
 
 
@@ -144,7 +151,11 @@ def test_every_job_has_help_and_is_in_the_readme(capsys):
 
 def test_without_an_output_the_result_is_printed(spark, tiny_dir, capsys):
     cli.run(spark, cli.parse_arguments(["geohash_density", "--input", tiny_dir, "--rows", "2"]))
-    assert "n_subscribers" in capsys.readouterr().out
+    assert "only showing top 2" in capsys.readouterr().out
+    line = ["geohash_density", "--input", tiny_dir, "--rows", "2", "--end", "2000-01-01"]
+    cli.run(spark, cli.parse_arguments(line))
+    printed = capsys.readouterr().out
+    assert "n_subscribers" in printed and "only showing" not in printed
 
 
 def test_the_module_runs_as_a_program(tiny_dir, tmp_path):
