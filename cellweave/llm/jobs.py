@@ -15,7 +15,7 @@ from cellweave.llm.toxicity import ToxicityModel
 from cellweave.llm.training import Fold
 from cellweave.llm.warc_format import DamagedArchiveError
 from cellweave.sources.folders import child
-from cellweave.sources.scratch import new_folder
+from cellweave.sources.scratch import new_folder, scratch_scope
 from cellweave.sources.tables import table_path
 
 QUALITY_HELD_OUT = Fold(2, of=4)
@@ -28,9 +28,12 @@ END_ID = 2
 
 def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages, make the archives seekable, and read every record back by the index."""
-    delivered, seekable = new_folder(spark), child(output_dir or new_folder(spark), "archives")
-    warc.write_archives(_read(spark, data_dir, "pages"), delivered)
-    if damaged := warc.normalise(spark, delivered, seekable).where("error IS NOT NULL").first():
+    seekable = child(output_dir or new_folder(spark), "archives")
+    with scratch_scope(spark):
+        monolithic = new_folder(spark)
+        warc.write_archives(_read(spark, data_dir, "pages"), monolithic)
+        damaged = warc.normalise(spark, monolithic, seekable).where("error IS NOT NULL").first()
+    if damaged:
         raise DamagedArchiveError(f"{damaged.archive}: {damaged.error}")
     records = warc.read_records(warc.read_index(spark, seekable), seekable)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

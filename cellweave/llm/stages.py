@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellweave.llm import bpe, exact_dedup, mixing, simhash
 from cellweave.llm.jobs import MAX_COPIES, MIX_SHARE, SOURCE_WEIGHTS, TOXICITY_HELD_OUT
 from cellweave.llm.toxicity import ToxicityModel
-from cellweave.operators.graph.iterate import supersede
-from cellweave.sources.scratch import snapshot
+from cellweave.sources.scratch import keep_only_result
 from cellweave.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -53,12 +52,16 @@ def run_stages(
 ) -> DataFrame:
     """Apply named ``stages`` to ``documents``.
 
-    Each result is written as Parquet to the shared folder and read again by the next stage, after
-    which the one before it is freed.
+    Each result is written as Parquet to the shared folder and read again by the next stage. Once
+    it is written, its stage's scratch data and the result before it are freed.
     """
-    docs, stored = spark.read.parquet(table_path(data_dir, "documents")), None
-    for name, stage in stages:
-        stored = supersede(stored, snapshot(stage(spark, docs, data_dir)))
-        docs = stored.rows
-        log.info("%s left %d rows", name, stored.measure)
-    return docs
+    if not stages:
+        return spark.read.parquet(table_path(data_dir, "documents"))
+    *earlier, (name, last) = stages
+
+    def job() -> DataFrame:
+        docs = run_stages(spark, data_dir, earlier)
+        log.info("starting the stage %s", name)
+        return last(spark, docs, data_dir)
+
+    return keep_only_result(spark, job)

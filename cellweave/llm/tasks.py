@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cellweave.sources.folders import child, resolve
-from cellweave.sources.scratch import new_folder
+from cellweave.sources.scratch import application_folder
 
 # Work arrays are some tens of times the size of a slice. A longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
@@ -82,7 +82,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
-        address = child(new_folder(spark), f"{package.name}-tasks.zip")
+        address = child(application_folder(spark), f"{package.name}-tasks.zip")
         system, path = resolve(spark, address)
         stream = system.create(path, False)
         try:

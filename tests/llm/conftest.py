@@ -1,13 +1,11 @@
 """Small tables that hold the odd cases every corpus operator must survive."""
 
-import os
-from pathlib import Path
-
 import pytest
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from cellweave.llm.pretokens import read_tokenizer
+from tests.conftest import sample_dir
 from tests.llm.corpus import ODD_ROWS, documents
 
 
@@ -23,7 +21,7 @@ def no_docs(spark) -> DataFrame:
 
 @pytest.fixture(scope="session")
 def corpus_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

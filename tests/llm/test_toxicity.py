@@ -10,6 +10,7 @@ from cellweave.llm import jobs
 from cellweave.llm.label_model import LabelModel
 from cellweave.llm.toxicity import ToxicityModel
 from cellweave.llm.voters import DEFAULT_VOTERS, Lexicon, ballots
+from tests.conftest import sample_dir
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, sql_over
 from tests.support import frame, rows_of
 
@@ -57,8 +58,8 @@ def test_the_classifier_outgrows_its_voters_without_any_label(spark):
     assert slang > 10 * empty and at_the_end > 0.5 and clean < 0.1
 
 
-def test_held_out_documents_are_classified(spark, corpus_dir):
-    data_dir = corpus_dir.replace("sf0.01", "sf0.1")
+def test_held_out_documents_are_classified(spark):
+    data_dir = sample_dir("sf0.1")
     truth = dict(rows_of(sql_over("SELECT doc_id, toxic FROM labels", data_dir)))
     scored = rows_of(jobs.toxicity_scores(spark, data_dir))
     for label, share in ((0, 0.99), (1, 0.9)):

@@ -6,6 +6,7 @@ from hashlib import sha1
 
 import pytest
 
+from cellweave import cli
 from cellweave.llm import jobs, jobs_sql, warc
 from tests.llm.corpus import LONG_TEXT, NO_BROADCAST, sql_over
 from tests.support import assert_rows, assert_same_table, frame, rows_of, settings
@@ -32,7 +33,9 @@ def test_every_record_becomes_one_member_that_the_index_points_to(spark, tmp_pat
     whole = b"".join(records)
     (source / "one.warc.gz").write_bytes(gzip.compress(whole))
     (source / "two.warc.gz").write_bytes(gzip.compress(whole[:99]) + gzip.compress(whole[99:]))
-    report = warc.normalise(spark, str(source), str(target))
+    line = ["normalise_archives", "--input", str(source), "--output", str(target)]
+    cli.run(spark, cli.parse_arguments(line, [jobs]))
+    report = spark.read.parquet(str(target / "_report"))
     assert_rows(report, [("one.warc.gz", 4, None), ("two.warc.gz", 4, None)])
 
     index = warc.read_index(spark, str(target))
