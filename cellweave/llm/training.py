@@ -36,9 +36,14 @@ def known_labels(labels: DataFrame) -> DataFrame:
 
 
 def first_drawn(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """The ``max_rows`` rows with the least ``draw``, a hash of their id: a repeatable sample."""
+    """The ``max_rows`` rows with the least ``draw``, a hash of their id: a repeatable sample.
+
+    Only about twice as many rows can be among them, and no others are sent to be sorted.
+    """
+    share = (2 * max_rows + 100) / max(rows.count(), 1)
     drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
-    return drawn.orderBy("draw", *rows.columns).limit(max_rows)
+    likely = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share)
+    return likely.orderBy("draw", *rows.columns).limit(max_rows)
 
 
 def examples(docs: DataFrame, drawn: DataFrame, max_bytes: int = MAX_SAMPLE_BYTES) -> Snapshot:
