@@ -14,7 +14,7 @@ from base64 import b32decode, b32encode
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from hashlib import sha1
-from itertools import chain, count, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
@@ -36,8 +36,6 @@ from cellweave.sources.scratch import materialize, snapshot
 
 ARCHIVE_SUFFIX = ".warc.gz"
 INDEX_SUFFIX = ".idx"
-# An archive ends with the record that takes it past this many bytes before compression.
-ARCHIVE_BYTES = 1 << 30
 MIN_REVISIT_BYTES = 1000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Stands in for the address of a page that has none.
@@ -80,32 +78,29 @@ def write_archives(
     folder: str,
     captured: datetime = UNDATED,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
-    archive_bytes: int = ARCHIVE_BYTES,
 ) -> DataFrame:
     """Write a record for each row of ``page_id, url, html`` to monolithic archives in a new folder.
 
     The payload is the html in UTF-8, empty for a null. :func:`with_revisits` says which records are
     revisits. A null address is written as ``NO_URL``, and characters that an address may not hold
-    are percent-encoded. Returns ``archive, n_records``.
+    are percent-encoded. Each partition is one archive, which a repeated task replaces whole.
+    Returns ``archive, n_records``.
     """
     folder = unused_folder(pages.sparkSession, folder)
     date = captured.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def task(batches: Batches) -> Batches:
         rows = _rows(batches)
-        for number, first in zip(count(), rows):
-            name = f"part-{TaskContext.get().partitionId():07d}-{number:05d}{ARCHIVE_SUFFIX}"
-            deflater = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=_GZIP_WINDOW)
-            n_records = size = 0
-            with create_file(child(folder, name)) as stream:
-                for page in chain([first], rows):
-                    record = _record_of(page, date)
-                    stream.write(deflater.compress(record))
-                    n_records, size = n_records + 1, size + len(record)
-                    if size >= archive_bytes:
-                        break
-                stream.write(deflater.flush())
-            yield pa.RecordBatch.from_pylist([{"archive": name, "n_records": n_records}])
+        if (first := next(rows, None)) is None:
+            return
+        name = f"part-{TaskContext.get().partitionId():07d}{ARCHIVE_SUFFIX}"
+        deflater, n_records = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=_GZIP_WINDOW), 0
+        with create_file(child(folder, name)) as stream:
+            for page in chain([first], rows):
+                stream.write(deflater.compress(_record_of(page, date)))
+                n_records += 1
+            stream.write(deflater.flush())
+        yield pa.RecordBatch.from_pylist([{"archive": name, "n_records": n_records}])
 
     planned = with_revisits(pages, min_revisit_bytes)
     return materialize(map_batches(planned, task, "archive string, n_records bigint"))

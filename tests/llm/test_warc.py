@@ -67,8 +67,8 @@ def test_a_damaged_archive_is_reported_and_leaves_no_file(spark, tmp_path):
     assert left == {"good.warc.gz", "good.warc.gz.idx"}
 
 
-def round_trip(pages, folder, **options):
-    warc.write_archives(pages, f"{folder}/whole", **options)
+def round_trip(pages, folder):
+    warc.write_archives(pages, f"{folder}/whole")
     warc.normalise(pages.sparkSession, f"{folder}/whole", f"{folder}/cut")
     return warc.read_records(warc.read_index(pages.sparkSession, f"{folder}/cut"), f"{folder}/cut")
 
@@ -97,7 +97,7 @@ def test_odd_pages_and_revisits_read_back(spark, tmp_path, plan):
         kind, stored = ("revisit", None) if refers_to else ("response", payload)
         wanted.append((page_id, kind, refers_to, len(payload), sha1(payload).hexdigest(), stored))
     with settings(spark, plan):
-        assert_rows(round_trip(pages, tmp_path, archive_bytes=2000).drop("url"), wanted)
+        assert_rows(round_trip(pages, tmp_path).drop("url"), wanted)
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
