@@ -33,10 +33,15 @@ def night_cells(positions: DataFrame, zone: str = "UTC") -> DataFrame:
     return sightings(positions).where(is_night("ts", zone)).select("imsi", *CELL).distinct()
 
 
-def points(positions: DataFrame) -> DataFrame:
-    """The distinct ``imsi, ts, lat, lon`` of the positions with usable coordinates."""
+def coordinates(positions: DataFrame) -> DataFrame:
+    """``imsi, ts, lat, lon`` of the positions with usable coordinates, repeats included."""
     on_globe = F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)
-    return complete(positions, "imsi", "ts", "lat", "lon").where(on_globe).distinct()
+    return complete(positions, "imsi", "ts", "lat", "lon").where(on_globe)
+
+
+def points(positions: DataFrame) -> DataFrame:
+    """The distinct :func:`coordinates`."""
+    return coordinates(positions).distinct()
 
 
 def is_call() -> Column:

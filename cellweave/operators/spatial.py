@@ -113,8 +113,9 @@ def within_polygons(points: DataFrame, fences: DataFrame) -> DataFrame:
 
 
 def visitors(points: DataFrame, area: Column | str) -> DataFrame:
-    """Per ``area`` and subscriber: the number of points and their first and last time."""
-    return points.groupBy(area, "imsi").agg(
+    """Per ``area`` and subscriber: the number of distinct points and their first and last time."""
+    distinct = points.select(area, "imsi", "ts", "lat", "lon").distinct()
+    return distinct.groupBy(distinct.columns[0], "imsi").agg(
         F.count("*").alias("n_points"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
 

@@ -40,14 +40,14 @@ def radius_visitors(
 ) -> DataFrame:
     """List who was seen within the radius of each landmark, and when."""
     zones = read_table(spark, data_dir, "zones")
-    inside = spatial.within_circles(_points(spark, data_dir, period), zones, plane)
+    inside = spatial.within_circles(_coordinates(spark, data_dir, period), zones, plane)
     return spatial.visitors(inside, "zone.zone_id")
 
 
 def geofence_visitors(spark: SparkSession, data_dir: str, **period: Unpack[Period]) -> DataFrame:
     """List who was seen inside each polygon, and when."""
     fences = read_table(spark, data_dir, "geofences")
-    inside = spatial.within_polygons(_points(spark, data_dir, period), fences)
+    inside = spatial.within_polygons(_coordinates(spark, data_dir, period), fences)
     return spatial.visitors(inside, "fence_id")
 
 
@@ -55,7 +55,7 @@ def geohash_density(
     spark: SparkSession, data_dir: str, *, precision: int = 6, **period: Unpack[Period]
 ) -> DataFrame:
     """Map positions and distinct subscribers per geohash tile."""
-    return spatial.geohash_density(_points(spark, data_dir, period), precision)
+    return spatial.geohash_density(_coordinates(spark, data_dir, period).distinct(), precision)
 
 
 def station_hotspots(
@@ -75,5 +75,5 @@ def station_hotspots(
     )
 
 
-def _points(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
-    return records.points(read_period(spark, data_dir, "positions", period))
+def _coordinates(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    return records.coordinates(read_period(spark, data_dir, "positions", period))
