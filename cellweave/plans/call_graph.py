@@ -167,20 +167,25 @@ def shortest_call_chains(
     return found.select("src", "dst", "hops", paths.chain())
 
 
+def first_call_chains(
+    spark: SparkSession, data_dir: str, *, max_hops: int = 5, **period: Unpack[Period]
+) -> DataFrame:
+    """Tell how close any source comes to any other landmark, searching no further than that."""
+    sources, landmarks = (_anchors(spark, data_dir, kind) for kind in ("source", "landmark"))
+    marked = _with_starts_and_goals(_graph(spark, data_dir, period), sources, landmarks)
+    found = paths.bfs(marked, "is_start", "NOT is_start", max_hops)
+    return found.select("src", "dst", "hops", paths.chain())
+
+
 def watchlist_fraud_chains(
     spark: SparkSession, data_dir: str, *, max_hops: int = 5, **period: Unpack[Period]
 ) -> DataFrame:
     """List each watched number's shortest chains of calls to any unwatched line judged fraud."""
     graph = _graph(spark, data_dir, period)
     watchlist, verdicts = read_tables(spark, data_dir, "watchlist", "fraud_verdicts")
-    roles = (
-        watchlist.select("imsi", F.lit(True).alias("is_watched"))
-        .union(verdicts.where("is_fraud").select("imsi", F.lit(False)))
-        .groupBy(F.col("imsi").alias("id"))
-        .agg(F.bool_or("is_watched").alias("is_watched"))
-    )
-    marked = Graph(graph.vertices.join(roles, "id", "left"), graph.edges, is_simple=True)
-    found = paths.nearest_goals(marked, "is_watched", "NOT is_watched", max_hops)
+    lines = verdicts.where("is_fraud").select("imsi")
+    marked = _with_starts_and_goals(graph, watchlist.select("imsi"), lines)
+    found = paths.nearest_goals(marked, "is_start", "NOT is_start", max_hops)
     return found.select("src", "dst", "hops", paths.chain())
 
 
@@ -317,6 +322,18 @@ def _stored_graph(spark: SparkSession, data_dir: str, period: Period) -> Graph |
     return Graph.from_edges(materialize(stored.read(**period).select("src", "dst")), is_simple=True)
 
 
+def _with_starts_and_goals(graph: Graph, starts: DataFrame, goals: DataFrame) -> Graph:
+    """Give the vertices ``is_start``: true for a start, false for any other goal, else null."""
+    roles = (
+        starts.select("*", F.lit(True))
+        .union(goals.select("*", F.lit(False)))
+        .toDF("id", "is_start")
+        .groupBy("id")
+        .agg(F.bool_or("is_start").alias("is_start"))
+    )
+    return replace(graph, vertices=materialize(graph.vertices.join(roles, "id", "left")))
+
+
 def _anchors(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     anchors = read_table(spark, data_dir, "graph_anchors")
     return anchors.where(F.col("anchor_kind") == kind).select(F.col("imsi").alias("id"))

@@ -196,6 +196,12 @@ SELECT src, dst, (len(path) - 1)::INT AS hops, array_to_string(path, '>') AS cha
 FROM walks JOIN landmarks ON id = dst QUALIFY hops = min(hops) OVER (PARTITION BY src, dst)
 """
 
+FIRST_CALL_CHAINS_SQL = f"""
+WITH RECURSIVE {CALL_GRAPH}, {_ANCHORS}, {_WALKS}
+SELECT src, dst, (len(path) - 1)::INT AS hops, array_to_string(path, '>') AS chain FROM walks
+WHERE dst IN (FROM landmarks EXCEPT FROM sources) QUALIFY hops = min(hops) OVER ()
+"""
+
 WATCHLIST_FRAUD_CHAINS_SQL = f"""
 WITH RECURSIVE {CALL_GRAPH}, sources AS (SELECT DISTINCT imsi AS id FROM watchlist), {_WALKS}
 SELECT src, dst, (len(path) - 1)::INT AS hops, array_to_string(path, '>') AS chain FROM walks

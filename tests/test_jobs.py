@@ -61,6 +61,7 @@ SQL = {
     call_graph.daily_call_pagerank: call_graph_sql.DAILY_CALL_PAGERANK_SQL,
     call_graph.ego_edges: call_graph_sql.EGO_EDGES_SQL,
     call_graph.ego_motifs: call_graph_sql.EGO_MOTIFS_SQL,
+    call_graph.first_call_chains: call_graph_sql.FIRST_CALL_CHAINS_SQL,
     call_graph.households: call_graph_sql.HOUSEHOLDS_SQL,
     call_graph.mass_dialers: call_graph_sql.MASS_DIALERS_SQL,
     call_graph.mutual_pairs: call_graph_sql.MUTUAL_PAIRS_SQL,

@@ -118,6 +118,7 @@ def test_the_daily_review_finds_each_planted_case_and_no_near_miss(spark, tmp_pa
         ("watched_companions", str(watched)): 1,
         ("zone_visitors", "77"): 1,
         ("changed_number_jaccard", f"{old}>{new}"): 1,
+        ("changed_number_jaccard", f"{back}>{new}"): 1,
         **{("crowded_cell_subscribers", f"1:1:{cell}"): 1 for cell in (1, 6)},
         **{("crowded_cell_subscribers", f"1:1:{cell}"): 2 for cell in (8, 9)},
     }
