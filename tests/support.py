@@ -47,8 +47,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB ``sql`` over the input tables under ``data_dir``."""
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()
 
 
