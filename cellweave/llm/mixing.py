@@ -148,7 +148,8 @@ def _bracket(sources: DataFrame, cap: int) -> DataFrame:
     ends = [F.coalesce(extreme, F.try_divide(log_ratio, size)) for size in ("least", "greatest")]
     typical = F.sqrt(F.col("source_size") / F.col("n_rows") * F.col("greatest"))
     tilt = F.coalesce(extreme, F.try_divide(log_ratio, typical))
-    bounds = {"low": F.least(*ends), "high": F.greatest(*ends), "tilt": tilt}
+    low, high = F.least(*ends), F.greatest(*ends)
+    bounds = {"low": low, "high": high, "tilt": F.greatest(low, F.least(tilt, high))}
     return sources.withColumns(bounds).drop("least", "greatest", "weight")
 
 
