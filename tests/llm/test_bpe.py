@@ -12,8 +12,8 @@ import pytest
 
 from cellweave.llm import bpe, jobs, pretokens
 from cellweave.llm.arrays import offsets_of
-from tests.llm.corpus import ODD_ROWS, prose, sql_over
-from tests.support import assert_rows, frame, rows_of
+from tests.llm.corpus import ODD_ROWS, prose
+from tests.support import assert_rows, frame, rows_of, run_sql
 
 # Pieces that sit on the edges of the splitting rule, to be strung together at random.
 PIECES = [
@@ -90,7 +90,7 @@ def test_null_and_unknown_ids_are_skipped(spark, vocabulary):
 
 
 def test_the_job_reports_the_digests_of_the_library(spark, corpus_dir, tokenizer):
-    ids, texts = zip(*rows_of(sql_over("SELECT doc_id, text FROM documents", corpus_dir)))
+    ids, texts = zip(*rows_of(run_sql("SELECT doc_id, text FROM documents", corpus_dir)))
     wanted = [
         (doc_id, len(tokens), struct.pack(f"<{len(tokens)}I", *tokens), text.encode())
         for doc_id, text, tokens in zip(ids, texts, expected(tokenizer, texts))

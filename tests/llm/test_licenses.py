@@ -10,8 +10,8 @@ import pytest
 from cellweave.llm import jobs, license_templates
 from cellweave.llm.license_templates import DEFAULT_TEMPLATES, Template
 from cellweave.llm.licenses import TemplateIndex, scan_licenses
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, prose, sql_over
-from tests.support import assert_rows, rows_of
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, prose
+from tests.support import assert_rows, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -87,7 +87,7 @@ def test_the_job_finds_exactly_the_documents_with_a_notice(spark, corpus_dir):
         "CC-BY-NC-4.0": "CC BY-NC 4.0",
         "LicenseRef-All-Rights-Reserved": "All rights reserved",
     }
-    texts = rows_of(sql_over("SELECT doc_id, text FROM documents", corpus_dir))
+    texts = rows_of(run_sql("SELECT doc_id, text FROM documents", corpus_dir))
     wanted = {(i, name) for i, text in texts for name, phrase in phrases.items() if phrase in text}
     found = jobs.license_scan(spark, corpus_dir).selectExpr("doc_id", "explode(matches.license)")
     assert set(rows_of(found)) == wanted != set()

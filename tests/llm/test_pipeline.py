@@ -7,9 +7,9 @@ import pytest
 import corpus_pipeline
 from cellweave.llm import stages
 from cellweave.sources.tables import table_path
-from tests.llm.corpus import NO_BROADCAST, ODD_ROWS, sql_over
+from tests.llm.corpus import NO_BROADCAST, ODD_ROWS
 from tests.llm.test_simhash import plain_groups
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_rows, rows_of, run_sql, settings
 
 LEAST, GREATEST = -(2**63), 2**63 - 1
 
@@ -30,7 +30,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir, tokenizer,
     tokens = corpus_pipeline.run(spark, corpus_dir)
     _, clean, distinct, apart, mixed = given
 
-    labels, texts = rows_of(sql_over("SELECT doc_id, toxic FROM labels", corpus_dir)), dict(clean)
+    labels, texts = rows_of(run_sql("SELECT doc_id, toxic FROM labels", corpus_dir)), dict(clean)
     outcomes = Counter((toxic, doc_id in texts) for doc_id, toxic in labels)
     assert outcomes[0, True] > 50 * outcomes[0, False]
     assert outcomes[1, False] > 3 * outcomes[1, True]

@@ -8,8 +8,8 @@ import pytest
 from cellweave.llm import jobs, training
 from cellweave.llm.factorisation import FactorisationMachine, SparseRows
 from cellweave.llm.quality import QualityModel
-from tests.llm.corpus import ODD_ROWS, documents, sql_over
-from tests.support import frame, rows_of
+from tests.llm.corpus import ODD_ROWS, documents
+from tests.support import frame, rows_of, run_sql
 
 LABELS = "doc_id bigint, label int"
 ROWS = SparseRows(np.array([0, 4, 4, 6]), np.array([0, 2, 3, 5, 2, 4]), np.linspace(-1, 2, 6))
@@ -47,7 +47,7 @@ def test_interactions_learn_an_exclusive_or():
 
 
 def test_held_out_documents_are_classified(spark, corpus_dir):
-    truth = dict(rows_of(sql_over("SELECT doc_id, quality FROM labels", corpus_dir)))
+    truth = dict(rows_of(run_sql("SELECT doc_id, quality FROM labels", corpus_dir)))
     scored = rows_of(jobs.quality_scores(spark, corpus_dir))
     for label in (0, 1):
         guesses = [guess for i, held_out, _, guess in scored if held_out and truth.get(i) == label]

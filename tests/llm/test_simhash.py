@@ -8,8 +8,8 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from cellweave.llm import jobs, simhash
-from tests.llm.corpus import NO_BROADCAST, ODD_ROWS, documents, prose, sql_over
-from tests.support import assert_rows, frame, rows_of, settings
+from tests.llm.corpus import NO_BROADCAST, ODD_ROWS, documents, prose
+from tests.support import assert_rows, frame, rows_of, run_sql, settings
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -66,6 +66,6 @@ def test_no_documents_have_no_groups(no_docs):
 
 
 def test_the_job_matches_brute_force(spark, tiny_dir):
-    groups = plain_groups(rows_of(sql_over("SELECT doc_id, text FROM documents", tiny_dir)))
+    groups = plain_groups(rows_of(run_sql("SELECT doc_id, text FROM documents", tiny_dir)))
     wanted = [(doc_id, f"{mark:016x}", least) for doc_id, mark, least in groups]
     assert_rows(jobs.simhash_groups(spark, tiny_dir), wanted)

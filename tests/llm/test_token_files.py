@@ -12,9 +12,9 @@ import pytest
 
 from cellweave.llm import jobs, simple8b, token_files
 from cellweave.llm.simple8b import BLOCK_VALUES
-from tests.llm.corpus import ODD_ROWS, sql_over
+from tests.llm.corpus import ODD_ROWS
 from tests.llm.test_bpe import encoded, expected, jumbles
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, rows_of, run_sql
 
 SELECTORS = list(zip(simple8b.COUNTS.tolist(), simple8b.WIDTHS.tolist()))
 
@@ -107,7 +107,7 @@ def test_an_empty_table_gives_an_empty_data_set_that_is_not_replaced(spark, no_d
 
 
 def test_the_job_reports_the_checksums_of_the_library(spark, corpus_dir, tokenizer):
-    doc_ids, texts = zip(*rows_of(sql_over("SELECT doc_id, text FROM documents", corpus_dir)))
+    doc_ids, texts = zip(*rows_of(run_sql("SELECT doc_id, text FROM documents", corpus_dir)))
     ids = [[*tokens, 2] for tokens in expected(tokenizer, texts)]
     checksums = [zlib.crc32(struct.pack(f"<{len(each)}I", *each)) for each in ids]
     wanted = zip(doc_ids, accumulate(map(len, ids), initial=0), map(len, ids), checksums)

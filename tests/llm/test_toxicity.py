@@ -11,8 +11,8 @@ from cellweave.llm.label_model import LabelModel
 from cellweave.llm.toxicity import ToxicityModel
 from cellweave.llm.voters import DEFAULT_VOTERS, Lexicon, ballots
 from tests.conftest import sample_dir
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, sql_over
-from tests.support import frame, rows_of
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
+from tests.support import frame, rows_of, run_sql
 
 
 @pytest.mark.parametrize(
@@ -60,7 +60,7 @@ def test_the_classifier_outgrows_its_voters_without_any_label(spark):
 
 def test_held_out_documents_are_classified(spark):
     data_dir = sample_dir("sf0.1")
-    truth = dict(rows_of(sql_over("SELECT doc_id, toxic FROM labels", data_dir)))
+    truth = dict(rows_of(run_sql("SELECT doc_id, toxic FROM labels", data_dir)))
     scored = rows_of(jobs.toxicity_scores(spark, data_dir))
     for label, share in ((0, 0.99), (1, 0.9)):
         guesses = [guess for i, held_out, _, guess in scored if held_out and truth.get(i) == label]

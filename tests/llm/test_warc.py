@@ -8,8 +8,8 @@ import pytest
 
 from cellweave import cli
 from cellweave.llm import jobs, jobs_sql, warc
-from tests.llm.corpus import LONG_TEXT, NO_BROADCAST, sql_over
-from tests.support import assert_rows, assert_same_table, frame, rows_of, settings
+from tests.llm.corpus import LONG_TEXT, NO_BROADCAST
+from tests.support import assert_rows, assert_same_table, frame, rows_of, run_sql, settings
 
 PAGES = "page_id bigint, url string, html string, digest string"
 # A made-up page that looks like the end of one record and the start of another.
@@ -105,5 +105,5 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 
 def test_the_job_matches_its_sql(spark, corpus_dir):
-    wanted = sql_over(jobs_sql.WARC_ROUND_TRIP_SQL, corpus_dir)
+    wanted = run_sql(jobs_sql.WARC_ROUND_TRIP_SQL, corpus_dir)
     assert_same_table(jobs.warc_round_trip(spark, corpus_dir).toArrow(), wanted)
