@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from cellweave.operators.ranking import top_per_group
 from cellweave.operators.skew import broadcast_limit, heavy_keys, lookup, shuffle_width
@@ -21,6 +22,8 @@ log = logging.getLogger(__name__)
 STEPS_PER_SNAPSHOT = 6
 # With this share of the rows active, rewriting the state is cheaper than looking rows up in it.
 DENSE_SHARE = 0.1
+# Up to this many active vertices are named to the scan, which then skips the other edges' files.
+MAX_LISTED_IDS = 1_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -85,12 +88,13 @@ def propagate(
     rows after each step, and ends the loop early by returning true.
 
     Few edges are broadcast, so that a step is one shuffle and several steps make one job. Many
-    edges stay where they are, and a step with few active rows writes only the rows that it reaches.
+    edges are sorted once, and a step with few active rows writes only the rows that it reaches.
     """
     routes = snapshot(edges.select(*rule.by, F.col("src").alias("id"), "dst"))
     if routes.measure <= broadcast_limit(state.sparkSession):
         loop, stride = _WholeState(state, routes.rows, rule), 1 if until else STEPS_PER_SNAPSHOT
     else:
+        routes = supersede(routes, snapshot(routes.rows.orderBy("id")))
         loop, stride = _LayeredState(state, routes.rows, rule), 1
     done = 0
     while done != max_steps:
@@ -162,7 +166,8 @@ class _LayeredState:
     def advance(self, steps: int) -> int:
         for _ in range(steps):
             self._step += 1
-            sent = self._routes.join(_sized(self.active(), self._n_active), [*self._rule.by, "id"])
+            active = _sized(self.active(), self._n_active)
+            sent = self._routes_of_active().join(active, [*self._rule.by, "id"])
             received = sent.withColumns({"id": F.col("dst"), "own": F.lit(False)}).drop("dst")
             if self._n_active >= DENSE_SHARE * self._layers[0].measure:
                 self._replace_top(len(self._layers), self._combined(self.rows(), received))
@@ -171,6 +176,13 @@ class _LayeredState:
             self._n_active = self.active().count()
         return self._n_active
 
+    def _routes_of_active(self) -> DataFrame:
+        is_plain = isinstance(self._routes.schema["id"].dataType, IntegralType | StringType)
+        if self._n_active > MAX_LISTED_IDS or not is_plain:
+            return self._routes
+        ids = {row.id for row in self.active().select("id").collect()}
+        return self._routes.where(F.col("id").isin(ids))
+
     def _add_changes(self, received: DataFrame) -> None:
         mail = snapshot(received.unionByName(self.active().withColumn("own", F.lit(True))))
         reached = _sized(mail.rows.select(*self._rule.key), mail.measure)

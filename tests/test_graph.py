@@ -309,9 +309,8 @@ def test_a_step_writes_what_changed_and_not_the_whole_state(spark, rows_written)
     with settings(spark, {BROADCAST_ROWS_SETTING: 5}):
         hops = paths.hops_to_landmarks(numbered(spark, 5_100, chain), landmarks)
     assert_rows(hops.where("hops > 0"), [(v, 100, 100 - v) for v in range(90, 100)])
-    # The edges, the first state, and the first step, in which every landmark is active.
-    assert rows_written[:3] == [len(chain), 5_000, 5_001]
-    assert max(rows_written[3:]) <= len(chain) + 1
+    # Only the first state is large, and the first step, in which every landmark is active.
+    assert [size for size in rows_written if size > len(chain) + 1] == [5_000, 5_001]
 
 
 def test_bfs_stops_at_its_first_hit(spark, caplog, either_size):
