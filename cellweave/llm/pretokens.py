@@ -20,8 +20,8 @@ _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix",
 _EDGE_RULES = ("single_word", "lstrip", "rstrip", "normalized")
 
 _KEY_BYTES = 24
-_SLOT_BITS = 21
-_POOL_IDS = 1 << 24
+_SLOT_BITS = 20
+_POOL_IDS = 1 << 22
 # Keys are padded with a byte that UTF-8 never holds. Row n is the padding of a word of n bytes.
 _PADDING = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
 # Odd multipliers that spread a key over the top bits of its hash.
@@ -90,7 +90,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, specials: Iterable[str] =
 class WordEncoder:
     """Encodes texts word by word, and remembers the ids of the words that it met last.
 
-    The memory is a direct-mapped table of a fixed size, about 120 MB, whose keys are the words'
+    The memory is a direct-mapped table of a fixed size, about 50 MB, whose keys are the words'
     own bytes. So a hit is never wrong, and a miss only costs a call of ``encode_words``.
     """
 

@@ -18,8 +18,12 @@ from pyspark.sql.types import StructType
 from cellweave.sources.folders import child, resolve
 from cellweave.sources.scratch import application_folder
 
-# Work arrays are some tens of times the size of a slice. A longer text is a slice of its own.
+# Work arrays are some tens of times the size of a slice. A text is never cut.
 SLICE_BYTES = 1 << 20
+# Unless the session says otherwise, batches are this small. Spark's default of 64 MB is held
+# several times over, outside the heap, by the JVM and by each Python worker.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * SLICE_BYTES
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -31,11 +35,16 @@ def map_batches(
     rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """Run ``task`` over each partition's Arrow batches; its columns are cast to ``schema``."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     types = to_arrow_schema(schema, prefers_large_types=large)
-    return rows.mapInArrow(lambda batches: (made.cast(types) for made in task(batches)), schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from (made.cast(types) for made in task(batches))
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_texts(
@@ -53,11 +62,13 @@ def map_texts(
 
 def text_column(compute: Callable[[pa.Array], np.ndarray], kind: str, text: Column | str) -> Column:
     """The column of type ``kind`` that ``compute`` derives from an array of texts."""
-    ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
 
-    def apply(texts: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([pa.array(compute(part["text"])) for part in parts])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = slices([pa.record_batch({"text": texts})])
+            yield pa.concat_arrays([pa.array(compute(part["text"])) for part in parts])
+        _release_memory()
 
     return F.arrow_udf(apply, kind)(text)
 
@@ -66,7 +77,7 @@ def slices(batches: Batches) -> Iterator[pa.RecordBatch]:
     """The same rows, in runs whose texts, blobs and lists hold about ``SLICE_BYTES`` items."""
     for batch in batches:
         sizes = sum(map(_sizes, batch.columns))
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1))
+        cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES, prepend=-1))
         for start, stop in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, stop - start)
 
@@ -93,6 +104,18 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def _prepare(spark: SparkSession) -> None:
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
+def _release_memory() -> None:
+    """Workers outlive tasks, and their allocators would keep the peak of every earlier stage."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _sizes(column: pa.Array) -> np.ndarray:
     if pa.types.is_primitive(column.type) or pa.types.is_decimal(column.type):
         return np.ones(len(column), np.int64)
