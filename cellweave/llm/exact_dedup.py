@@ -30,6 +30,9 @@ SHARD_SCHEMA = (
     "shard int, bits binary, level_words array<bigint>, digests binary, winners array<bigint>"
 )
 
+# Any other text has just one row, which stays, so it needs no comparison and no join.
+_IS_CONTESTED = "n_rows > 1 OR winner IS NOT NULL AND NOT largest <=> winner"
+
 
 @dataclass(frozen=True)
 class DigestIndex:
@@ -70,7 +73,7 @@ class DigestIndex:
 
 
 def find_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
-    """``doc_id, digest, keep_id, group_size, kept, in_history`` for each row of ``docs``.
+    """``doc_id, digest, keep_id, group_size, kept`` for each row of ``docs``.
 
     A text that ``index`` holds keeps its winner from the history. Any other keeps its largest id,
     and so does one whose winner has since changed or left the history. Without an index, the rows
@@ -86,24 +89,22 @@ def find_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
         index = _index(texts, docs, F.col("largest") >= middle)
     found = snapshot(index.look_up(texts))
     texts.discard()
-    stale = _stale_slots(found.rows, docs, index.history).withColumn("stale", F.lit(True))
-    winner = F.when(F.col("stale").isNull(), F.col("winner"))
-    groups = snapshot(
-        found.rows.join(stale, "digest", "left").select(
-            "digest",
-            "n_rows",
-            F.coalesce(winner, "largest").alias("keep_id"),
-            winner.isNotNull().alias("in_history"),
-        )
+    hits = snapshot(found.rows.where(_IS_CONTESTED).select("digest", "n_rows", "winner").dropna())
+    stale = _stale_slots(hits, rows, docs, index.history).withColumn("stale", F.lit(True))
+    keeper = F.coalesce(F.when(F.col("stale").isNull(), F.col("winner")), "largest")
+    contested = snapshot(
+        found.rows.where(_IS_CONTESTED)
+        .join(stale, "digest", "left")
+        .select("digest", "n_rows", keeper.alias("keeper"))
     )
     found.discard()
-    return attach(rows, groups, ["digest"], "doc_id").select(
+    keep_id = F.coalesce("keeper", "doc_id")
+    return attach(rows, contested, ["digest"], "doc_id", "left").select(
         "doc_id",
         "digest",
-        "keep_id",
-        F.col("n_rows").alias("group_size"),
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        "in_history",
+        keep_id.alias("keep_id"),
+        F.coalesce("n_rows", F.lit(1)).alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
     )
 
 
@@ -164,11 +165,18 @@ def _probe_shard(probes: pa.Table, shard: pa.Table) -> pa.Table:
     return probes.drop_columns(["shard", "part"]).append_column("winner", winners)
 
 
-def _stale_slots(found: DataFrame, docs: DataFrame, history: DataFrame) -> DataFrame:
+def _stale_slots(hits: Snapshot, rows: DataFrame, docs: DataFrame, history: DataFrame) -> DataFrame:
     """The ``digest`` of each hit that would remove a row whose bytes its winner does not have."""
-    removes_rows = "winner IS NOT NULL AND (n_rows > 1 OR NOT largest <=> winner)"
-    hits = sized(snapshot(found.where(removes_rows).select("digest", "winner")))
-    content = F.coalesce("text", F.lit("")).cast("binary").alias("content")
-    arrived = docs.select(text_digest().alias("digest"), content).join(hits, "digest").distinct()
-    winners = history.select(F.col("doc_id").alias("winner"), content).join(hits, "winner", "semi")
-    return arrived.join(winners, ["winner", "content"], "anti").select("digest").distinct()
+    arrived = _contents(docs, attach(rows, hits, ["digest"], "doc_id").select("doc_id"))
+    distinct = arrived.select(text_digest("content").alias("digest"), "content").distinct()
+    winners = _contents(history, hits.rows.select("winner")).toDF("winner", "content")
+    claims = distinct.join(sized(hits), "digest")
+    return claims.join(winners, ["winner", "content"], "anti").select("digest").distinct()
+
+
+def _contents(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id, content`` of the rows with these ``ids``; two calls on a table share a shuffle."""
+    wanted = sized(snapshot(ids.toDF("wanted").distinct()))
+    content = F.coalesce("text", F.lit("")).alias("content")
+    texts = docs.select(F.col("doc_id").cast("bigint"), content)
+    return texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "semi")

@@ -3,14 +3,11 @@
 import random
 from collections.abc import Iterable
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.operators.skew import BROADCAST_ROWS_SETTING
 from cellweave.sources.scratch import materialize
-from cellweave.sources.tables import table_path
 from tests.support import frame
 
 # The plans that a corpus too large for any broadcast gets.
@@ -54,11 +51,3 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     docs = frame(spark, "doc_id bigint, text string, source string", sourced).coalesce(3)
     extra = (F.lit("extra").alias(name) for name in CLASHING)
     return materialize(docs.select("*", F.length("text").cast("bigint").alias("n_chars"), *extra))
-
-
-def sql_over(sql: str, data_dir: str) -> pa.Table:
-    """The result of DuckDB ``sql`` over the corpus tables under ``data_dir``."""
-    with duckdb.connect() as database:
-        for name in ("documents", "labels", "pages"):
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
-        return database.sql(sql).to_arrow_table()

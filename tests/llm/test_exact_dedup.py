@@ -10,8 +10,8 @@ from cellweave.llm import exact_dedup, jobs, jobs_sql, joins
 from cellweave.llm.exact_dedup import DigestIndex, drop_copies, find_copies
 from cellweave.llm.perfect_hash import PerfectHash
 from cellweave.sources.scratch import snapshot
-from tests.llm.corpus import NO_BROADCAST, documents, sql_over
-from tests.support import assert_rows, assert_same_table, rows_of, settings
+from tests.llm.corpus import NO_BROADCAST, documents
+from tests.support import assert_rows, assert_same_table, rows_of, run_sql, settings
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 64, 50_000])
@@ -45,8 +45,8 @@ def test_a_stored_index_removes_repeats_and_distrusts_changed_winners(spark, tmp
     texts = ["old", "new", "new", "edited", "edited", "gone", "", "unnamed"]
     found = find_copies(documents(spark, enumerate(texts, 10)), index)
     keepers = [2, 12, 12, 14, 14, 15, 5, 17]
-    wanted = [(doc_id, keep_id, keep_id < 10) for doc_id, keep_id in enumerate(keepers, 10)]
-    assert_rows(found.select("doc_id", "keep_id", "in_history"), wanted)
+    wanted = [(doc_id, keep_id, keep_id == doc_id) for doc_id, keep_id in enumerate(keepers, 10)]
+    assert_rows(found.select("doc_id", "keep_id", "kept"), wanted)
 
     monkeypatch.setattr(exact_dedup, "DIGESTS_PER_SHARD", 1)
     flood = documents(spark, [(10, "old"), *((k, str(k)) for k in range(11, 600))])
@@ -68,5 +68,5 @@ def test_a_hot_group_is_dealt_out_over_tasks(spark, monkeypatch):
 
 
 def test_the_job_matches_its_sql(spark, corpus_dir):
-    wanted = sql_over(jobs_sql.EXACT_COPIES_SQL, corpus_dir)
+    wanted = run_sql(jobs_sql.EXACT_COPIES_SQL, corpus_dir)
     assert_same_table(jobs.exact_copies(spark, corpus_dir).toArrow(), wanted)
