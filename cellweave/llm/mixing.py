@@ -23,8 +23,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Newton steps end when every source expects its target to within this share, or half a word.
 TOLERANCE = 1e-6
 MAX_NEWTON_STEPS = 100
-# A source's documents are summed in this many ranges of priority, and only one range is sorted.
-PRIORITY_RANGES = 1 << 14
+# A source's cutoff is narrowed to one of so many ranges of priority, and only that one is sorted.
+PRIORITY_RANGES = (1 << 8, 1 << 16)
 
 # Adds ``weight`` to a table with one row per ``source``.
 Weigher = Callable[[DataFrame], DataFrame]
@@ -182,33 +182,42 @@ def _solve_tilts(cells: DataFrame, sources: Snapshot, cap: int) -> Snapshot:
 
 def _with_cutoffs(rows: DataFrame, sources: Snapshot, cap: int) -> DataFrame:
     """Add the ``cutoff`` of priority up to which rounding up brings a source nearest its target."""
-    ranked = attach(rows, sources, ["key"], "draw").withColumn("priority", _priority(cap))
-    ranked = ranked.withColumn("range", F.floor(F.col("priority") * PRIORITY_RANGES))
-    ranges = ranked.groupBy("key", "target", "range").agg(
-        F.count("*").alias("n_rows"),
-        F.sum("size").alias("words"),
-        F.sum(F.col("size") * F.floor(_rate(cap))).alias("certain"),
+    ranked = attach(rows, sources, ["key"], "draw").select(
+        "key",
+        "size",
+        _priority(cap).alias("priority"),
+        (F.col("size") * F.floor(_rate(cap))).alias("certain"),
+        F.col("target").alias("missing"),
+    )
+    for n_ranges in PRIORITY_RANGES:
+        ranked = _deciding_range(ranked, n_ranges)
+    tied = ranked.groupBy("key", "range", "missing", "priority").agg(F.sum("size").alias("words"))
+    taken = F.sum("words").over(Window.partitionBy("key").orderBy("priority"))
+    refused = F.when(taken - F.col("words") / 2 > F.col("missing"), F.col("priority"))
+    cutoff = F.coalesce(F.min("refused"), (F.max("range") + 1) / PRIORITY_RANGES[-1])
+    cutoffs = tied.withColumn("refused", refused).groupBy("key").agg(cutoff.alias("cutoff"))
+    figures = sources.rows.select("key", "n_rows", "source_size", "target", "tilt")
+    return figures.join(cutoffs, "key", "left")
+
+
+def _deciding_range(ranked: DataFrame, n_ranges: int) -> DataFrame:
+    """Each source's rows in the ``range`` of priority that completes its ``missing`` words.
+
+    The words that are ``certain``, and those of all earlier ranges, are then no longer missing.
+    """
+    ranged = ranked.withColumn("range", F.floor(F.col("priority") * n_ranges))
+    ranges = ranged.groupBy("key", "missing", "range").agg(
+        F.count("*").alias("n_rows"), F.sum("size").alias("words"), F.sum("certain").alias("taken")
     )
     source = Window.partitionBy("key")
     earlier = F.sum("words").over(source.orderBy("range")) - F.col("words")
-    missing = F.col("target") - F.sum("certain").over(source) - earlier
     deciding = snapshot(
-        ranges.withColumn("missing", missing)
+        ranges.withColumn("missing", F.col("missing") - F.sum("taken").over(source) - earlier)
         .where("missing >= 0 AND missing < words")
-        .select("key", "range", "missing", "n_rows")
-    )
-    narrow = ranked.select("key", "range", "priority", "size")
-    tied = (
-        attach(narrow, deciding, ["key", "range"], "priority")
-        .groupBy("key", "range", "missing", "priority")
-        .agg(F.sum("size").alias("words"))
+        .select("key", "range", "missing", "n_rows", F.lit(0).alias("certain"))
     )
-    midpoint = F.sum("words").over(source.orderBy("priority")) - F.col("words") / 2
-    refused = F.when(midpoint > F.col("missing"), F.col("priority"))
-    cutoff = F.coalesce(F.min("refused"), (F.max("range") + 1) / PRIORITY_RANGES)
-    cutoffs = tied.withColumn("refused", refused).groupBy("key").agg(cutoff.alias("cutoff"))
-    figures = sources.rows.select("key", "n_rows", "source_size", "target", "tilt")
-    return figures.join(cutoffs, "key", "left")
+    narrow = ranged.select("key", "range", "priority", "size")
+    return attach(narrow, deciding, ["key", "range"], "priority")
 
 
 def _with_copies(rows: DataFrame, sources: Snapshot, cap: int) -> DataFrame:
