@@ -8,7 +8,7 @@ from cellweave.functions.rows import both_sides
 from cellweave.operators.anomaly import rolling_scores
 from cellweave.operators.graph.model import Graph, both_ways
 from cellweave.operators.graph.pagerank import pagerank
-from cellweave.operators.ranking import ranked
+from cellweave.operators.groups import Groups
 from cellweave.operators.records import is_session, once, usable_sum
 from cellweave.operators.skew import lookup
 from cellweave.sources.scratch import materialize, snapshot
@@ -40,9 +40,8 @@ def apn_pagerank(connections: DataFrame) -> DataFrame:
 def apn_profile(connections: DataFrame, n: int = 3, rare_share: float = 0.05) -> DataFrame:
     """Each subscriber's ``n`` main gateways, and any that under ``rare_share`` of users have."""
     used = apn_edges(connections).select("imsi", "apn", "n_sessions")
-    places = snapshot(
-        ranked(used, ["imsi"], [F.desc("n_sessions"), "apn"]), F.count_if(F.col("place") == 1)
-    )
+    placed = Groups.of(used, ["imsi"]).with_place([F.desc("n_sessions"), "apn"]).rows()
+    places = snapshot(placed, F.count_if(F.col("place") == 1))
     shares = places.rows.groupBy("apn").agg((F.count("*") / places.measure).alias("user_share"))
     return (
         lookup(places.rows, shares, ["apn"])

@@ -7,7 +7,7 @@ A connection without one is of unknown origin, and is never reported as unusual.
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.cells import AREA, CELL, cell_fields
@@ -28,6 +28,7 @@ from cellweave.operators.anomaly import SCORE_TOLERANCE, rolling_scores
 from cellweave.operators.asof import DEFAULT_TTL, asof_join, bracket_join, nearest_join
 from cellweave.operators.calls import call_graph
 from cellweave.operators.graph.triangles import neighbourhood_shapes
+from cellweave.operators.groups import Groups
 from cellweave.operators.records import (
     for_seeds,
     is_call,
@@ -256,23 +257,18 @@ def origin_profile(
     connections: DataFrame, positions: DataFrame, ttl: timedelta = DEFAULT_TTL
 ) -> DataFrame:
     """Each cell's share of a subscriber's fixes beside its share of the located connections."""
-
-    def share(count: str) -> Column:
-        return F.try_divide(count, F.sum(count).over(Window.partitionBy("imsi")))
-
     key = ["imsi", *CELL]
     made = located(connections, positions, ttl=ttl).groupBy(*key).count()
-    return (
+    counts = (
         cell_visits(positions)
         .join(made.withColumnRenamed("count", "n_connections"), key, "left")
         .fillna(0, ["n_connections"])
-        .select(
-            *key,
-            "n_fixes",
-            share("n_fixes").alias("fix_share"),
-            "n_connections",
-            share("n_connections").alias("connection_share"),
-        )
+    )
+    return (
+        Groups.of(counts, ["imsi"])
+        .with_shares(fix_share="n_fixes", connection_share="n_connections")
+        .rows()
+        .select(*key, "n_fixes", "fix_share", "n_connections", "connection_share")
     )
 
 

@@ -1,13 +1,13 @@
 """What a subscriber's own positions tell: steps, stays, routines and impossible moves.
 
 Fixes are ordered by time and then by cell, and equal counts go to the least cell. Rankings work
-on counts per cell, so a subscriber's window is never longer than the list of cells.
+on counts per cell, and a subscriber with very many cells is shared among tasks.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.cells import CELL, cell_fields, cell_label
@@ -23,7 +23,8 @@ from cellweave.functions.geo import DEFAULT_PLANE, Plane, point
 from cellweave.operators.graph.components import label_propagation
 from cellweave.operators.graph.model import Graph
 from cellweave.operators.graph.pagerank import pagerank
-from cellweave.operators.ranking import ranked, top_per_group
+from cellweave.operators.groups import Groups
+from cellweave.operators.ranking import top_per_group
 from cellweave.operators.records import fixes, sightings
 from cellweave.operators.sequences import Sequences
 from cellweave.operators.skew import join_register, lookup
@@ -159,10 +160,9 @@ def cell_visits(positions: DataFrame, *slots: Column) -> DataFrame:
 
 def ranked_cells(positions: DataFrame) -> DataFrame:
     """Each subscriber's cells by ``place``, most visited first, with their ``fix_share``."""
-    share = F.col("n_fixes") / F.sum("n_fixes").over(Window.partitionBy("imsi"))
-    return ranked(cell_visits(positions), ["imsi"], _most_visited_first()).select(
-        "imsi", "place", *CELL, "n_fixes", share.alias("fix_share")
-    )
+    visits = Groups.of(cell_visits(positions), ["imsi"])
+    placed = visits.with_place(_most_visited_first()).with_shares(fix_share="n_fixes")
+    return placed.rows().select("imsi", "place", *CELL, "n_fixes", "fix_share")
 
 
 def usual_cells(positions: DataFrame, n: int = 5) -> DataFrame:

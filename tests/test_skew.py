@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellweave.operators import ranking, skew
 from cellweave.operators.graph.iterate import along
+from cellweave.operators.groups import Groups
 from cellweave.operators.records import for_seeds
 from cellweave.sources.scratch import snapshot
 from tests.support import assert_rows, frame, plan_of, rows_of, settings
@@ -66,6 +67,27 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_pair(spark):
     assert max(per_task) < 0.4 * sum(per_task)
 
 
+@pytest.mark.parametrize("heavy", [1, 50, 10_000], ids=["all_heavy", "some_heavy", "none_heavy"])
+def test_places_and_shares_are_the_same_for_heavy_and_ordinary_groups(spark, heavy):
+    rng, expected = random.Random(4), []
+    for key, size, most in [(1, 400, 3), (None, 90, 3), (2, 70, 0), (3, 5, 9), (4, 1, 0)]:
+        entries = [(rng.randint(0, most), f"gate{rng.randrange(99)}") for _ in range(size)]
+        total = sum(n for n, _ in entries)
+        for place, (n, name) in enumerate(sorted(entries, key=lambda e: (-e[0], e[1])), 1):
+            expected.append((key, name, n, place, n / total if total else None))
+    rng.shuffle(expected)
+    rows = frame(spark, "key int, name string, n int", [row[:3] for row in expected])
+    with settings(spark, {skew.HEAVY_KEY_SETTING: heavy}):
+        groups = Groups.of(rows, ["key"]).with_place([F.desc("n"), "name"]).with_shares(share="n")
+        assert_rows(groups.rows(), expected)
+
+
+def test_a_heavy_group_is_ranked_by_many_tasks(skewed):
+    placed = Groups.of(skewed, ["key"]).with_place(["id"]).heavy
+    assert placed.where("place = id / 3 + 1").count() == 30_000
+    assert len(placed.inputFiles()) == skew.shuffle_width(skewed.sparkSession)
+
+
 def test_top_breaks_ties_and_numbers_its_rows(spark):
     rows = frame(spark, "name string, n int", [("c", 5), ("a", 1), ("b", 5), ("d", 9)])
     best = ranking.top(rows, [-F.col("n"), "name"], 3)
