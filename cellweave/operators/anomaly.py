@@ -41,6 +41,9 @@ LIMIT_TOLERANCE = 1e-6
 
 STATION_HOUR = ("station_id", "hour_start")
 
+# A series is scored in blocks of this many histories, so one row in so many is sent twice.
+_HISTORIES_PER_BLOCK = 8
+
 
 def has_reading() -> Column:
     """Whether an hourly counter holds a value. Null and negative counts mean that it does not."""
@@ -133,24 +136,34 @@ def rolling_scores(
 
     ``period`` is a whole number, and the history reaches ``max_age`` periods back however many of
     them are missing. Rows with fewer than ``min_history`` values drop out; the others gain
-    ``n_history`` and :func:`score_columns`. A series is only as long as the calendar.
+    ``n_history`` and :func:`score_columns`.
+
+    With a ``max_age`` the series is cut into blocks, each of which also gets the history of its
+    first rows. A row then costs the same however long the archive is.
     """
-    v, in_order = F.log1p(value), Window.partitionBy(*series).orderBy(period)
+    if max_age is None:
+        own_block = blocks = F.lit(0)
+    else:
+        span = _HISTORIES_PER_BLOCK * max(max_age, 1)
+        own_block = F.floor(period / span)
+        blocks = F.explode(F.sequence(own_block, F.floor((period + max_age) / span)))
+    v, in_order = F.log1p(value), Window.partitionBy(*series, "_block").orderBy(period)
 
     def at_least_as_old(age: int) -> Column:
         return F.count(v).over(in_order.rangeBetween(Window.unboundedPreceding, -age))
 
-    # A sliding frame would be gathered anew for each row, so the series is gathered once and cut.
+    # A sliding frame would be gathered anew for each row, so a block is gathered once and cut.
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     n_expired = F.lit(0) if max_age is None else at_least_as_old(max_age + 1)
-    measured = rows.select(
+    measured = rows.withColumn("_block", blocks).select(
         "*",
         F.collect_list(v).over(whole).alias("series"),
         (n_expired + 1).cast("int").alias("first"),
         (at_least_as_old(1) - n_expired).cast("int").alias("length"),
     )
     history = F.slice("series", F.col("first"), F.col("length")).alias("history")
-    fitted = _fit(measured.where(F.col("length") >= min_history).select(*rows.columns, history))
+    scored = measured.where((F.col("_block") == own_block) & (F.col("length") >= min_history))
+    fitted = _fit(scored.select(*rows.columns, history))
     return fitted.select(*rows.columns, "n_history", *score_columns(value))
 
 

@@ -1,7 +1,9 @@
 """The seasonal score on hand-worked histories."""
 
 import math
+import random
 from datetime import date
+from statistics import median
 
 import pytest
 
@@ -65,6 +67,23 @@ def test_the_latest_reading_wins_and_a_missing_one_replaces_nothing(spark):
     assert_rows(anomaly.readings(counters), [(1, at(hours=18), 7, at(hours=20))])
 
 
+@pytest.mark.parametrize("max_age", [None, 2, 5])
+def test_rolling_scores_of_a_long_series_with_gaps_match_brute_force(spark, max_age):
+    rng, expected = random.Random(3), []
+    counts = [(key, day, rng.randrange(50)) for key in (1, 2) for day in range(-90, 130)]
+    counts = rng.sample(counts, 350)
+    for key, day, x in counts:
+        ages = range(1, (max_age or len(counts)) + 1)
+        past = [math.log1p(n) for other, then, n in counts if other == key and day - then in ages]
+        if len(past) >= 2:
+            level = median(past)
+            spread = max(median(abs(v - level) for v in past), anomaly.MIN_SPREAD)
+            expected.append((key, day, len(past), (math.log1p(x) - level) / spread))
+    rows = frame(spark, "key int, day int, x bigint", counts)
+    scored = anomaly.rolling_scores(rows, "x", ["key"], rows.day, 2, max_age)
+    assert_rows(scored.select("key", "day", "n_history", "mad_score"), expected)
+
+
 def test_without_earlier_scores_nothing_is_flagged(spark):
     scores = frame(spark, "mad_score double", [(99.0,)])
     assert_rows(anomaly.flag_anomalies(scores, scores.limit(0)), [(99.0, None, None, "normal")])
