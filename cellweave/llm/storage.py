@@ -39,7 +39,9 @@ def create_file(address: str) -> Iterator[BinaryIO]:
     It writes a hidden draft and renames that, so a task that is lost or run twice does no harm.
     """
     system, path = _locate(address)
-    draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid4().hex}")
+    folder = posixpath.dirname(path)
+    system.create_dir(folder)
+    draft = posixpath.join(folder, f".draft-{uuid4().hex}")
     stream = system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES)
     try:
         with stream:

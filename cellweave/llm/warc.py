@@ -9,6 +9,7 @@ import gzip
 import io
 import json
 import posixpath
+import re
 import zlib
 from base64 import b32decode, b32encode
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.llm import warc_format
@@ -107,25 +108,25 @@ def write_archives(
 
 
 def normalise(spark: SparkSession, source: str, target: str, level: int = 6) -> DataFrame:
-    """Rewrite each ``*.warc.gz`` in ``source`` into the new folder ``target``, with its index.
+    """Rewrite each ``*.warc.gz`` below ``source`` into the new folder ``target``, with its index.
 
-    A task inflates an archive once, in constant memory, whatever members it has. Heads and blocks
-    are kept byte for byte. Returns ``archive, n_records, error``: a damaged archive leaves no
-    output and is reported there, so that it does not cost the work on all the others.
+    An archive is named by its path below ``source``, so subfolders are kept and equal file names do
+    not clash. A task inflates it once, in constant memory, whatever members it has. Heads and
+    blocks are kept byte for byte. Returns ``archive, n_records, error``: a damaged archive leaves
+    no file and is reported there, so that it does not cost the work on all the others.
     """
-    target = unused_folder(spark, target)
+    source, target = full_address(spark, source), unused_folder(spark, target)
 
     def task(batches: Batches) -> Batches:
         for address in map(itemgetter("path"), _rows(batches)):
-            report = {"archive": posixpath.basename(address), "n_records": 0, "error": None}
+            report = {"archive": _name_below(source, address), "n_records": 0, "error": None}
             try:
-                report["n_records"] = _rewrite(address, child(target, report["archive"]), level)
+                report["n_records"] = _rewrite(address, target, report["archive"], level)
             except (DamagedArchiveError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
                 report["error"] = str(damage)
             yield pa.RecordBatch.from_pylist([report])
 
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", f"*{ARCHIVE_SUFFIX}")
-    files = listing.load(source).select("path")
+    files = _files(spark, ARCHIVE_SUFFIX).load(source, "binaryFile").select("path")
     one_each = files.repartitionByRange(max(files.count(), 1), "path")
     reports = map_batches(one_each, task, "archive string, n_records bigint, error string")
     return materialize(reports)
@@ -133,7 +134,7 @@ def normalise(spark: SparkSession, source: str, target: str, level: int = 6) ->
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of all sidecar indexes in a folder of normalised archives."""
-    return spark.read.json(folder, INDEX_SCHEMA, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
+    return _files(spark, INDEX_SUFFIX).json(folder, INDEX_SCHEMA, mode="FAILFAST")
 
 
 def read_records(entries: DataFrame, folder: str) -> DataFrame:
@@ -141,6 +142,7 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
 
     Tasks get equal runs of entries, so one large archive is read by many. ``payload_digest`` is
     the SHA-1 in hex. A revisit has no payload, and states the size and digest of its original.
+    A stated number or digest that is malformed reads as null.
     """
     spark = entries.sparkSession
     folder = full_address(spark, folder)
@@ -165,6 +167,17 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
     return map_batches(runs.sortWithinPartitions("archive", "offset"), task, RECORD_SCHEMA)
 
 
+def _files(spark: SparkSession, suffix: str) -> DataFrameReader:
+    return spark.read.options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
+
+
+def _name_below(source: str, address: str) -> str:
+    """The path of a file below the folders that it shares with a folder, file or pattern."""
+    parts = address.split("/")
+    shared = posixpath.commonprefix([source.split("/"), parts[:-1]])
+    return "/".join(parts[len(shared) :])
+
+
 def _rows(batches: Batches) -> Iterator[dict]:
     return chain.from_iterable(part.to_pylist() for part in slices(batches))
 
@@ -195,18 +208,18 @@ def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid5(NAMESPACE_URL, f'{page_id}/{digest}').urn}>"
 
 
-def _rewrite(source: str, target: str, level: int) -> int:
+def _rewrite(source: str, folder: str, name: str, level: int) -> int:
     """Normalise one archive. Its index appears last, so an index proves a whole archive."""
     with (
         gzip.open(compressed := open_file(source)) as inflated,
         compressed,
-        create_file(target + INDEX_SUFFIX) as index,
-        create_file(target) as archive,
+        create_file(child(folder, name + INDEX_SUFFIX)) as index,
+        create_file(child(folder, name)) as archive,
     ):
         n_records = 0
         for fields, chunks in warc_format.records(io.BufferedReader(inflated, BUFFER_BYTES)):
             entry = {
-                "archive": posixpath.basename(target),
+                "archive": name,
                 "offset": archive.tell(),
                 "length": _write_member(archive, chunks, level),
                 "record_type": fields.get("warc-type"),
@@ -247,12 +260,14 @@ def _parse(record: bytes) -> dict:
 
 
 def _number(text: str | None) -> int | None:
-    return int(text) if text and text.removeprefix("-").isdecimal() else None
+    """A field as a signed 64-bit number, or None if it is not one."""
+    is_number = re.fullmatch(r"-?[0-9]{1,19}", text or "") and -(1 << 63) <= int(text) < 1 << 63
+    return int(text) if is_number else None
 
 
 def _stated_sha1(labelled: str) -> str | None:
     """A digest field in hex; archives write it in base 32 or 16. None if it is not a SHA-1."""
-    algorithm, _, digits = labelled.lower().partition(":")
-    if algorithm != "sha1":
+    if not (stated := re.fullmatch(r"sha1:([a-z2-7]{32}|[0-9a-f]{40})", labelled.lower())):
         return None
+    digits = stated[1]
     return b32decode(digits, casefold=True).hex() if len(digits) == 32 else digits

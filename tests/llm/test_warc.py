@@ -67,6 +67,32 @@ def test_a_damaged_archive_is_reported_and_leaves_no_file(spark, tmp_path):
     assert left == {"good.warc.gz", "good.warc.gz.idx"}
 
 
+@pytest.mark.parametrize("folders", [["", "a/", "b/deep er/"], ["day=1/", "day=2/"]])
+def test_archives_of_one_name_in_several_subfolders_all_stay(spark, tmp_path, folders):
+    names = [f"{folder}crawl.warc.gz" for folder in folders]
+    for name in names:
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(gzip.compress(record("resource", name.encode())))
+    target = str(tmp_path / "out")
+    report = warc.normalise(spark, f"{tmp_path}/in/", target)
+    assert_rows(report, [(name, 1, None) for name in names])
+    records = warc.read_records(warc.read_index(spark, target), target)
+    assert_rows(records.select("payload"), [(name.encode(),) for name in names])
+    single = warc.normalise(spark, str(tmp_path / "in" / names[-1]), str(tmp_path / "single"))
+    assert_rows(single, [("crawl.warc.gz", 1, None)])
+
+
+def test_malformed_numbers_and_digests_read_as_null(spark, tmp_path):
+    # Header values that are deliberately malformed for the test.
+    values = [("9" * 19, "1" * 32), ("9" * 5000, "z" * 40), ("x", "abcd"), ("-", "é" * 32)]
+    extras = ["Page-ID: {}\r\nWARC-Payload-Digest: sha1:{}\r\n".format(*pair) for pair in values]
+    source, target = tmp_path / "odd.warc.gz", str(tmp_path / "out")
+    source.write_bytes(gzip.compress(b"".join(record("revisit", b"", each) for each in extras)))
+    warc.normalise(spark, str(source), target)
+    records = warc.read_records(warc.read_index(spark, target), target)
+    assert_rows(records.select("page_id", "payload_digest"), [(None, None)] * len(values))
+
+
 def round_trip(pages, folder):
     warc.write_archives(pages, f"{folder}/whole")
     warc.normalise(pages.sparkSession, f"{folder}/whole", f"{folder}/cut")
