@@ -16,7 +16,7 @@ from typing import BinaryIO
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -36,6 +36,9 @@ SHARD_DOCUMENTS = 1 << 22
 
 _READ_TOKENS = 1 << 19
 _WORDS_PER_CALL = 256
+# Rows of one id are divided among tasks by this many leading characters or tokens. That agrees
+# with the order of their whole contents, and keeps the sample of range boundaries small.
+_OPENING = 16
 
 # The ids of some documents, and their tokens.
 Piece = tuple[pa.Array, np.ndarray, np.ndarray]
@@ -123,12 +126,12 @@ def write_documents(
         ids, offsets = encoder.value.encode(texts)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    return _write(docs, "text", tokens_of, folder, shard_tokens)
+    return _write(docs, "text", F.substring("text", 1, _OPENING), tokens_of, folder, shard_tokens)
 
 
 def write_ids(encoded: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """:func:`write_documents` for rows of ``doc_id, ids``, which may be any 64-bit integers."""
-    return _write(encoded, "ids", flat_lists, folder, shard_tokens)
+    return _write(encoded, "ids", F.slice("ids", 1, _OPENING), flat_lists, folder, shard_tokens)
 
 
 def read_ids(spark: SparkSession, folder: str, as_uint32: bool = False) -> DataFrame:
@@ -166,6 +169,7 @@ def _read_shard(shard: Shard, start: int, as_uint32: bool) -> Batches:
 def _write(
     rows: DataFrame,
     column: str,
+    opening: Column,
     tokens_of: Callable[[pa.Array], Tokens],
     folder: str,
     shard_tokens: int,
@@ -183,7 +187,7 @@ def _write(
 
     ordered = (
         rows.select(F.col("doc_id").cast("bigint"), column)
-        .repartitionByRange(shuffle_width(spark), "doc_id")
+        .repartitionByRange(shuffle_width(spark), "doc_id", opening)
         .sortWithinPartitions("doc_id", column)
     )
     shards = map_batches(ordered, task, "shard string, n_docs bigint, n_tokens bigint")

@@ -85,6 +85,15 @@ def test_odd_rows_are_written_in_order(spark, odd_docs, tokenizer, tmp_path):
     assert_rows(token_files.read_ids(spark, str(tmp_path)), wanted)
 
 
+def test_texts_without_ids_are_shared_among_tasks_and_stay_in_order(spark, tokenizer, tmp_path):
+    texts = sorted(f"{k % 60} is how this text opens, and {k} how it ends" for k in range(600))
+    docs = frame(spark, "doc_id bigint, text string", [(None, text) for text in reversed(texts)])
+    manifest = rows_of(token_files.write_documents(docs, str(tmp_path), end_id=2))
+    assert max(n_docs for _, n_docs, *_ in manifest) < len(texts) / 3
+    stored = rows_of(token_files.read_ids(spark, str(tmp_path)).select("start", "ids"))
+    assert [ids for _, ids in stored] == [(*ids, 2) for ids in expected(tokenizer, texts)]
+
+
 def test_shards_roll_over_and_allow_random_access(spark, tmp_path):
     lengths = [700_000, 0, 700_000, 5, 700_000]
     rows = [(7, [k, -100, *range(n)]) for k, n in enumerate(lengths)] + [(8, None), (9, [])]
