@@ -36,8 +36,8 @@ SHARD_DOCUMENTS = 1 << 22
 
 _READ_TOKENS = 1 << 19
 _WORDS_PER_CALL = 256
-# Rows of one id are divided among tasks by this many leading characters or tokens. That agrees
-# with the order of their whole contents, and keeps the sample of range boundaries small.
+# Rows of one id are ordered by this many leading characters or tokens, and then by a hash of them
+# all. Unlike whole contents, that keeps the sample of range boundaries small.
 _OPENING = 16
 
 # The ids of some documents, and their tokens.
@@ -118,7 +118,8 @@ def write_documents(
     """Encode each text, append ``end_id``, write all to a new ``folder``, and return the manifest.
 
     Texts are sorted before they are encoded, since they are smaller than their ids. A null or empty
-    text is just the end id. Every row is written: null ids first, and equal ids in text order.
+    text is just the end id. Every row is written, null ids first. Equal ids go by the first 16
+    characters of their texts and then by XXH64, and are shared among tasks even if all are alike.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(LibraryEncoder(tokenizer))
 
@@ -185,10 +186,14 @@ def _write(
                 sizes = _write_shard(stream, _until_full(chain([first], pieces), shard_tokens))
             yield pa.RecordBatch.from_pylist([{"shard": name, **sizes}])
 
+    # Identical rows may stand in any order, so a flood of them is divided by where they came from.
+    ties = {"opening": opening, "hash": F.xxhash64(column), "origin": F.spark_partition_id()}
     ordered = (
         rows.select(F.col("doc_id").cast("bigint"), column)
-        .repartitionByRange(shuffle_width(spark), "doc_id", opening)
-        .sortWithinPartitions("doc_id", column)
+        .withColumns(ties)
+        .repartitionByRange(shuffle_width(spark), "doc_id", *ties)
+        .sortWithinPartitions("doc_id", *ties, column)
+        .drop(*ties)
     )
     shards = map_batches(ordered, task, "shard string, n_docs bigint, n_tokens bigint")
     # This window sees one row per shard.

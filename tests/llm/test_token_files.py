@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from xxhash import xxh64_digest
 
 from cellweave.llm import jobs, simple8b, token_files
 from cellweave.llm.simple8b import BLOCK_VALUES
@@ -86,7 +87,10 @@ def test_odd_rows_are_written_in_order(spark, odd_docs, tokenizer, tmp_path):
 
 
 def test_texts_without_ids_are_shared_among_tasks_and_stay_in_order(spark, tokenizer, tmp_path):
-    texts = sorted(f"{k % 60} is how this text opens, and {k} how it ends" for k in range(600))
+    def place(text: str) -> tuple[str, int]:
+        return text[:16], int.from_bytes(xxh64_digest(text.encode(), 42), signed=True)
+
+    texts = sorted((f"{k % 2} is how this text opens, {k} its end" for k in range(600)), key=place)
     docs = frame(spark, "doc_id bigint, text string", [(None, text) for text in reversed(texts)])
     manifest = rows_of(token_files.write_documents(docs, str(tmp_path), end_id=2))
     assert max(n_docs for _, n_docs, *_ in manifest) < len(texts) / 3
@@ -94,6 +98,15 @@ def test_texts_without_ids_are_shared_among_tasks_and_stay_in_order(spark, token
     assert [ids for _, ids in stored] == [(*ids, 2) for ids in expected(tokenizer, texts)]
 
 
+def test_a_flood_of_one_row_is_shared_among_tasks(spark, tokenizer, tmp_path):
+    docs = spark.range(0, 1600, 1, 16).selectExpr("7 AS doc_id", "'the same again' AS text")
+    manifest = rows_of(token_files.write_documents(docs, str(tmp_path), end_id=2))
+    assert max(n_docs for _, n_docs, *_ in manifest) <= 400
+    ids = [*tokenizer.encode("the same again").ids, 2]
+    wanted = [(7, k * len(ids), len(ids), ids) for k in range(1600)]
+    assert_rows(token_files.read_ids(spark, str(tmp_path)), wanted)
+
+
 def test_shards_roll_over_and_allow_random_access(spark, tmp_path):
     lengths = [700_000, 0, 700_000, 5, 700_000]
     rows = [(7, [k, -100, *range(n)]) for k, n in enumerate(lengths)] + [(8, None), (9, [])]
