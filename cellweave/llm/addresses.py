@@ -1,0 +1,98 @@
+"""Choosing rows of a table by their place in its files, so that no text has to be shuffled.
+
+A join with more decisions than can be broadcast would move every text. Instead only narrow rows are
+joined, each with its ``address``: a block of consecutive rows in one file, and a bit in that block.
+The chosen addresses become one bitmap of 4 KB per block in the shared folder, and a task that scans
+the table reads just the bitmaps of its own blocks. Addresses do not depend on how Spark splits the
+files, so they hold when executors come and go.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache, partial
+from itertools import chain
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cellweave.llm.storage import create_file, open_file
+from cellweave.llm.tasks import Batches, map_batches
+from cellweave.sources.folders import child
+from cellweave.sources.scratch import materialize, new_folder, snapshot
+
+# The bits in one of Spark's bitmaps.
+BLOCK_ROWS = 1 << 15
+
+
+@dataclass(frozen=True)
+class AddressedTable:
+    """Stored ``rows``, the ``address`` that tells each from all others, and their ``blocks``."""
+
+    rows: DataFrame
+    address: Column
+    blocks: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        """Address ``rows``. Unless each is a row of its own in a Parquet file, they are stored."""
+        try:
+            address = _address(rows.metadataColumn("_metadata"))
+            places = rows.select(address).select("address.*")
+        except AnalysisException:
+            return cls.of(materialize(rows))
+        is_shared = F.bitmap_count(F.bitmap_construct_agg("bit")) < F.count("*")
+        blocks = snapshot(
+            places.fillna(0).groupBy("block").agg(is_shared.alias("is_shared")),
+            F.count_if(F.col("is_shared") | F.col("block").isNull()),
+        )
+        if blocks.measure:
+            return cls.of(materialize(rows))
+        return cls(rows, address, blocks.rows.select("block"))
+
+    def narrow(self, *columns: Column | str) -> DataFrame:
+        """The ``address`` and ``columns`` of each row."""
+        return self.rows.select(self.address, *columns)
+
+    def at(self, chosen: DataFrame) -> DataFrame:
+        """The rows whose ``address`` is in ``chosen``, each once, as a scan without a shuffle."""
+        folder = new_folder(self.rows.sparkSession)
+        bitmaps = chosen.groupBy("address.block").agg(
+            F.bitmap_construct_agg("address.bit").alias("bitmap")
+        )
+        # Every block gets a file, so that a lost one is an error and not a silent loss of rows.
+        every_block = self.blocks.join(bitmaps, "block", "left")
+        map_batches(every_block, partial(_write_bitmaps, folder), "block string").count()
+
+        def is_chosen(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            bits_of = lru_cache(maxsize=2)(partial(_read_bitmap, folder))
+            for blocks, bits in batches:
+                runs = pc.run_end_encode(blocks)
+                asked = np.split(bits.to_numpy(), runs.run_ends.to_numpy()[:-1])
+                found = map(np.take, map(bits_of, runs.values.to_pylist()), asked)
+                yield pa.array(np.concatenate(list(found)))
+
+        test = F.arrow_udf(is_chosen, "boolean")
+        return self.rows.where(test(self.address["block"], self.address["bit"]))
+
+
+def _address(metadata: Column) -> Column:
+    number = F.floor(metadata["row_index"] / BLOCK_ROWS).cast("string")
+    block = F.concat(F.sha2(metadata["file_path"], 224), F.lit("-"), number).alias("block")
+    return F.struct(block, (metadata["row_index"] % BLOCK_ROWS).alias("bit")).alias("address")
+
+
+def _write_bitmaps(folder: str, batches: Batches) -> Batches:
+    for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+        with create_file(child(folder, row["block"])) as stream:
+            stream.write(row["bitmap"] or bytes(BLOCK_ROWS // 8))
+        yield pa.record_batch({"block": [row["block"]]})
+
+
+def _read_bitmap(folder: str, block: str) -> np.ndarray:
+    with open_file(child(folder, block)) as stream:
+        return np.unpackbits(np.frombuffer(stream.read(), np.uint8), bitorder="little").view(bool)

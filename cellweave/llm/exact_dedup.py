@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.llm.arrays import flat_bytes
-from cellweave.llm.joins import attach, keep_once, sized, text_digest
+from cellweave.llm.joins import attach, keep_once, sized, text_digest, with_ids
 from cellweave.llm.perfect_hash import PerfectHash
 from cellweave.llm.tasks import ship_library
 from cellweave.operators.skew import shuffle_width
@@ -175,8 +175,6 @@ def _stale_slots(hits: Snapshot, rows: DataFrame, docs: DataFrame, history: Data
 
 
 def _contents(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``doc_id, content`` of the rows with these ``ids``; two calls on a table share a shuffle."""
-    wanted = sized(snapshot(ids.toDF("wanted").distinct()))
+    """``doc_id, content`` of the rows with these ``ids``."""
     content = F.coalesce("text", F.lit("")).alias("content")
-    texts = docs.select(F.col("doc_id").cast("bigint"), content)
-    return texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "semi")
+    return with_ids(docs.select(F.col("doc_id").cast("bigint"), content), ids)

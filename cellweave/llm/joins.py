@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellweave.llm.addresses import AddressedTable
 from cellweave.operators.ranking import top_per_group
 from cellweave.operators.skew import broadcast_limit, shuffle_width
 from cellweave.sources.scratch import Snapshot, snapshot
 
 # A key is dealt out over one more task for every so many rows that have it.
 ROWS_PER_SHARD = 20_000
+# Shards are this much smaller than a task's share, so that hashing deals them out evenly.
+SHARDS_PER_TASK = 16
 
 
 def text_digest(text: Column | str = "text") -> Column:
@@ -20,8 +23,7 @@ def text_digest(text: Column | str = "text") -> Column:
 
 def sized(table: Snapshot) -> DataFrame:
     """The counted rows of a narrow table, marked for broadcast if they are within the limit."""
-    is_small = table.measure <= broadcast_limit(table.rows.sparkSession)
-    return F.broadcast(table.rows) if is_small else table.rows
+    return F.broadcast(table.rows) if _is_small(table) else table.rows
 
 
 def attach(
@@ -30,17 +32,17 @@ def attach(
     """Join onto ``rows`` their group, whose ``n_rows`` says how many of them have its key.
 
     Few groups are broadcast. Otherwise a large group is repeated in several shards, among which its
-    rows are dealt by the hash of ``salt``.
+    rows are dealt by the hash of ``salt`` and of their partition, so identical rows are split too.
     """
     spark = rows.sparkSession
-    if groups.measure <= broadcast_limit(spark):
+    if _is_small(groups):
         return rows.join(F.broadcast(groups.rows), list(keys), how)
     total = groups.rows.agg(F.sum("n_rows")).first()[0]
     # No more groups than this can each fill a shard, which bounds their broadcast.
-    shard_rows = max(ROWS_PER_SHARD, total // (4 * shuffle_width(spark)))
+    shard_rows = max(ROWS_PER_SHARD, total // (SHARDS_PER_TASK * shuffle_width(spark)))
     n_shards = F.ceil(F.col("n_rows") / shard_rows)
     large = groups.rows.where(n_shards > 1).select(*keys, n_shards.alias("_shards"))
-    own_shard = F.pmod(F.xxhash64(salt), F.coalesce("_shards", F.lit(1)))
+    own_shard = F.pmod(F.xxhash64(salt, F.spark_partition_id()), F.coalesce("_shards", F.lit(1)))
     dealt = rows.join(F.broadcast(large), list(keys), "left").withColumn("_shard", own_shard)
     repeated = groups.rows.withColumn("_shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
     return dealt.join(repeated, [*keys, "_shard"], how).drop("_shard", "_shards")
@@ -50,17 +52,47 @@ def keep_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, given ``doc_id, digest, kept`` for each of its rows.
 
     Rows are told apart by id and :func:`text_digest`, so null and reused ids do no harm. Of rows
-    equal in both, one stays. Only the exceptions are joined, and while they are few enough to be
-    broadcast no text is shuffled.
+    equal in both, one stays. Few exceptions are broadcast to the texts. Many are joined with the
+    rows' addresses instead, so the corpus is not shuffled at any size.
     """
     exceptions = snapshot(
         decisions.groupBy(F.struct("doc_id", "digest").alias("identity"))
         .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
         .where("NOT kept OR n_rows > 1")
     )
-    identity = F.struct("doc_id", text_digest().alias("digest"))
-    rows = docs.select(F.struct("*").alias("row"), identity.alias("identity"))
-    marked = attach(rows, exceptions, ["identity"], F.spark_partition_id(), "left")
+    identity = F.struct("doc_id", text_digest().alias("digest")).alias("identity")
+    keep = _keep_by_broadcast if _is_small(exceptions) else _keep_by_address
+    return keep(docs, identity, exceptions)
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, null included; no text is shuffled."""
+    wanted = snapshot(ids.toDF("wanted").distinct())
+    if _is_small(wanted):
+        is_wanted = docs["doc_id"].eqNullSafe(wanted.rows["wanted"])
+        return docs.join(F.broadcast(wanted.rows), is_wanted, "semi")
+    table = AddressedTable.of(docs)
+    return table.at(table.narrow("doc_id").join(wanted.rows, F.expr("doc_id <=> wanted"), "semi"))
+
+
+def _is_small(table: Snapshot) -> bool:
+    return table.measure <= broadcast_limit(table.rows.sparkSession)
+
+
+def _keep_by_address(docs: DataFrame, identity: Column, exceptions: Snapshot) -> DataFrame:
+    table = AddressedTable.of(docs)
+    rows = table.narrow(identity)
+    marked = snapshot(attach(rows, exceptions, ["identity"], "address", "left"))
+    single = marked.rows.where("kept IS NULL").select("address")
+    first = marked.rows.where("kept").groupBy("identity").agg(F.min("address")).drop("identity")
+    staying = table.at(single.union(first))
+    marked.discard()
+    return staying
+
+
+def _keep_by_broadcast(docs: DataFrame, identity: Column, exceptions: Snapshot) -> DataFrame:
+    rows = docs.select(F.struct("*").alias("row"), identity)
+    marked = rows.join(F.broadcast(exceptions.rows), "identity", "left")
     single = marked.where("kept IS NULL").select("row.*")
     if exceptions.rows.where("kept").isEmpty():
         return single

@@ -1,0 +1,69 @@
+"""Choosing rows by their place in the files, and the joins that rest on it."""
+
+import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cellweave.llm import joins
+from cellweave.llm.addresses import BLOCK_ROWS, AddressedTable
+from cellweave.llm.exact_dedup import drop_copies
+from cellweave.sources.scratch import materialize
+from tests.llm.corpus import NO_BROADCAST
+from tests.support import assert_rows, frame, settings
+
+
+def sevenths(rows: DataFrame) -> DataFrame:
+    table = AddressedTable.of(rows)
+    return table.at(table.narrow("id").where("id % 7 = 0"))
+
+
+def test_choices_hold_across_blocks_and_however_the_files_are_split(spark):
+    n = 5 * BLOCK_ROWS
+    with settings(spark, {"parquet.block.size": 1 << 16}):
+        rows = materialize(spark.range(0, n, 1, 2))
+    table = AddressedTable.of(rows)
+    assert table.rows is rows and table.blocks.count() == 6
+    chosen = table.at(table.narrow("id").where(f"id % 7 = 0 AND id >= {BLOCK_ROWS}"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 50_000}):
+        assert_rows(chosen, [(k,) for k in range(BLOCK_ROWS, n) if k % 7 == 0])
+
+
+@pytest.mark.parametrize(
+    "derive",
+    [
+        lambda rows: rows.sparkSession.range(40),
+        lambda rows: rows.selectExpr("explode(array(id, id + 20)) AS id"),
+        lambda rows: rows.union(rows.selectExpr("id + 20")),
+        lambda rows: rows.sparkSession.range(40).join(rows, "id", "left"),
+    ],
+    ids=["no_files", "exploded", "union", "outer_join"],
+)
+def test_rows_without_a_place_of_their_own_are_given_one(spark, derive):
+    rows = derive(materialize(spark.range(20)))
+    assert_rows(sevenths(rows), [(k,) for k in range(0, 40, 7)])
+
+
+def test_clashing_columns_are_left_alone(spark):
+    extra = {name: F.lit("extra") for name in ("_metadata", "address", "block", "bit")}
+    rows = materialize(spark.range(10).withColumns(extra))
+    assert_rows(sevenths(rows), [(k, *["extra"] * 4) for k in (0, 7)])
+
+
+def test_an_empty_table_gives_no_rows(spark):
+    assert sevenths(spark.range(0)).collect() == []
+
+
+@pytest.mark.parametrize("plan", [{}, NO_BROADCAST])
+def test_rows_are_found_by_null_and_repeated_ids(spark, odd_docs, plan):
+    ids = frame(spark, "doc_id bigint", [(1,), (1,), (None,), (99,)])
+    with settings(spark, plan):
+        found = joins.with_ids(odd_docs, ids)
+        assert found.schema == odd_docs.schema
+        assert_rows(found.select("doc_id"), [(1,)] * 2 + [(None,)] * 3)
+
+
+def test_a_corpus_beyond_the_broadcast_limit_is_filtered_in_place(spark, odd_docs, capsys):
+    with settings(spark, NO_BROADCAST):
+        drop_copies(odd_docs).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan

@@ -57,12 +57,13 @@ def test_no_documents_have_no_copies(no_docs):
     assert drop_copies(no_docs).collect() == []
 
 
-def test_a_hot_group_is_dealt_out_over_tasks(spark, monkeypatch):
+@pytest.mark.parametrize(("is_hot", "salt"), [("id < 10000", "id"), ("id % 3 = 0", "key")])
+def test_a_hot_group_is_dealt_out_over_tasks(spark, monkeypatch, is_hot, salt):
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 100)
-    rows = spark.range(30_000).selectExpr("id", "if(id < 10000, 0, id) AS key")
+    rows = spark.range(0, 30_000, 1, 40).selectExpr("id", f"if({is_hot}, 0, id) AS key")
     groups = snapshot(rows.groupBy("key").agg(F.count("*").alias("n_rows")))
     with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
-        joined = joins.attach(rows, groups, ["key"], "id")
+        joined = joins.attach(rows, groups, ["key"], salt)
         sizes = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 30_000 and max(sizes) < 7_000
 

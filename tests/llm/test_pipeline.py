@@ -50,6 +50,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir, tokenizer,
         (stages.drop_exact_copies, {}, [None, LEAST, 2, 4, 5, 6, 7, 8, 8, 9, GREATEST]),
         (stages.drop_exact_copies, NO_BROADCAST, [None, LEAST, 2, 4, 5, 6, 7, 8, 8, 9, GREATEST]),
         (stages.drop_near_duplicates, {}, [None, LEAST, 1, 3, 6, 7, 8, 8, 9]),
+        (stages.drop_near_duplicates, NO_BROADCAST, [None, LEAST, 1, 3, 6, 7, 8, 8, 9]),
     ],
 )
 def test_deduplicating_stages_keep_one_of_each_odd_row(spark, odd_docs, stage, plan, kept):
