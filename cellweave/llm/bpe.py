@@ -21,18 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.llm.arrays import blobs, flat_bytes, flat_lists, lists, ranges
-from cellweave.llm.pretokens import Tokens, WordEncoder, is_plain_byte_bpe, read_tokenizer
+from cellweave.llm.pretokens import ALPHABET, Tokens, WordEncoder, is_plain_byte_bpe, read_tokenizer
 from cellweave.llm.tasks import map_texts
 
 # Scanning costs the square of a word's length, so longer words keep their ranks in a heap.
 MAX_SCANNED_BYTES = 64
 NO_RANK = np.iinfo(np.int32).max
 
-# Vocabulary files write these bytes as themselves, and the others as the characters from U+0100.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
-    chr(0x100 + index): byte for index, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE}))
-}
+_BYTE_OF = {chr(letter): byte for byte, letter in enumerate(ALPHABET)}
 
 
 class Vocabulary:

@@ -16,6 +16,10 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The endings that form a word together with the apostrophe before them.
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
+# Vocabulary files write these bytes as themselves, and the others as the characters from U+0100.
+_IS_PRINTABLE = np.isin(range(256), [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
+ALPHABET = np.where(_IS_PRINTABLE, range(256), 0xFF + np.cumsum(~_IS_PRINTABLE)).astype("<u2")
+
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 _EDGE_RULES = ("single_word", "lstrip", "rstrip", "normalized")
 

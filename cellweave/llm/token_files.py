@@ -15,14 +15,16 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from cellweave.llm import simple8b
 from cellweave.llm.arrays import blobs, flat_bytes, flat_lists, lists, offsets_of
-from cellweave.llm.pretokens import Tokens, WordEncoder, is_plain_byte_bpe, read_tokenizer
+from cellweave.llm.pretokens import ALPHABET, Tokens, WordEncoder, is_plain_byte_bpe, read_tokenizer
 from cellweave.llm.storage import create_file, open_file, unused_folder
 from cellweave.llm.tasks import Batches, map_batches, slices
 from cellweave.operators.skew import shuffle_width
@@ -35,7 +37,7 @@ SHARD_TOKENS = 1 << 27
 SHARD_DOCUMENTS = 1 << 22
 
 _READ_TOKENS = 1 << 19
-_WORDS_PER_CALL = 256
+_WORDS_PER_LINE = 64
 # Rows of one id are ordered by this many leading characters or tokens, and then by a hash of them
 # all. Unlike whole contents, that keeps the sample of range boundaries small.
 _OPENING = 16
@@ -59,28 +61,26 @@ class LibraryEncoder:
         self.encode: Callable[[pa.Array], Tokens] = self._encode_whole
         if is_plain_byte_bpe(definition):
             vocabulary = self._tokenizer.get_vocab()
-            specials = self._tokenizer.get_added_tokens_decoder()
-            added = {number: token.content for number, token in specials.items()}
+            added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+            self._specials = pa.array(added, pa.large_string())
             self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
             self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-            self._token_bytes[list(added)] = [len(token.encode()) for token in added.values()]
-            self.encode = WordEncoder(self._encode_words, added.values()).encode
+            self.encode = WordEncoder(self._encode_words, added).encode
 
     def _encode_whole(self, texts: pa.Array) -> Tokens:
-        return self._call(texts.fill_null("").to_pylist(), is_pretokenized=False)
+        return _encode_each(self._tokenizer, texts.fill_null("").to_pylist())
 
     def _encode_words(self, words: pa.Array) -> Tokens:
-        listed = words.to_pylist()
-        groups = [listed[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL)]
-        ids, _ = self._call(groups, is_pretokenized=True)
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words)[1])
-
-    def _call(self, inputs: list, is_pretokenized: bool) -> Tokens:
-        encodings = self._tokenizer.encode_batch_fast(
-            inputs, is_pretokenized=is_pretokenized, add_special_tokens=False
-        )
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-        return ids, offsets_of(np.fromiter(map(len, encodings), np.int64))
+        """Words are already cut, so they go straight to the library's model, in its alphabet."""
+        if pc.is_in(words, self._specials).true_count:
+            return self._encode_whole(words)
+        merger = Tokenizer(self._tokenizer.model)
+        merger.pre_tokenizer = CharDelimiterSplit(" ")
+        data, offsets = flat_bytes(words)
+        spelt = np.insert(ALPHABET[data], offsets[1:], ord(" ")).tobytes().decode("utf-16-le")
+        cuts = [*(offsets + np.arange(len(offsets)))[:-1:_WORDS_PER_LINE], len(spelt)]
+        ids, _ = _encode_each(merger, [spelt[start:stop] for start, stop in pairwise(cuts)])
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
 
 class Shard:
@@ -153,6 +153,13 @@ def read_ids(spark: SparkSession, folder: str, as_uint32: bool = False) -> DataF
     return map_batches(one_each, task, f"doc_id bigint, start bigint, n_tokens bigint, ids {kind}")
 
 
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Tokens:
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    offsets = offsets_of(np.fromiter(map(len, encodings), np.int64))
+    ids = chain.from_iterable(encoding.ids for encoding in encodings)
+    return np.fromiter(ids, np.int32, offsets[-1]), offsets
+
+
 def _read_shard(shard: Shard, start: int, as_uint32: bool) -> Batches:
     cuts = np.flatnonzero(np.diff(shard.offsets[1:] // _READ_TOKENS, prepend=-1))
     for first, stop in pairwise([*cuts, len(shard.doc_ids)]):

@@ -77,6 +77,13 @@ def test_remembering_words_changes_no_id(name, tokenizer):
     assert encoded(token_files.LibraryEncoder(path), texts) == wanted
 
 
+@pytest.mark.parametrize("texts", [[""], [text.replace("<|", "<") for text in jumbles(5_000)]])
+def test_texts_without_special_tokens_get_the_same_ids(tokenizer, texts):
+    encoder, every_byte = token_files.LibraryEncoder(), "".join(map(chr, range(0x900)))
+    for batch in (texts, texts, [every_byte]):
+        assert encoded(encoder, batch) == expected(tokenizer, batch)
+
+
 def test_odd_rows_are_written_in_order(spark, odd_docs, tokenizer, tmp_path):
     token_files.write_documents(odd_docs, str(tmp_path), end_id=2)
     ordered = sorted(ODD_ROWS, key=lambda row: (row[0] is not None, row[0] or 0, row[1] or ""))
