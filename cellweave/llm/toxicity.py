@@ -9,7 +9,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
 import numpy as np
@@ -18,13 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.llm.arrays import count_pairs, flat_lists, owners
-from cellweave.llm.joins import sized
+from cellweave.llm.joins import sized, text_digest
 from cellweave.llm.label_model import MAX_VOTERS, LabelModel
 from cellweave.llm.tasks import map_texts, text_column
 from cellweave.llm.training import examples, first_drawn, known_labels, sigmoid
 from cellweave.llm.voters import DEFAULT_VOTERS, Lexicon, Terms, Voter, ballots
 from cellweave.operators.ranking import top_per_group
-from cellweave.sources.scratch import snapshot
+from cellweave.sources.scratch import Snapshot, snapshot
 
 MAX_TRAINING_ROWS = 10_000
 # The most terms of a mined lexicon or of the classifier.
@@ -61,31 +60,37 @@ class ToxicityModel:
     ) -> Self:
         """Learn from ``docs``, helped by any ``labels`` of ``doc_id, label``, where 1 is toxic.
 
-        The label model covers all documents. Lexicons are mined from at most ``max_rows`` with a
+        Copies are no further evidence, so each text counts once, with the mean of its labels.
+        The label model covers all texts. Lexicons are mined from at most ``max_rows`` with a
         hand label, and the classifier is fitted to at most ``max_rows`` with a posterior label.
         Null ids and null labels are in neither sample. With nothing to learn from, all is clean.
         """
         spark, texts = docs.sparkSession, docs.select("doc_id", "text")
         no_labels = texts.select("doc_id", F.lit(0).alias("label")).limit(0)
         known = snapshot(known_labels(no_labels if labels is None else labels))
+        digested = texts.withColumn("digest", text_digest())
         if known.measure:
-            voters = [*voters, *_mined_voters(texts, first_drawn(known.rows, max_rows, seed))]
+            judged = _distinct_texts(digested.drop("text").join(sized(known), "doc_id"))
+            voters = [*voters, *_mined_voters(_sample(texts, judged.rows, max_rows, seed))]
+            judged.discard()
         if not 0 < len(voters) <= MAX_VOTERS:
             raise ValueError(f"there must be 1 to {MAX_VOTERS} voters, mined ones included")
 
-        vote = partial(ballots, voters=voters)
-        cast = snapshot(map_texts(texts, lambda each: {"ballot": vote(each)}, "ballot bigint"))
-        labelled = cast.rows.join(sized(known), "doc_id", "left")
-        tally = labelled.groupBy("ballot", F.rint("label").alias("label")).count().toArrow()
+        def vote(each: pa.Array, digest: pa.Array) -> dict:
+            return {"digest": digest, "ballot": ballots(each, voters)}
+
+        votes = map_texts(digested, vote, "digest binary, ballot bigint", ["text", "digest"])
+        cast = _distinct_texts(votes.join(sized(known), "doc_id", "left"), "ballot")
+        tally = cast.rows.groupBy("ballot", F.rint("label").alias("label")).count().toArrow()
         tally = tally.sort_by([("ballot", "ascending"), ("label", "ascending")])
         seen, label, count = (column.to_numpy() for column in tally.columns)
         label_model = LabelModel.fit(seen, count, label, [voter.says_toxic for voter in voters])
 
         distinct = np.unique(seen)
         posterior = pa.table({"ballot": distinct, "label": label_model.posterior(distinct)})
-        probable = cast.rows.dropna().join(F.broadcast(spark.createDataFrame(posterior)), "ballot")
-        drawn = first_drawn(known_labels(probable), max_rows, seed + 1)
-        classifier = _fit_classifier(texts, drawn)
+        chances = F.broadcast(spark.createDataFrame(posterior))
+        probable = cast.rows.drop("label").dropna().join(chances, "ballot")
+        classifier = _fit_classifier(_sample(texts, probable, max_rows, seed + 1))
         known.discard()
         cast.discard()
         return cls(*classifier, tuple(voters), label_model)
@@ -109,13 +114,32 @@ class ToxicityModel:
         return sigmoid(self.bias + np.bincount(text, self.weights[term] * value, len(texts)))
 
 
-def _mined_voters(texts: DataFrame, drawn: DataFrame) -> list[Voter]:
+def _distinct_texts(rows: DataFrame, *traits: str) -> Snapshot:
+    """For each ``digest``, its text's ``traits``, mean ``label`` and least id, the ``holder``."""
+    merged = (F.avg("label").alias("label"), F.min("doc_id").alias("holder"))
+    return snapshot(rows.groupBy("digest", *traits).agg(*merged))
+
+
+def _sample(texts: DataFrame, distinct: DataFrame, max_rows: int, seed: int) -> Snapshot:
+    """Examples of at most ``max_rows`` of the ``distinct`` texts, with their digest as ``doc_id``.
+
+    Only the holders' rows are fetched, and the digest tells apart texts that share a holder.
+    """
+    keyed = distinct.select(F.col("digest").alias("doc_id"), "holder", "label")
+    drawn = snapshot(first_drawn(keyed, max_rows, seed))
+    holders = F.broadcast(drawn.rows.select(F.col("holder").alias("doc_id")))
+    held = texts.join(holders, "doc_id", "semi").select(text_digest().alias("doc_id"), "text")
+    sample = examples(held, drawn.rows.drop("holder"))
+    drawn.discard()
+    return sample
+
+
+def _mined_voters(sample: Snapshot) -> list[Voter]:
     """Lexicons of the terms that tell the toxic examples from the others.
 
-    Every rare word of a much-copied toxic text looks telling. Nomination leaves those out, since
-    the abuse in that text is attested by other documents too.
+    Every rare word of a toxic text with a few near copies looks telling. Nomination leaves those
+    out, since the abuse in that text is attested by other documents too.
     """
-    sample = examples(texts, drawn)
     telling = F.broadcast(_telling_terms(sample.rows, LEXICON_PRECISION))
     found = _terms(sample.rows.where("label > 0.5")).join(telling, "term").distinct()
     nominated = top_per_group(found, ["doc_id"], [F.desc("support"), "term"], NOMINATIONS)
@@ -154,9 +178,8 @@ def _telling_terms(sample: DataFrame, precision: float) -> DataFrame:
     )
 
 
-def _fit_classifier(texts: DataFrame, drawn: DataFrame) -> tuple[pa.Array, np.ndarray, float]:
+def _fit_classifier(sample: Snapshot) -> tuple[pa.Array, np.ndarray, float]:
     """The terms with a positive weight, those weights, and the bias."""
-    sample = examples(texts, drawn)
     terms = _telling_terms(sample.rows, FEATURE_PRECISION).toArrow()["term"].combine_chunks()
 
     def compute(each: pa.Array, label: pa.Array) -> dict:

@@ -5,11 +5,13 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cellweave.llm import jobs
 from cellweave.llm.label_model import LabelModel
 from cellweave.llm.toxicity import ToxicityModel
 from cellweave.llm.voters import DEFAULT_VOTERS, Lexicon, ballots
+from cellweave.sources.tables import table_path
 from tests.conftest import sample_dir
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support import frame, rows_of, run_sql
@@ -67,6 +69,21 @@ def test_held_out_documents_are_classified(spark):
         assert guesses.count(label) >= share * len(guesses) > 0
 
 
+def test_a_toxic_text_in_a_third_of_the_rows_hides_no_other(spark):
+    paths = (table_path(sample_dir("sf0.1"), name) for name in ("documents", "labels"))
+    docs, labels = map(spark.read.parquet, paths)
+    rows = docs.join(labels, "doc_id", "left").select("doc_id", "text", "toxic")
+    fold = jobs.TOXICITY_HELD_OUT
+    hot = rows.where(~fold.holds()).where("toxic = 1").orderBy("doc_id").first().text
+    copies = spark.range(-docs.count() // 2, 0).select("id", F.lit(hot), F.lit(1))
+    flooded = rows.union(copies)
+    model = ToxicityModel.fit(flooded, fold.others(flooded, "toxic"))
+    scored = rows_of(rows.where(fold.holds()).select("toxic", model.column() >= 0.5))
+    for label, share in ((0, 0.99), (1, 0.9)):
+        guesses = [guess for truth, guess in scored if truth == label]
+        assert guesses.count(label) >= share * len(guesses) > 0
+
+
 def test_odd_rows_and_labels_get_scores(spark, odd_docs):
     odd_labels = [(1, 1), (1, 0), (3, 0), (7, None), (None, 1)]
     labels = frame(spark, "doc_id bigint, label int", odd_labels)
