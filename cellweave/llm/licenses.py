@@ -1,15 +1,16 @@
 """Finding licence texts and notices by the Dice coefficient over word bigrams.
 
-A passage is any run of whole sentences or lines, up to the whole text, so a notice is found however
+A passage is any run of words, from part of a sentence to a whole text, so a notice is found however
 much surrounds it. Text is normalised to its words in lower case with one spelling. With bigram bags
 A and T, Dice is ``2 |A & T| / (|A| + |T|)``. It can reach t only if A is between ``t / (2 - t)``
 and ``(2 - t) / t`` times the size of T and shares at least the lower of those bounds with it. These
 bounds rule out nearly every template for nearly every document, and never a match.
 """
 
+import heapq
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellweave.llm import arrays
 from cellweave.llm.arrays import count_pairs, lower_words, offsets_of, owners, ranges
 from cellweave.llm.license_templates import DEFAULT_TEMPLATES, Template
 from cellweave.llm.tasks import map_texts
@@ -92,44 +94,80 @@ class TemplateIndex:
         return shared
 
     def _matches(self, text: str, candidates: np.ndarray) -> list[Match]:
-        """Of overlapping matches, the one with the most shared less unshared bigrams stays."""
-        sentences = list(_SENTENCE.finditer(text))
-        codes, offsets = self._codes(pa.array([sentence[0] for sentence in sentences]))
-        worded = np.flatnonzero(np.diff(offsets))
-        bigrams, bounds = _bigrams(codes), offsets_of(np.diff(offsets)[worded])
-        passages = [
-            (-margin, -dice, first, last, self._licenses[template])
-            for template in candidates
-            for margin, dice, first, last in self._passages(bigrams, bounds, template)
-        ]
-        taken, matches = np.zeros(len(worded), bool), []
-        for _, negated, first, last, license in sorted(passages):
-            if not taken[first : last + 1].any():
-                taken[first : last + 1] = True
-                start, end = sentences[worded[first]].start(), sentences[worded[last]].end()
-                matches.append(Match(license, -negated, start, end))
-        return matches
-
-    def _passages(self, bigrams: np.ndarray, bounds: np.ndarray, template: int) -> Iterator[tuple]:
-        """The margin, Dice, first and last sentence of every passage that matches ``template``."""
-        bag, size = self._bags[template], int(self._sizes[template])
-        longest = int(size * (2 - self._min_dice) / self._min_dice + 1e-9)
+        """Of overlapping matches, the one with the most shared less unshared bigrams stays.
+
+        Only the best passage from each opening is queued. If a better match takes some of its
+        words, the best one that ends before them is queued in its place.
+        """
+        codes, _ = self._codes(pa.array([text]))
+        bigrams = _bigrams(codes)
         known = np.flatnonzero(bigrams >= 0)
-        hits = known[[bigram in bag for bigram in bigrams[known].tolist()]]
-        before = np.searchsorted(hits, bounds[:-1])
-        in_reach = np.searchsorted(hits, bounds[:-1] + longest) - before
-        for first in np.flatnonzero(in_reach >= self._least[template]).tolist():
-            used, shared, hit = Counter(), 0, before[first]
-            for last in range(first, len(bounds) - 1):
-                length = int(bounds[last + 1] - 1 - bounds[first])
-                if length > longest:
-                    break
-                while hit < len(hits) and hits[hit] < bounds[last + 1] - 1:
-                    bigram = bigrams[hits[hit]]
-                    used[bigram] += 1
-                    shared, hit = shared + (used[bigram] <= bag[bigram]), hit + 1
-                if (dice := 2 * shared / (length + size)) >= self._min_dice:
-                    yield 3 * shared - length - size, dice, first, last
+        placed = list(zip(known.tolist(), bigrams[known].tolist(), strict=True))
+        searches = {t: _Passages(placed, self._bags[t], self._min_dice) for t in candidates}
+        queue, taken, found = [], np.zeros(len(codes), bool), []
+
+        def offer(template: int, opening: int, stop: int) -> None:
+            if passage := searches[template].best(opening, stop):
+                heapq.heappush(queue, (*passage, self._licenses[template], template, opening))
+
+        for template, search in searches.items():
+            for opening in search.openings(self._least[template]):
+                offer(template, opening, len(codes))
+        while queue:
+            _, negated, first, last, license, template, opening = heapq.heappop(queue)
+            overlap = taken[first : last + 1]
+            if not overlap.any():
+                overlap[:] = True
+                found.append((license, -negated, first, last))
+            elif not overlap[0]:
+                offer(template, opening, first + overlap.argmax())
+        if not found:
+            return []
+        starts, ends = _word_spans(text)
+        return [Match(name, dice, int(starts[a]), int(ends[b])) for name, dice, a, b in found]
+
+
+class _Passages:
+    """The passages of one text that match one template, given the text's ``place, bigram`` pairs.
+
+    A hit is a bigram that the template has. Cutting any other from either end of a passage improves
+    it, so only passages from one hit to another need comparing.
+    """
+
+    def __init__(self, placed: list[tuple[int, int]], bag: Counter, min_dice: float) -> None:
+        self._size, self._min_dice = bag.total(), min_dice
+        self._longest = int(self._size * (2 - min_dice) / min_dice + 1e-9)
+        hits = [(place, bigram) for place, bigram in placed if bigram in bag]
+        self._places = np.array([place for place, _ in hits], np.int64)
+        # A passage that opens at or before this hit has already used up the template's copies.
+        self._spent = np.full(len(hits), -1)
+        seen = {}
+        for hit, (_, bigram) in enumerate(hits):
+            earlier = seen.setdefault(bigram, [])
+            if len(earlier) >= bag[bigram]:
+                self._spent[hit] = earlier[-bag[bigram]]
+            earlier.append(hit)
+
+    def openings(self, least: float) -> list[int]:
+        """The hits from which a passage can reach ``least`` hits before it grows too long."""
+        reach = self._places.searchsorted(self._places + self._longest)
+        return np.flatnonzero(reach - np.arange(len(reach)) >= least).tolist()
+
+    def best(self, opening: int, stop: int) -> tuple[int, float, int, int] | None:
+        """The best match from hit ``opening`` that ends before word ``stop``, if there is any.
+
+        It is given by its negated margin and Dice, and its first and last word.
+        """
+        first = int(self._places[opening])
+        within = slice(opening, self._places.searchsorted(min(first + self._longest, stop - 1)))
+        shared, lasts = (self._spent[within] < opening).cumsum(), self._places[within] + 1
+        sizes = lasts - first + self._size
+        dice, loss = 2 * shared / sizes, sizes - 3 * shared
+        matching = np.flatnonzero(dice >= self._min_dice)
+        if not len(matching):
+            return None
+        end = matching[np.lexsort((-dice[matching], loss[matching]))[0]]
+        return int(loss[end]), -float(dice[end]), first, int(lasts[end])
 
 
 def scan_licenses(
@@ -152,6 +190,20 @@ def scan_licenses(
     )
 
 
+def _word_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's start and end in code points, with any punctuation at its sentence's edge."""
+    sentences = list(_SENTENCE.finditer(text))
+    data, offsets = arrays.flat_bytes(pc.utf8_lower(pa.array([text])))
+    points = offsets_of(data & 0xC0 != 0x80)
+    in_word = arrays.char_classes(data) <= arrays.NUMBER
+    starts, ends = (points[edges] for edges in arrays.runs(in_word, offsets))
+    opens, closes = np.array([sentence.span() for sentence in sentences]).T
+    first, stop = starts.searchsorted(opens), starts.searchsorted(closes)
+    worded = first < stop
+    starts[first[worded]], ends[stop[worded] - 1] = opens[worded], closes[worded]
+    return starts, ends
+
+
 def _bigrams(codes: np.ndarray) -> np.ndarray:
     """A number for each two adjacent words, negative if either is in no template."""
     return codes[:-1] << 32 | codes[1:]

@@ -35,6 +35,20 @@ def test_rewrapped_edited_and_repeated_licences_are_all_found(index):
     assert 0.95 < found[0].dice < 1
 
 
+# The notices and their owners are made up for the test.
+@pytest.mark.parametrize(
+    ("before", "notice", "after", "license"),
+    [
+        ("This project is ", "licensed under the MIT License.", "", "MIT"),
+        ("Copyright 2024 Acme, ", "all rights reserved.", "", "LicenseRef-All-Rights-Reserved"),
+        ("İ 🙂 数据, ", "released under CC BY 4.0", ", is free to use.", "CC-BY-4.0"),
+    ],
+)
+def test_a_notice_is_found_inside_a_longer_sentence(index, before, notice, after, license):
+    wanted = (license, 1, len(before), len(before + notice))
+    assert index.scan(pa.array([before + notice + after])) == [[wanted]]
+
+
 def test_mere_mentions_are_not_notices(index):
     texts = ["We compare the MIT License with the Apache License.", "All seats are reserved.", None]
     assert index.scan(pa.array(texts)) == [[], [], []]
@@ -52,9 +66,9 @@ def test_the_size_bounds_lose_no_match(min_dice):
     found = TemplateIndex(templates, min_dice).scan(pa.array(map("\n".join, docs)))
     assert any(found)
     for lines, matches in zip(docs, found):
-        passages = []
-        for first, stop in combinations(range(len(lines) + 1), 2):
-            own = Counter(pairwise(" ".join(lines[first:stop]).split()))
+        passages, spelt = [], " ".join(lines).split()
+        for first, stop in combinations(range(len(spelt) + 1), 2):
+            own = Counter(pairwise(spelt[first:stop]))
             for name, text in templates:
                 theirs = Counter(pairwise(text.split()))
                 shared, sizes = (own & theirs).total(), own.total() + theirs.total()
