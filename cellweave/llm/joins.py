@@ -52,8 +52,8 @@ def keep_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, given ``doc_id, digest, kept`` for each of its rows.
 
     Rows are told apart by id and :func:`text_digest`, so null and reused ids do no harm. Of rows
-    equal in both, one stays. Few exceptions are broadcast to the texts. Many are joined with the
-    rows' addresses instead, so the corpus is not shuffled at any size.
+    equal in both, that with the least hash stays. Few exceptions are broadcast to the texts. Many
+    are joined with the rows' addresses instead, so the corpus is not shuffled at any size.
     """
     exceptions = snapshot(
         decisions.groupBy(F.struct("doc_id", "digest").alias("identity"))
@@ -79,12 +79,17 @@ def _is_small(table: Snapshot) -> bool:
     return table.measure <= broadcast_limit(table.rows.sparkSession)
 
 
+def _row_hash(row: Column | str) -> Column:
+    return F.xxhash64(F.to_json(row))
+
+
 def _keep_by_address(docs: DataFrame, identity: Column, exceptions: Snapshot) -> DataFrame:
     table = AddressedTable.of(docs)
-    rows = table.narrow(identity)
+    rows = table.narrow(identity, _row_hash(F.struct("*")).alias("hash"))
     marked = snapshot(attach(rows, exceptions, ["identity"], "address", "left"))
     single = marked.rows.where("kept IS NULL").select("address")
-    first = marked.rows.where("kept").groupBy("identity").agg(F.min("address")).drop("identity")
+    least = F.min(F.struct("hash", "address"))["address"]
+    first = marked.rows.where("kept").groupBy("identity").agg(least).drop("identity")
     staying = table.at(single.union(first))
     marked.discard()
     return staying
@@ -96,5 +101,5 @@ def _keep_by_broadcast(docs: DataFrame, identity: Column, exceptions: Snapshot)
     single = marked.where("kept IS NULL").select("row.*")
     if exceptions.rows.where("kept").isEmpty():
         return single
-    first = top_per_group(marked.where("kept"), ["identity"], [F.xxhash64(F.to_json("row"))], 1)
+    first = top_per_group(marked.where("kept"), ["identity"], [_row_hash("row")], 1)
     return single.union(first.select("row.*"))

@@ -9,7 +9,7 @@ from cellweave.llm.addresses import BLOCK_ROWS, AddressedTable
 from cellweave.llm.exact_dedup import drop_copies
 from cellweave.sources.scratch import materialize
 from tests.llm.corpus import NO_BROADCAST
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame, rows_of, settings
 
 
 def sevenths(rows: DataFrame) -> DataFrame:
@@ -62,6 +62,17 @@ def test_rows_are_found_by_null_and_repeated_ids(spark, odd_docs, plan):
         assert_rows(found.select("doc_id"), [(1,)] * 2 + [(None,)] * 3)
 
 
+def test_tied_rows_leave_the_same_one_in_any_plan_and_order(spark):
+    rows = [(k or None, f"text {k}", source) for k in range(8) for source in ("a", "b", None)]
+    staying = []
+    for plan, ordered in (({}, rows), (NO_BROADCAST, rows), (NO_BROADCAST, rows[::-1])):
+        docs = frame(spark, "doc_id bigint, text string, source string", ordered).coalesce(1)
+        decisions = docs.withColumns({"digest": joins.text_digest(), "kept": F.lit(True)})
+        with settings(spark, plan):
+            staying.append(rows_of(joins.keep_once(materialize(docs), decisions).orderBy("text")))
+    assert len(staying[0]) == 8 and staying[0] == staying[1] == staying[2]
+
+
 def test_a_corpus_beyond_the_broadcast_limit_is_filtered_in_place(spark, odd_docs, capsys):
     with settings(spark, NO_BROADCAST):
         drop_copies(odd_docs).explain()
