@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.llm.addresses import AddressedTable
 from cellweave.operators.ranking import top_per_group
 from cellweave.operators.skew import broadcast_limit, shuffle_width
 from cellweave.sources.scratch import Snapshot, snapshot
@@ -53,7 +52,7 @@ def keep_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
     Rows are told apart by id and :func:`text_digest`, so null and reused ids do no harm. Of rows
     equal in both, that with the least hash stays. Few exceptions are broadcast to the texts. Many
-    are joined with the rows' addresses instead, so the corpus is not shuffled at any size.
+    take a salted join, which shuffles the corpus.
     """
     exceptions = snapshot(
         decisions.groupBy(F.struct("doc_id", "digest").alias("identity"))
@@ -61,45 +60,23 @@ def keep_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
         .where("NOT kept OR n_rows > 1")
     )
     identity = F.struct("doc_id", text_digest().alias("digest")).alias("identity")
-    keep = _keep_by_broadcast if _is_small(exceptions) else _keep_by_address
-    return keep(docs, identity, exceptions)
+    rows = docs.select(F.struct("*").alias("row"), identity)
+    marked = attach(rows, exceptions, ["identity"], "identity", "left")
+    single = marked.where("kept IS NULL").select("row.*")
+    # Counted apart, since ties can often be broadcast where the dropped rows cannot.
+    ties = snapshot(exceptions.rows.where("kept"))
+    if not ties.measure:
+        return single
+    tied = attach(rows, ties, ["identity"], "identity")
+    first = top_per_group(tied, ["identity"], [F.xxhash64(F.to_json("row"))], 1)
+    return single.union(first.select("row.*"))
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, null included; no text is shuffled."""
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, null included."""
     wanted = snapshot(ids.toDF("wanted").distinct())
-    if _is_small(wanted):
-        is_wanted = docs["doc_id"].eqNullSafe(wanted.rows["wanted"])
-        return docs.join(F.broadcast(wanted.rows), is_wanted, "semi")
-    table = AddressedTable.of(docs)
-    return table.at(table.narrow("doc_id").join(wanted.rows, F.expr("doc_id <=> wanted"), "semi"))
+    return docs.join(sized(wanted), docs["doc_id"].eqNullSafe(wanted.rows["wanted"]), "semi")
 
 
 def _is_small(table: Snapshot) -> bool:
     return table.measure <= broadcast_limit(table.rows.sparkSession)
-
-
-def _row_hash(row: Column | str) -> Column:
-    return F.xxhash64(F.to_json(row))
-
-
-def _keep_by_address(docs: DataFrame, identity: Column, exceptions: Snapshot) -> DataFrame:
-    table = AddressedTable.of(docs)
-    rows = table.narrow(identity, _row_hash(F.struct("*")).alias("hash"))
-    marked = snapshot(attach(rows, exceptions, ["identity"], "address", "left"))
-    single = marked.rows.where("kept IS NULL").select("address")
-    least = F.min(F.struct("hash", "address"))["address"]
-    first = marked.rows.where("kept").groupBy("identity").agg(least).drop("identity")
-    staying = table.at(single.union(first))
-    marked.discard()
-    return staying
-
-
-def _keep_by_broadcast(docs: DataFrame, identity: Column, exceptions: Snapshot) -> DataFrame:
-    rows = docs.select(F.struct("*").alias("row"), identity)
-    marked = rows.join(F.broadcast(exceptions.rows), "identity", "left")
-    single = marked.where("kept IS NULL").select("row.*")
-    if exceptions.rows.where("kept").isEmpty():
-        return single
-    first = top_per_group(marked.where("kept"), ["identity"], [_row_hash("row")], 1)
-    return single.union(first.select("row.*"))
