@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cellweave.functions.cells import CELL, cell_label
 from cellweave.functions.clock import utc_day
 from cellweave.operators.records import sightings
-from cellweave.operators.skew import salted_join, spread
+from cellweave.operators.sequences import Sequences
+from cellweave.operators.skew import join_register, salted_join, spread, width_for
 from cellweave.operators.traces import changes_cell, traces
 from cellweave.sources.scratch import Snapshot, materialize, snapshot
 
@@ -27,10 +28,15 @@ def frequent_routes(positions: DataFrame, min_support: int = 10, max_length: int
     A trace follows a route if it passes those cells in order, with any gaps; consecutive fixes in
     one cell are one visit. Routes grow a cell at a time from the earliest step at which a trace
     completes them, and only those that are still frequent grow further (Pei et al. 2001).
+
+    Of a trace's visits to a cell, exactly one is the first after that step, so matches need no
+    grouping. Traces are sorted and joined in as many tasks as their counted rows fill.
     """
     if max_length < 2:
         raise ValueError("a route has at least two cells")
-    daily = traces(sightings(positions).withColumn("utc_day", utc_day()), TRACE)
+    spark, seen = positions.sparkSession, sightings(positions).withColumn("utc_day", utc_day())
+    width = width_for(spark, seen.count())
+    daily = traces(seen, TRACE, width)
     steps = daily.with_previous("previous").with_count("step").rows().where(changes_cell())
     visits = materialize(steps.select(*TRACE, "step", cell_label().alias("cell")))
     longer = F.concat_ws(">", "route", "cell").alias("route")
@@ -40,18 +46,20 @@ def frequent_routes(positions: DataFrame, min_support: int = 10, max_length: int
         return support.where(F.col("support") >= min_support)
 
     # A cell with too few visits altogether cannot be in enough traces.
-    visits = visits.join(materialize(supported(visits, "cell")), "cell", "left_semi")
-    first_and_last = F.min("step").alias("first"), F.max("step").alias("last")
-    spans = materialize(visits.groupBy(*TRACE, "cell").agg(*first_and_last))
-    growing = spans.select(*TRACE, "cell", "first").toDF(*TRACE, "route", "reached")
+    common = materialize(supported(visits, "cell").select("cell"))
+    visits = materialize(_with_returns(join_register(visits, common, ["cell"], "left_semi"), width))
+    growing = visits.where("before = 0").selectExpr(*TRACE, "cell AS route", "step AS reached")
     routes = []
     for _ in range(2, max_length):
-        ahead = salted_join(growing, visits, TRACE, STEPS_PER_SHARD).where("step > reached")
-        matches = materialize(ahead.groupBy(*TRACE, longer).agg(F.min("step").alias("reached")))
-        routes.append(materialize(supported(matches)))
-        growing = matches.join(routes[-1], "route", "left_semi")
+        ahead = salted_join(growing, visits, TRACE, STEPS_PER_SHARD, width)
+        earliest = ahead.where("before <= reached AND reached < step")
+        matches = snapshot(earliest.select(*TRACE, longer, F.col("step").alias("reached")))
+        routes.append(materialize(supported(matches.rows)))
+        growing = matches.rows.join(routes[-1], "route", "left_semi")
+        width = max(width, width_for(spark, matches.measure))
     # Nothing follows the final cell of the longest routes, so only the last visit to it matters.
-    finished = salted_join(growing, spans, TRACE, STEPS_PER_SHARD).where("last > reached")
+    ends = visits.where("is_last")
+    finished = salted_join(growing, ends, TRACE, STEPS_PER_SHARD, width).where("step > reached")
     return reduce(DataFrame.unionByName, routes, supported(finished.select(longer))).select(
         "route", F.size(F.split("route", ">")).alias("n_cells"), "support"
     )
@@ -83,6 +91,18 @@ def frequent_cell_sets(positions: DataFrame, min_support: int = 10) -> DataFrame
     )
 
 
+def _with_returns(visits: DataFrame, width: int) -> DataFrame:
+    """Add the step of the trace's visit to the same cell ``before``, or 0, and ``is_last``."""
+    step, key = F.col("step"), [*TRACE, "cell"]
+    to_cell = Sequences.of(visits, key, ["step"], F.floor(step / STEPS_PER_SHARD), width)
+    marked = to_cell.with_previous("previous").with_least("minus_last", -step, backwards=True)
+    return marked.rows().select(
+        *visits.columns,
+        F.coalesce("previous.step", F.lit(0)).alias("before"),
+        (step == -F.col("minus_last")).alias("is_last"),
+    )
+
+
 def _stored_baskets(baskets: DataFrame) -> Snapshot:
     """Merge equal baskets and number each ``row``. The measure tells if their subsets are few."""
     size = F.size("rest")

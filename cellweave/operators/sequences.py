@@ -36,24 +36,38 @@ class Sequences:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        slice_of: Column,
+        width: int | None = None,
     ) -> Self:
-        """Order ``rows`` within ``keys``. ``slice_of`` must never decrease along ``order``."""
+        """Order ``rows`` within ``keys``. ``slice_of`` must never decrease along ``order``.
+
+        With ``width``, the ordinary keys are sorted in that many tasks.
+        """
+
+        def ordinary(rows: DataFrame) -> DataFrame:
+            return _without_copies(rows.repartition(width, *keys) if width else rows, keys, order)
+
         listed = heavy_keys(rows, keys, heavy_key_rows(rows.sparkSession))
         if listed is None:
-            return cls(keys, order, _without_copies(rows, keys, order), None)
+            return cls(keys, order, ordinary(rows), None)
         # As a struct, a null key matches itself. Its number then stands in for it.
         key = F.struct(*keys)
         listed = listed.select(key.alias("_key"), F.monotonically_increasing_id().alias(KEY_NO))
         is_listed = key == F.col("_key")
         heavy = rows.join(listed, is_listed).drop("_key").distinct().withColumn(SLICE, slice_of)
-        light = _without_copies(rows.join(listed, is_listed, "left_anti"), keys, order)
+        light = ordinary(rows.join(listed, is_listed, "left_anti"))
         return cls(keys, order, light, materialize(heavy))
 
     @classmethod
-    def in_time(cls, rows: DataFrame, keys: Sequence[str], ties: Sequence[str]) -> Self:
+    def in_time(
+        cls, rows: DataFrame, keys: Sequence[str], ties: Sequence[str], width: int | None = None
+    ) -> Self:
         """Order ``rows`` within ``keys`` by ``ts`` and then by the columns ``ties``."""
-        return cls.of(rows, keys, ["ts", *ties], bin_number("ts", TIME_SLICE))
+        return cls.of(rows, keys, ["ts", *ties], bin_number("ts", TIME_SLICE), width)
 
     def with_previous(self, name: str, *extra: str) -> Self:
         """Add the preceding row's order and ``extra`` columns as a struct, null on the first."""

@@ -34,9 +34,9 @@ from cellweave.sources.scratch import materialize
 MAX_KMH = 200.0
 
 
-def traces(seen: DataFrame, by: Sequence[str] = ("imsi",)) -> Sequences:
-    """The distinct sightings of each ``by`` group, in order."""
-    return Sequences.in_time(seen, by, CELL)
+def traces(seen: DataFrame, by: Sequence[str] = ("imsi",), width: int | None = None) -> Sequences:
+    """The distinct sightings of each ``by`` group, in order; ``width`` tasks sort them if given."""
+    return Sequences.in_time(seen, by, CELL, width)
 
 
 def changes_cell() -> Column:

@@ -4,12 +4,15 @@ import itertools
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cellweave.operators import colocation, patterns, sets
+from cellweave.operators.skew import HEAVY_KEY_SETTING, TASK_ROWS_SETTING
 from cellweave.plans import mobility, mobility_sql
-from tests.support import assert_rows, at, frame, rows_of, run_sql
+from cellweave.sources import scratch
+from tests.support import assert_rows, at, frame, rows_of, run_sql, settings
 
 
 def positions_of(spark, visits):
@@ -100,6 +103,30 @@ def test_frequent_routes(monkeypatch, days, daily_positions, max_length):
     assert_rows(patterns.frequent_routes(daily_positions, 2, max_length), expected)
 
 
+def test_routes_are_matched_in_tasks_of_bounded_size(spark, monkeypatch):
+    task_sizes, write = [], scratch._write_and_read
+
+    def measuring(rows, folder):
+        stored = write(rows, folder)
+        if "imsi" in rows.columns:
+            files = (name.removeprefix("file:") for name in stored.inputFiles())
+            task_sizes.extend(pq.read_metadata(name).num_rows for name in files)
+        return stored
+
+    monkeypatch.setattr(scratch, "_write_and_read", measuring)
+    rng, support = random.Random(9), Counter()
+    days = [rng.choices(range(6), k=k) for k in [40] + [4] * 500]
+    for day in days:
+        folded = [f"1:1:{cell}" for cell, _ in itertools.groupby(day)]
+        support.update({*itertools.combinations(folded, 2), *itertools.combinations(folded, 3)})
+    visits = [(imsi, *step) for imsi, day in enumerate(days) for step in enumerate(day)]
+    monkeypatch.setattr(patterns, "STEPS_PER_SHARD", 8)
+    with settings(spark, {TASK_ROWS_SETTING: 100, HEAVY_KEY_SETTING: 5}):
+        routes = patterns.frequent_routes(positions_of(spark, visits), 2)
+    assert_rows(routes, [(">".join(r), len(r), n) for r, n in support.items() if n >= 2])
+    assert max(task_sizes) <= 250
+
+
 @pytest.mark.parametrize(("min_support", "max_enumerated"), [(3, 0), (3, 2), (3, 8), (31, 0)])
 def test_frequent_cell_sets(monkeypatch, days, daily_positions, min_support, max_enumerated):
     monkeypatch.setattr(patterns, "MAX_ENUMERATED_CELLS", max_enumerated)
