@@ -8,7 +8,7 @@ import pytest
 
 from cellweave.operators import colocation
 from cellweave.operators.skew import TASK_ROWS_SETTING
-from tests.records import seen
+from tests.records import connections, seen
 from tests.support import assert_rows, at, frame, plan_of, settings
 
 TASK_ROWS = 40
@@ -49,3 +49,12 @@ def test_bins_and_meetings_take_as_many_tasks_as_they_fill(spark, visits, positi
     assert meetings.rdd.getNumPartitions() >= len(visits) / TASK_ROWS
     assert pairs.rdd.getNumPartitions() >= meetings.count() / TASK_ROWS
     assert "Expand" not in plan_of(pairs)
+
+
+def test_place_ties_take_as_many_tasks_as_their_meetings_fill(spark, positions, travellers):
+    calls = frame(spark, "connections", connections((1, at(), 99), (99, at(), 1), (2, at(), 98)))
+    with settings(spark, {TASK_ROWS_SETTING: TASK_ROWS}):
+        ties = colocation.contact_ties(calls, positions)
+    assert_rows(ties, [(1, 99, "call"), *((a, b, "place") for a, b, *_ in travellers)])
+    assert ties.rdd.getNumPartitions() >= sum(row[2] for row in travellers) / TASK_ROWS
+    assert "Expand" not in plan_of(ties)
