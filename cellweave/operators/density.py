@@ -1,16 +1,18 @@
 """Exact density clusters whose cost stays linear where points are dense.
 
 Points are put on a grid so fine that any two in one tile are close (Gan and Tao 2015). A tile then
-acts as one vertex, and its points are never paired with each other.
+acts as one vertex, and its points are never paired with each other. A group with only a few
+distinct points needs no grid, and is clustered within one row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.geo import DEFAULT_PLANE, Plane, point
+from cellweave.functions.rows import evaluated_once
 from cellweave.operators.graph.components import edge_components
 from cellweave.operators.ranking import top_per_group
 from cellweave.operators.sequences import Sequences
@@ -21,6 +23,8 @@ from cellweave.sources.scratch import materialize, snapshot
 # Tiles with up to this many points are compared point by point.
 MAX_LISTED_POINTS = 100
 
+# A group with up to this many spots is clustered in one row, with a bit of a long for each.
+_MASK_BITS = 64
 # A tile's side as a share of the reach, which its diagonal stays just under.
 _TILE_SHARE = 0.7
 # A crowded tile is cut into this many parts along each axis, and so on.
@@ -70,11 +74,86 @@ def dbscan(
     Returns a row per *spot*, a distinct pair of coordinates, with ``spot_no`` in coordinate order,
     ``n_points``, ``spot_kind`` ('core', 'border' or 'noise') and ``cluster_no``. A cluster is named
     by its least core spot, and a border spot joins the least cluster in reach.
+
+    Most subscribers have few spots, which are shuffled only once. Larger groups take the grid.
     """
-    weighted = points.groupBy(*by, "lat", "lon").agg(F.count("*").alias("n_points"))
-    in_order = Sequences.of(
-        materialize(weighted), by, ["lat", "lon"], F.floor(F.col("lat") / _LATITUDE_SLICE)
+    weighted = materialize(points.groupBy(*by, "lat", "lon").agg(F.count("*").alias("n_points")))
+    # One spot too many proves a group large, so no more than that are ever gathered.
+    first = top_per_group(weighted, by, ["lat", "lon"], _MASK_BITS + 1)
+    in_order = F.sort_array(F.collect_list(F.struct("lat", "lon", "n_points"))).alias("spots")
+    is_large = F.size("spots") > _MASK_BITS
+    groups = snapshot(first.groupBy(*by).agg(in_order), F.count_if(is_large))
+    clustered = _clusters_in_rows(groups.rows.where(~is_large), by, km, min_points, plane)
+    if groups.measure > 0:
+        if by:
+            weighted = lookup(weighted, groups.rows.where(is_large).select(*by), by, "left_semi")
+        clustered = clustered.unionByName(_clusters_on_grid(weighted, by, km, min_points, plane))
+    return clustered.select(
+        *by,
+        F.col("id").cast("int").alias("spot_no"),
+        "lat",
+        "lon",
+        "n_points",
+        "spot_kind",
+        F.col("group").cast("int").alias("cluster_no"),
     )
+
+
+def _clusters_in_rows(
+    groups: DataFrame, by: Sequence[str], km: float, min_points: int, plane: Plane
+) -> DataFrame:
+    """``id``, ``spot_kind`` and ``group`` for each of the ordered ``spots`` of small groups.
+
+    A set of spots is a bit mask. Each spot starts with the cores in reach, and every core in turn
+    hands its set to the spots that hold it (Warshall 1962). A core then holds its cluster, and a
+    border spot all clusters in reach, so for both the lowest bit names the group.
+    """
+    nothing, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+
+    def total(values: str, term: Callable[[Column, Column], Column]) -> Column:
+        return F.aggregate(F.transform(values, term), nothing, lambda a, b: a + b)
+
+    def bit_if(condition: Column, index: Column) -> Column:
+        return F.when(condition, F.call_function("shiftleft", one, index)).otherwise(nothing)
+
+    def in_reach(spot: Column) -> Column:
+        return total("spots", lambda other, index: bit_if(plane.distance(spot, other) <= km, index))
+
+    def weight(mask: Column) -> Column:
+        return total("spots", lambda spot, index: spot["n_points"] * F.getbit(mask, index))
+
+    def hand_on(masks: Column, index: Column) -> Column:
+        return F.transform(masks, lambda own: own.bitwiseOR(masks[index] * F.getbit(own, index)))
+
+    cores = total("near", lambda mask, index: bit_if(weight(mask) >= min_points, index))
+    near_cores = F.transform("near", lambda mask: mask.bitwiseAND(F.col("cores")))
+    chained = F.aggregate(F.transform("near", lambda _, index: index), near_cores, hand_on)
+    index, held = F.col("index"), F.col("held")
+    kind = F.when(F.getbit("cores", index) == 1, "core").when(held != 0, "border")
+    # Subtracting one flips the bits up to the lowest, and overflows only if that is the sign bit.
+    flipped = F.bit_count(held.bitwiseXOR(F.try_subtract(held, one)))
+    lowest_bit = F.when(held != 0, F.coalesce(flipped, F.lit(_MASK_BITS)))
+    return (
+        groups.select("*", evaluated_once(near=F.transform("spots", in_reach)))
+        .select("*", evaluated_once(cores=cores))
+        .select("*", F.posexplode(chained).alias("index", "held"))
+        .withColumn("spot", F.col("spots")[index])
+        .select(
+            *by,
+            "spot.*",
+            (index + 1).alias("id"),
+            lowest_bit.alias("group"),
+            kind.otherwise("noise").alias("spot_kind"),
+        )
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in (*by, "lat", "lon")))
+    )
+
+
+def _clusters_on_grid(
+    weighted: DataFrame, by: Sequence[str], km: float, min_points: int, plane: Plane
+) -> DataFrame:
+    """``id``, ``spot_kind`` and ``group`` for the spots of groups of any size."""
+    in_order = Sequences.of(weighted, by, ["lat", "lon"], F.floor(F.col("lat") / _LATITUDE_SLICE))
     spots = materialize(in_order.with_count("id").rows())
     outside = materialize(_non_core_spots(spots, by, km, min_points, plane))
     cores = proximity_groups(spots.join(outside, [*by, "id"], "left_anti"), km, by, plane)
@@ -85,15 +164,7 @@ def dbscan(
         .agg(F.min("group").alias("group"))
         .withColumn("spot_kind", F.when(F.isnull("group"), "noise").otherwise("border"))
     )
-    return others.unionByName(cores.withColumn("spot_kind", F.lit("core"))).select(
-        *by,
-        F.col("id").cast("int").alias("spot_no"),
-        "lat",
-        "lon",
-        "n_points",
-        "spot_kind",
-        F.col("group").cast("int").alias("cluster_no"),
-    )
+    return others.unionByName(cores.withColumn("spot_kind", F.lit("core")))
 
 
 def _non_core_spots(

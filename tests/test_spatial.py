@@ -9,6 +9,7 @@ import pytest
 from cellweave.functions.geo import Plane
 from cellweave.operators import density, spatial
 from cellweave.plans import maps_sql
+from cellweave.sources import scratch
 from cellweave.sources.tables import read_table, read_tables
 from tests.support import assert_matches_sql, assert_rows, frame, plan_of
 
@@ -162,6 +163,46 @@ def test_dbscan_matches_brute_force(spark):
     assert_rows(density.dbscan(rows, ["imsi"], 0.3, 9), expected)
 
 
+def clustered_by_hand(sizes, min_points):
+    """Points of one subscriber for each number of spots in ``sizes``, and their clusters."""
+    rng, points, expected = random.Random(7), [], []
+    for imsi, size in enumerate(sizes):
+        # The last spot lies apart, as a cluster of its own.
+        places = sorted(site[1:] for site in scatter(imsi, size - 1, 0.012))
+        weight = {(i, *place): rng.choice([1, 1, 1, 2, 4]) for i, place in enumerate(places, 1)}
+        weight[size, 89.0, 0.0] = min_points
+        points += [(imsi, *spot[1:]) for spot, n in weight.items() for _ in range(n)]
+        near = {spot: [other for other in weight if km(spot, other) <= 0.3] for spot in weight}
+        cluster = chained([s for s in weight if sum(map(weight.get, near[s])) >= min_points], 0.3)
+        for spot in weight:
+            number = min((cluster[o[0]] for o in near[spot] if o[0] in cluster), default=None)
+            kind = "core" if spot[0] in cluster else "border" if number else "noise"
+            expected.append((imsi, *spot, weight[spot], kind, number))
+    assert {row[5] for row in expected} == {"core", "border", "noise"}
+    return points, expected
+
+
+def test_dbscan_clusters_small_groups_without_a_join(spark, monkeypatch):
+    plans, write = [], scratch._write_and_read
+
+    def recording(rows, folder):
+        plans.append(plan_of(rows))
+        return write(rows, folder)
+
+    monkeypatch.setattr(scratch, "_write_and_read", recording)
+    points, expected = clustered_by_hand([1, 2, 20, 33, 63, 64], 6)
+    rows = frame(spark, "imsi bigint, lat double, lon double", points)
+    clusters = density.dbscan(rows, ["imsi"], 0.3, 6)
+    assert_rows(clusters, expected)
+    assert not any("Join" in plan for plan in [*plans, plan_of(clusters)])
+
+
+def test_dbscan_keeps_every_spot_of_small_and_large_groups(spark):
+    points, expected = clustered_by_hand([5, 64, 65, 80], 6)
+    rows = frame(spark, "imsi bigint, lat double, lon double", points)
+    assert_rows(density.dbscan(rows, ["imsi"], 0.3, 6), expected)
+
+
 def test_dbscan_does_not_pair_the_points_of_a_dense_cloud(spark):
     cloud = spark.range(100_000).selectExpr(
         "1 AS imsi", "(id % 2) / 10 + id / 2e7 AS lat", "(id * 7919 % 100003) / 2e7 AS lon"
