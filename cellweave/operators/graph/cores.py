@@ -2,14 +2,15 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.operators.graph.iterate import STEPS_PER_SNAPSHOT, Rule, propagate, supersede
+from cellweave.operators.graph.iterate import STEPS_PER_SNAPSHOT, Rule, propagate, sized, supersede
 from cellweave.operators.graph.model import Graph, both_ways, with_end_values
-from cellweave.sources.scratch import snapshot
+from cellweave.operators.skew import broadcast_limit
+from cellweave.sources.scratch import Snapshot, snapshot
 
-# How many consecutive cores are peeled at once. Each takes one row per vertex.
+# How many consecutive cores are peeled at once. Each takes one count per vertex.
 BAND_WIDTH = 8
 
 
@@ -26,27 +27,76 @@ def core_numbers(graph: Graph, band_width: int = BAND_WIDTH) -> DataFrame:
         degrees = snapshot(Graph.from_edges(edges.rows).out_degrees(), F.min("out_degree"))
         whole, deepest = degrees.measure, degrees.measure + band_width
         bands.append(degrees.rows.select("id", F.lit(whole).alias("kcore")))
-        bands.append(_peel(edges.rows, degrees.rows, list(range(whole + 1, deepest + 1))))
+        bands.append(_peel(edges, degrees.rows, list(range(whole + 1, deepest + 1))))
         inner = bands[-1].where(F.col("kcore") == deepest)
         edges = supersede(edges, snapshot(_among(edges.rows, inner)))
     edges.discard()
     return reduce(DataFrame.unionByName, bands).groupBy("id").agg(F.max("kcore").alias("kcore"))
 
 
-def _peel(edges: DataFrame, degrees: DataFrame, cores: list[int]) -> DataFrame:
-    """``id, kcore`` for each vertex and each of ``cores`` that it lies in.
+def _peel(edges: Snapshot, degrees: DataFrame, cores: list[int]) -> DataFrame:
+    """``id, kcore`` for cores that a vertex lies in, among them its deepest of ``cores``.
 
     A vertex counts its neighbours that are still in a core. When too few are left it tells them,
     so that they subtract one, and drops out. The counts are plain sums, so the messages to a hub
     combine before the shuffle. Most cores come to rest early while one crumbles for a long time,
     so at growing intervals the work is cut down to those that still change.
     """
+    supports = {_support(k): F.col("out_degree") for k in cores}
+    state = degrees.withColumns({**supports, "was": F.lit(cores[-1])})
+    steps, at_rest, narrowed = STEPS_PER_SNAPSHOT, [], None
+    while edges.measure > broadcast_limit(state.sparkSession):
+        state = _peel_many_edges(edges.rows, state, cores, steps)
+        settled = state.where(_is_falling()).agg(F.min("kcore")).first()[0]
+        if settled is None:
+            at_rest.append(state.select("id", "kcore"))
+            break
+        at_rest.append(state.select("id", F.least("kcore", F.lit(settled)).alias("kcore")))
+        state, cores = state.where(F.col("was") > settled), [k for k in cores if k > settled]
+        edges = narrowed = supersede(narrowed, snapshot(_among(edges.rows, state)))
+        steps += STEPS_PER_SNAPSHOT
+    else:
+        at_rest.append(_peel_few_edges(edges.rows, state, cores))
+    if narrowed is not None:
+        narrowed.discard()
+    return reduce(DataFrame.unionByName, at_rest)
+
+
+def _peel_many_edges(edges: DataFrame, state: DataFrame, cores: list[int], steps: int) -> DataFrame:
+    """Take up to ``steps`` on one row per vertex, with a column of counts for each of ``cores``.
+
+    ``kcore`` is the deepest core that a vertex is still in, and ``was`` the one that its neighbours
+    know of, so one message takes it out of all cores between. Once the messages are few they are
+    broadcast, and a step shuffles neither the edges nor the state.
+    """
+    kcore, was = F.col("kcore"), F.col("was")
+    deepest = F.greatest(F.lit(cores[0] - 1), *(F.when(F.col(_support(k)) >= k, k) for k in cores))
+    lost = [F.count_if((kcore < k) & (was >= k)).alias(f"lost_{k}") for k in cores]
+    remaining = [f"{_support(k)} - coalesce(lost_{k}, 0) AS {_support(k)}" for k in cores]
+    max_messages = F.sum(F.when(_is_falling(), F.col("out_degree")))
+    stored = snapshot(state.withColumn("kcore", deepest), max_messages)
+    for _ in range(steps):
+        if not stored.measure:
+            break
+        falling = stored.rows.where(_is_falling()).selectExpr("id AS src", "kcore", "was")
+        messages = edges.join(sized(falling, stored.measure), "src")
+        losses = messages.groupBy(F.col("dst").alias("id")).agg(*lost)
+        told = stored.rows.join(sized(losses, stored.measure * len(cores)), "id", "left")
+        state = told.selectExpr("id", "out_degree", *remaining, "kcore AS was")
+        stored = supersede(stored, snapshot(state.withColumn("kcore", deepest), max_messages))
+    return stored.rows
+
+
+def _peel_few_edges(edges: DataFrame, state: DataFrame, cores: list[int]) -> DataFrame:
+    """Finish ``cores`` over broadcast edges, on a row for each vertex and core that it is in."""
     own, kcore = F.col("own"), F.col("kcore")
     is_leaving = (F.col("support") < kcore).alias("active")
     support = F.max(F.when(own & ~F.col("active"), F.col("support"))) - F.count_if(~own)
     counts = support.alias("support"), (support < kcore).alias("active")
     rule = Rule(["id", "kcore"], counts, alive="support IS NOT NULL")
-    state = degrees.toDF("id", "support").withColumn("kcore", F.explode(F.lit(cores)))
+    by_core = ", ".join(f"{_support(k)}, {k}" for k in cores)
+    state = state.selectExpr("id", "was", f"stack({len(cores)}, {by_core}) AS (support, kcore)")
+    state = state.where("kcore <= was").drop("was")
     state, steps, at_rest = state.select("*", is_leaving), STEPS_PER_SNAPSHOT, []
     while cores:
         state = propagate(state, edges, rule, max_steps=steps)
@@ -57,5 +107,13 @@ def _peel(edges: DataFrame, degrees: DataFrame, cores: list[int]) -> DataFrame:
     return reduce(DataFrame.unionByName, at_rest)
 
 
+def _support(core: int) -> str:
+    return f"support_{core}"
+
+
+def _is_falling() -> Column:
+    return F.col("kcore") < F.col("was")
+
+
 def _among(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     return with_end_values(edges, vertices, "kcore").select("src", "dst")

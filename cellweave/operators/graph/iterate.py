@@ -166,7 +166,7 @@ class _LayeredState:
     def advance(self, steps: int) -> int:
         for _ in range(steps):
             self._step += 1
-            active = _sized(self.active(), self._n_active)
+            active = sized(self.active(), self._n_active)
             sent = self._routes_of_active().join(active, [*self._rule.by, "id"])
             received = sent.withColumns({"id": F.col("dst"), "own": F.lit(False)}).drop("dst")
             if self._n_active >= DENSE_SHARE * self._layers[0].measure:
@@ -185,7 +185,7 @@ class _LayeredState:
 
     def _add_changes(self, received: DataFrame) -> None:
         mail = snapshot(received.unionByName(self.active().withColumn("own", F.lit(True))))
-        reached = _sized(mail.rows.select(*self._rule.key), mail.measure)
+        reached = sized(mail.rows.select(*self._rule.key), mail.measure)
         own = self._newest(self._layers, reached).where(self._rule.alive).drop("_step")
         self._layers.append(snapshot(self._combined(own, mail.rows.where("NOT own"))))
         mail.discard()
@@ -210,5 +210,6 @@ class _LayeredState:
             layer.discard()
 
 
-def _sized(rows: DataFrame, n_rows: int) -> DataFrame:
+def sized(rows: DataFrame, n_rows: int) -> DataFrame:
+    """``rows``, marked for broadcast if ``n_rows`` of them are within the session's limit."""
     return F.broadcast(rows) if n_rows <= broadcast_limit(rows.sparkSession) else rows

@@ -313,6 +313,19 @@ def test_a_step_writes_what_changed_and_not_the_whole_state(spark, rows_written)
     assert [size for size in rows_written if size > len(chain) + 1] == [5_000, 5_001]
 
 
+@pytest.mark.parametrize("broadcast_rows", [20, 500], ids=["stays_large", "becomes_small"])
+def test_a_large_graph_is_peeled_on_one_row_per_vertex(spark, rows_written, broadcast_rows):
+    n, clique = 2_000, list(itertools.combinations(range(5), 2))
+    # The strip's 3-core crumbles one vertex at a time, long after the leaves have gone.
+    strip = [(v, v - back) for v in range(5, 14) for back in (1, 2)]
+    leaves = [(0, v) for v in range(14, n)]
+    with settings(spark, {BROADCAST_ROWS_SETTING: broadcast_rows}):
+        found = cores.core_numbers(numbered(spark, n, clique + strip + leaves))
+    assert_rows(found, enumerate([4] * 5 + [2] * 9 + [1] * len(leaves)))
+    # The first thing written is the edges.
+    assert max(rows_written[1:]) <= n
+
+
 def test_bfs_stops_at_its_first_hit(spark, caplog, either_size):
     chain = numbered(spark, 12, [(v, v + 1) for v in range(11)])
     with caplog.at_level("INFO", iterate.log.name):
